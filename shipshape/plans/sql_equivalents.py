@@ -187,3 +187,196 @@ PURCHASE_COUNT_ANOMALIES = _with(CURRENT_PO_LINES, f"""per_item AS (
     """SELECT stock_item_id, stock_item_name, total_pos, m AS family_median_pos,
        total_pos / m AS ratio
 FROM per_item, med WHERE total_pos >= 5 * m"""
+
+
+# --- data quality -----------------------------------------------------------
+
+_TABLE_KEYS = {
+    "customer_categories": "customer_category_id", "buying_groups": "buying_group_id",
+    "people": "person_id", "suppliers": "supplier_id", "stock_items": "stock_item_id",
+    "stock_item_holdings": "stock_item_id", "customers": "customer_id",
+    "sales_orders": "order_id", "order_lines": "order_line_id", "invoices": "invoice_id",
+    "purchase_orders": "purchase_order_id", "purchase_order_lines": "purchase_order_line_id",
+}
+_VERSIONED = ("order_lines", "invoices", "purchase_order_lines")
+
+PRIMARY_KEY_VIOLATIONS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, count(*) AS row_count "
+    f"FROM {t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in _TABLE_KEYS.items())
+
+_FK_RELATIONS = [
+    ("customer", "customer_id", "dim_customer", "customer_id"),
+    ("stock_item", "stock_item_id", "dim_stock_item", "stock_item_id"),
+    ("order_date", "order_date_key", "dim_date", "date_key"),
+    ("expected_date", "expected_delivery_date_key", "dim_date", "date_key"),
+    ("salesperson", "salesperson_person_id", "dim_people", "person_id"),
+    ("picker", "picked_by_person_id", "dim_people", "person_id"),
+]
+
+FOREIGN_KEY_VIOLATIONS = _with(
+    CURRENT_LINES, CURRENT_INVOICES, FACT,
+    f"dim_customer AS ({DIM_CUSTOMER_BODY})", f"dim_stock_item AS ({DIM_STOCK_ITEM})",
+    f"dim_people AS ({DIM_PEOPLE})", f"dim_date AS ({DIM_DATE_BODY})") + "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, CAST(f.{col} AS BIGINT) AS key_value, count(*) AS row_count "
+    f"FROM fact f WHERE f.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {dim} d WHERE d.{key} = f.{col}) GROUP BY 2"
+    for rel, col, dim, key in _FK_RELATIONS)
+
+
+def _column_checks(table: str, columns: list[str], nullable: set, lengths: dict) -> list[str]:
+    out = []
+    for c in columns:
+        if c not in nullable:
+            out.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'null' AS rule, "
+                       f"count(*) FILTER (WHERE {c} IS NULL) AS row_count FROM {table}")
+        if c in lengths:
+            out.append(f"SELECT '{table}', '{c}', 'too_long', "
+                       f"count(*) FILTER (WHERE length({c}) > {lengths[c]}) FROM {table}")
+    return out
+
+
+_WAREHOUSE_COLUMNS = {
+    "dim_date": (["date_key", "full_date", "day_of_week", "day_name", "day_of_month",
+                  "day_of_year", "week_number", "month", "month_name", "quarter",
+                  "quarter_name", "year", "is_weekend"], set(),
+                 {"day_name": 10, "month_name": 10, "quarter_name": 6}),
+    "dim_customer": (["customer_id", "customer_name", "customer_category", "buying_group",
+                      "delivery_method_id", "credit_limit", "is_on_credit_hold",
+                      "payment_days", "delivery_postal_code"], {"credit_limit"},
+                     {"customer_name": 100, "customer_category": 50, "buying_group": 50,
+                      "delivery_postal_code": 10}),
+    "dim_stock_item": (["stock_item_id", "stock_item_name", "supplier_id", "supplier_name",
+                        "brand", "size", "is_chiller_stock", "lead_time_days", "unit_price",
+                        "tax_rate"], {"supplier_name", "brand", "size"},
+                       {"stock_item_name": 100, "supplier_name": 100, "brand": 50, "size": 20}),
+    "dim_people": (["person_id", "full_name", "is_employee", "is_salesperson",
+                    "email_address"], {"email_address"},
+                   {"full_name": 50, "email_address": 256}),
+    "fact_orders": ([c.strip() for c in FACT_COLUMNS.split(",")],
+                    {"picked_by_person_id", "is_on_time", "is_otif", "days_late"}, {}),
+}
+
+COLUMN_VIOLATIONS = _with(
+    CURRENT_LINES, CURRENT_INVOICES, FACT, f"fact_orders AS (SELECT {FACT_COLUMNS} FROM fact)",
+    f"dim_customer AS ({DIM_CUSTOMER_BODY})", f"dim_stock_item AS ({DIM_STOCK_ITEM})",
+    f"dim_people AS ({DIM_PEOPLE})", f"dim_date AS ({DIM_DATE_BODY})") + \
+    "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+        check for t, (cols, nullable, lengths) in _WAREHOUSE_COLUMNS.items()
+        for check in _column_checks(t, cols, nullable, lengths)) + "\n) WHERE row_count > 0"
+
+LOAD_RECONCILIATION = WITH_FACT + f"""SELECT s.source_lines, f.loaded_lines,
+       u.uninvoiced_lines, {pct('f.loaded_lines', 's.source_lines')} AS loaded_pct,
+       f.unconfirmed_lines, f.unconfirmed_orders
+FROM (SELECT count(*) AS source_lines FROM current_lines) s,
+     (SELECT count(*) AS loaded_lines,
+             count(*) FILTER (WHERE is_otif IS NULL) AS unconfirmed_lines,
+             count(DISTINCT order_id) FILTER (WHERE is_otif IS NULL) AS unconfirmed_orders
+      FROM fact) f,
+     (SELECT count(*) AS uninvoiced_lines FROM current_lines l
+      WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_line_id = l.order_line_id)) u"""
+
+_INVOICE_COLUMNS = ["invoice_id", "order_id", "customer_id", "delivery_method_id",
+                    "invoice_date", "confirmed_delivery_time", "confirmed_received_by",
+                    "total_dry_items", "last_edited_when"]
+
+CONSTANT_COLUMNS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN count({c}) = 0 THEN NULL "
+    f"ELSE CAST(min({c}) AS VARCHAR) END AS value, count(*) AS row_count FROM invoices "
+    f"HAVING count({c}) = 0 OR (count({c}) = count(*) AND count(DISTINCT {c}) = 1)"
+    for c in _INVOICE_COLUMNS)
+
+_SOURCE_RELATIONS = [
+    ("order_lines.order_id", "order_lines", "order_id", "sales_orders", "order_id"),
+    ("order_lines.stock_item_id", "order_lines", "stock_item_id", "stock_items", "stock_item_id"),
+    ("purchase_order_lines.stock_item_id", "purchase_order_lines", "stock_item_id",
+     "stock_items", "stock_item_id"),
+    ("stock_item_holdings.stock_item_id", "stock_item_holdings", "stock_item_id",
+     "stock_items", "stock_item_id"),
+    ("invoices.order_id", "invoices", "order_id", "sales_orders", "order_id"),
+    ("sales_orders.customer_id", "sales_orders", "customer_id", "customers", "customer_id"),
+    ("customers.bill_to_customer_id", "customers", "bill_to_customer_id", "customers",
+     "customer_id"),
+    ("sales_orders.salesperson_person_id", "sales_orders", "salesperson_person_id", "people",
+     "person_id"),
+    ("sales_orders.picked_by_person_id", "sales_orders", "picked_by_person_id", "people",
+     "person_id"),
+    ("sales_orders.contact_person_id", "sales_orders", "contact_person_id", "people",
+     "person_id"),
+    ("customers.customer_category_id", "customers", "customer_category_id",
+     "customer_categories", "customer_category_id"),
+    ("customers.buying_group_id", "customers", "buying_group_id", "buying_groups",
+     "buying_group_id"),
+    ("stock_items.supplier_id", "stock_items", "supplier_id", "suppliers", "supplier_id"),
+    ("purchase_orders.supplier_id", "purchase_orders", "supplier_id", "suppliers",
+     "supplier_id"),
+    ("purchase_order_lines.purchase_order_id", "purchase_order_lines", "purchase_order_id",
+     "purchase_orders", "purchase_order_id"),
+]
+
+
+def _current_sql(table: str) -> str:
+    if table in _VERSIONED:
+        return (f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY "
+                f"{_TABLE_KEYS[table]} ORDER BY last_edited_when DESC) = 1)")
+    return f"(SELECT DISTINCT * FROM {table})"
+
+
+SOURCE_REFERENTIAL_AUDIT = "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, CAST(c.{col} AS BIGINT) AS key_value, count(*) AS row_count "
+    f"FROM {_current_sql(child)} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{col}) GROUP BY 2"
+    for rel, child, col, parent, key in _SOURCE_RELATIONS)
+
+EXTRACT_DUPLICATE_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, r.n AS row_count, d.n AS distinct_rows, "
+    f"r.n - d.n AS repeated_rows, v.n AS versioned_keys "
+    f"FROM (SELECT count(*) AS n FROM {t}) r, "
+    f"(SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {t})) d, "
+    f"(SELECT count(*) AS n FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) "
+    f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) >= 2)) v"
+    for t, k in _TABLE_KEYS.items())
+
+QUARANTINE_INVALID_ORDER_LINES = _with(CURRENT_LINES) + """SELECT * FROM (
+  SELECT l.order_line_id, l.order_id, l.stock_item_id,
+         CASE WHEN l.order_id IS NULL
+                   OR NOT EXISTS (SELECT 1 FROM sales_orders o WHERE o.order_id = l.order_id)
+                THEN 'missing_order'
+              WHEN l.stock_item_id IS NULL
+                   OR NOT EXISTS (SELECT 1 FROM stock_items s
+                                  WHERE s.stock_item_id = l.stock_item_id)
+                THEN 'unknown_item'
+              WHEN l.quantity <= 0 OR l.picked_quantity < 0 THEN 'bad_quantity'
+              WHEN l.unit_price IS NULL OR l.unit_price <= 0 THEN 'bad_price'
+         END AS reason
+  FROM current_lines l) WHERE reason IS NOT NULL"""
+
+ITEM_NAME_COLLISIONS = f"""SELECT min(stock_item_name) AS stock_item_name, count(*) AS item_count,
+       count(DISTINCT stock_item_name) AS spelling_count
+FROM stock_items GROUP BY {name_key('stock_item_name')} HAVING count(*) >= 2"""
+
+LATE_CONFIRMATION_IMPACT = WITH_FACT + """, per_invoice AS (
+  SELECT invoice_id, min(last_edited_when) AS first_seen,
+         count(*) FILTER (WHERE confirmed_delivery_time IS NULL) AS unconfirmed_versions
+  FROM invoices GROUP BY invoice_id)
+SELECT c.invoice_id, c.order_id, p.first_seen, c.confirmed_delivery_time AS confirmed_at,
+       coalesce((SELECT count(*) FROM fact f WHERE f.order_id = c.order_id), 0) AS fact_lines,
+       CASE WHEN o.order_id IS NULL THEN NULL
+            ELSE CAST(c.confirmed_delivery_time AS DATE) <= o.expected_delivery_date END
+         AS is_on_time
+FROM current_invoices c JOIN per_invoice p ON c.invoice_id = p.invoice_id
+LEFT JOIN sales_orders o ON o.order_id = c.order_id
+WHERE c.confirmed_delivery_time IS NOT NULL AND p.unconfirmed_versions > 0"""
+
+UNINVOICED_OPEN_ORDERS = _with(CURRENT_LINES, CURRENT_INVOICES) + """SELECT o.order_id,
+       o.customer_id, o.order_date, count(*) AS line_count,
+       CAST(sum(l.quantity * l.unit_price) AS DECIMAL(28,2)) AS order_value
+FROM sales_orders o JOIN current_lines l ON l.order_id = o.order_id
+WHERE NOT EXISTS (SELECT 1 FROM current_invoices i WHERE i.order_id = o.order_id)
+GROUP BY o.order_id, o.customer_id, o.order_date"""
+
+UNCONFIRMED_DELIVERIES = _with(CURRENT_LINES, CURRENT_INVOICES) + """SELECT i.invoice_id,
+       i.order_id, i.customer_id, i.invoice_date, o.expected_delivery_date,
+       (SELECT count(*) FROM current_lines l WHERE l.order_id = i.order_id) AS line_count
+FROM current_invoices i JOIN sales_orders o ON o.order_id = i.order_id
+WHERE i.confirmed_delivery_time IS NULL"""

@@ -3,7 +3,7 @@
 import pytest
 
 from shipshape.plans import sql_equivalents as Q
-from shipshape.plans import investigation, warehouse
+from shipshape.plans import investigation, quality, warehouse
 from tests.helpers import assert_same
 
 CASES = [
@@ -27,6 +27,22 @@ CASES = [
     ("dim_stock_item", warehouse.dim_stock_item, Q.DIM_STOCK_ITEM),
     ("dim_people", warehouse.dim_people, Q.DIM_PEOPLE),
     ("fact_orders", warehouse.fact_orders, Q.FACT_ORDERS),
+    ("primary_key_violations", quality.primary_key_violations, Q.PRIMARY_KEY_VIOLATIONS),
+    ("foreign_key_violations", quality.foreign_key_violations, Q.FOREIGN_KEY_VIOLATIONS),
+    ("column_violations", quality.column_violations, Q.COLUMN_VIOLATIONS),
+    ("load_reconciliation", quality.load_reconciliation, Q.LOAD_RECONCILIATION),
+    ("constant_columns", quality.constant_columns, Q.CONSTANT_COLUMNS),
+    ("source_referential_audit", quality.source_referential_audit,
+     Q.SOURCE_REFERENTIAL_AUDIT),
+    ("extract_duplicate_report", quality.extract_duplicate_report,
+     Q.EXTRACT_DUPLICATE_REPORT),
+    ("quarantine_invalid_order_lines", quality.quarantine_invalid_order_lines,
+     Q.QUARANTINE_INVALID_ORDER_LINES),
+    ("item_name_collisions", quality.item_name_collisions, Q.ITEM_NAME_COLLISIONS),
+    ("late_confirmation_impact", quality.late_confirmation_impact,
+     Q.LATE_CONFIRMATION_IMPACT),
+    ("uninvoiced_open_orders", quality.uninvoiced_open_orders, Q.UNINVOICED_OPEN_ORDERS),
+    ("unconfirmed_deliveries", quality.unconfirmed_deliveries, Q.UNCONFIRMED_DELIVERIES),
 ]
 
 
