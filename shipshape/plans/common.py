@@ -40,3 +40,9 @@ def items_dim(src: Sources) -> DataFrame:
 
 def people_dim(src: Sources) -> DataFrame:
     return dim_people(src.raw("people"))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the cluster's shared folder."""
+    from shipshape.session import shared_dir
+    return shared_dir(spark)

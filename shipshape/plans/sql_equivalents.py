@@ -380,3 +380,224 @@ UNCONFIRMED_DELIVERIES = _with(CURRENT_LINES, CURRENT_INVOICES) + """SELECT i.in
        (SELECT count(*) FROM current_lines l WHERE l.order_id = i.order_id) AS line_count
 FROM current_invoices i JOIN sales_orders o ON o.order_id = i.order_id
 WHERE i.confirmed_delivery_time IS NULL"""
+
+
+# --- source profiling ---------------------------------------------------------
+
+_SCHEMA_OF = {
+    "customers": "sales", "customer_categories": "sales", "buying_groups": "sales",
+    "sales_orders": "sales", "order_lines": "sales", "invoices": "sales",
+    "stock_items": "warehouse", "stock_item_holdings": "warehouse",
+    "suppliers": "purchasing", "purchase_orders": "purchasing",
+    "purchase_order_lines": "purchasing", "people": "application",
+}
+
+TABLE_INVENTORY = "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS table_schema, '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t, s in _SCHEMA_OF.items())
+
+SCHEMA_INVENTORY = f"""SELECT table_schema, count(*) AS table_count,
+       CAST(sum(row_count) AS BIGINT) AS row_count
+FROM ({TABLE_INVENTORY}) GROUP BY table_schema"""
+
+
+def _text(expr: str, type_name: str) -> str:
+    if type_name.startswith("timestamp"):
+        return (f"regexp_replace(strftime({expr}, '%Y-%m-%d %H:%M:%S.%f'), "
+                f"'\\.?0+$', '')")
+    return f"CAST({expr} AS VARCHAR)"
+
+
+def _profile(tables: dict[str, list[tuple[str, str]]], distinct: str) -> str:
+    parts = []
+    for t, cols in tables.items():
+        for pos, (c, type_name) in enumerate(cols, start=1):
+            parts.append(
+                f"SELECT '{t}' AS table_name, {pos} AS ordinal_position, '{c}' AS column_name, "
+                f"'{type_name}' AS data_type, count(*) - count({c}) AS null_count, "
+                f"{distinct.format(c=c)} AS distinct_count, "
+                f"{_text(f'min({c})', type_name)} AS min_value, "
+                f"{_text(f'max({c})', type_name)} AS max_value FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_PROFILED_COLUMNS = {
+    "sales_orders": [("order_id", "bigint"), ("customer_id", "bigint"),
+                     ("salesperson_person_id", "bigint"), ("picked_by_person_id", "bigint"),
+                     ("contact_person_id", "bigint"), ("order_date", "date"),
+                     ("expected_delivery_date", "date"),
+                     ("customer_purchase_order_number", "string"),
+                     ("is_undersupply_backordered", "boolean"), ("comments", "string"),
+                     ("picking_completed_when", "timestamp_ntz"),
+                     ("last_edited_when", "timestamp_ntz")],
+    "order_lines": [("order_line_id", "bigint"), ("order_id", "bigint"),
+                    ("stock_item_id", "bigint"), ("description", "string"),
+                    ("package_type_id", "int"), ("quantity", "int"),
+                    ("unit_price", "decimal(18,2)"), ("tax_rate", "decimal(18,3)"),
+                    ("picked_quantity", "int"), ("picking_completed_when", "timestamp_ntz"),
+                    ("last_edited_when", "timestamp_ntz")],
+    "invoices": [("invoice_id", "bigint"), ("order_id", "bigint"), ("customer_id", "bigint"),
+                 ("delivery_method_id", "bigint"), ("invoice_date", "date"),
+                 ("confirmed_delivery_time", "timestamp_ntz"),
+                 ("confirmed_received_by", "string"), ("total_dry_items", "int"),
+                 ("last_edited_when", "timestamp_ntz")],
+    "customers": [("customer_id", "bigint"), ("customer_name", "string"),
+                  ("bill_to_customer_id", "bigint"), ("customer_category_id", "bigint"),
+                  ("buying_group_id", "bigint"), ("delivery_method_id", "bigint"),
+                  ("credit_limit", "decimal(18,2)"), ("is_on_credit_hold", "boolean"),
+                  ("payment_days", "int"), ("delivery_postal_code", "string"),
+                  ("phone_number", "string"), ("account_opened_date", "date"),
+                  ("last_edited_when", "timestamp_ntz")],
+    "stock_items": [("stock_item_id", "bigint"), ("stock_item_name", "string"),
+                    ("supplier_id", "bigint"), ("brand", "string"), ("size", "string"),
+                    ("lead_time_days", "int"), ("quantity_per_outer", "int"),
+                    ("is_chiller_stock", "boolean"), ("tax_rate", "decimal(18,3)"),
+                    ("unit_price", "decimal(18,2)"),
+                    ("recommended_retail_price", "decimal(18,2)"),
+                    ("typical_weight_per_unit", "decimal(18,3)"),
+                    ("search_details", "string"), ("valid_from", "timestamp_ntz"),
+                    ("valid_to", "timestamp_ntz")],
+    "people": [("person_id", "bigint"), ("full_name", "string"),
+               ("preferred_name", "string"), ("is_employee", "boolean"),
+               ("is_salesperson", "boolean"), ("email_address", "string"),
+               ("phone_number", "string")],
+}
+
+COLUMN_PROFILE = _profile(_PROFILED_COLUMNS, "count(DISTINCT {c})")
+
+
+# --- reporting ---------------------------------------------------------------
+
+def _rate_sql(true_count: str, known: str, lines: str) -> str:
+    return f"CASE WHEN {known} = 0 THEN NULL ELSE {pct(true_count, lines)} END"
+
+
+OTIF_SCORECARD = _with(CURRENT_LINES, CURRENT_INVOICES, FACT,
+                       f"dim_customer AS ({DIM_CUSTOMER_BODY})",
+                       f"dim_stock_item AS ({DIM_STOCK_ITEM})") + f"""SELECT
+       CAST(f.order_date_key // 10000 AS INTEGER) AS order_year, c.customer_category, s.size,
+       p.full_name AS picker_name, count(*) AS line_count,
+       count(*) FILTER (WHERE f.is_otif IS NULL) AS unconfirmed_lines,
+       {_rate_sql('count(*) FILTER (WHERE f.is_on_time)', 'count(f.is_on_time)', 'count(*)')}
+         AS on_time_pct,
+       {pct('count(*) FILTER (WHERE f.is_in_full)', 'count(*)')} AS in_full_pct,
+       {_rate_sql('count(*) FILTER (WHERE f.is_otif)', 'count(f.is_otif)', 'count(*)')}
+         AS otif_pct,
+       CAST(sum(f.total_line_value) AS DECIMAL(28,2)) AS total_line_value,
+       CAST(sum(f.days_late) AS BIGINT) AS total_days_late,
+       CAST(sum(f.backorder_quantity) AS BIGINT) AS total_backorder_quantity
+FROM fact f JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_stock_item s ON f.stock_item_id = s.stock_item_id
+LEFT JOIN people p ON p.person_id = f.picked_by_person_id
+GROUP BY 1, 2, 3, 4"""
+
+OTIF_BY_SIZE_BODY = f"""SELECT s.size, count(*) AS line_count,
+       count(*) FILTER (WHERE f.is_otif) AS otif_lines,
+       {_rate_sql('count(*) FILTER (WHERE f.is_otif)', 'count(f.is_otif)', 'count(*)')}
+         AS otif_pct
+FROM fact f JOIN stock_items s ON f.stock_item_id = s.stock_item_id
+WHERE s.stock_item_name ILIKE {FAMILY}
+GROUP BY s.size"""
+
+OTIF_BY_SIZE = WITH_FACT + OTIF_BY_SIZE_BODY
+
+OTIF_OUTLIERS = _with(CURRENT_LINES, CURRENT_INVOICES, FACT,
+                      f"by_size AS ({OTIF_BY_SIZE_BODY})",
+                      "med AS (SELECT median(CAST(otif_pct AS DOUBLE)) AS m FROM by_size)") + \
+    """SELECT size, line_count, otif_pct, m AS median_otif_pct,
+       m - CAST(otif_pct AS DOUBLE) AS gap_pct
+FROM by_size, med
+WHERE otif_pct IS NOT NULL AND CAST(otif_pct AS DOUBLE) <= m - 25"""
+
+_ROLLUP_SELECT = """count(*) AS line_count, count(*) FILTER (WHERE is_otif) AS otif_lines,
+       count(*) FILTER (WHERE is_otif IS NULL) AS unconfirmed_lines,
+       {rate} AS otif_pct""".format(
+    rate=_rate_sql("count(*) FILTER (WHERE is_otif)", "count(is_otif)", "count(*)"))
+
+OTIF_CALENDAR_ROLLUP = WITH_FACT + f""", parts AS (
+  SELECT CAST(order_date_key // 10000 AS INTEGER) AS y,
+         CAST(((order_date_key // 100) % 100 - 1) // 3 + 1 AS INTEGER) AS q,
+         CAST((order_date_key // 100) % 100 AS INTEGER) AS m, is_otif FROM fact)
+SELECT 'month' AS level, y AS year, q AS quarter, m AS month, {_ROLLUP_SELECT}
+FROM parts GROUP BY y, q, m
+UNION ALL SELECT 'quarter', y, q, NULL, {_ROLLUP_SELECT} FROM parts GROUP BY y, q
+UNION ALL SELECT 'year', y, NULL, NULL, {_ROLLUP_SELECT} FROM parts GROUP BY y
+UNION ALL SELECT 'all', NULL, NULL, NULL, {_ROLLUP_SELECT} FROM parts"""
+
+ORDER_FULFILMENT_SUMMARY = WITH_FACT + """SELECT order_id, min(customer_id) AS customer_id,
+       CAST(strptime(CAST(min(order_date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS order_date,
+       count(*) AS line_count, count(*) FILTER (WHERE NOT is_in_full) AS short_lines,
+       CAST(sum(total_line_value) AS DECIMAL(28,2)) AS order_value,
+       count(*) FILTER (WHERE NOT is_in_full) = 0 AS all_in_full,
+       CASE WHEN count(*) FILTER (WHERE is_on_time IS NULL) > 0 THEN NULL
+            ELSE bool_and(is_on_time) END AS is_on_time,
+       CASE WHEN count(*) FILTER (WHERE is_on_time IS NULL) > 0 THEN NULL
+            ELSE max(days_late) END AS days_late
+FROM fact GROUP BY order_id"""
+
+DAYS_LATE_DISTRIBUTION = WITH_FACT + """SELECT days_late, count(*) AS line_count,
+       count(DISTINCT order_id) AS order_count
+FROM fact WHERE days_late IS NOT NULL GROUP BY days_late"""
+
+ROLLING_OTIF_BY_ITEM = WITH_FACT + f""", days AS (
+  SELECT DISTINCT stock_item_id, order_date FROM fact),
+win AS (
+  SELECT d.stock_item_id, d.order_date, count(*) AS window_lines,
+         count(*) FILTER (WHERE f.is_otif) AS window_otif_lines,
+         count(f.is_otif) AS known
+  FROM days d JOIN fact f ON f.stock_item_id = d.stock_item_id
+   AND f.order_date BETWEEN d.order_date - INTERVAL 27 DAY AND d.order_date
+  GROUP BY 1, 2)
+SELECT stock_item_id, CAST(order_date AS DATE) AS order_date, window_lines, window_otif_lines,
+       {_rate_sql('window_otif_lines', 'known', 'window_lines')} AS window_otif_pct
+FROM win"""
+
+SALESPERSON_MONTHLY_RANKING = WITH_FACT + """, monthly AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, salesperson_person_id,
+         CAST(sum(total_line_value) AS DECIMAL(28,2)) AS total_line_value
+  FROM fact GROUP BY 1, 2)
+SELECT m.order_month, m.salesperson_person_id, p.full_name, m.total_line_value,
+       CAST(rank() OVER (PARTITION BY m.order_month ORDER BY m.total_line_value DESC)
+            AS INTEGER) AS sales_rank
+FROM monthly m LEFT JOIN people p ON p.person_id = m.salesperson_person_id"""
+
+WORST_CUSTOMERS_BY_OTIF = WITH_FACT + f""", rated AS (
+  SELECT customer_id, count(*) AS line_count,
+         {_rate_sql('count(*) FILTER (WHERE is_otif)', 'count(is_otif)', 'count(*)')} AS otif_pct
+  FROM fact GROUP BY customer_id),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY otif_pct, customer_id) AS INTEGER) AS rank_no, *
+  FROM rated WHERE line_count >= 50 AND otif_pct IS NOT NULL)
+SELECT r.rank_no, r.customer_id, c.customer_name, r.line_count, r.otif_pct
+FROM ranked r LEFT JOIN customers c ON c.customer_id = r.customer_id
+WHERE r.rank_no <= 20"""
+
+BACKORDER_VALUE_BY_ITEM = WITH_FACT + """SELECT f.stock_item_id, s.stock_item_name,
+       count(*) AS short_lines, CAST(sum(f.backorder_quantity) AS BIGINT) AS backorder_quantity,
+       CAST(sum(f.backorder_quantity * f.unit_price) AS DECIMAL(28,2)) AS backorder_value
+FROM fact f LEFT JOIN stock_items s ON s.stock_item_id = f.stock_item_id
+WHERE f.backorder_quantity > 0
+GROUP BY f.stock_item_id, s.stock_item_name"""
+
+ABC_ITEM_CLASSIFICATION = WITH_FACT + """, revenue AS (
+  SELECT stock_item_id, CAST(sum(total_line_value) AS DECIMAL(28,2)) AS revenue
+  FROM fact GROUP BY 1),
+cum AS (
+  SELECT stock_item_id, revenue,
+         sum(revenue) OVER (ORDER BY revenue DESC, stock_item_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         sum(revenue) OVER () AS total
+  FROM revenue)
+SELECT stock_item_id, revenue, CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) AS revenue_share,
+       CAST(running AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN running - revenue < 0.80 * total THEN 'A'
+            WHEN running - revenue < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM cum"""
+
+SALES_BY_BUYING_GROUP_MONTH = _with(CURRENT_LINES, CURRENT_INVOICES, FACT,
+                                    f"dim_customer AS ({DIM_CUSTOMER_BODY})") + """SELECT
+       c.buying_group, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+       count(*) AS line_count, count(DISTINCT f.customer_id) AS customer_count,
+       CAST(sum(f.total_line_value) AS DECIMAL(28,2)) AS total_line_value
+FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id
+GROUP BY 1, 2"""

@@ -3,7 +3,7 @@
 import pytest
 
 from shipshape.plans import sql_equivalents as Q
-from shipshape.plans import investigation, quality, warehouse
+from shipshape.plans import investigation, profiling, quality, reporting, warehouse
 from tests.helpers import assert_same
 
 CASES = [
@@ -43,6 +43,21 @@ CASES = [
      Q.LATE_CONFIRMATION_IMPACT),
     ("uninvoiced_open_orders", quality.uninvoiced_open_orders, Q.UNINVOICED_OPEN_ORDERS),
     ("unconfirmed_deliveries", quality.unconfirmed_deliveries, Q.UNCONFIRMED_DELIVERIES),
+    ("schema_inventory", profiling.schema_inventory, Q.SCHEMA_INVENTORY),
+    ("table_inventory", profiling.table_inventory, Q.TABLE_INVENTORY),
+    ("column_profile", profiling.column_profile, Q.COLUMN_PROFILE),
+    ("otif_scorecard", reporting.otif_scorecard, Q.OTIF_SCORECARD),
+    ("otif_by_size", reporting.otif_by_size, Q.OTIF_BY_SIZE),
+    ("otif_outliers", reporting.otif_outliers, Q.OTIF_OUTLIERS),
+    ("otif_calendar_rollup", reporting.otif_calendar_rollup, Q.OTIF_CALENDAR_ROLLUP),
+    ("order_fulfilment_summary", reporting.order_fulfilment_summary, Q.ORDER_FULFILMENT_SUMMARY),
+    ("days_late_distribution", reporting.days_late_distribution, Q.DAYS_LATE_DISTRIBUTION),
+    ("rolling_otif_by_item", reporting.rolling_otif_by_item, Q.ROLLING_OTIF_BY_ITEM),
+    ("salesperson_monthly_ranking", reporting.salesperson_monthly_ranking, Q.SALESPERSON_MONTHLY_RANKING),
+    ("worst_customers_by_otif", reporting.worst_customers_by_otif, Q.WORST_CUSTOMERS_BY_OTIF),
+    ("backorder_value_by_item", reporting.backorder_value_by_item, Q.BACKORDER_VALUE_BY_ITEM),
+    ("abc_item_classification", reporting.abc_item_classification, Q.ABC_ITEM_CLASSIFICATION),
+    ("sales_by_buying_group_month", reporting.sales_by_buying_group_month, Q.SALES_BY_BUYING_GROUP_MONTH),
 ]
 
 
