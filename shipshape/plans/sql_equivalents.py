@@ -601,3 +601,81 @@ SALES_BY_BUYING_GROUP_MONTH = _with(CURRENT_LINES, CURRENT_INVOICES, FACT,
        CAST(sum(f.total_line_value) AS DECIMAL(28,2)) AS total_line_value
 FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id
 GROUP BY 1, 2"""
+
+
+# --- stock, replenishment, suppliers --------------------------------------------
+
+DAYS_OF_COVER = WITH_FACT + """, sold AS (
+  SELECT stock_item_id, CAST(sum(quantity) AS BIGINT) AS units
+  FROM fact WHERE order_date BETWEEN DATE '2016-03-03' AND DATE '2016-05-31' GROUP BY 1)
+SELECT h.stock_item_id, h.quantity_on_hand, coalesce(s.units, 0) AS units_sold_90d,
+       CASE WHEN coalesce(s.units, 0) = 0 THEN NULL
+            ELSE h.quantity_on_hand / (s.units / 90.0) END AS days_of_cover
+FROM stock_item_holdings h LEFT JOIN sold s ON s.stock_item_id = h.stock_item_id"""
+
+BELOW_REORDER_LEVEL = """SELECT h.stock_item_id, s.stock_item_name, h.quantity_on_hand,
+       h.reorder_level, h.target_stock_level,
+       h.target_stock_level - h.quantity_on_hand AS shortfall_to_target
+FROM stock_item_holdings h LEFT JOIN stock_items s ON s.stock_item_id = h.stock_item_id
+WHERE h.quantity_on_hand < h.reorder_level"""
+
+OPEN_PURCHASE_COMMITMENTS = _with(CURRENT_PO_LINES) + """SELECT l.stock_item_id,
+       count(*) AS open_lines, count(DISTINCT l.purchase_order_id) AS open_pos,
+       CAST(sum(l.ordered_outers - l.received_outers) AS BIGINT) AS outstanding_outers,
+       CAST(sum(l.ordered_outers - l.received_outers) * any_value(s.quantity_per_outer)
+            AS BIGINT) AS outstanding_units,
+       min(l.po_expected_delivery_date) AS earliest_expected
+FROM current_po_lines l LEFT JOIN stock_items s ON s.stock_item_id = l.stock_item_id
+WHERE NOT l.is_order_line_finalized AND l.ordered_outers > l.received_outers
+GROUP BY l.stock_item_id"""
+
+MONTHLY_FLOW_BY_ITEM = _with(CURRENT_LINES, CURRENT_INVOICES, FACT, CURRENT_PO_LINES) + """,
+sold AS (
+  SELECT stock_item_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+         CAST(sum(quantity) AS BIGINT) AS units FROM fact GROUP BY 1, 2),
+rec AS (
+  SELECT stock_item_id, CAST(date_trunc('month', last_receipt_date) AS DATE) AS month,
+         CAST(sum(received_outers) AS BIGINT) AS outers
+  FROM current_po_lines WHERE last_receipt_date IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT stock_item_id, month FROM sold UNION SELECT stock_item_id, month FROM rec)
+SELECT k.stock_item_id, k.month, coalesce(s.units, 0) AS units_sold,
+       coalesce(r.outers, 0) AS outers_received,
+       CAST(coalesce(r.outers, 0) * i.quantity_per_outer AS BIGINT) AS units_received
+FROM keys k
+LEFT JOIN sold s ON s.stock_item_id = k.stock_item_id AND s.month = k.month
+LEFT JOIN rec r ON r.stock_item_id = k.stock_item_id AND r.month = k.month
+LEFT JOIN stock_items i ON i.stock_item_id = k.stock_item_id"""
+
+PICKER_DAILY_LINES = _with(CURRENT_LINES) + """SELECT o.picked_by_person_id,
+       CAST(o.picking_completed_when AS DATE) AS pick_date, count(DISTINCT o.order_id)
+         AS orders_picked,
+       CAST(coalesce(sum(l.n), 0) AS BIGINT) AS lines_picked,
+       CAST(coalesce(sum(l.units), 0) AS BIGINT) AS units_picked
+FROM sales_orders o
+LEFT JOIN (SELECT order_id, count(*) AS n, sum(picked_quantity) AS units
+           FROM current_lines GROUP BY 1) l ON l.order_id = o.order_id
+WHERE o.picked_by_person_id IS NOT NULL AND o.picking_completed_when IS NOT NULL
+GROUP BY 1, 2"""
+
+SUPPLIER_LEAD_TIME_VARIABILITY = _with(CURRENT_PO_LINES) + """, lt AS (
+  SELECT supplier_id, date_diff('day', po_order_date, last_receipt_date) AS lead_days
+  FROM current_po_lines WHERE last_receipt_date IS NOT NULL)
+SELECT lt.supplier_id, s.supplier_name, count(*) AS receipt_lines,
+       avg(lead_days) AS mean_lead_days,
+       CASE WHEN count(*) > 1 THEN stddev_samp(lead_days) END AS stddev_lead_days,
+       quantile_cont(lead_days, 0.5) AS median_lead_days,
+       quantile_cont(lead_days, 0.9) AS p90_lead_days
+FROM lt LEFT JOIN suppliers s ON s.supplier_id = lt.supplier_id
+GROUP BY lt.supplier_id, s.supplier_name"""
+
+SUPPLIER_RECEIPT_TIMELINESS = _with(CURRENT_PO_LINES) + f"""SELECT supplier_id,
+       count(*) AS received_lines,
+       count(*) FILTER (WHERE last_receipt_date <= po_expected_delivery_date) AS on_time_lines,
+       count(*) FILTER (WHERE last_receipt_date > po_expected_delivery_date) AS late_lines,
+       {pct("count(*) FILTER (WHERE last_receipt_date <= po_expected_delivery_date)",
+            "count(*)")} AS on_time_pct,
+       avg(date_diff('day', po_expected_delivery_date, last_receipt_date))
+         FILTER (WHERE last_receipt_date > po_expected_delivery_date) AS mean_days_late
+FROM current_po_lines
+WHERE last_receipt_date IS NOT NULL AND po_expected_delivery_date IS NOT NULL
+GROUP BY supplier_id"""

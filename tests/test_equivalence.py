@@ -3,7 +3,7 @@
 import pytest
 
 from shipshape.plans import sql_equivalents as Q
-from shipshape.plans import investigation, profiling, quality, reporting, warehouse
+from shipshape.plans import inventory, investigation, profiling, quality, reporting, warehouse
 from tests.helpers import assert_same
 
 CASES = [
@@ -58,6 +58,13 @@ CASES = [
     ("backorder_value_by_item", reporting.backorder_value_by_item, Q.BACKORDER_VALUE_BY_ITEM),
     ("abc_item_classification", reporting.abc_item_classification, Q.ABC_ITEM_CLASSIFICATION),
     ("sales_by_buying_group_month", reporting.sales_by_buying_group_month, Q.SALES_BY_BUYING_GROUP_MONTH),
+    ("days_of_cover", inventory.days_of_cover, Q.DAYS_OF_COVER),
+    ("below_reorder_level", inventory.below_reorder_level, Q.BELOW_REORDER_LEVEL),
+    ("open_purchase_commitments", inventory.open_purchase_commitments, Q.OPEN_PURCHASE_COMMITMENTS),
+    ("monthly_flow_by_item", inventory.monthly_flow_by_item, Q.MONTHLY_FLOW_BY_ITEM),
+    ("picker_daily_lines", inventory.picker_daily_lines, Q.PICKER_DAILY_LINES),
+    ("supplier_lead_time_variability", inventory.supplier_lead_time_variability, Q.SUPPLIER_LEAD_TIME_VARIABILITY),
+    ("supplier_receipt_timeliness", inventory.supplier_receipt_timeliness, Q.SUPPLIER_RECEIPT_TIMELINESS),
 ]
 
 
