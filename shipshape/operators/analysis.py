@@ -195,3 +195,65 @@ def purchase_count_anomalies(po_lines: DataFrame, purchase_orders: DataFrame,
                     .select("stock_item_id", "stock_item_name", "total_pos",
                             "family_median_pos",
                             (F.col("total_pos") / F.col("family_median_pos")).alias("ratio")))
+
+
+def family_investigation(fact: DataFrame, po_lines: DataFrame, purchase_orders: DataFrame,
+                         items: DataFrame, holdings: DataFrame, pattern: str,
+                         size_pattern: str = "%XL%", tolerance: int = 1,
+                         units_per_outer: int = 12, min_gap_pct: float = 25.0,
+                         anomaly_factor: float = 5.0) -> DataFrame:
+    """The whole root-cause study in one table, one row per item name of the
+    family: OTIF (lines and rate), sales, purchasing (orders, receipts,
+    shortfall lines), replenishment gap and stock on hand, with three flags:
+
+    * ``poor_otif``: rate at least ``min_gap_pct`` points below the family's
+      median name;
+    * ``suspect_purchasing``: purchase orders at least ``anomaly_factor``
+      times the family median;
+    * ``shortfall``: purchase lines received more than ``tolerance`` short.
+
+    Every part is reduced to one row per name before the joins, so no part
+    multiplies another.
+    """
+    fam = family_items(items, pattern)
+    otif = (fact.select("stock_item_id", "is_otif").join(fam.select("stock_item_id", "_name_key"),
+                                                         "stock_item_id")
+                .groupBy("_name_key")
+                .agg(F.count(F.lit(1)).alias("line_count"),
+                     F.count_if(F.col("is_otif")).alias("_otif"),
+                     F.count("is_otif").alias("_known"))
+                .select("_name_key", "line_count",
+                        otif_rate(F.col("_otif"), F.col("_known"), F.col("line_count"))
+                        .alias("otif_pct")))
+    sales = sales_by_item(fact, items, pattern)
+    purchases = purchases_by_item(po_lines, purchase_orders, items, pattern)
+    gap = replenishment_gap(sales, purchases, units_per_outer).withColumn(
+        "_name_key", name_key("stock_item_name"))
+    short = (purchase_shortfall(po_lines, purchase_orders, items, [pattern, size_pattern],
+                                tolerance)
+             .select(name_key("stock_item_name").alias("_name_key"),
+                     F.col("total_po_lines").alias("shortfall_lines"),
+                     F.col("total_missed").alias("outers_missed")))
+    stock = (fam.join(holdings.select("stock_item_id", "quantity_on_hand"), "stock_item_id")
+                .groupBy("_name_key")
+                .agg(F.sum("quantity_on_hand").cast("long").alias("quantity_on_hand")))
+    names = fam.groupBy("_name_key").agg(F.min("stock_item_name").alias("stock_item_name"),
+                                         F.min("size").alias("size"))
+    joined = (names.join(otif, "_name_key", "left")
+                   .join(gap.drop("stock_item_name"), "_name_key", "left")
+                   .join(short, "_name_key", "left")
+                   .join(stock, "_name_key", "left"))
+    median_otif = otif.select(F.median(F.col("otif_pct").cast("double"))).scalar()
+    median_pos = purchases.select(F.median("total_pos").cast("double")).scalar()
+    return joined.select(
+        "stock_item_name", "size",
+        F.coalesce("line_count", F.lit(0)).alias("line_count"), "otif_pct",
+        "total_units_sold", "total_pos", "total_units_replenished", "replenishment_gap",
+        F.coalesce("shortfall_lines", F.lit(0)).alias("shortfall_lines"),
+        F.coalesce("outers_missed", F.lit(0)).alias("outers_missed"),
+        "quantity_on_hand",
+        (F.col("otif_pct").cast("double") <= median_otif - F.lit(min_gap_pct))
+        .alias("poor_otif"),
+        (F.col("total_pos") >= median_pos * F.lit(anomaly_factor)).alias("suspect_purchasing"),
+        (F.coalesce("shortfall_lines", F.lit(0)) > 0).alias("shortfall"),
+    ).orderBy(F.col("otif_pct").asc_nulls_first(), "stock_item_name")

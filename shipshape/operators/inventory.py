@@ -131,3 +131,50 @@ def supplier_receipt_timeliness(purchase_lines: DataFrame) -> DataFrame:
                     (F.col("received_lines") - F.col("on_time_lines")).alias("late_lines"),
                     exact_pct("on_time_lines", "received_lines").alias("on_time_pct"),
                     "mean_days_late")
+
+
+def stock_at_failed_orders(fact_dates: DataFrame, current_lines: DataFrame,
+                           purchase_lines: DataFrame, holdings: DataFrame,
+                           stock_items: DataFrame) -> DataFrame:
+    """Estimated stock on hand of the item at the start of the order date,
+    for every fact line that failed OTIF.
+
+    Holdings are only known today, so stock on a past day is rebuilt from
+    movements after it: today's quantity plus units picked since (they left
+    the shelf) minus units received since (outers times units per outer).
+    Movements are reduced to one row per (item, day) and failed lines to
+    their distinct (item, order date) probes; a window per item then sums
+    all movements on or after each day, so the busiest item's window holds
+    at most two rows per calendar day.  Items without holdings give NULL.
+    """
+    picked = (current_lines.where(F.col("picking_completed_when").isNotNull())
+                           .groupBy("stock_item_id",
+                                    F.to_date("picking_completed_when").alias("day"))
+                           .agg(F.sum("picked_quantity").cast("long").alias("_out")))
+    per_outer = stock_items.select("stock_item_id", "quantity_per_outer")
+    received = (purchase_lines.where(F.col("last_receipt_date").isNotNull())
+                              .join(per_outer, "stock_item_id", "left")
+                              .groupBy("stock_item_id", F.col("last_receipt_date").alias("day"))
+                              .agg((-F.sum(F.col("received_outers")
+                                           * F.coalesce("quantity_per_outer", F.lit(1))))
+                                   .cast("long").alias("_out")))
+    failed = fact_dates.where(F.col("is_otif") == F.lit(False))
+    probes = failed.select("stock_item_id", F.col("order_date").alias("day")).distinct() \
+                   .withColumn("_out", F.lit(0).cast("long"))
+    events = picked.unionByName(received).unionByName(probes) \
+                   .groupBy("stock_item_id", "day").agg(F.sum("_out").alias("_out"))
+    since = (F.sum("_out").over(
+        Window.partitionBy("stock_item_id").orderBy(F.unix_date("day"))
+              .rangeBetween(0, Window.unboundedFollowing)))
+    after = events.select("stock_item_id", F.col("day").alias("order_date"),
+                          since.alias("_out_since"))
+    on_hand = holdings.select("stock_item_id", "quantity_on_hand")
+    return (failed.select("order_line_id", "order_id", "stock_item_id", "order_date",
+                          "quantity", "picked_quantity", "is_in_full", "is_on_time")
+                  .join(after, ["stock_item_id", "order_date"], "left")
+                  .join(on_hand, "stock_item_id", "left")
+                  .select("order_line_id", "order_id", "stock_item_id", "order_date",
+                          "quantity", "picked_quantity", "is_in_full", "is_on_time",
+                          "quantity_on_hand",
+                          (F.col("quantity_on_hand") + F.col("_out_since")).cast("long")
+                          .alias("estimated_stock_on_order_date")))

@@ -54,3 +54,20 @@ def supplier_lead_time_variability(spark: SparkSession, source_dir: str) -> Data
 
 def supplier_receipt_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.supplier_receipt_timeliness(_purchase_lines(C.sources(spark, source_dir)))
+
+
+def stock_at_failed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated stock of the item on the order date of each line that
+    failed OTIF, rebuilt from today's holdings and later movements."""
+    src = C.sources(spark, source_dir)
+    return I.stock_at_failed_orders(C.fact_dates(src), src.current("order_lines"),
+                                    _purchase_lines(src), src.raw("stock_item_holdings"),
+                                    src.raw("stock_items"))
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str,
+                           lookback: int = 4) -> DataFrame:
+    """Trailing-average weekly demand forecast per item against actuals."""
+    from shipshape.operators.forecast import moving_average_forecast, weekly_demand
+    return moving_average_forecast(weekly_demand(C.fact_dates(C.sources(spark, source_dir))),
+                                   lookback)

@@ -61,3 +61,12 @@ def purchase_count_anomalies(spark: SparkSession, source_dir: str,
     return A.purchase_count_anomalies(src.raw("purchase_order_lines"),
                                       src.raw("purchase_orders"), src.raw("stock_items"),
                                       family, factor)
+
+
+def item_family_investigation(spark: SparkSession, source_dir: str,
+                              family: str = C.FAMILY_PATTERN) -> DataFrame:
+    """The root-cause study of a product family as one table per item name."""
+    src = C.sources(spark, source_dir)
+    return A.family_investigation(C.fact(src), src.raw("purchase_order_lines"),
+                                  src.raw("purchase_orders"), src.raw("stock_items"),
+                                  src.raw("stock_item_holdings"), family)
