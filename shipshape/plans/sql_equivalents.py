@@ -679,3 +679,36 @@ SUPPLIER_RECEIPT_TIMELINESS = _with(CURRENT_PO_LINES) + f"""SELECT supplier_id,
 FROM current_po_lines
 WHERE last_receipt_date IS NOT NULL AND po_expected_delivery_date IS NOT NULL
 GROUP BY supplier_id"""
+
+
+# --- stateful jobs: their final results as batch statements -----------------------
+
+STREAM_ORDER_LINE_INTAKE = _with(CURRENT_LINES) + "SELECT * FROM current_lines"
+
+STREAM_DELIVERY_OTIF_BY_DAY = WITH_FACT + f"""SELECT expected_delivery_date,
+       count(*) AS line_count, count(*) FILTER (WHERE is_otif IS NULL) AS unconfirmed_lines,
+       count(*) FILTER (WHERE is_otif) AS otif_lines,
+       {_rate_sql('count(*) FILTER (WHERE is_otif)', 'count(is_otif)', 'count(*)')} AS otif_pct
+FROM fact GROUP BY expected_delivery_date"""
+
+LATE_DELIVERY_ALERTS = _with(CURRENT_INVOICES) + """SELECT i.invoice_id, i.order_id,
+       i.customer_id, o.expected_delivery_date,
+       CAST(i.confirmed_delivery_time AS DATE) AS confirmed_date,
+       CAST(date_diff('day', o.expected_delivery_date, CAST(i.confirmed_delivery_time AS DATE))
+            AS INTEGER) AS days_late
+FROM current_invoices i JOIN sales_orders o ON o.order_id = i.order_id
+WHERE i.confirmed_delivery_time IS NOT NULL
+  AND date_diff('day', o.expected_delivery_date, CAST(i.confirmed_delivery_time AS DATE)) > 7"""
+
+REFRESH_FACT_LATE_CONFIRMATIONS = FACT_ORDERS
+
+STAGE_SOURCE_EXTRACTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(DISTINCT {k}) AS rows_current, "
+    f"count(*) - count({k}) AS rows_invalid FROM {t}" for t, k in _TABLE_KEYS.items())
+
+PUBLISH_WAREHOUSE = _with(CURRENT_LINES, CURRENT_INVOICES, FACT) + f"""SELECT 'dim_date' AS table_name,
+       (SELECT count(*) FROM ({DIM_DATE_BODY})) AS row_count
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER_BODY}))
+UNION ALL SELECT 'dim_stock_item', (SELECT count(*) FROM stock_items)
+UNION ALL SELECT 'dim_people', (SELECT count(*) FROM people)
+UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact)"""
