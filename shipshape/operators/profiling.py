@@ -53,29 +53,40 @@ def column_profile(table_name: str, df: DataFrame, approximate: bool = False,
     (exact, or HyperLogLog++ with relative error ``rsd`` when
     ``approximate``), minimum and maximum as text.
 
-    Exact distinct counts of many columns make Spark expand each row once
-    per column; the approximate form keeps one small sketch per column and
-    needs no expansion, which is the choice for large tables.
+    Counts, minima and maxima come from one aggregation over the table.
+    Exact distinct counts come from one single-distinct aggregation per
+    column, unioned: each branch reads only its own column from Parquet and
+    de-duplicates it map-side, where a multi-column distinct aggregate would
+    copy every row once per column.  The approximate form keeps one small
+    sketch per column inside the main aggregation instead.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        distinct = (F.approx_count_distinct(f.name, rsd) if approximate
-                    else F.count_distinct(f.name))
-        aggs += [F.count(f.name).alias(f"_k{i}"), distinct.alias(f"_d{i}"),
+        aggs += [F.count(f.name).alias(f"_k{i}"),
                  F.min(f.name).alias(f"_lo{i}"), F.max(f.name).alias(f"_hi{i}")]
+        if approximate:
+            aggs.append(F.approx_count_distinct(f.name, rsd).alias(f"_d{i}"))
     rows = F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("ordinal_position"), F.lit(f.name).alias("column_name"),
                  F.lit(f.dataType.simpleString()).alias("data_type"),
                  (F.col("_rows") - F.col(f"_k{i}")).alias("null_count"),
-                 F.col(f"_d{i}").cast("long").alias("distinct_count"),
+                 (F.col(f"_d{i}").cast("long") if approximate else F.lit(None).cast("long"))
+                 .alias("distinct_count"),
                  as_text(f"_lo{i}", f.dataType).alias("min_value"),
                  as_text(f"_hi{i}", f.dataType).alias("max_value"))
         for i, f in enumerate(fields)]))
-    return (df.agg(*aggs)
-              .select(F.lit(table_name).alias("table_name"), rows)
-              .select("table_name", "ordinal_position", "column_name", "data_type",
-                      "null_count", "distinct_count", "min_value", "max_value"))
+    profile = df.agg(*aggs).select(F.lit(table_name).alias("table_name"), rows)
+    if not approximate:
+        distinct = _union([
+            df.agg(F.count_distinct(f.name).alias("_distinct"))
+              .select(F.lit(i + 1).alias("ordinal_position"), "_distinct")
+            for i, f in enumerate(fields)])
+        profile = (profile.drop("distinct_count")
+                          .join(F.broadcast(distinct), "ordinal_position")
+                          .withColumnRenamed("_distinct", "distinct_count"))
+    return profile.select("table_name", "ordinal_position", "column_name", "data_type",
+                          "null_count", "distinct_count", "min_value", "max_value")
 
 
 def profile_tables(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
