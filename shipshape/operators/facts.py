@@ -39,8 +39,10 @@ def scored_lines(order_lines: DataFrame, sales_orders: DataFrame, invoices: Data
                                  "picked_by_person_id", "order_date",
                                  "expected_delivery_date")
     invs = invs.select("order_id", "confirmed_delivery_time")
-    header = orders.join(invs, "order_id", "inner")
-    joined = lines.join(header, "order_id", "inner")
+    # Lines meet orders first: when the caller has already narrowed the lines
+    # (say, to one product family) both joins stay small; on the full fact
+    # all three sides shuffle once on order_id either way.
+    joined = lines.join(orders, "order_id", "inner").join(invs, "order_id", "inner")
     return joined.select(
         "order_line_id", "order_id", "customer_id", "stock_item_id",
         "salesperson_person_id", "picked_by_person_id",

@@ -25,6 +25,21 @@ def fact(src: Sources) -> DataFrame:
     return fact_orders(src.raw("order_lines"), src.raw("sales_orders"), src.raw("invoices"))
 
 
+def family_fact(src: Sources, pattern: str) -> DataFrame:
+    """The fact restricted to items whose name matches ``pattern``.
+
+    Current lines are reduced to the family's item ids before meeting orders
+    and invoices, so the joins only see the family's lines.  Family
+    membership is decided on the current version of each line.
+    """
+    from shipshape.functions.names import matches_pattern
+    ids = src.raw("stock_items").where(matches_pattern("stock_item_name", pattern)) \
+        .select("stock_item_id")
+    lines = src.current("order_lines").join(ids, "stock_item_id", "left_semi")
+    return fact_orders(lines, src.raw("sales_orders"), src.current("invoices"),
+                       reduce_versions=False)
+
+
 def fact_dates(src: Sources) -> DataFrame:
     return fact_with_dates(src.raw("order_lines"), src.raw("sales_orders"), src.raw("invoices"))
 

@@ -13,7 +13,7 @@ from shipshape.plans import common as C
 def otif_by_item(spark: SparkSession, source_dir: str,
                  family: str = C.FAMILY_PATTERN) -> DataFrame:
     src = C.sources(spark, source_dir)
-    return A.otif_by_item(C.fact(src), src.raw("stock_items"), family)
+    return A.otif_by_item(C.family_fact(src, family), src.raw("stock_items"), family)
 
 
 def purchase_shortfall(spark: SparkSession, source_dir: str, family: str = C.FAMILY_PATTERN,
@@ -30,7 +30,7 @@ def valid_from_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_item(spark: SparkSession, source_dir: str,
                   family: str = C.FAMILY_PATTERN) -> DataFrame:
     src = C.sources(spark, source_dir)
-    return A.sales_by_item(C.fact(src), src.raw("stock_items"), family)
+    return A.sales_by_item(C.family_fact(src, family), src.raw("stock_items"), family)
 
 
 def purchases_by_item(spark: SparkSession, source_dir: str,
@@ -43,7 +43,7 @@ def purchases_by_item(spark: SparkSession, source_dir: str,
 def replenishment_gap(spark: SparkSession, source_dir: str, family: str = C.FAMILY_PATTERN,
                       units_per_outer: int = 12) -> DataFrame:
     src = C.sources(spark, source_dir)
-    sales = A.sales_by_item(C.fact(src), src.raw("stock_items"), family)
+    sales = A.sales_by_item(C.family_fact(src, family), src.raw("stock_items"), family)
     purchases = A.purchases_by_item(src.raw("purchase_order_lines"),
                                     src.raw("purchase_orders"), src.raw("stock_items"), family)
     return A.replenishment_gap(sales, purchases, units_per_outer)
@@ -67,6 +67,6 @@ def item_family_investigation(spark: SparkSession, source_dir: str,
                               family: str = C.FAMILY_PATTERN) -> DataFrame:
     """The root-cause study of a product family as one table per item name."""
     src = C.sources(spark, source_dir)
-    return A.family_investigation(C.fact(src), src.raw("purchase_order_lines"),
+    return A.family_investigation(C.family_fact(src, family), src.raw("purchase_order_lines"),
                                   src.raw("purchase_orders"), src.raw("stock_items"),
                                   src.raw("stock_item_holdings"), family)

@@ -17,7 +17,7 @@ def otif_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def otif_by_size(spark: SparkSession, source_dir: str,
                  family: str = C.FAMILY_PATTERN) -> DataFrame:
     src = C.sources(spark, source_dir)
-    return R.otif_by_size(C.fact(src), src.raw("stock_items"), family)
+    return R.otif_by_size(C.family_fact(src, family), src.raw("stock_items"), family)
 
 
 def otif_outliers(spark: SparkSession, source_dir: str, family: str = C.FAMILY_PATTERN,
