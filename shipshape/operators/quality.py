@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shipshape.functions.names import name_key
-from shipshape.operators.contracts import ColumnContract
+from shipshape.operators.table_rules import ColumnRules
 
 
 def _union(frames):
@@ -87,7 +87,7 @@ def foreign_key_violations(fact: DataFrame, dim_customer: DataFrame, dim_stock_i
     return orphan_references(children, parents)
 
 
-def column_violations(table_name: str, df: DataFrame, contract: ColumnContract) -> DataFrame:
+def column_violations(table_name: str, df: DataFrame, rules: ColumnRules) -> DataFrame:
     """``(table_name, column_name, rule, row_count)`` with row_count > 0.
 
     Rules: 'null' in a required column, 'too_long' for a string over its
@@ -96,12 +96,12 @@ def column_violations(table_name: str, df: DataFrame, contract: ColumnContract)
     """
     checks: list[tuple[str, str, Column]] = []
     for col in df.columns:
-        if col not in contract.nullable:
+        if col not in rules.nullable:
             checks.append((col, "null", F.col(col).isNull()))
-        if col in contract.max_length:
-            checks.append((col, "too_long", F.length(col) > contract.max_length[col]))
-        if col in contract.ranges:
-            lo, hi = contract.ranges[col]
+        if col in rules.max_length:
+            checks.append((col, "too_long", F.length(col) > rules.max_length[col]))
+        if col in rules.ranges:
+            lo, hi = rules.ranges[col]
             checks.append((col, "out_of_range", (F.col(col) < lo) | (F.col(col) > hi)))
     counts = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(checks)])
     rows = F.inline(F.array(*[

@@ -1,4 +1,4 @@
-"""Column contracts of the warehouse tables: required columns, string
+"""Column rules of the warehouse tables: required columns, string
 length limits and numeric ranges that their declared types impose."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
-class ColumnContract:
+class ColumnRules:
     """What a table's stored columns must satisfy.
 
     ``nullable`` lists the columns allowed to hold NULL; every other column
@@ -23,29 +23,29 @@ TINYINT = (-128, 127)
 SMALLINT = (-32768, 32767)
 DECIMAL_18_2 = (-(10 ** 16) + 0.01, 10 ** 16 - 0.01)
 
-DIM_DATE = ColumnContract(
+DIM_DATE = ColumnRules(
     max_length={"day_name": 10, "month_name": 10, "quarter_name": 6},
     ranges={"day_of_week": TINYINT, "day_of_month": TINYINT, "day_of_year": SMALLINT,
             "week_number": TINYINT, "month": TINYINT, "quarter": TINYINT, "year": SMALLINT})
 
-DIM_CUSTOMER = ColumnContract(
+DIM_CUSTOMER = ColumnRules(
     nullable=frozenset({"credit_limit"}),
     max_length={"customer_name": 100, "customer_category": 50, "buying_group": 50,
                 "delivery_postal_code": 10})
 
-DIM_STOCK_ITEM = ColumnContract(
+DIM_STOCK_ITEM = ColumnRules(
     nullable=frozenset({"supplier_name", "brand", "size"}),
     max_length={"stock_item_name": 100, "supplier_name": 100, "brand": 50, "size": 20})
 
-DIM_PEOPLE = ColumnContract(
+DIM_PEOPLE = ColumnRules(
     nullable=frozenset({"email_address"}),
     max_length={"full_name": 50, "email_address": 256})
 
-FACT_ORDERS = ColumnContract(
+FACT_ORDERS = ColumnRules(
     nullable=frozenset({"picked_by_person_id", "is_on_time", "is_otif", "days_late"}),
     ranges={"total_line_value": DECIMAL_18_2})
 
-WAREHOUSE_CONTRACTS = {
+WAREHOUSE_RULES = {
     "dim_date": DIM_DATE,
     "dim_customer": DIM_CUSTOMER,
     "dim_stock_item": DIM_STOCK_ITEM,

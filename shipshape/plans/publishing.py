@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from shipshape.operators import quality as Q
-from shipshape.operators.contracts import WAREHOUSE_CONTRACTS, WAREHOUSE_KEYS
+from shipshape.operators.table_rules import WAREHOUSE_RULES, WAREHOUSE_KEYS
 from shipshape.operators.dimensions import DIM_DATE_NARROW, dim_date
 from shipshape.operators.facts import FACT_COLUMNS, narrow_fact, scored_lines
 from shipshape.plans import common as C
@@ -45,7 +45,7 @@ def warehouse_audits(tables: dict[str, DataFrame]) -> DataFrame:
         .select(F.lit("reference").alias("audit"), F.col("relation").alias("subject"),
                 F.col("key_value").cast("string").alias("item"), "row_count")
     cols = reduce(lambda a, b: a.unionByName(b), [
-        Q.column_violations(t, tables[t], WAREHOUSE_CONTRACTS[t]) for t in WAREHOUSE_CONTRACTS]) \
+        Q.column_violations(t, tables[t], WAREHOUSE_RULES[t]) for t in WAREHOUSE_RULES]) \
         .select(F.concat(F.lit("column:"), F.col("rule")).alias("audit"),
                 F.col("table_name").alias("subject"), F.col("column_name").alias("item"),
                 "row_count")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shipshape.operators import orders as O
 from shipshape.operators import quality as Q
-from shipshape.operators.contracts import WAREHOUSE_CONTRACTS
+from shipshape.operators.table_rules import WAREHOUSE_RULES
 from shipshape.operators.dimensions import dim_date as build_dim_date
 from shipshape.operators.facts import FACT_COLUMNS, scored_lines
 from shipshape.plans import common as C
@@ -49,7 +49,7 @@ def column_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     in each warehouse table, checked before narrowing."""
     tables = warehouse_tables_unchecked(spark, C.sources(spark, source_dir))
     return reduce(lambda a, b: a.unionByName(b), [
-        Q.column_violations(name, df, WAREHOUSE_CONTRACTS[name]) for name, df in tables.items()])
+        Q.column_violations(name, df, WAREHOUSE_RULES[name]) for name, df in tables.items()])
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,14 +7,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: adaptive execution re-plans joins and partition
-# counts from runtime sizes, splits skewed join partitions and coalesces small
-# shuffle partitions; ANSI mode turns overflow into an error instead of a
-# silent wrap or NULL.
+# Settings every job expects.  Adaptive execution re-plans joins and
+# partition counts from runtime sizes, splits skewed join partitions and
+# coalesces small shuffle partitions towards the advisory size; scans split
+# files into pieces of the same size, so a task's input and its shuffle
+# output both stay well inside executor memory.  ANSI mode turns overflow
+# into an error instead of a silent wrap or NULL.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -23,7 +28,12 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "shipshape",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create or fetch a session with the recommended settings applied."""
+    """Create or fetch a session with the recommended settings applied.
+
+    ``shuffle_partitions`` is the initial shuffle width; size it to the
+    largest shuffle (input bytes / 256 MB) and let adaptive execution
+    coalesce the smaller ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
