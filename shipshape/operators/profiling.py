@@ -35,16 +35,24 @@ def schema_inventory(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
             .orderBy("table_schema"))
 
 
-def as_text(col: str, data_type) -> Column:
-    """A value as text: plain numbers with their scale, ISO dates, times as
-    'yyyy-MM-dd HH:mm:ss' plus any non-zero fraction without trailing zeros,
-    and 'true'/'false'."""
-    c = F.col(col)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_sql(expr: str, data_type) -> str:
+    """SQL rendering a value as text: plain numbers with their scale, ISO
+    dates, times as 'yyyy-MM-dd HH:mm:ss' plus any non-zero fraction without
+    trailing zeros, and 'true'/'false'."""
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
-        return F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.?0+$", "")
+        return (f"regexp_replace(date_format({expr}, 'yyyy-MM-dd HH:mm:ss.SSSSSS'), "
+                f"'[.]?0+$', '')")
     if isinstance(data_type, BooleanType):
-        return F.when(c, F.lit("true")).when(~c, F.lit("false"))
-    return c.cast(StringType())
+        return f"CASE WHEN {expr} THEN 'true' WHEN NOT {expr} THEN 'false' END"
+    return f"CAST({expr} AS STRING)"
 
 
 def column_profile(table_name: str, df: DataFrame, approximate: bool = False,
@@ -58,29 +66,29 @@ def column_profile(table_name: str, df: DataFrame, approximate: bool = False,
     column, unioned: each branch reads only its own column from Parquet and
     de-duplicates it map-side, where a multi-column distinct aggregate would
     copy every row once per column.  The approximate form keeps one small
-    sketch per column inside the main aggregation instead.
+    sketch per column inside the main aggregation instead.  The wide
+    expression lists are written as SQL text, one call each.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
     for i, f in enumerate(fields):
-        aggs += [F.count(f.name).alias(f"_k{i}"),
-                 F.min(f.name).alias(f"_lo{i}"), F.max(f.name).alias(f"_hi{i}")]
+        c = _q(f.name)
+        aggs += [f"count({c}) AS _k{i}", f"min({c}) AS _lo{i}", f"max({c}) AS _hi{i}"]
         if approximate:
-            aggs.append(F.approx_count_distinct(f.name, rsd).alias(f"_d{i}"))
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("ordinal_position"), F.lit(f.name).alias("column_name"),
-                 F.lit(f.dataType.simpleString()).alias("data_type"),
-                 (F.col("_rows") - F.col(f"_k{i}")).alias("null_count"),
-                 (F.col(f"_d{i}").cast("long") if approximate else F.lit(None).cast("long"))
-                 .alias("distinct_count"),
-                 as_text(f"_lo{i}", f.dataType).alias("min_value"),
-                 as_text(f"_hi{i}", f.dataType).alias("max_value"))
-        for i, f in enumerate(fields)]))
-    profile = df.agg(*aggs).select(F.lit(table_name).alias("table_name"), rows)
+            aggs.append(f"approx_count_distinct({c}, {rsd}) AS _d{i}")
+    structs = ", ".join(
+        f"named_struct('ordinal_position', {i + 1}, 'column_name', {_literal(f.name)}, "
+        f"'data_type', '{f.dataType.simpleString()}', 'null_count', _rows - _k{i}, "
+        f"'distinct_count', {f'CAST(_d{i} AS BIGINT)' if approximate else 'CAST(NULL AS BIGINT)'}, "
+        f"'min_value', {text_sql(f'_lo{i}', f.dataType)}, "
+        f"'max_value', {text_sql(f'_hi{i}', f.dataType)})"
+        for i, f in enumerate(fields))
+    profile = df.agg(*[F.expr(a) for a in aggs]).selectExpr(
+        f"{_literal(table_name)} AS table_name", f"inline(array({structs}))")
     if not approximate:
         distinct = _union([
-            df.agg(F.count_distinct(f.name).alias("_distinct"))
-              .select(F.lit(i + 1).alias("ordinal_position"), "_distinct")
+            df.selectExpr(f"count(DISTINCT {_q(f.name)}) AS _distinct")
+              .selectExpr(f"{i + 1} AS ordinal_position", "_distinct")
             for i, f in enumerate(fields)])
         profile = (profile.drop("distinct_count")
                           .join(F.broadcast(distinct), "ordinal_position")

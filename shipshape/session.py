@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs build wide plans from Python; skip capturing a Python call site for
+    # every DataFrame call (a debugging aid that costs a stack walk each).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -25,20 +25,25 @@ def read_extract(spark: SparkSession, source_dir: str, table: str,
 
     The stored schema is compared by name and type with the declaration (a
     footer read, no data scan) and any difference raises ``SchemaMismatch``;
-    nullability is not compared because Parquet writers differ on it.
+    nullability is not compared because Parquet writers differ on it.  On a
+    match the stored schema is the declared one, so the files are listed
+    once.
     """
     declared = EXTRACT_SCHEMAS[table]
     path = os.path.join(source_dir, f"{table}.parquet")
-    if check:
-        stored = _type_map(spark.read.parquet(path).schema)
-        wanted = _type_map(declared)
-        if stored != wanted:
-            missing = sorted(set(wanted) - set(stored))
-            extra = sorted(set(stored) - set(wanted))
-            changed = sorted(c for c in set(wanted) & set(stored) if wanted[c] != stored[c])
-            raise SchemaMismatch(
-                f"{table}: missing {missing}, unexpected {extra}, retyped {changed}")
-    return spark.read.schema(declared).parquet(path)
+    if not check:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    stored, wanted = _type_map(df.schema), _type_map(declared)
+    if stored != wanted:
+        missing = sorted(set(wanted) - set(stored))
+        extra = sorted(set(stored) - set(wanted))
+        changed = sorted(c for c in set(wanted) & set(stored) if wanted[c] != stored[c])
+        raise SchemaMismatch(
+            f"{table}: missing {missing}, unexpected {extra}, retyped {changed}")
+    if df.columns != declared.names:
+        df = df.select(*declared.names)
+    return df
 
 
 def latest_per_key(df: DataFrame, key: str | list[str],
