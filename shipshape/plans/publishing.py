@@ -118,22 +118,26 @@ def stage_source_extracts(spark: SparkSession, source_dir: str,
     """Read the twelve extracts with their declared schemas (a mismatch
     raises), keep the current row per key, set rows with a NULL key aside,
     and store ``target/current/<table>`` and ``target/quarantine/<table>``,
-    replacing earlier runs.  Returns per table: rows read, current rows and
-    invalid rows, counted in one pass over each extract."""
+    replacing earlier runs.
+
+    Returns per table the rows read and the invalid rows (one map-side count
+    over the extract) and the current rows, counted from the stored table --
+    one row per non-NULL key by construction -- so no key is shuffled twice.
+    """
     target = target or job_dir(spark, "stage_source_extracts", "latest")
     stats = []
     for table in EXTRACT_SCHEMAS:
         raw = read_extract(spark, source_dir, table)
         key = key_column(table)
-        _current_by_key(raw, key).write.mode("overwrite").parquet(
-            os.path.join(target, "current", table))
+        current_path = os.path.join(target, "current", table)
+        _current_by_key(raw, key).write.mode("overwrite").parquet(current_path)
         raw.where(F.col(key).isNull()).write.mode("overwrite").parquet(
             os.path.join(target, "quarantine", table))
+        current = spark.read.parquet(current_path).select(F.count(F.lit(1))).scalar()
         stats.append(raw.agg(F.count(F.lit(1)).alias("rows_read"),
-                             F.count_distinct(key).alias("rows_current"),
                              F.count_if(F.col(key).isNull()).alias("rows_invalid"))
-                        .select(F.lit(table).alias("table_name"), "rows_read", "rows_current",
-                                "rows_invalid"))
+                        .select(F.lit(table).alias("table_name"), "rows_read",
+                                current.alias("rows_current"), "rows_invalid"))
     return reduce(lambda a, b: a.unionByName(b), stats)
 
 
