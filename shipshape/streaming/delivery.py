@@ -7,12 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.functions.rates import exact_pct
 from shipshape.sources.extracts import latest_per_key
-from shipshape.streaming.intake import latest_versions
 from shipshape.streaming.sources import stream_extract, table_exists
 
 
@@ -27,17 +26,18 @@ def order_outcomes(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame
     return sales_orders.select("order_id", "expected_delivery_date").join(lines, "order_id")
 
 
-def invoice_contributions(invoices: DataFrame, outcomes: DataFrame) -> DataFrame:
+def invoice_contributions(invoices: DataFrame, outcomes: DataFrame,
+                          keep: tuple = ()) -> DataFrame:
     """What one current invoice adds to its expected day: its order's lines,
     all unconfirmed while the delivery time is missing, else the in-full
     lines count as OTIF when delivered by the expected day.  An invoice whose
-    order is unknown adds nothing."""
+    order is unknown adds nothing.  ``keep`` names extra columns to carry."""
     d = F.to_date("confirmed_delivery_time")
-    joined = invoices.select("invoice_id", "order_id", "confirmed_delivery_time") \
+    joined = invoices.select("invoice_id", "order_id", "confirmed_delivery_time", *keep) \
                      .join(outcomes, "order_id", "left")
     lines = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
     return joined.select(
-        "invoice_id", "expected_delivery_date", lines.alias("line_count"),
+        "invoice_id", *keep, "expected_delivery_date", lines.alias("line_count"),
         F.when(d.isNull(), lines).otherwise(0).cast("long").alias("unconfirmed_lines"),
         F.when(d.isNotNull() & (d <= F.col("expected_delivery_date")),
                F.coalesce(F.col("in_full_lines"), F.lit(0))).otherwise(0).cast("long")
@@ -45,6 +45,7 @@ def invoice_contributions(invoices: DataFrame, outcomes: DataFrame) -> DataFrame
 
 
 def day_totals(contributions: DataFrame) -> DataFrame:
+    """Per expected day: lines, unconfirmed lines, OTIF lines and the rate."""
     g = (contributions.groupBy("expected_delivery_date")
                       .agg(F.sum("line_count").cast("long").alias("line_count"),
                            F.sum("unconfirmed_lines").cast("long").alias("unconfirmed_lines"),
@@ -55,52 +56,124 @@ def day_totals(contributions: DataFrame) -> DataFrame:
                     .alias("otif_pct"))
 
 
-def _latest_contribution(contrib: DataFrame) -> DataFrame:
-    newest = Window.partitionBy("invoice_id").orderBy(F.col("batch_id").desc())
-    return (contrib.withColumn("_rank", F.row_number().over(newest))
-                   .where(F.col("_rank") == 1).drop("_rank", "batch_id"))
-
-
-def _day_writer(spark: SparkSession, outcomes_path: str, contrib_path: str, days_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        outcomes = spark.read.parquet(outcomes_path)
-        batch_contrib = invoice_contributions(batch, outcomes)
-        batch_contrib.write.mode("overwrite").parquet(
-            os.path.join(contrib_path, f"batch_id={batch_id}"))
-        history = spark.read.parquet(contrib_path)
-        touched = batch.select("invoice_id").distinct()
-        # Days these invoices count towards now, or counted towards before.
-        affected = (history.join(touched, "invoice_id", "left_semi")
-                           .select("expected_delivery_date")
-                           .where(F.col("expected_delivery_date").isNotNull()).distinct())
-        invoices_on_days = (history.join(affected, "expected_delivery_date", "left_semi")
-                                   .select("invoice_id").distinct())
-        current = (_latest_contribution(history.join(invoices_on_days, "invoice_id",
-                                                     "left_semi"))
-                   .join(affected, "expected_delivery_date", "left_semi"))
-        totals = affected.join(day_totals(current), "expected_delivery_date", "left") \
-            .fillna(0, ["line_count", "unconfirmed_lines", "otif_lines"])
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("expected_delivery_date").parquet(days_path))
-        batch.unpersist()
+CHANGE_SCHEMA = ("invoice_id long, order_id long, confirmed_delivery_time timestamp_ntz, "
+                 "sign int")
+INVOICE_STATE_SCHEMA = "last_edited_when timestamp_ntz, order_id long, " \
+                       "confirmed_delivery_time timestamp_ntz"
+
+
+def _track_current_invoice(key, batches, state):
+    """Per invoice: keep the newest version seen; when a newer one arrives,
+    emit a retraction of the previous version (sign -1) and the new version
+    (sign +1).  Repeats and versions older than the kept one emit nothing."""
+    import pandas as pd
+
+    newest = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        row = pdf.loc[pdf["last_edited_when"].idxmax()]
+        if newest is None or row["last_edited_when"] > newest["last_edited_when"]:
+            newest = row
+    if newest is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and not newest["last_edited_when"] > pd.Timestamp(old[0]):
+        return
+    changes = []
+    if old is not None:
+        changes.append((key[0], old[1], old[2], -1))
+    confirmed = newest["confirmed_delivery_time"]
+    confirmed = None if pd.isna(confirmed) else confirmed.to_pydatetime()
+    changes.append((key[0], int(newest["order_id"]), confirmed, 1))
+    state.update((newest["last_edited_when"].to_pydatetime(), int(newest["order_id"]),
+                  confirmed))
+    yield pd.DataFrame(changes, columns=["invoice_id", "order_id", "confirmed_delivery_time",
+                                         "sign"])
+
+
+def invoice_changes(stream: DataFrame) -> DataFrame:
+    """Signed changes of each invoice's current version, kept in the state
+    store per invoice id (one small state row per invoice)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    return (stream.select("invoice_id", "order_id", "confirmed_delivery_time",
+                          "last_edited_when")
+                  .groupBy("invoice_id")
+                  .applyInPandasWithState(_track_current_invoice, CHANGE_SCHEMA,
+                                          INVOICE_STATE_SCHEMA, "append",
+                                          GroupStateTimeout.NoTimeout))
+
+
+def day_deltas(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What signed invoice changes add to or take from each expected day."""
+    signed = invoice_contributions(changes, outcomes, keep=("sign",))
+    return (signed.where(F.col("expected_delivery_date").isNotNull())
+                  .groupBy("expected_delivery_date")
+                  .agg(*[F.sum(F.col(c) * F.col("sign")).cast("long").alias(c)
+                         for c in ("line_count", "unconfirmed_lines", "otif_lines")]))
+
+
+def _day_writer(spark: SparkSession, outcomes_path: str, work: str, days_path: str):
+    def write(changes: DataFrame, batch_id: int) -> None:
+        deltas_path = os.path.join(work, "deltas", f"batch_id={batch_id}")
+        staged_path = os.path.join(work, "staged", f"batch_id={batch_id}")
+        day_deltas(changes, spark.read.parquet(outcomes_path)) \
+            .write.mode("overwrite").parquet(deltas_path)
+        deltas = spark.read.parquet(deltas_path)
+        if deltas.isEmpty():
+            return
+        cols = ["line_count", "unconfirmed_lines", "otif_lines"]
+        if table_exists(spark, days_path):
+            before = (spark.read.parquet(days_path)
+                           .join(deltas.select("expected_delivery_date"),
+                                 "expected_delivery_date", "left_semi")
+                           .select("expected_delivery_date", "last_batch_id",
+                                   *[F.col(c).alias(f"_old_{c}") for c in cols]))
+        else:
+            before = spark.createDataFrame(
+                [], "expected_delivery_date date, last_batch_id long, _old_line_count long, "
+                    "_old_unconfirmed_lines long, _old_otif_lines long")
+        # A day already carrying this batch (a replay after a failure) keeps
+        # its values; every other touched day adds the batch's deltas.
+        applied = F.coalesce(F.col("last_batch_id"), F.lit(-1)) >= batch_id
+        merged = deltas.join(before, "expected_delivery_date", "left").select(
+            "expected_delivery_date",
+            *[F.when(applied, F.col(f"_old_{c}"))
+               .otherwise(F.coalesce(F.col(f"_old_{c}"), F.lit(0)) + F.col(c)).alias(c)
+              for c in cols],
+            F.when(applied, F.col("last_batch_id")).otherwise(F.lit(batch_id))
+             .cast("long").alias("last_batch_id"))
+        known = F.col("line_count") - F.col("unconfirmed_lines")
+        merged.select("*", exact_pct(F.when(known > 0, F.col("otif_lines")),
+                                     F.col("line_count")).alias("otif_pct")) \
+              .write.mode("overwrite").parquet(staged_path)
+        (spark.read.parquet(staged_path)
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("expected_delivery_date").parquet(days_path))
     return write
 
 
 def run_delivery_otif_by_day(spark: SparkSession, invoices_location: str,
                              sales_orders: DataFrame, order_lines: DataFrame, target: str,
                              max_files_per_trigger: int | None = None) -> None:
-    """Process the invoice versions available now.  The order side is stored
-    once below ``target``; each micro-batch records the contribution of every
-    invoice it touched and rewrites only the day partitions those invoices
-    count towards, now or before, so a late confirmation revises its day."""
+    """Process the invoice versions available now.
+
+    The order side (expected date, lines, in-full lines per order) is stored
+    once below ``target``.  The state store keeps each invoice's current
+    version; a newer version yields a retraction and an insertion, so a late
+    confirmation moves its lines from unconfirmed to scored on its day.
+    Each micro-batch turns its changes into per-day deltas and rewrites only
+    the day partitions they touch, recording the batch id per day so a
+    replayed batch is never applied twice.  Work per batch grows with the
+    batch, not with the history.
+    """
     outcomes_path = os.path.join(target, "order_outcomes")
     if not table_exists(spark, outcomes_path):
         order_outcomes(sales_orders, order_lines).write.mode("overwrite").parquet(outcomes_path)
     stream = stream_extract(spark, "invoices", invoices_location, max_files_per_trigger)
-    query = (latest_versions(stream, "invoice_id").writeStream
-             .outputMode("update")
-             .foreachBatch(_day_writer(spark, outcomes_path, os.path.join(target, "contrib"),
+    query = (invoice_changes(stream).writeStream
+             .outputMode("append")
+             .foreachBatch(_day_writer(spark, outcomes_path, os.path.join(target, "work"),
                                        os.path.join(target, "days")))
              .option("checkpointLocation", os.path.join(target, "_checkpoint"))
              .trigger(availableNow=True)

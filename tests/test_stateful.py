@@ -157,3 +157,29 @@ def test_refresh_from_the_initial_load_alone_differs(spark, small_dir, scratch):
     initial = spark.read.parquet(os.path.join(target, "fact", "v=0"))
     _, full = duck(small_dir, Q.FACT_ORDERS)
     assert initial.count() < len(full)
+
+
+def test_replayed_day_batch_is_not_applied_twice(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from shipshape.sources.extracts import read_extract
+    from shipshape.streaming import delivery
+
+    orders = read_extract(spark, small_dir, "sales_orders")
+    lines = read_extract(spark, small_dir, "order_lines")
+    outcomes_path = os.path.join(scratch, "outcomes")
+    delivery.order_outcomes(orders, lines).write.parquet(outcomes_path)
+    invoices = read_extract(spark, small_dir, "invoices")
+    changes = (invoices.where(F.col("invoice_id") % 3 == 0).dropDuplicates(["invoice_id"])
+                       .select("invoice_id", "order_id", "confirmed_delivery_time",
+                               F.lit(1).alias("sign")))
+    days_path = os.path.join(scratch, "days")
+    write = delivery._day_writer(spark, outcomes_path, os.path.join(scratch, "work"), days_path)
+    write(changes, 0)
+    once = rows_of(spark.read.parquet(days_path).collect())
+    write(changes, 0)
+    assert rows_of(spark.read.parquet(days_path).collect()) == once
+    retract = changes.withColumn("sign", F.lit(-1))
+    write(retract, 1)
+    left = spark.read.parquet(days_path).where(F.col("line_count") != 0).count()
+    assert left == 0
