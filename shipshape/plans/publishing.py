@@ -16,7 +16,7 @@ from shipshape.operators.table_rules import WAREHOUSE_RULES, WAREHOUSE_KEYS
 from shipshape.operators.dimensions import DIM_DATE_NARROW, dim_date
 from shipshape.operators.facts import FACT_COLUMNS, narrow_fact, scored_lines
 from shipshape.plans import common as C
-from shipshape.session import job_dir
+from shipshape.session import job_dir, stable_run_id
 from shipshape.sources.extracts import latest_per_key, read_extract
 from shipshape.sources.schemas import EXTRACT_SCHEMAS, key_column
 
@@ -143,6 +143,9 @@ def stage_source_extracts(spark: SparkSession, source_dir: str,
 
 # --- incremental fact refresh ---------------------------------------------------
 
+# Layout version of the refresh's stored state and marks.
+REFRESH_LAYOUT = "1"
+
 _STATE_TABLES = {"order_lines": "order_line_id", "invoices": "invoice_id",
                  "sales_orders": "order_id"}
 
@@ -211,12 +214,13 @@ def refresh_fact_late_confirmations(spark: SparkSession, source_dir: str,
     later row (new lines and versions, late order headers, late delivery
     confirmations), upserting fact rows by the orders they belong to.
 
-    Progress lives under ``target`` (default: this job's folder below the
-    shared folder): versioned state and fact folders plus a mark per version
-    with the highest edit time merged.  A rerun resumes from the last mark;
+    Progress lives under ``target`` (default: a folder below the shared
+    folder fixed by the source folder and the cut-off): versioned state and
+    fact folders plus a mark per version with the highest edit time merged.  A rerun resumes from the last mark;
     rows at or before it are not merged again.
     """
-    target = target or job_dir(spark, "refresh_fact_late_confirmations", "latest")
+    target = target or job_dir(spark, "refresh_fact_late_confirmations",
+                               stable_run_id(source_dir, cutoff, REFRESH_LAYOUT))
     src = C.sources(spark, source_dir)
     edited = F.col("last_edited_when")
     mark = _read_marks(spark, target)

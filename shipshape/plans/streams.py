@@ -7,13 +7,16 @@ the job again resumes where it stopped and only processes new files.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shipshape.plans import common as C
-from shipshape.session import job_dir
+from shipshape.session import job_dir, stable_run_id
+
+# Layout version of the streams' checkpoints and tables; a change of state
+# layout takes a new default folder instead of resuming an incompatible one.
+STATE_LAYOUT = "2"
 from shipshape.streaming import delivery, intake
 
 
@@ -21,7 +24,7 @@ def _target(spark: SparkSession, job: str, source_dir: str, target: str | None)
     if target:
         return target
     C.ensure_checkpoint_dir(spark)
-    return job_dir(spark, job, hashlib.sha1(source_dir.encode()).hexdigest()[:16])
+    return job_dir(spark, job, stable_run_id(source_dir, STATE_LAYOUT))
 
 
 def stream_order_line_intake(spark: SparkSession, source_dir: str, target: str | None = None,

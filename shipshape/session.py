@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -77,3 +78,10 @@ def job_dir(spark: SparkSession, job_name: str, run_id: str | None = None) -> st
     """
     base = shared_dir(spark).rstrip("/")
     return os.path.join(base, "shipshape", job_name, run_id or uuid.uuid4().hex)
+
+
+def stable_run_id(*parts: str) -> str:
+    """A folder name fixed by its inputs (say, the source folder and the
+    layout version of a job's state), so a rerun resumes in the same place
+    and a different source or layout never does."""
+    return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
