@@ -16,7 +16,7 @@ from shipshape.session import job_dir, stable_run_id
 
 # Layout version of the streams' checkpoints and tables; a change of state
 # layout takes a new default folder instead of resuming an incompatible one.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 from shipshape.streaming import delivery, intake
 
 
@@ -29,11 +29,15 @@ def _target(spark: SparkSession, job: str, source_dir: str, target: str | None)
 
 def stream_order_line_intake(spark: SparkSession, source_dir: str, target: str | None = None,
                              location: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream order-line versions into the current-state table; returns it."""
+                             max_files_per_trigger: int | None = None,
+                             compact: bool = True) -> DataFrame:
+    """Stream order-line versions into the current-state table, compact it
+    (unless ``compact`` is false), and return it."""
     target = _target(spark, "stream_order_line_intake", source_dir, target)
     location = location or os.path.join(source_dir, "order_lines.parquet")
     intake.run_order_line_intake(spark, location, target, max_files_per_trigger)
+    if compact:
+        intake.compact_order_lines(spark, target)
     return intake.order_line_current_state(spark, target)
 
 

@@ -6,7 +6,8 @@ the latest edit time in Spark's fault-tolerant state store; each micro-batch
 emits the lines whose state it touched, and ``foreachBatch`` stores them as
 that batch's slice of the current-state table.  A slice is written with
 overwrite, so a batch replayed after a failure rewrites the same slice, and
-readers take the newest slice per line.
+readers take the newest slice per line.  Compaction stores the current
+state as a snapshot, after which readers combine it with newer slices only.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipshape.sources.schemas import EXTRACT_SCHEMAS
-from shipshape.streaming.sources import stream_extract
+from shipshape.streaming.sources import stream_extract, table_exists
 
 
 def latest_versions(stream: DataFrame, key: str, version_col: str = "last_edited_when"
@@ -32,17 +33,57 @@ def latest_versions(stream: DataFrame, key: str, version_col: str = "last_edited
 def upsert_slices(table_path: str):
     """``foreachBatch`` writer storing each batch's changed rows as a slice."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(
+            os.path.join(table_path, "slices", f"batch_id={batch_id}"))
     return write
 
 
-def read_current_state(spark: SparkSession, table_path: str, key: str) -> DataFrame:
-    """The current-state table: per key, the row of the newest slice."""
-    slices = spark.read.parquet(table_path)
+def _newest(rows: DataFrame, key: str) -> DataFrame:
     newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc(),
                                              F.col("last_edited_when").desc())
-    return (slices.withColumn("_rank", F.row_number().over(newest))
-                  .where(F.col("_rank") == 1).drop("_rank", "batch_id"))
+    return (rows.withColumn("_rank", F.row_number().over(newest))
+                .where(F.col("_rank") == 1).drop("_rank"))
+
+
+def latest_snapshot(spark: SparkSession, table_path: str):
+    """Batch id covered by the newest compacted snapshot, or None."""
+    snapshots = os.path.join(table_path, "_snapshots")
+    if not table_exists(spark, snapshots):
+        return None
+    return spark.read.parquet(snapshots).select(F.max("upto")).first()[0]
+
+
+def read_current_state(spark: SparkSession, table_path: str, key: str) -> DataFrame:
+    """The current-state table: per key, the row of the newest slice.
+
+    With a compacted snapshot, only the snapshot and the slices written
+    after it are read (the batch id is the slices' partition column, so the
+    older slices are pruned before any file is opened).
+    """
+    slices = spark.read.parquet(os.path.join(table_path, "slices"))
+    upto = latest_snapshot(spark, table_path)
+    if upto is not None:
+        snapshot = spark.read.parquet(os.path.join(table_path, "_snapshots", f"upto={upto}"))
+        slices = slices.where(F.col("batch_id") > upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(upto).cast(slices.schema["batch_id"].dataType)))
+    return _newest(slices, key).drop("batch_id")
+
+
+def compact_current_state(spark: SparkSession, table_path: str, key: str) -> int | None:
+    """Store the current state as a snapshot covering every slice written so
+    far; later reads start from it.  Run between stream runs (all batches
+    committed).  Returns the batch id covered, or None when there is nothing
+    to compact.  Slices are left in place; readers prune them."""
+    slices = os.path.join(table_path, "slices")
+    if not table_exists(spark, slices):
+        return None
+    upto = spark.read.parquet(slices).select(F.max("batch_id")).first()[0]
+    if upto is None or upto == latest_snapshot(spark, table_path):
+        return upto
+    current = read_current_state(spark, table_path, key)
+    current.write.mode("overwrite").parquet(
+        os.path.join(table_path, "_snapshots", f"upto={upto}"))
+    return upto
 
 
 def run_order_line_intake(spark: SparkSession, location: str, target: str,
@@ -59,6 +100,10 @@ def run_order_line_intake(spark: SparkSession, location: str, target: str,
     query.awaitTermination()
 
 
+def compact_order_lines(spark: SparkSession, target: str) -> int | None:
+    return compact_current_state(spark, os.path.join(target, "current"), "order_line_id")
+
+
 def order_line_current_state(spark: SparkSession, target: str) -> DataFrame:
     columns = [f.name for f in EXTRACT_SCHEMAS["order_lines"].fields]
     return read_current_state(spark, os.path.join(target, "current"), "order_line_id") \

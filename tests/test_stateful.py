@@ -38,7 +38,7 @@ def test_order_line_intake_survives_restart_and_disorder(spark, small_dir, scrat
     landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
     _land(lines, landing, parts[:2])
     streams.stream_order_line_intake(spark, small_dir, target=target, location=landing,
-                                     max_files_per_trigger=1)
+                                     max_files_per_trigger=1, compact=False)
     for i, idx in enumerate(parts[2:], start=2):
         pq.write_table(lines.take(idx), os.path.join(landing, f"part-{i:03d}.parquet"))
         time.sleep(0.01)
@@ -49,6 +49,23 @@ def test_order_line_intake_survives_restart_and_disorder(spark, small_dir, scrat
     assert rows_of(again.collect()) == rows_of(result.collect())
 
 
+def test_compacted_intake_reads_snapshot_and_newer_slices(spark, small_dir, scratch):
+    lines = pq.read_table(os.path.join(small_dir, "order_lines.parquet"))
+    parts = _scrambled_parts(lines, 3)
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    _land(lines, landing, parts[:2])
+    streams.stream_order_line_intake(spark, small_dir, target=target, location=landing,
+                                     max_files_per_trigger=1, compact=True)
+    for i, idx in enumerate(parts[2:], start=2):
+        pq.write_table(lines.take(idx), os.path.join(landing, f"part-{i:03d}.parquet"))
+        time.sleep(0.01)
+    result = streams.stream_order_line_intake(spark, small_dir, target=target,
+                                              location=landing, max_files_per_trigger=1,
+                                              compact=False)
+    assert_same(result, small_dir, Q.STREAM_ORDER_LINE_INTAKE)
+    assert os.path.isdir(os.path.join(target, "current", "_snapshots"))
+
+
 def test_delivery_days_revised_by_late_confirmations(spark, small_dir, scratch):
     invoices = pq.read_table(os.path.join(small_dir, "invoices.parquet"))
     landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "days")
