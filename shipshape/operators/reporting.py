@@ -24,15 +24,50 @@ def _order_date(key_col="order_date_key"):
     return F.to_date(F.col(key_col).cast("string"), "yyyyMMdd")
 
 
+# Attributes a scorecard can be grouped by: where each comes from and how.
+# Fact-level parts of the order date need no join; customer and item
+# attributes come from their dimensions (joined inner, the fact's declared
+# references); salesperson and picker names come from the people dimension
+# (joined left, so an unknown person forms a NULL group).
+_DATE_ATTRIBUTES = {
+    "order_year": lambda: F.call_function("div", F.col("order_date_key"), F.lit(10000))
+                            .cast("int"),
+    "order_quarter": lambda: (F.call_function("div", F.call_function(
+        "div", F.col("order_date_key"), F.lit(100)) % 100 - 1, F.lit(3)) + 1).cast("int"),
+    "order_month": lambda: (F.call_function("div", F.col("order_date_key"), F.lit(100)) % 100)
+                             .cast("int"),
+    "order_date": lambda: _order_date(),
+}
+_CUSTOMER_ATTRIBUTES = ("customer_name", "customer_category", "buying_group",
+                        "delivery_method_id", "is_on_credit_hold", "payment_days")
+_ITEM_ATTRIBUTES = ("stock_item_name", "supplier_name", "brand", "size", "is_chiller_stock",
+                    "lead_time_days")
+_PEOPLE_ATTRIBUTES = {"salesperson_name": "salesperson_person_id",
+                      "picker_name": "picked_by_person_id"}
+SCORECARD_BY = ("order_year", "customer_category", "size", "picker_name")
+
+
 def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
-                   dim_people: DataFrame) -> DataFrame:
-    """Rates and totals by order year, customer category, item size and
-    picker name.  Customers and items join inner (the fact's declared
-    references); the picker joins left, so a missing or unknown picker forms
-    a NULL group."""
-    partial = (fact.groupBy(F.call_function("div", F.col("order_date_key"), F.lit(10000))
-                            .cast("int").alias("order_year"),
-                            "customer_id", "stock_item_id", "picked_by_person_id")
+                   dim_people: DataFrame, by=SCORECARD_BY) -> DataFrame:
+    """Rates and totals grouped by any mix of order-date parts
+    (``order_year``, ``order_quarter``, ``order_month``, ``order_date``),
+    customer attributes, item attributes, ``salesperson_name`` and
+    ``picker_name``.
+
+    The fact is first reduced to one row per combination of its own keys
+    that the grouping needs, so the dimension joins see far fewer rows than
+    the fact has lines.  Customers and items always join inner (the fact's
+    declared references); people join left.
+    """
+    by = list(by)
+    unknown = [b for b in by if b not in _DATE_ATTRIBUTES and b not in _CUSTOMER_ATTRIBUTES
+               and b not in _ITEM_ATTRIBUTES and b not in _PEOPLE_ATTRIBUTES]
+    if unknown:
+        raise ValueError(f"cannot group a scorecard by {unknown}")
+    keys = [_DATE_ATTRIBUTES[b]().alias(b) for b in by if b in _DATE_ATTRIBUTES]
+    keys += ["customer_id", "stock_item_id"]
+    keys += sorted({_PEOPLE_ATTRIBUTES[b] for b in by if b in _PEOPLE_ATTRIBUTES})
+    partial = (fact.groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.count_if(F.col("is_otif").isNull()).alias("unconfirmed"),
                     F.count_if(F.col("is_on_time")).alias("on_time"),
@@ -43,21 +78,24 @@ def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: Dat
                     F.sum("total_line_value").alias("value"),
                     F.sum("days_late").alias("days_late"),
                     F.sum("backorder_quantity").alias("backorder")))
-    customers = dim_customer.select("customer_id", "customer_category")
-    items = dim_stock_item.select("stock_item_id", "size")
-    pickers = dim_people.select(F.col("person_id").alias("picked_by_person_id"),
-                                F.col("full_name").alias("picker_name"))
+    customers = dim_customer.select("customer_id",
+                                    *[b for b in by if b in _CUSTOMER_ATTRIBUTES])
+    items = dim_stock_item.select("stock_item_id", *[b for b in by if b in _ITEM_ATTRIBUTES])
     joined = (partial.join(customers, "customer_id", "inner")
-                     .join(items, "stock_item_id", "inner")
-                     .join(pickers, "picked_by_person_id", "left"))
-    g = joined.groupBy("order_year", "customer_category", "size", "picker_name").agg(
+                     .join(items, "stock_item_id", "inner"))
+    for name, person_col in _PEOPLE_ATTRIBUTES.items():
+        if name in by:
+            people = dim_people.select(F.col("person_id").alias(person_col),
+                                       F.col("full_name").alias(name))
+            joined = joined.join(people, person_col, "left")
+    g = joined.groupBy(*by).agg(
         F.sum("lines").alias("line_count"), F.sum("unconfirmed").alias("unconfirmed_lines"),
         F.sum("on_time").alias("_on_time"), F.sum("on_time_known").alias("_on_time_known"),
         F.sum("in_full").alias("_in_full"), F.sum("otif").alias("_otif"),
         F.sum("otif_known").alias("_otif_known"), F.sum("value").alias("_value"),
         F.sum("days_late").alias("_days_late"), F.sum("backorder").alias("_backorder"))
     return g.select(
-        "order_year", "customer_category", "size", "picker_name",
+        *by,
         F.col("line_count").cast("long").alias("line_count"),
         F.col("unconfirmed_lines").cast("long").alias("unconfirmed_lines"),
         _rate(F.col("_on_time"), F.col("_on_time_known"), F.col("line_count")).alias("on_time_pct"),

@@ -245,3 +245,19 @@ def test_otif_by_size_keeps_null_size_group(spark):
     items = _items(spark, [(1, "Tee (Red)", None)])
     [row] = otif_by_size(fact, items, "%tee%").collect()
     assert row.size is None and row.line_count == 8 and row.otif_pct == Decimal("37.50")
+
+
+def test_scorecard_by_other_attributes_adds_up(spark, small_dir):
+    from shipshape.operators.reporting import otif_scorecard
+    from shipshape.plans import common as C
+    src = C.sources(spark, small_dir)
+    fact = C.fact(src)
+    cards = otif_scorecard(fact, C.customers_dim(src), C.items_dim(src), C.people_dim(src),
+                           by=["order_quarter", "buying_group", "salesperson_name"])
+    assert cards.columns[:3] == ["order_quarter", "buying_group", "salesperson_name"]
+    default = otif_scorecard(fact, C.customers_dim(src), C.items_dim(src), C.people_dim(src))
+    total = cards.agg(F.sum("line_count")).first()[0]
+    assert total == default.agg(F.sum("line_count")).first()[0]
+    with pytest.raises(ValueError):
+        otif_scorecard(fact, C.customers_dim(src), C.items_dim(src), C.people_dim(src),
+                       by=["no_such_attribute"])
