@@ -19,8 +19,9 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.ansi.enabled", "true"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shipshape-ckpt-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shipshape-ckpt-"))
     yield session
 
 
