@@ -49,6 +49,32 @@ def dim_date(spark: SparkSession, start, end, narrow: bool = True) -> DataFrame:
               for c in empty.columns])
     days = spark.range(1).select(F.explode(F.sequence(
         F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("full_date"))
+    return _calendar(days, narrow)
+
+
+def calendar_span(*dates) -> DataFrame:
+    """One row ``(start, end)``: whole calendar years covering every date in
+    the given date columns (each given as a one-column DataFrame)."""
+    lows = [d.select(F.min(d.columns[0]).alias("lo"), F.max(d.columns[0]).alias("hi"))
+            for d in dates]
+    both = lows[0]
+    for more in lows[1:]:
+        both = both.unionByName(more)
+    return both.agg(F.trunc(F.min("lo"), "year").alias("start"),
+                    F.add_months(F.trunc(F.max("hi"), "year"), 12).alias("_next")) \
+               .select("start", F.date_sub("_next", 1).alias("end"))
+
+
+def dim_date_covering(span: DataFrame, narrow: bool = True) -> DataFrame:
+    """The calendar of ``dim_date`` for the span in a one-row ``(start,
+    end)`` DataFrame, generated where the span is computed (no round trip
+    through the driver)."""
+    days = span.select(F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 DAY")))
+                       .alias("full_date"))
+    return _calendar(days, narrow)
+
+
+def _calendar(days: DataFrame, narrow: bool) -> DataFrame:
     d = F.col("full_date")
     wide = days.select(
         date_key(d).alias("date_key"),

@@ -108,7 +108,12 @@ DIM_DATE_BODY = f"""SELECT {date_key('d')} AS date_key, d AS full_date,
 FROM (SELECT CAST(range AS DATE) AS d
       FROM range(DATE '2013-01-01', DATE '2016-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY))"""
 
-DIM_DATE = DIM_DATE_BODY
+DIM_DATE = DIM_DATE_BODY.replace(
+    "range(DATE '2013-01-01', DATE '2016-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY)",
+    "range((SELECT CAST(date_trunc('year', least(min(order_date), "
+    "min(expected_delivery_date))) AS DATE) FROM sales_orders), "
+    "(SELECT CAST(date_trunc('year', greatest(max(order_date), max(expected_delivery_date))) "
+    "+ INTERVAL 1 YEAR AS DATE) FROM sales_orders), INTERVAL 1 DAY)")
 
 FACT_ORDERS = WITH_FACT + f"SELECT {FACT_COLUMNS} FROM fact"
 

@@ -8,10 +8,12 @@ from shipshape.operators import dimensions as D
 from shipshape.plans import common as C
 
 
-def dim_date(spark: SparkSession, source_dir: str | None = None,
-             start: str = C.CALENDAR_START, end: str = C.CALENDAR_END) -> DataFrame:
-    """Calendar dimension; it reads no extract."""
-    return D.dim_date(spark, start, end)
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension covering, in whole years, every order date and
+    expected delivery date of the sales orders."""
+    orders = C.sources(spark, source_dir).raw("sales_orders")
+    span = D.calendar_span(orders.select("order_date"), orders.select("expected_delivery_date"))
+    return D.dim_date_covering(span)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
