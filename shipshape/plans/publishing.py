@@ -143,106 +143,178 @@ def stage_source_extracts(spark: SparkSession, source_dir: str,
 
 # --- incremental fact refresh ---------------------------------------------------
 
-# Layout version of the refresh's stored state and marks.
-REFRESH_LAYOUT = "1"
-
 _STATE_TABLES = {"order_lines": "order_line_id", "invoices": "invoice_id",
                  "sales_orders": "order_id"}
 
+# Layout version of the refresh's stored state, fact and marks.
+REFRESH_LAYOUT = "2"
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _with_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("order_month",
+                           F.call_function("div", F.col("order_date_key"), F.lit(100)).cast("int"))
+
 
 def _read_marks(spark: SparkSession, root: str):
-    path = os.path.join(root, "marks")
     try:
-        marks = spark.read.json(path)
+        marks = spark.read.json(os.path.join(root, "marks"))
     except AnalysisException:
         return None
-    row = marks.orderBy(F.col("version").desc()).limit(1).collect()
+    row = marks.orderBy(F.col("merge").desc()).limit(1).collect()
     return row[0] if row else None
 
 
-def _write_version(spark: SparkSession, root: str, version: int, fact: DataFrame,
-                   state: dict[str, DataFrame], high_water) -> None:
-    """Store one version (state tables, then the fact) and only then append
-    its mark, so a run stopped midway leaves the previous mark in force and a
-    rerun rewrites the same version folders."""
-    for name, df in state.items():
-        df.write.mode("overwrite").parquet(os.path.join(root, "state", name, f"v={version}"))
-    fact.write.mode("overwrite").parquet(os.path.join(root, "fact", f"v={version}"))
-    (spark.createDataFrame([(version, high_water)], "version long, high_water timestamp_ntz")
-          .coalesce(1).write.mode("append").json(os.path.join(root, "marks")))
+def _append_mark(spark: SparkSession, root: str, merge: int, high_water) -> None:
+    """Append one mark row, built from literals (no local rows to ship)."""
+    high = (F.lit(high_water.isoformat(sep=" ")).cast("timestamp_ntz")
+            if high_water is not None else F.lit(None).cast("timestamp_ntz"))
+    (spark.range(1).select(F.lit(merge).cast("long").alias("merge"), high.alias("high_water"))
+          .write.mode("append").json(os.path.join(root, "marks")))
 
 
-def _read_version(spark: SparkSession, root: str, version: int):
-    fact = spark.read.parquet(os.path.join(root, "fact", f"v={version}"))
-    state = {name: spark.read.parquet(os.path.join(root, "state", name, f"v={version}"))
-             for name in _STATE_TABLES}
-    return fact, state
+def read_refreshed_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact (placeholders of emptied months skipped)."""
+    return (spark.read.parquet(os.path.join(root, "fact"))
+                 .where(~F.col("_placeholder")).select(*FACT_COLUMNS))
+
+
+def _by_partition(df: DataFrame, partition: str) -> DataFrame:
+    """Group rows by the partition value before a partitioned write, so each
+    partition gets a few well-sized files rather than one per task; adaptive
+    execution splits a skewed partition value and merges small ones."""
+    return df.hint("rebalance", partition)
+
+
+def _write_partitioned(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the whole table, one folder per partition value."""
+    _by_partition(df, partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+
+
+def _write_dynamic(df: DataFrame, path: str, partition: str) -> None:
+    """Replace exactly the partitions present in ``df``."""
+    (_by_partition(df, partition).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+def _initial_load(spark, src, root, cutoff, buckets):
+    edited = F.col("last_edited_when")
+    before = {name: src.raw(name).where(edited < F.lit(cutoff).cast("timestamp_ntz"))
+              for name in _STATE_TABLES}
+    state = {name: latest_per_key(before[name], key) for name, key in _STATE_TABLES.items()}
+    for name, key in _STATE_TABLES.items():
+        _write_partitioned(state[name].withColumn("bucket", _bucket(key, buckets)),
+                           os.path.join(root, "state", name), "bucket")
+    stored = {name: spark.read.parquet(os.path.join(root, "state", name)).drop("bucket")
+              for name in _STATE_TABLES}
+    fact = _with_month(narrow_fact(scored_lines(stored["order_lines"], stored["sales_orders"],
+                                                stored["invoices"], reduce_versions=False)))
+    _write_partitioned(fact.withColumn("_placeholder", F.lit(False)),
+                       os.path.join(root, "fact"), "order_month")
+    high = reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.max("last_edited_when").alias("m")) for df in before.values()]) \
+        .agg(F.max("m")).collect()[0][0]
+    _append_mark(spark, root, 0, high)
 
 
-def merge_fact(fact: DataFrame, state: dict[str, DataFrame],
-               new_rows: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Merge new extract rows into the current state and the fact.
+def _merge(spark, src, root, merge, high, buckets):
+    """Merge rows edited after ``high`` as merge number ``merge``.
 
-    The current state of each source is the latest version per key of old
-    state plus new rows.  Orders touched by a new row -- through the new
-    row's order id or the one its key had before -- are rebuilt from the new
-    state; all other fact rows are kept as they are.  Merging the same rows
-    again changes nothing.
+    Touched state buckets are rebuilt from their old rows plus the new rows
+    (latest version per key); orders touched by a new row -- under its new
+    order id or the one its key had before -- are rebuilt from the merged
+    state, and only the order months they occupy, before or after, are
+    rewritten.  Both are staged under ``staging/<merge>`` first; the fact is
+    published before the state, so a merge stopped anywhere re-runs to the
+    same result.  Returns the highest edit time merged, or None.
     """
-    merged = {name: latest_per_key(state[name].unionByName(new_rows[name]), key)
-              for name, key in _STATE_TABLES.items()}
-    touched = []
+    later = {name: src.raw(name).where(F.col("last_edited_when") > F.lit(high))
+             for name in _STATE_TABLES}
+    newest = reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.max("last_edited_when").alias("m")) for df in later.values()]) \
+        .agg(F.max("m")).collect()[0][0]
+    if newest is None:
+        return None
+    stage = os.path.join(root, "staging", str(merge))
+    merged, touched_orders = {}, []
     for name, key in _STATE_TABLES.items():
-        touched.append(new_rows[name].select("order_id"))
+        new_rows = later[name].withColumn("bucket", _bucket(key, buckets))
+        touched = sorted(r[0] for r in new_rows.select("bucket").distinct().collect())
+        stored = spark.read.parquet(os.path.join(root, "state", name))
+        old = stored.where(F.col("bucket").isin(touched))
+        _write_partitioned(latest_per_key(old.unionByName(new_rows), key),
+                           os.path.join(stage, name), "bucket")
+        staged = spark.read.parquet(os.path.join(stage, name))
+        merged[name] = (stored.where(~F.col("bucket").isin(touched)).unionByName(staged)
+                              .drop("bucket"))
+        touched_orders.append(new_rows.select("order_id"))
         if name != "sales_orders":
-            touched.append(state[name].join(new_rows[name].select(key).distinct(), key, "left_semi")
-                           .select("order_id"))
-    affected = reduce(lambda a, b: a.unionByName(b), touched).distinct()
-    rebuilt = narrow_fact(scored_lines(
+            touched_orders.append(old.join(new_rows.select(key), key, "left_semi")
+                                     .select("order_id"))
+    fact_path = os.path.join(root, "fact")
+    old_fact = spark.read.parquet(fact_path)
+    lines_moved = old_fact.join(later["order_lines"].select("order_line_id"), "order_line_id",
+                                "left_semi").select("order_id")
+    affected = reduce(lambda a, b: a.unionByName(b), touched_orders + [lines_moved]) \
+        .where(F.col("order_id").isNotNull()).distinct()
+    rebuilt = _with_month(narrow_fact(scored_lines(
         merged["order_lines"].join(affected, "order_id", "left_semi"),
         merged["sales_orders"].join(affected, "order_id", "left_semi"),
         merged["invoices"].join(affected, "order_id", "left_semi"),
-        reduce_versions=False))
-    kept = fact.join(affected, "order_id", "left_anti").select(*FACT_COLUMNS)
-    return kept.unionByName(rebuilt), merged
+        reduce_versions=False))).withColumn("_placeholder", F.lit(False))
+    rebuilt.write.mode("overwrite").parquet(os.path.join(stage, "rebuilt"))
+    rebuilt = spark.read.parquet(os.path.join(stage, "rebuilt"))
+    months = sorted({r[0] for r in
+                     rebuilt.select("order_month")
+                            .unionByName(old_fact.join(affected, "order_id", "left_semi")
+                                                 .select("order_month"))
+                            .distinct().collect()})
+    kept = (old_fact.where(F.col("order_month").isin(months) & ~F.col("_placeholder"))
+                    .join(affected, "order_id", "left_anti"))
+    content = kept.select(*rebuilt.columns).unionByName(rebuilt)
+    touched_months = (spark.range(1)
+                      .select(F.explode(F.array(*[F.lit(m) for m in months])).alias("_m"))
+                      .select(F.col("_m").cast("int").alias("order_month")))
+    placeholders = touched_months.join(content.select("order_month").distinct(), "order_month",
+                                       "left_anti")
+    filler = placeholders.select(
+        *[F.lit(None).cast(t).alias(c) for c, t in rebuilt.dtypes
+          if c not in ("order_month", "_placeholder")],
+        "order_month", F.lit(True).alias("_placeholder"))
+    _write_partitioned(content.unionByName(filler), os.path.join(stage, "fact"), "order_month")
+    _write_dynamic(spark.read.parquet(os.path.join(stage, "fact")), fact_path, "order_month")
+    for name in _STATE_TABLES:
+        _write_dynamic(spark.read.parquet(os.path.join(stage, name)),
+                       os.path.join(root, "state", name), "bucket")
+    return newest
 
 
 def refresh_fact_late_confirmations(spark: SparkSession, source_dir: str,
                                     target: str | None = None,
-                                    cutoff: str = "2016-05-01 00:00:00") -> DataFrame:
+                                    cutoff: str = "2016-05-01 00:00:00",
+                                    buckets: int = 64) -> DataFrame:
     """Load the fact from rows edited before ``cutoff``, then merge every
     later row (new lines and versions, late order headers, late delivery
-    confirmations), upserting fact rows by the orders they belong to.
-
-    Progress lives under ``target`` (default: a folder below the shared
-    folder fixed by the source folder and the cut-off): versioned state and
-    fact folders plus a mark per version with the highest edit time merged.  A rerun resumes from the last mark;
-    rows at or before it are not merged again.
+    confirmations), upserting the fact rows of the orders they touch.
+
+    State lives under ``target`` (default: a folder below the shared folder
+    fixed by the source folder and the cut-off): the current lines, invoices
+    and orders bucketed by a hash of their key, the fact partitioned by
+    order month, and one mark per merge with the highest edit time merged.
+    A merge rewrites only the buckets and months it touches.  A rerun
+    resumes after the last mark; rows at or before it are not merged again.
     """
     target = target or job_dir(spark, "refresh_fact_late_confirmations",
                                stable_run_id(source_dir, cutoff, REFRESH_LAYOUT))
     src = C.sources(spark, source_dir)
-    edited = F.col("last_edited_when")
     mark = _read_marks(spark, target)
     if mark is None:
-        before = {name: src.raw(name).where(edited < F.lit(cutoff).cast("timestamp_ntz"))
-                  for name in _STATE_TABLES}
-        state = {name: latest_per_key(before[name], key) for name, key in _STATE_TABLES.items()}
-        fact = narrow_fact(scored_lines(state["order_lines"], state["sales_orders"],
-                                        state["invoices"], reduce_versions=False))
-        high = reduce(lambda a, b: a.unionByName(b), [
-            df.select(F.max("last_edited_when").alias("m")) for df in before.values()]) \
-            .agg(F.max("m")).collect()[0][0]
-        _write_version(spark, target, 0, fact, state, high)
+        _initial_load(spark, src, target, cutoff, buckets)
         mark = _read_marks(spark, target)
-    fact, state = _read_version(spark, target, mark.version)
-    high = mark.high_water
-    later = {name: src.raw(name).where(edited > F.lit(high)) for name in _STATE_TABLES}
-    newest = reduce(lambda a, b: a.unionByName(b), [
-        df.select(F.max("last_edited_when").alias("m")) for df in later.values()]) \
-        .agg(F.max("m")).collect()[0][0]
+    newest = _merge(spark, src, target, mark.merge + 1, mark.high_water, buckets)
     if newest is not None:
-        merged_fact, merged_state = merge_fact(fact, state, later)
-        _write_version(spark, target, mark.version + 1, merged_fact, merged_state, newest)
-        fact, _ = _read_version(spark, target, mark.version + 1)
-    return fact.select(*FACT_COLUMNS)
+        _append_mark(spark, target, mark.merge + 1, newest)
+    return read_refreshed_fact(spark, target)

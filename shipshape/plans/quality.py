@@ -134,6 +134,7 @@ def quarantine_invalid_order_lines(spark: SparkSession, source_dir: str,
     target = target or job_dir(spark, "quarantine_invalid_order_lines", "latest")
     (checked.withColumn("load_status",
                         F.when(F.col("reason").isNull(), "staged").otherwise("quarantined"))
+            .hint("rebalance", "load_status")
             .write.mode("overwrite").partitionBy("load_status").parquet(target))
     stored = spark.read.parquet(target)
     return (stored.where(F.col("load_status") == "quarantined")

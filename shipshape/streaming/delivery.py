@@ -147,7 +147,7 @@ def _day_writer(spark: SparkSession, outcomes_path: str, work: str, days_path: s
         merged.select("*", exact_pct(F.when(known > 0, F.col("otif_lines")),
                                      F.col("line_count")).alias("otif_pct")) \
               .write.mode("overwrite").parquet(staged_path)
-        (spark.read.parquet(staged_path)
+        (spark.read.parquet(staged_path).hint("rebalance", "expected_delivery_date")
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("expected_delivery_date").parquet(days_path))
     return write

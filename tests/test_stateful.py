@@ -164,16 +164,18 @@ def test_refresh_resumes_without_duplicating(spark, small_dir, scratch):
     second = publishing.refresh_fact_late_confirmations(spark, small_dir, target=target)
     assert_same(second, small_dir, Q.FACT_ORDERS)
     marks = spark.read.json(os.path.join(target, "marks")).collect()
-    assert sorted(m.version for m in marks) == [0, 1]
+    assert sorted(m.merge for m in marks) == [0, 1]
 
 
 def test_refresh_from_the_initial_load_alone_differs(spark, small_dir, scratch):
     """The rows after the cut-off matter: late confirmations rescore lines."""
     target = os.path.join(scratch, "refresh")
-    publishing.refresh_fact_late_confirmations(spark, small_dir, target=target)
-    initial = spark.read.parquet(os.path.join(target, "fact", "v=0"))
-    _, full = duck(small_dir, Q.FACT_ORDERS)
-    assert initial.count() < len(full)
+    publishing.refresh_fact_late_confirmations(spark, small_dir, target=target,
+                                               cutoff="2016-05-01 00:00:00")
+    marks = spark.read.json(os.path.join(target, "marks")).orderBy("merge").collect()
+    assert marks[0].high_water < marks[1].high_water
+    rebuilt = spark.read.parquet(os.path.join(target, "staging", "1", "rebuilt"))
+    assert rebuilt.where("is_otif IS NOT NULL").count() > 0
 
 
 def test_replayed_day_batch_is_not_applied_twice(spark, small_dir, scratch):
@@ -200,3 +202,28 @@ def test_replayed_day_batch_is_not_applied_twice(spark, small_dir, scratch):
     write(retract, 1)
     left = spark.read.parquet(days_path).where(F.col("line_count") != 0).count()
     assert left == 0
+
+
+def test_refresh_over_several_merges_matches_full_build(spark, small_dir, scratch):
+    import datetime as dt
+
+    import pyarrow.compute as pc
+
+    target = os.path.join(scratch, "refresh")
+    cuts = [dt.datetime(2016, 5, 10), dt.datetime(2016, 5, 25), None]
+    for n, cut in enumerate(cuts):
+        folder = os.path.join(scratch, f"extract{n}")
+        os.makedirs(folder)
+        for name in os.listdir(small_dir):
+            table = pq.read_table(os.path.join(small_dir, name))
+            if cut is not None and name in ("order_lines.parquet", "invoices.parquet",
+                                            "sales_orders.parquet"):
+                table = table.filter(pc.less(table["last_edited_when"],
+                                             pa.scalar(cut, pa.timestamp("us"))))
+            pq.write_table(table, os.path.join(folder, name))
+        result = publishing.refresh_fact_late_confirmations(spark, folder, target=target,
+                                                            cutoff="2016-05-01 00:00:00",
+                                                            buckets=8)
+        assert_same(result, folder, Q.FACT_ORDERS)
+    marks = spark.read.json(os.path.join(target, "marks")).collect()
+    assert sorted(m.merge for m in marks) == [0, 1, 2, 3]
