@@ -16,7 +16,7 @@ from shipshape.session import job_dir, stable_run_id
 
 # Layout version of the streams' checkpoints and tables; a change of state
 # layout takes a new default folder instead of resuming an incompatible one.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 from shipshape.streaming import delivery, intake
 
 
@@ -63,5 +63,5 @@ def late_delivery_alerts(spark: SparkSession, source_dir: str, target: str | Non
     src = C.sources(spark, source_dir)
     location = location or os.path.join(source_dir, "invoices.parquet")
     delivery.run_late_delivery_alerts(spark, location, src.raw("sales_orders"), target,
-                                      max_files_per_trigger)
+                                      max_files_per_trigger=max_files_per_trigger)
     return delivery.read_alerts(spark, target)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions.rates import exact_pct
@@ -193,26 +193,89 @@ def late_alerts(invoices: DataFrame, sales_orders: DataFrame, min_days_late: int
                 ) -> DataFrame:
     """Invoice versions delivered more than ``min_days_late`` days after their
     order's expected date (works on a stream or a table)."""
+    return (scored_versions(invoices, sales_orders)
+            .where(F.col("days_late") > min_days_late)
+            .select("invoice_id", "order_id", "customer_id", "expected_delivery_date",
+                    "confirmed_date", "days_late"))
+
+
+def scored_versions(invoices: DataFrame, sales_orders: DataFrame) -> DataFrame:
+    """Each invoice version with its order's expected date, the confirmed
+    delivery date and the days late (NULL while unconfirmed)."""
     orders = sales_orders.select("order_id", "expected_delivery_date")
     confirmed = F.to_date("confirmed_delivery_time")
-    return (invoices.where(F.col("confirmed_delivery_time").isNotNull())
-                    .join(orders, "order_id", "inner")
+    return (invoices.join(orders, "order_id", "inner")
                     .select("invoice_id", "order_id", "customer_id", "expected_delivery_date",
                             confirmed.alias("confirmed_date"),
                             F.datediff(confirmed, F.col("expected_delivery_date"))
-                             .alias("days_late"))
-                    .where(F.col("days_late") > min_days_late))
+                             .alias("days_late"),
+                            "last_edited_when"))
+
+
+ALERT_EVENT_SCHEMA = ("invoice_id long, order_id long, customer_id long, "
+                      "expected_delivery_date date, confirmed_date date, days_late int, "
+                      "event string, version_time timestamp_ntz")
+ALERT_STATE_SCHEMA = "last_edited_when timestamp_ntz, alerted boolean, days_late int"
+
+
+def _alert_events(min_days_late: int):
+    """Per invoice: follow the current version; raise an alert the first
+    time it is late, revise it when a newer late version changes the
+    lateness, withdraw it when a newer version is not late.  Repeats and
+    versions older than the current one emit nothing."""
+    def track(key, batches, state):
+        import pandas as pd
+
+        newest = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            row = pdf.loc[pdf["last_edited_when"].idxmax()]
+            if newest is None or row["last_edited_when"] > newest["last_edited_when"]:
+                newest = row
+        if newest is None:
+            return
+        seen, alerted, days_before = state.get if state.exists else (None, False, None)
+        if seen is not None and not newest["last_edited_when"] > pd.Timestamp(seen):
+            return
+        late = pd.notna(newest["days_late"]) and newest["days_late"] > min_days_late
+        days = int(newest["days_late"]) if pd.notna(newest["days_late"]) else None
+        event = None
+        if late and not alerted:
+            event = "raised"
+        elif late and days != days_before:
+            event = "revised"
+        elif not late and alerted:
+            event = "withdrawn"
+        state.update((newest["last_edited_when"].to_pydatetime(), bool(late), days))
+        if event is None:
+            return
+        confirmed = newest["confirmed_date"]
+        yield pd.DataFrame([{
+            "invoice_id": int(key[0]), "order_id": int(newest["order_id"]),
+            "customer_id": int(newest["customer_id"]),
+            "expected_delivery_date": newest["expected_delivery_date"],
+            "confirmed_date": None if pd.isna(confirmed) else confirmed,
+            "days_late": days, "event": event,
+            "version_time": newest["last_edited_when"].to_pydatetime()}])
+    return track
 
 
 def run_late_delivery_alerts(spark: SparkSession, invoices_location: str,
-                             sales_orders: DataFrame, target: str,
+                             sales_orders: DataFrame, target: str, min_days_late: int = 7,
                              max_files_per_trigger: int | None = None) -> None:
-    """Emit one alert per late invoice into ``target/alerts``.  Streaming
-    de-duplication on the invoice id drops repeats and later versions, and
-    the file sink's commit log makes each alert land exactly once across
-    restarts."""
+    """Append alert events to ``target/alerts``.  The state store keeps each
+    invoice's current version and whether it is alerted, so an alert is
+    raised once however often the invoice repeats or is re-versioned; the
+    file sink's commit log lands each event exactly once across restarts."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
     stream = stream_extract(spark, "invoices", invoices_location, max_files_per_trigger)
-    query = (late_alerts(stream, sales_orders).dropDuplicates(["invoice_id"]).writeStream
+    events = (scored_versions(stream, sales_orders)
+              .groupBy("invoice_id")
+              .applyInPandasWithState(_alert_events(min_days_late), ALERT_EVENT_SCHEMA,
+                                      ALERT_STATE_SCHEMA, "append",
+                                      GroupStateTimeout.NoTimeout))
+    query = (events.writeStream
              .outputMode("append").format("parquet")
              .option("path", os.path.join(target, "alerts"))
              .option("checkpointLocation", os.path.join(target, "_checkpoint"))
@@ -222,6 +285,11 @@ def run_late_delivery_alerts(spark: SparkSession, invoices_location: str,
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, "alerts")).select(
-        "invoice_id", "order_id", "customer_id", "expected_delivery_date", "confirmed_date",
-        "days_late")
+    """Alerts in force: per invoice the latest event, when it is not a
+    withdrawal."""
+    events = spark.read.parquet(os.path.join(target, "alerts"))
+    latest = Window.partitionBy("invoice_id").orderBy(F.col("version_time").desc())
+    return (events.withColumn("_rank", F.row_number().over(latest))
+                  .where((F.col("_rank") == 1) & (F.col("event") != "withdrawn"))
+                  .select("invoice_id", "order_id", "customer_id", "expected_delivery_date",
+                          "confirmed_date", "days_late"))

@@ -95,6 +95,37 @@ def test_late_alerts_emitted_once(spark, small_dir, scratch):
     assert_same(result, small_dir, Q.LATE_DELIVERY_ALERTS)
     ids = [r.invoice_id for r in result.collect()]
     assert len(ids) == len(set(ids))
+    raised = spark.read.parquet(os.path.join(target, "alerts")).where("event = 'raised'")
+    assert raised.count() == raised.select("invoice_id").distinct().count()
+
+
+def test_alert_withdrawn_when_a_newer_version_is_on_time(spark, small_dir, scratch):
+    invoices = pq.read_table(os.path.join(small_dir, "invoices.parquet"))
+    orders = pq.read_table(os.path.join(small_dir, "sales_orders.parquet")).to_pylist()
+    expected = {o["order_id"]: o["expected_delivery_date"] for o in orders}
+    import datetime as dt
+    rows = [r for r in invoices.to_pylist() if r["order_id"] in expected][:2]
+    # Made up for the test: the first invoice is delivered 20 days late, then
+    # corrected to its expected day; the second is 9 days late, repeated.
+    first, second = dict(rows[0]), dict(rows[1])
+    late = dt.datetime.combine(expected[first["order_id"]], dt.time(10)) + dt.timedelta(days=20)
+    first.update(confirmed_delivery_time=late, last_edited_when=dt.datetime(2017, 1, 1))
+    fixed = dict(first, confirmed_delivery_time=late - dt.timedelta(days=20),
+                 last_edited_when=dt.datetime(2017, 1, 2))
+    second.update(confirmed_delivery_time=dt.datetime.combine(
+        expected[second["order_id"]], dt.time(9)) + dt.timedelta(days=9),
+        last_edited_when=dt.datetime(2017, 1, 1))
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "alerts")
+    os.makedirs(landing)
+    for i, batch in enumerate([[first, second], [second], [fixed]]):
+        pq.write_table(pa.Table.from_pylist(batch, invoices.schema),
+                       os.path.join(landing, f"part-{i}.parquet"))
+        time.sleep(0.01)
+    result = streams.late_delivery_alerts(spark, small_dir, target=target, location=landing,
+                                          max_files_per_trigger=1)
+    assert [(r.invoice_id, r.days_late) for r in result.collect()] == [(second["invoice_id"], 9)]
+    events = sorted(r.event for r in spark.read.parquet(os.path.join(target, "alerts")).collect())
+    assert events == ["raised", "raised", "withdrawn"]
 
 
 def _copy_sources(src, dst):
