@@ -60,8 +60,14 @@ def orphan_references(children: list[tuple[DataFrame, dict[str, str]]],
     """
     counts = _union([tagged_keys(df, rels) for df, rels in children]) \
         .groupBy("relation", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
-    parent_keys = _union([tagged_keys(df, rels) for df, rels in parents]).distinct()
-    return counts.join(parent_keys, ["relation", "key_value"], "left_anti")
+    parent_keys = (_union([tagged_keys(df, rels) for df, rels in parents]).distinct()
+                   .withColumn("_has_parent", F.lit(True)))
+    # A left join and a NULL test rather than an anti-join: the optimizer
+    # would copy an anti-join into every branch of the child union, reading
+    # every parent once per child table.
+    return (counts.join(parent_keys, ["relation", "key_value"], "left")
+                  .where(F.col("_has_parent").isNull())
+                  .select("relation", "key_value", "row_count"))
 
 
 def foreign_key_violations(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
