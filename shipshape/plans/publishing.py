@@ -53,7 +53,8 @@ def warehouse_audits(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_warehouse(spark: SparkSession, source_dir: str, target: str | None = None,
-                      start: str = C.CALENDAR_START, end: str = C.CALENDAR_END) -> DataFrame:
+                      start: str = C.CALENDAR_START, end: str = C.CALENDAR_END,
+                      fact_by_month: bool = False) -> DataFrame:
     """Build the calendar, customer, stock item and people dimensions and the
     fact; audit them all; store them only if every audit is clean.
 
@@ -62,7 +63,9 @@ def publish_warehouse(spark: SparkSession, source_dir: str, target: str | None =
     from the deterministic lineage).  Audits run on the values before any
     narrowing cast, so an overflow is reported rather than raised.  Each
     table replaces its earlier version under ``target/<table>``; the result
-    counts rows from the stored tables.
+    counts rows from the stored tables.  With ``fact_by_month`` the fact is
+    stored partitioned by ``order_month`` (yyyyMM), so readers that filter on
+    that column skip whole months.
     """
     src = C.sources(spark, source_dir)
     target = target or job_dir(spark, "publish_warehouse", "latest")
@@ -89,7 +92,11 @@ def publish_warehouse(spark: SparkSession, source_dir: str, target: str | None =
             "fact_orders": narrow_fact(scored),
         }
         for name, df in stored.items():
-            df.write.mode("overwrite").parquet(os.path.join(target, name))
+            path = os.path.join(target, name)
+            if name == "fact_orders" and fact_by_month:
+                _write_partitioned(_with_month(df), path, "order_month")
+            else:
+                df.write.mode("overwrite").parquet(path)
     finally:
         scored.unpersist()
     counts = [spark.read.parquet(os.path.join(target, name))

@@ -258,3 +258,14 @@ def test_refresh_over_several_merges_matches_full_build(spark, small_dir, scratc
         assert_same(result, folder, Q.FACT_ORDERS)
     marks = spark.read.json(os.path.join(target, "marks")).collect()
     assert sorted(m.merge for m in marks) == [0, 1, 2, 3]
+
+
+def test_publish_can_partition_the_fact_by_month(spark, small_dir, scratch):
+    target = os.path.join(scratch, "warehouse")
+    counts = {r.table_name: r.row_count for r in publishing.publish_warehouse(
+        spark, small_dir, target=target, fact_by_month=True).collect()}
+    _, fact = duck(small_dir, Q.FACT_ORDERS)
+    assert counts["fact_orders"] == len(fact)
+    months = [d for d in os.listdir(os.path.join(target, "fact_orders"))
+              if d.startswith("order_month=")]
+    assert len(months) > 1
