@@ -26,6 +26,11 @@ RECOMMENDED_CONF = {
     # Jobs build wide plans from Python; skip capturing a Python call site for
     # every DataFrame call (a debugging aid that costs a stack walk each).
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state (one row per order line or invoice) lives off-heap in
+    # RocksDB and checkpoints only its changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -62,34 +62,38 @@ INVOICE_STATE_SCHEMA = "last_edited_when timestamp_ntz, order_id long, " \
                        "confirmed_delivery_time timestamp_ntz"
 
 
-def _track_current_invoice(key, batches, state):
+def _current_invoice_tracker():
     """Per invoice: keep the newest version seen; when a newer one arrives,
     emit a retraction of the previous version (sign -1) and the new version
-    (sign +1).  Repeats and versions older than the kept one emit nothing."""
-    import pandas as pd
-
-    newest = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["last_edited_when"].idxmax()]
-        if newest is None or row["last_edited_when"] > newest["last_edited_when"]:
-            newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not newest["last_edited_when"] > pd.Timestamp(old[0]):
-        return
-    changes = []
-    if old is not None:
-        changes.append((key[0], old[1], old[2], -1))
-    confirmed = newest["confirmed_delivery_time"]
-    confirmed = None if pd.isna(confirmed) else confirmed.to_pydatetime()
-    changes.append((key[0], int(newest["order_id"]), confirmed, 1))
-    state.update((newest["last_edited_when"].to_pydatetime(), int(newest["order_id"]),
-                  confirmed))
-    yield pd.DataFrame(changes, columns=["invoice_id", "order_id", "confirmed_delivery_time",
-                                         "sign"])
+    (sign +1).  Repeats and versions older than the kept one emit nothing.
+
+    Built as a closure so it ships to the Python workers by value."""
+    def track(key, batches, state):
+        import pandas as pd
+
+        newest = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            row = pdf.loc[pdf["last_edited_when"].idxmax()]
+            if newest is None or row["last_edited_when"] > newest["last_edited_when"]:
+                newest = row
+        if newest is None:
+            return
+        old = state.get if state.exists else None
+        if old is not None and not newest["last_edited_when"] > pd.Timestamp(old[0]):
+            return
+        changes = []
+        if old is not None:
+            changes.append((key[0], old[1], old[2], -1))
+        confirmed = newest["confirmed_delivery_time"]
+        confirmed = None if pd.isna(confirmed) else confirmed.to_pydatetime()
+        changes.append((key[0], int(newest["order_id"]), confirmed, 1))
+        state.update((newest["last_edited_when"].to_pydatetime(), int(newest["order_id"]),
+                      confirmed))
+        yield pd.DataFrame(changes, columns=["invoice_id", "order_id",
+                                             "confirmed_delivery_time", "sign"])
+    return track
 
 
 def invoice_changes(stream: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def invoice_changes(stream: DataFrame) -> DataFrame:
     return (stream.select("invoice_id", "order_id", "confirmed_delivery_time",
                           "last_edited_when")
                   .groupBy("invoice_id")
-                  .applyInPandasWithState(_track_current_invoice, CHANGE_SCHEMA,
+                  .applyInPandasWithState(_current_invoice_tracker(), CHANGE_SCHEMA,
                                           INVOICE_STATE_SCHEMA, "append",
                                           GroupStateTimeout.NoTimeout))
 
@@ -222,7 +226,8 @@ def _alert_events(min_days_late: int):
     """Per invoice: follow the current version; raise an alert the first
     time it is late, revise it when a newer late version changes the
     lateness, withdraw it when a newer version is not late.  Repeats and
-    versions older than the current one emit nothing."""
+    versions older than the current one emit nothing.  A closure, so it
+    ships to the Python workers by value."""
     def track(key, batches, state):
         import pandas as pd
 
