@@ -44,18 +44,6 @@ def invoice_contributions(invoices: DataFrame, outcomes: DataFrame,
          .alias("otif_lines"))
 
 
-def day_totals(contributions: DataFrame) -> DataFrame:
-    """Per expected day: lines, unconfirmed lines, OTIF lines and the rate."""
-    g = (contributions.groupBy("expected_delivery_date")
-                      .agg(F.sum("line_count").cast("long").alias("line_count"),
-                           F.sum("unconfirmed_lines").cast("long").alias("unconfirmed_lines"),
-                           F.sum("otif_lines").cast("long").alias("otif_lines")))
-    known = F.col("line_count") - F.col("unconfirmed_lines")
-    return g.select("expected_delivery_date", "line_count", "unconfirmed_lines", "otif_lines",
-                    exact_pct(F.when(known > 0, F.col("otif_lines")), F.col("line_count"))
-                    .alias("otif_pct"))
-
-
 CHANGE_SCHEMA = ("invoice_id long, order_id long, confirmed_delivery_time timestamp_ntz, "
                  "sign int")
 INVOICE_STATE_SCHEMA = "last_edited_when timestamp_ntz, order_id long, " \
@@ -193,16 +181,6 @@ def delivery_otif_by_day(spark: SparkSession, target: str) -> DataFrame:
                          "otif_lines", "otif_pct"))
 
 
-def late_alerts(invoices: DataFrame, sales_orders: DataFrame, min_days_late: int = 7
-                ) -> DataFrame:
-    """Invoice versions delivered more than ``min_days_late`` days after their
-    order's expected date (works on a stream or a table)."""
-    return (scored_versions(invoices, sales_orders)
-            .where(F.col("days_late") > min_days_late)
-            .select("invoice_id", "order_id", "customer_id", "expected_delivery_date",
-                    "confirmed_date", "days_late"))
-
-
 def scored_versions(invoices: DataFrame, sales_orders: DataFrame) -> DataFrame:
     """Each invoice version with its order's expected date, the confirmed
     delivery date and the days late (NULL while unconfirmed)."""

@@ -92,3 +92,14 @@ def test_running_total_across_partitions_with_ties(spark):
         expected[i] = acc
     assert {r.id: r.running_total for r in got} == expected
     assert pd.Series([r.running_total for r in got]).notna().all()
+
+
+def test_forecast_accuracy_summarises_each_item(spark, small_dir):
+    from shipshape.operators.forecast import forecast_accuracy
+    weekly = inventory.weekly_demand_forecast(spark, small_dir)
+    summary = {r.stock_item_id: r for r in forecast_accuracy(weekly).collect()}
+    weeks = {r.stock_item_id: r["count"] for r in weekly.groupBy("stock_item_id").count().collect()}
+    assert summary.keys() == weeks.keys()
+    for item, r in summary.items():
+        assert r.weeks == weeks[item] and r.mean_abs_error >= 0
+        assert r.wape is None or r.wape >= 0
