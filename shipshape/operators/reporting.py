@@ -119,19 +119,25 @@ def otif_by_size(fact: DataFrame, items: DataFrame, pattern: str) -> DataFrame:
                     .alias("otif_pct"))
 
 
-def otif_outliers(by_size: DataFrame, min_gap_pct: float = 25.0) -> DataFrame:
+def otif_outliers(scorecard: DataFrame, min_gap_pct: float = 25.0,
+                  groups=("size",)) -> DataFrame:
     """Groups whose OTIF rate lies at least ``min_gap_pct`` points below the
-    median group (mean of the two middle rates for an even count).  The
-    median is a scalar subquery over the grouped rows; groups with an
-    unknown rate are never outliers."""
-    median = by_size.select(F.median(F.col("otif_pct").cast("double"))).scalar()
-    return (by_size.where(F.col("otif_pct").isNotNull())
-                   .withColumn("median_otif_pct", median)
-                   .where(F.col("otif_pct").cast("double")
-                          <= F.col("median_otif_pct") - F.lit(float(min_gap_pct)))
-                   .select("size", "line_count", "otif_pct", "median_otif_pct",
-                           (F.col("median_otif_pct") - F.col("otif_pct").cast("double"))
-                           .alias("gap_pct")))
+    median group (mean of the two middle rates for an even count).
+
+    ``scorecard`` is any grouped OTIF result with ``line_count`` and
+    ``otif_pct`` (``otif_by_size``, ``otif_scorecard``), ``groups`` its group
+    columns.  The median is a scalar subquery over the grouped rows; groups
+    with an unknown rate are never outliers.
+    """
+    groups = list(groups)
+    median = scorecard.select(F.median(F.col("otif_pct").cast("double"))).scalar()
+    return (scorecard.where(F.col("otif_pct").isNotNull())
+                     .withColumn("median_otif_pct", median)
+                     .where(F.col("otif_pct").cast("double")
+                            <= F.col("median_otif_pct") - F.lit(float(min_gap_pct)))
+                     .select(*groups, "line_count", "otif_pct", "median_otif_pct",
+                             (F.col("median_otif_pct") - F.col("otif_pct").cast("double"))
+                             .alias("gap_pct")))
 
 
 def otif_calendar_rollup(fact: DataFrame) -> DataFrame:

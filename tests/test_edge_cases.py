@@ -261,3 +261,13 @@ def test_scorecard_by_other_attributes_adds_up(spark, small_dir):
     with pytest.raises(ValueError):
         otif_scorecard(fact, C.customers_dim(src), C.items_dim(src), C.people_dim(src),
                        by=["no_such_attribute"])
+
+
+def test_outliers_on_a_scorecard(spark, small_dir):
+    from shipshape.operators.reporting import otif_scorecard
+    from shipshape.plans import common as C
+    src = C.sources(spark, small_dir)
+    card = otif_scorecard(C.fact(src), C.customers_dim(src), C.items_dim(src), C.people_dim(src),
+                          by=["customer_category"])
+    rows = otif_outliers(card, 0, groups=["customer_category"]).collect()
+    assert rows and all(r.gap_pct >= 0 for r in rows)
