@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shipshape.functions.rates import exact_pct
 from shipshape.sources.extracts import latest_per_key
-from shipshape.streaming.sources import stream_extract, table_exists
+from shipshape.streaming.sources import run, stream_extract, table_exists
 
 
 def order_outcomes(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -147,7 +147,8 @@ def _day_writer(spark: SparkSession, outcomes_path: str, work: str, days_path: s
 
 def run_delivery_otif_by_day(spark: SparkSession, invoices_location: str,
                              sales_orders: DataFrame, order_lines: DataFrame, target: str,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None,
+                             every: str | None = None):
     """Process the invoice versions available now.
 
     The order side (expected date, lines, in-full lines per order) is stored
@@ -157,7 +158,8 @@ def run_delivery_otif_by_day(spark: SparkSession, invoices_location: str,
     Each micro-batch turns its changes into per-day deltas and rewrites only
     the day partitions they touch, recording the batch id per day so a
     replayed batch is never applied twice.  Work per batch grows with the
-    batch, not with the history.
+    batch, not with the history.  With ``every`` the query keeps running
+    on that schedule and is returned.
     """
     outcomes_path = os.path.join(target, "order_outcomes")
     if not table_exists(spark, outcomes_path):
@@ -167,10 +169,8 @@ def run_delivery_otif_by_day(spark: SparkSession, invoices_location: str,
              .outputMode("append")
              .foreachBatch(_day_writer(spark, outcomes_path, os.path.join(target, "work"),
                                        os.path.join(target, "days")))
-             .option("checkpointLocation", os.path.join(target, "_checkpoint"))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+             .option("checkpointLocation", os.path.join(target, "_checkpoint")))
+    return run(query, every)
 
 
 def delivery_otif_by_day(spark: SparkSession, target: str) -> DataFrame:
@@ -246,11 +246,13 @@ def _alert_events(min_days_late: int):
 
 def run_late_delivery_alerts(spark: SparkSession, invoices_location: str,
                              sales_orders: DataFrame, target: str, min_days_late: int = 7,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None,
+                             every: str | None = None):
     """Append alert events to ``target/alerts``.  The state store keeps each
     invoice's current version and whether it is alerted, so an alert is
     raised once however often the invoice repeats or is re-versioned; the
-    file sink's commit log lands each event exactly once across restarts."""
+    file sink's commit log lands each event exactly once across restarts.
+    With ``every`` the query keeps running on that schedule and is returned."""
     from pyspark.sql.streaming.state import GroupStateTimeout
     stream = stream_extract(spark, "invoices", invoices_location, max_files_per_trigger)
     events = (scored_versions(stream, sales_orders)
@@ -261,10 +263,8 @@ def run_late_delivery_alerts(spark: SparkSession, invoices_location: str,
     query = (events.writeStream
              .outputMode("append").format("parquet")
              .option("path", os.path.join(target, "alerts"))
-             .option("checkpointLocation", os.path.join(target, "_checkpoint"))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+             .option("checkpointLocation", os.path.join(target, "_checkpoint")))
+    return run(query, every)
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipshape.sources.schemas import EXTRACT_SCHEMAS
-from shipshape.streaming.sources import stream_extract, table_exists
+from shipshape.streaming.sources import run, stream_extract, table_exists
 
 
 def latest_versions(stream: DataFrame, key: str, version_col: str = "last_edited_when"
@@ -87,17 +87,18 @@ def compact_current_state(spark: SparkSession, table_path: str, key: str) -> int
 
 
 def run_order_line_intake(spark: SparkSession, location: str, target: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None,
+                          every: str | None = None):
     """Process every order-line file available now, then stop; calling it
-    again later picks up only files that arrived since."""
+    again later picks up only files that arrived since.  With ``every``
+    (say '1 minute') the query keeps running on that schedule and is
+    returned instead."""
     stream = stream_extract(spark, "order_lines", location, max_files_per_trigger)
     query = (latest_versions(stream, "order_line_id").writeStream
              .outputMode("update")
              .foreachBatch(upsert_slices(os.path.join(target, "current")))
-             .option("checkpointLocation", os.path.join(target, "_checkpoint"))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+             .option("checkpointLocation", os.path.join(target, "_checkpoint")))
+    return run(query, every)
 
 
 def compact_order_lines(spark: SparkSession, target: str) -> int | None:

@@ -37,3 +37,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def run(writer, every: str | None = None):
+    """Start a configured stream writer.  Without ``every`` it processes the
+    files available now and returns when done (``None``); with ``every``
+    (a processing-time interval such as '1 minute') it keeps running and the
+    ``StreamingQuery`` is returned for the caller to manage."""
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None

@@ -269,3 +269,17 @@ def test_publish_can_partition_the_fact_by_month(spark, small_dir, scratch):
     months = [d for d in os.listdir(os.path.join(target, "fact_orders"))
               if d.startswith("order_month=")]
     assert len(months) > 1
+
+
+def test_intake_can_keep_running(spark, small_dir, scratch):
+    from shipshape.streaming import intake
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    lines = pq.read_table(os.path.join(small_dir, "order_lines.parquet"))
+    _land(lines, landing, [list(range(lines.num_rows))])
+    query = intake.run_order_line_intake(spark, landing, target, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(intake.order_line_current_state(spark, target), small_dir,
+                Q.STREAM_ORDER_LINE_INTAKE)
