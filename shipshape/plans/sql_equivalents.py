@@ -717,3 +717,9 @@ UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER_BODY}))
 UNION ALL SELECT 'dim_stock_item', (SELECT count(*) FROM stock_items)
 UNION ALL SELECT 'dim_people', (SELECT count(*) FROM people)
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact)"""
+
+DIM_DELIVERY_METHOD = """SELECT delivery_method_id, CAST(NULL AS VARCHAR) AS delivery_method_name
+FROM (SELECT delivery_method_id FROM customers
+      UNION SELECT delivery_method_id FROM invoices
+      UNION SELECT delivery_method_id FROM purchase_orders)
+WHERE delivery_method_id IS NOT NULL"""

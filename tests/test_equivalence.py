@@ -65,6 +65,7 @@ CASES = [
     ("picker_daily_lines", inventory.picker_daily_lines, Q.PICKER_DAILY_LINES),
     ("supplier_lead_time_variability", inventory.supplier_lead_time_variability, Q.SUPPLIER_LEAD_TIME_VARIABILITY),
     ("supplier_receipt_timeliness", inventory.supplier_receipt_timeliness, Q.SUPPLIER_RECEIPT_TIMELINESS),
+    ("dim_delivery_method", warehouse.dim_delivery_method, Q.DIM_DELIVERY_METHOD),
 ]
 
 
