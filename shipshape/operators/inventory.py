@@ -178,3 +178,22 @@ def stock_at_failed_orders(fact_dates: DataFrame, current_lines: DataFrame,
                           "quantity_on_hand",
                           (F.col("quantity_on_hand") + F.col("_out_since")).cast("long")
                           .alias("estimated_stock_on_order_date")))
+
+
+def supplier_fill_rate(purchase_lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier and month of the purchase order: finalized purchase
+    lines, outers ordered and received on them, and the fill rate (received
+    over ordered, exact, rounded half up to 2 places; NULL when nothing was
+    ordered).  Open lines are left out, since they may still be filled."""
+    from shipshape.functions.rates import exact_pct
+    final = purchase_lines.where(F.col("is_order_line_finalized"))
+    g = (final.groupBy("supplier_id", F.trunc("po_order_date", "month").alias("order_month"))
+              .agg(F.count(F.lit(1)).alias("finalized_lines"),
+                   F.sum("ordered_outers").cast("long").alias("outers_ordered"),
+                   F.sum("received_outers").cast("long").alias("outers_received")))
+    names = suppliers.select("supplier_id", "supplier_name")
+    return g.join(names, "supplier_id", "left").select(
+        "supplier_id", "supplier_name", "order_month", "finalized_lines", "outers_ordered",
+        "outers_received",
+        exact_pct(F.col("outers_received"), F.col("outers_ordered"), precision=7)
+        .alias("fill_rate_pct"))

@@ -71,3 +71,10 @@ def weekly_demand_forecast(spark: SparkSession, source_dir: str,
     from shipshape.operators.forecast import moving_average_forecast, weekly_demand
     return moving_average_forecast(weekly_demand(C.fact_dates(C.sources(spark, source_dir))),
                                    lookback)
+
+
+def supplier_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outers received against ordered on finalized purchase lines, per
+    supplier and purchase-order month."""
+    src = C.sources(spark, source_dir)
+    return I.supplier_fill_rate(_purchase_lines(src), src.raw("suppliers"))

@@ -723,3 +723,15 @@ FROM (SELECT delivery_method_id FROM customers
       UNION SELECT delivery_method_id FROM invoices
       UNION SELECT delivery_method_id FROM purchase_orders)
 WHERE delivery_method_id IS NOT NULL"""
+
+SUPPLIER_FILL_RATE = _with(CURRENT_PO_LINES) + f"""SELECT l.supplier_id, s.supplier_name,
+       CAST(date_trunc('month', l.po_order_date) AS DATE) AS order_month,
+       count(*) AS finalized_lines, CAST(sum(l.ordered_outers) AS BIGINT) AS outers_ordered,
+       CAST(sum(l.received_outers) AS BIGINT) AS outers_received,
+       CASE WHEN sum(l.ordered_outers) > 0 THEN
+         CAST(CAST((20000 * sum(l.received_outers) + sum(l.ordered_outers))
+                   // (2 * sum(l.ordered_outers)) AS DOUBLE) / 100 AS DECIMAL(7,2)) END
+         AS fill_rate_pct
+FROM current_po_lines l LEFT JOIN suppliers s ON s.supplier_id = l.supplier_id
+WHERE l.is_order_line_finalized
+GROUP BY 1, 2, 3"""

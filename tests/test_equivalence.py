@@ -66,6 +66,7 @@ CASES = [
     ("supplier_lead_time_variability", inventory.supplier_lead_time_variability, Q.SUPPLIER_LEAD_TIME_VARIABILITY),
     ("supplier_receipt_timeliness", inventory.supplier_receipt_timeliness, Q.SUPPLIER_RECEIPT_TIMELINESS),
     ("dim_delivery_method", warehouse.dim_delivery_method, Q.DIM_DELIVERY_METHOD),
+    ("supplier_fill_rate", inventory.supplier_fill_rate, Q.SUPPLIER_FILL_RATE),
 ]
 
 

@@ -30,7 +30,7 @@ LAZY_JOBS = {
     inventory: ["days_of_cover", "below_reorder_level", "open_purchase_commitments",
                 "monthly_flow_by_item", "picker_daily_lines", "supplier_lead_time_variability",
                 "supplier_receipt_timeliness", "stock_at_failed_orders",
-                "weekly_demand_forecast"],
+                "weekly_demand_forecast", "supplier_fill_rate"],
     estimates: ["approx_days_late_percentiles", "approx_distinct_customers_per_item",
                 "heavy_hitter_items"],
 }
