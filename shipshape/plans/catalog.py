@@ -35,7 +35,7 @@ _JOB_NAMES = {
                 "weekly_demand_forecast", "supplier_fill_rate"],
     estimates: ["approx_days_late_percentiles", "approx_distinct_customers_per_item",
                 "heavy_hitter_items", "billing_account_rollup"],
-    streams: ["stream_order_line_intake", "stream_delivery_otif_by_day",
+    streams: ["stream_order_line_intake", "stream_invoice_intake", "stream_delivery_otif_by_day",
               "late_delivery_alerts"],
 }
 

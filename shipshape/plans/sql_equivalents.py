@@ -735,3 +735,5 @@ SUPPLIER_FILL_RATE = _with(CURRENT_PO_LINES) + f"""SELECT l.supplier_id, s.suppl
 FROM current_po_lines l LEFT JOIN suppliers s ON s.supplier_id = l.supplier_id
 WHERE l.is_order_line_finalized
 GROUP BY 1, 2, 3"""
+
+STREAM_INVOICE_INTAKE = _with(CURRENT_INVOICES) + "SELECT * FROM current_invoices"

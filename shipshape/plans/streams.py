@@ -41,6 +41,21 @@ def stream_order_line_intake(spark: SparkSession, source_dir: str, target: str |
     return intake.order_line_current_state(spark, target)
 
 
+def stream_invoice_intake(spark: SparkSession, source_dir: str, target: str | None = None,
+                          location: str | None = None,
+                          max_files_per_trigger: int | None = None,
+                          compact: bool = True) -> DataFrame:
+    """Stream invoice versions into a current-state table of invoices (late
+    confirmations replace the unconfirmed version), compact it unless
+    ``compact`` is false, and return it."""
+    target = _target(spark, "stream_invoice_intake", source_dir, target)
+    location = location or os.path.join(source_dir, "invoices.parquet")
+    intake.run_intake(spark, "invoices", location, target, max_files_per_trigger)
+    if compact:
+        intake.compact_intake(spark, "invoices", target)
+    return intake.current_state(spark, "invoices", target)
+
+
 def stream_delivery_otif_by_day(spark: SparkSession, source_dir: str,
                                 target: str | None = None, location: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:

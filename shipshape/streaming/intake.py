@@ -1,12 +1,12 @@
-"""Streaming intake of order-line versions into a current-state table.
+"""Streaming intake of extract versions into a current-state table.
 
 Versions can repeat, arrive late, or arrive after a newer version of the
-same line.  A streaming aggregation keeps, per order line, the version with
+same row.  A streaming aggregation keeps, per key, the version with
 the latest edit time in Spark's fault-tolerant state store; each micro-batch
-emits the lines whose state it touched, and ``foreachBatch`` stores them as
+emits the keys whose state it touched, and ``foreachBatch`` stores them as
 that batch's slice of the current-state table.  A slice is written with
 overwrite, so a batch replayed after a failure rewrites the same slice, and
-readers take the newest slice per line.  Compaction stores the current
+readers take the newest slice per key.  Compaction stores the current
 state as a snapshot, after which readers combine it with newer slices only.
 """
 
@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipshape.sources.schemas import EXTRACT_SCHEMAS
+from shipshape.sources.schemas import EXTRACT_SCHEMAS, key_column
 from shipshape.streaming.sources import run, stream_extract, table_exists
 
 
@@ -86,26 +86,42 @@ def compact_current_state(spark: SparkSession, table_path: str, key: str) -> int
     return upto
 
 
-def run_order_line_intake(spark: SparkSession, location: str, target: str,
-                          max_files_per_trigger: int | None = None,
-                          every: str | None = None):
-    """Process every order-line file available now, then stop; calling it
-    again later picks up only files that arrived since.  With ``every``
-    (say '1 minute') the query keeps running on that schedule and is
-    returned instead."""
-    stream = stream_extract(spark, "order_lines", location, max_files_per_trigger)
-    query = (latest_versions(stream, "order_line_id").writeStream
+def run_intake(spark: SparkSession, table: str, location: str, target: str,
+               max_files_per_trigger: int | None = None, every: str | None = None):
+    """Keep a versioned extract current: process every file of ``table``
+    available now, then stop; calling it again later picks up only files
+    that arrived since.  With ``every`` (say '1 minute') the query keeps
+    running on that schedule and is returned instead."""
+    key = key_column(table)
+    stream = stream_extract(spark, table, location, max_files_per_trigger)
+    query = (latest_versions(stream, key).writeStream
              .outputMode("update")
              .foreachBatch(upsert_slices(os.path.join(target, "current")))
              .option("checkpointLocation", os.path.join(target, "_checkpoint")))
     return run(query, every)
 
 
+def run_order_line_intake(spark: SparkSession, location: str, target: str,
+                          max_files_per_trigger: int | None = None,
+                          every: str | None = None):
+    """Order-line intake (see ``run_intake``)."""
+    return run_intake(spark, "order_lines", location, target, max_files_per_trigger, every)
+
+
+def compact_intake(spark: SparkSession, table: str, target: str) -> int | None:
+    return compact_current_state(spark, os.path.join(target, "current"), key_column(table))
+
+
+def current_state(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """The intake's current-state table with the extract's columns."""
+    columns = [f.name for f in EXTRACT_SCHEMAS[table].fields]
+    return read_current_state(spark, os.path.join(target, "current"), key_column(table)) \
+        .select(*columns)
+
+
 def compact_order_lines(spark: SparkSession, target: str) -> int | None:
-    return compact_current_state(spark, os.path.join(target, "current"), "order_line_id")
+    return compact_intake(spark, "order_lines", target)
 
 
 def order_line_current_state(spark: SparkSession, target: str) -> DataFrame:
-    columns = [f.name for f in EXTRACT_SCHEMAS["order_lines"].fields]
-    return read_current_state(spark, os.path.join(target, "current"), "order_line_id") \
-        .select(*columns)
+    return current_state(spark, "order_lines", target)

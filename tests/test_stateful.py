@@ -283,3 +283,12 @@ def test_intake_can_keep_running(spark, small_dir, scratch):
         query.stop()
     assert_same(intake.order_line_current_state(spark, target), small_dir,
                 Q.STREAM_ORDER_LINE_INTAKE)
+
+
+def test_invoice_intake_keeps_the_latest_version(spark, small_dir, scratch):
+    invoices = pq.read_table(os.path.join(small_dir, "invoices.parquet"))
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    _land(invoices, landing, _scrambled_parts(invoices, 3))
+    result = streams.stream_invoice_intake(spark, small_dir, target=target, location=landing,
+                                           max_files_per_trigger=1)
+    assert_same(result, small_dir, Q.STREAM_INVOICE_INTAKE)
