@@ -271,3 +271,21 @@ def test_outliers_on_a_scorecard(spark, small_dir):
                           by=["customer_category"])
     rows = otif_outliers(card, 0, groups=["customer_category"]).collect()
     assert rows and all(r.gap_pct >= 0 for r in rows)
+
+
+def test_delivery_method_dimension_from_a_lookup_or_from_use(spark):
+    lookup = spark.createDataFrame([(3, "Delivery Van"), (1, "Post")],
+                                   "delivery_method_id long, delivery_method_name string")
+    assert sorted(tuple(r) for r in D.dim_delivery_method(lookup).collect()) == \
+        [(1, "Post"), (3, "Delivery Van")]
+    used = spark.createDataFrame([(3,), (3,), (None,), (5,)], "delivery_method_id long")
+    rows = sorted(tuple(r) for r in D.delivery_methods_in_use(used, used).collect())
+    assert rows == [(3, None), (5, None)]
+
+
+def test_session_settings_and_run_ids():
+    from shipshape.session import RECOMMENDED_CONF, stable_run_id
+    assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
+    assert RECOMMENDED_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert RECOMMENDED_CONF["spark.sql.ansi.enabled"] == "true"
+    assert stable_run_id("a", "1") == stable_run_id("a", "1") != stable_run_id("b", "1")
