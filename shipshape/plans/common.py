@@ -18,10 +18,12 @@ CALENDAR_END = "2016-12-31"
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
+    """Extract reader for one source folder."""
     return Sources(spark, source_dir)
 
 
 def fact(src: Sources) -> DataFrame:
+    """The OTIF fact built from the folder's extracts."""
     return fact_orders(src.raw("order_lines"), src.raw("sales_orders"), src.raw("invoices"))
 
 
@@ -41,19 +43,23 @@ def family_fact(src: Sources, pattern: str) -> DataFrame:
 
 
 def fact_dates(src: Sources) -> DataFrame:
+    """The fact with order, expected and delivery dates."""
     return fact_with_dates(src.raw("order_lines"), src.raw("sales_orders"), src.raw("invoices"))
 
 
 def customers_dim(src: Sources) -> DataFrame:
+    """Customer dimension from the folder's extracts."""
     return dim_customer(src.raw("customers"), src.raw("customer_categories"),
                         src.raw("buying_groups"))
 
 
 def items_dim(src: Sources) -> DataFrame:
+    """Stock item dimension from the folder's extracts."""
     return dim_stock_item(src.raw("stock_items"), src.raw("suppliers"))
 
 
 def people_dim(src: Sources) -> DataFrame:
+    """People dimension from the folder's extracts."""
     return dim_people(src.raw("people"))
 
 

@@ -20,6 +20,7 @@ def _purchase_lines(src):
 
 def days_of_cover(spark: SparkSession, source_dir: str, end: str = DATA_END,
                   window_days: int = 90) -> DataFrame:
+    """Days each holding lasts at the item's average daily sales over the last ``window_days``."""
     src = C.sources(spark, source_dir)
     last = dt.date.fromisoformat(end)
     first = last - dt.timedelta(days=window_days - 1)
@@ -28,31 +29,37 @@ def days_of_cover(spark: SparkSession, source_dir: str, end: str = DATA_END,
 
 
 def below_reorder_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdings under their reorder level, with the quantity to reach target."""
     src = C.sources(spark, source_dir)
     return I.below_reorder_level(src.raw("stock_item_holdings"), src.raw("stock_items"))
 
 
 def open_purchase_commitments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outers ordered but not received on unfinalized purchase lines, per item."""
     src = C.sources(spark, source_dir)
     return I.open_purchase_commitments(_purchase_lines(src), src.raw("stock_items"))
 
 
 def monthly_flow_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold against units received per item and month."""
     src = C.sources(spark, source_dir)
     return I.monthly_flow_by_item(C.fact_dates(src), _purchase_lines(src), src.raw("stock_items"))
 
 
 def picker_daily_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, current lines and units picked per picker and day."""
     src = C.sources(spark, source_dir)
     return I.picker_daily_lines(src.raw("sales_orders"), src.current("order_lines"))
 
 
 def supplier_lead_time_variability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, spread, median and 90th percentile of purchase lead times per supplier."""
     src = C.sources(spark, source_dir)
     return I.supplier_lead_time_variability(_purchase_lines(src), src.raw("suppliers"))
 
 
 def supplier_receipt_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Received purchase lines on time per supplier, and how late the others were."""
     return I.supplier_receipt_timeliness(_purchase_lines(C.sources(spark, source_dir)))
 
 

@@ -21,14 +21,17 @@ def _tables(spark: SparkSession, source_dir: str) -> dict:
 
 
 def schema_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source schemas with their table and row counts."""
     return P.schema_inventory(_tables(spark, source_dir))
 
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source tables by schema with their row counts."""
     return P.table_inventory(_tables(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of the core extracts: type, nulls, exact distinct count, minimum and maximum."""
     src = C.sources(spark, source_dir)
     return P.profile_tables({t: src.raw(t) for t in PROFILED_TABLES})
 

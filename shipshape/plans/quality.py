@@ -53,6 +53,7 @@ def column_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source lines against loaded, uninvoiced and unconfirmed fact lines, in one row."""
     src = C.sources(spark, source_dir)
     return O.load_reconciliation(src.raw("order_lines"), src.raw("sales_orders"),
                                  src.raw("invoices"))
@@ -142,21 +143,25 @@ def quarantine_invalid_order_lines(spark: SparkSession, source_dir: str,
 
 
 def item_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item names shared by several items once case and trailing blanks are ignored."""
     return Q.item_name_collisions(C.sources(spark, source_dir).raw("stock_items"))
 
 
 def late_confirmation_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices confirmed in a later version, with the fact lines they rescored."""
     src = C.sources(spark, source_dir)
     return O.late_confirmation_impact(src.raw("invoices"), src.raw("sales_orders"), C.fact(src))
 
 
 def uninvoiced_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with current lines but no current invoice."""
     src = C.sources(spark, source_dir)
     return O.uninvoiced_open_orders(src.raw("order_lines"), src.raw("sales_orders"),
                                     src.raw("invoices"))
 
 
 def unconfirmed_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current invoices still waiting for a delivery confirmation."""
     src = C.sources(spark, source_dir)
     return O.unconfirmed_deliveries(src.raw("order_lines"), src.raw("sales_orders"),
                                     src.raw("invoices"))

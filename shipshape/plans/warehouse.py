@@ -17,10 +17,12 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: known categories, named category and buying group."""
     return C.customers_dim(C.sources(spark, source_dir))
 
 
 def dim_stock_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock item dimension with supplier names."""
     return C.items_dim(C.sources(spark, source_dir))
 
 
@@ -33,10 +35,12 @@ def dim_delivery_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People dimension, everyone included."""
     return C.people_dim(C.sources(spark, source_dir))
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line OTIF fact."""
     return C.fact(C.sources(spark, source_dir))
 
 
