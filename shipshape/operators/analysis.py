@@ -9,7 +9,7 @@ sides only ever meet the few matching item ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipshape.functions.names import matches_all, matches_pattern, name_key
@@ -26,10 +26,14 @@ def family_items(items: DataFrame, pattern) -> DataFrame:
 
 
 def current_purchase_lines(po_lines: DataFrame, purchase_orders: DataFrame,
-                           reduce_versions: bool = True) -> DataFrame:
+                           reduce_versions: bool = True, items: DataFrame | None = None
+                           ) -> DataFrame:
     """Latest version of each purchase order line whose purchase order exists,
-    with the order's supplier, order date and expected delivery date."""
+    with the order's supplier, order date and expected delivery date.  With
+    ``items`` only their lines go on to meet the purchase orders."""
     lines = latest_per_key(po_lines, "purchase_order_line_id") if reduce_versions else po_lines
+    if items is not None:
+        lines = lines.join(items.select("stock_item_id"), "stock_item_id", "left_semi")
     pos = purchase_orders.select(
         "purchase_order_id", "supplier_id", F.col("order_date").alias("po_order_date"),
         F.col("expected_delivery_date").alias("po_expected_delivery_date"))
@@ -62,8 +66,9 @@ def otif_by_item(fact: DataFrame, items: DataFrame, pattern: str) -> DataFrame:
                             .otherwise(0)).alias("quantity_on_late_orders"),
                      F.count_if(F.col("is_otif")).alias("_otif"),
                      F.count("is_otif").alias("_known")))
+    spelling = F.min("stock_item_name").over(Window.partitionBy("_name_key"))
     return (grouped.select(
-                "stock_item_name", "lead_time_days", "total_orders",
+                spelling.alias("stock_item_name"), "lead_time_days", "total_orders",
                 F.col("total_quantity").cast("long").alias("total_quantity"),
                 F.col("quantity_on_late_orders").cast("long").alias("quantity_on_late_orders"),
                 otif_rate(F.col("_otif"), F.col("_known"), F.col("total_orders"))
@@ -81,7 +86,7 @@ def purchase_shortfall(po_lines: DataFrame, purchase_orders: DataFrame, items: D
     when any kept line is finalized.
     """
     fam = family_items(items, patterns).select("stock_item_id", "stock_item_name", "_name_key")
-    lines = current_purchase_lines(po_lines, purchase_orders)
+    lines = current_purchase_lines(po_lines, purchase_orders, items=fam)
     kept = (lines.where((F.col("ordered_outers") - F.col("received_outers")) > tolerance)
                  .join(fam, "stock_item_id", "inner"))
     out = (kept.groupBy("_name_key")
@@ -127,7 +132,7 @@ def purchases_by_item(po_lines: DataFrame, purchase_orders: DataFrame, items: Da
     ordered outers per *line* truncated to an integer (``avg_outers_per_po``;
     the name is historical).  Lines ordering 1 and 2 give 1, not 1.5 or 2."""
     fam = family_items(items, pattern).select("stock_item_id", "stock_item_name", "_name_key")
-    lines = current_purchase_lines(po_lines, purchase_orders)
+    lines = current_purchase_lines(po_lines, purchase_orders, items=fam)
     return (lines.join(fam, "stock_item_id", "inner")
                  .groupBy("_name_key")
                  .agg(F.min("stock_item_name").alias("stock_item_name"),
@@ -185,7 +190,7 @@ def purchase_count_anomalies(po_lines: DataFrame, purchase_orders: DataFrame,
     scalar subquery over the per-item counts, which are bounded by the
     family's size."""
     fam = family_items(items, pattern).select("stock_item_id", "stock_item_name")
-    lines = current_purchase_lines(po_lines, purchase_orders)
+    lines = current_purchase_lines(po_lines, purchase_orders, items=fam)
     per_item = (lines.join(fam, "stock_item_id", "inner")
                      .groupBy("stock_item_id", "stock_item_name")
                      .agg(F.count_distinct("purchase_order_id").alias("total_pos")))
@@ -204,12 +209,15 @@ def family_investigation(fact: DataFrame, po_lines: DataFrame, purchase_orders:
                          anomaly_factor: float = 5.0) -> DataFrame:
     """The whole root-cause study in one table, one row per item name of the
     family: OTIF (lines and rate), sales, purchasing (orders, receipts,
-    shortfall lines), replenishment gap and stock on hand, with three flags:
+    shortfall lines), replenishment gap, stock on hand and the date from which the
+    item is valid, with four flags:
 
     * ``poor_otif``: rate at least ``min_gap_pct`` points below the family's
       median name;
     * ``suspect_purchasing``: purchase orders at least ``anomaly_factor``
       times the family median;
+    * ``bulk_migrated``: valid from the date that over half of all items
+      share, which marks a data migration rather than product history;
     * ``shortfall``: purchase lines received more than ``tolerance`` short.
 
     Every part is reduced to one row per name before the joins, so no part
@@ -238,7 +246,12 @@ def family_investigation(fact: DataFrame, po_lines: DataFrame, purchase_orders:
                 .groupBy("_name_key")
                 .agg(F.sum("quantity_on_hand").cast("long").alias("quantity_on_hand")))
     names = fam.groupBy("_name_key").agg(F.min("stock_item_name").alias("stock_item_name"),
-                                         F.min("size").alias("size"))
+                                         F.min("size").alias("size"),
+                                         F.min(F.to_date("valid_from")).alias("valid_from"))
+    # The date from which over half of all items are valid, if there is one.
+    migration = items.groupBy(F.to_date("valid_from").alias("day")).agg(F.count("*").alias("n")) \
+        .agg(F.max_by("day", "n").alias("day"), (2 * F.max("n") > F.sum("n")).alias("bulk")) \
+        .select(F.when(F.col("bulk"), F.col("day"))).scalar()
     joined = (names.join(otif, "_name_key", "left")
                    .join(gap.drop("stock_item_name"), "_name_key", "left")
                    .join(short, "_name_key", "left")
@@ -246,7 +259,8 @@ def family_investigation(fact: DataFrame, po_lines: DataFrame, purchase_orders:
     median_otif = otif.select(F.median(F.col("otif_pct").cast("double"))).scalar()
     median_pos = purchases.select(F.median("total_pos").cast("double")).scalar()
     return joined.select(
-        "stock_item_name", "size",
+        "stock_item_name", "size", "valid_from",
+        F.coalesce(F.col("valid_from") == migration, F.lit(False)).alias("bulk_migrated"),
         F.coalesce("line_count", F.lit(0)).alias("line_count"), "otif_pct",
         "total_units_sold", "total_pos", "total_units_replenished", "replenishment_gap",
         F.coalesce("shortfall_lines", F.lit(0)).alias("shortfall_lines"),

@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 
 
 def weekly_demand(fact_dates: DataFrame) -> DataFrame:
-    """``(stock_item_id, week_start, actual_units)`` with zero-demand weeks."""
+    """``(stock_item_id, week_start, actual_units)`` with zero-demand weeks.
+
+    A last week that the orders don't cover up to its Saturday is left out,
+    since its demand is only partly known.
+    """
     weekly = (fact_dates.groupBy("stock_item_id",
                                  F.to_date(F.date_trunc("week", "order_date")).alias("week_start"))
-                        .agg(F.sum("quantity").cast("long").alias("_units")))
+                        .agg(F.sum("quantity").cast("long").alias("_units"),
+                             F.max("order_date").alias("_last_day")))
+    covered = weekly.select(F.max("_last_day")).scalar()
+    weekly = weekly.where(F.date_add("week_start", 5) <= covered)
     last_week = weekly.select(F.max("week_start")).scalar()
     spans = weekly.groupBy("stock_item_id").agg(F.min("week_start").alias("_first"))
     grid = spans.select("stock_item_id", F.explode(F.sequence(

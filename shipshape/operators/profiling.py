@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, StringType
 
 
 def _union(frames):
@@ -47,9 +47,6 @@ def text_sql(expr: str, data_type) -> str:
     """SQL rendering a value as text: plain numbers with their scale, ISO
     dates, times as 'yyyy-MM-dd HH:mm:ss' plus any non-zero fraction without
     trailing zeros, and 'true'/'false'."""
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
-        return (f"regexp_replace(date_format({expr}, 'yyyy-MM-dd HH:mm:ss.SSSSSS'), "
-                f"'[.]?0+$', '')")
     if isinstance(data_type, BooleanType):
         return f"CASE WHEN {expr} THEN 'true' WHEN NOT {expr} THEN 'false' END"
     return f"CAST({expr} AS STRING)"

@@ -4,6 +4,7 @@ length limits and numeric ranges that their declared types impose."""
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class ColumnRules:
 
 TINYINT = (-128, 127)
 SMALLINT = (-32768, 32767)
-DECIMAL_18_2 = (-(10 ** 16) + 0.01, 10 ** 16 - 0.01)
+DECIMAL_18_2 = (Decimal("-9999999999999999.99"), Decimal("9999999999999999.99"))
 
 DIM_DATE = ColumnRules(
     max_length={"day_name": 10, "month_name": 10, "quarter_name": 6},

@@ -4,16 +4,16 @@ current-state extracts, and the incremental refresh of the fact."""
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from shipshape.operators import quality as Q
 from shipshape.operators.table_rules import WAREHOUSE_RULES, WAREHOUSE_KEYS
-from shipshape.operators.dimensions import DIM_DATE_NARROW, dim_date
+from shipshape.operators.dimensions import DIM_DATE_NARROW, dim_date, dim_delivery_method
 from shipshape.operators.facts import FACT_COLUMNS, narrow_fact, scored_lines
 from shipshape.plans import common as C
 from shipshape.session import job_dir, stable_run_id
@@ -24,12 +24,17 @@ DECLARED_RELATIONS = ("customer", "stock_item", "order_date", "expected_date")
 
 
 class AuditFailed(RuntimeError):
-    """A warehouse audit found violations; nothing was written."""
+    """A warehouse audit found violations; nothing was written.
 
-    def __init__(self, findings: list):
-        self.findings = findings
-        shown = "; ".join(str(f) for f in findings[:10])
-        super().__init__(f"{len(findings)}+ audit violations, nothing written: {shown}")
+    ``counts`` has the number of findings and of rows by audit and subject;
+    ``findings`` is the DataFrame of all of them.
+    """
+
+    def __init__(self, counts: list, findings: DataFrame):
+        self.counts, self.findings = counts, findings
+        super().__init__("audit violations, nothing written: " + "; ".join(
+            f"{c.audit} of {c.subject}: {c.finding_count} findings in {c.row_count} rows"
+            for c in counts))
 
 
 def warehouse_audits(tables: dict[str, DataFrame]) -> DataFrame:
@@ -54,56 +59,76 @@ def warehouse_audits(tables: dict[str, DataFrame]) -> DataFrame:
 
 def publish_warehouse(spark: SparkSession, source_dir: str, target: str | None = None,
                       start: str = C.CALENDAR_START, end: str = C.CALENDAR_END,
-                      fact_by_month: bool = False) -> DataFrame:
+                      fact_by_month: bool = False,
+                      delivery_methods: DataFrame | None = None) -> DataFrame:
     """Build the calendar, customer, stock item and people dimensions and the
     fact; audit them all; store them only if every audit is clean.
 
-    The fact is persisted once so the audits and the write read the same
-    rows without joining the extracts twice (lost blocks are recomputed
-    from the deterministic lineage).  Audits run on the values before any
-    narrowing cast, so an overflow is reported rather than raised.  Each
-    table replaces its earlier version under ``target/<table>``; the result
-    counts rows from the stored tables.  With ``fact_by_month`` the fact is
-    stored partitioned by ``order_month`` (yyyyMM), so readers that filter on
-    that column skip whole months.
+    The scored fact is checkpointed once, so the audits and the write read the
+    same rows.  Audits run on the values before any narrowing cast, so an
+    overflow is reported rather than raised.  All tables go to a new run
+    folder below ``target``; the last step names that run as the published
+    one, so readers (``published_table``) see either all earlier tables or all
+    new ones.  With ``fact_by_month`` the fact is stored partitioned by
+    ``order_month`` (yyyyMM).  ``delivery_methods``, if given, is stored as one
+    more dimension.  Returns the row counts of the stored tables.
     """
     src = C.sources(spark, source_dir)
-    target = target or job_dir(spark, "publish_warehouse", "latest")
+    target = target or job_dir(spark, "publish_warehouse", stable_run_id(source_dir))
+    C.ensure_checkpoint_dir(spark)
     scored = scored_lines(src.raw("order_lines"), src.raw("sales_orders"), src.raw("invoices")) \
-        .select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        .select(*FACT_COLUMNS).checkpoint()
+    wide = {
+        "dim_date": dim_date(spark, start, end, narrow=False),
+        "dim_customer": C.customers_dim(src),
+        "dim_stock_item": C.items_dim(src),
+        "dim_people": C.people_dim(src),
+        "fact_orders": scored,
+    }
+    findings = warehouse_audits(wide)
+    counts = findings.groupBy("audit", "subject").agg(
+        F.count("*").alias("finding_count"), F.sum("row_count").alias("row_count")) \
+        .orderBy("audit", "subject").collect()  # one row per rule and table at most
+    if counts:
+        raise AuditFailed(counts, findings)
+    stored = dict(wide, fact_orders=narrow_fact(scored), dim_date=wide["dim_date"].select(*[
+        F.col(c).cast(DIM_DATE_NARROW[c]).alias(c) if c in DIM_DATE_NARROW else F.col(c)
+        for c in wide["dim_date"].columns]))
+    if delivery_methods is not None:
+        stored["dim_delivery_method"] = dim_delivery_method(delivery_methods)
+    run = uuid.uuid4().hex
+    for name, df in stored.items():
+        path = os.path.join(target, "runs", run, name)
+        if name == "fact_orders" and fact_by_month:
+            _with_month(df).hint("rebalance", "order_month") \
+                .write.partitionBy("order_month").parquet(path)
+        else:
+            df.write.parquet(path)
+    last = _published_run(spark, target)
+    spark.range(1).select(F.lit(last.number + 1 if last else 1).cast("long").alias("number"),
+                          F.lit(run).alias("run")) \
+        .write.mode("append").json(os.path.join(target, "published"))
+    return reduce(lambda a, b: a.unionByName(b), [
+        spark.read.parquet(os.path.join(target, "runs", run, name))
+        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
+                                                          "row_count") for name in stored])
+
+
+def _published_run(spark: SparkSession, target: str):
+    """Number and folder of the latest published run, or None."""
     try:
-        wide = {
-            "dim_date": dim_date(spark, start, end, narrow=False),
-            "dim_customer": C.customers_dim(src),
-            "dim_stock_item": C.items_dim(src),
-            "dim_people": C.people_dim(src),
-            "fact_orders": scored,
-        }
-        findings = warehouse_audits(wide).limit(50).collect()
-        if findings:
-            raise AuditFailed(findings)
-        stored = {
-            "dim_date": wide["dim_date"].select(*[
-                F.col(c).cast(DIM_DATE_NARROW[c]).alias(c) if c in DIM_DATE_NARROW else F.col(c)
-                for c in wide["dim_date"].columns]),
-            "dim_customer": wide["dim_customer"],
-            "dim_stock_item": wide["dim_stock_item"],
-            "dim_people": wide["dim_people"],
-            "fact_orders": narrow_fact(scored),
-        }
-        for name, df in stored.items():
-            path = os.path.join(target, name)
-            if name == "fact_orders" and fact_by_month:
-                _write_partitioned(_with_month(df), path, "order_month")
-            else:
-                df.write.mode("overwrite").parquet(path)
-    finally:
-        scored.unpersist()
-    counts = [spark.read.parquet(os.path.join(target, name))
-                   .agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(name).alias("table_name"), "row_count")
-              for name in stored]
-    return reduce(lambda a, b: a.unionByName(b), counts)
+        return spark.read.schema("number bigint, run string") \
+            .json(os.path.join(target, "published")).orderBy(F.desc("number")).first()
+    except AnalysisException:
+        return None
+
+
+def published_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A table of the warehouse published last below ``target``."""
+    run = _published_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no warehouse is published below {target}")
+    return spark.read.parquet(os.path.join(target, "runs", run.run, name))
 
 
 def _current_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -131,7 +156,7 @@ def stage_source_extracts(spark: SparkSession, source_dir: str,
     over the extract) and the current rows, counted from the stored table --
     one row per non-NULL key by construction -- so no key is shuffled twice.
     """
-    target = target or job_dir(spark, "stage_source_extracts", "latest")
+    target = target or job_dir(spark, "stage_source_extracts", stable_run_id(source_dir))
     stats = []
     for table in EXTRACT_SCHEMAS:
         raw = read_extract(spark, source_dir, table)
@@ -154,11 +179,7 @@ _STATE_TABLES = {"order_lines": "order_line_id", "invoices": "invoice_id",
                  "sales_orders": "order_id"}
 
 # Layout version of the refresh's stored state, fact and marks.
-REFRESH_LAYOUT = "2"
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+REFRESH_LAYOUT = "3"
 
 
 def _with_month(fact: DataFrame) -> DataFrame:
@@ -166,162 +187,108 @@ def _with_month(fact: DataFrame) -> DataFrame:
                            F.call_function("div", F.col("order_date_key"), F.lit(100)).cast("int"))
 
 
-def _read_marks(spark: SparkSession, root: str):
+def _last_mark(spark: SparkSession, root: str):
+    """The latest finished merge with the highest edit time of each table."""
+    schema = "merge bigint, " + ", ".join(f"{t} string" for t in _STATE_TABLES)
     try:
-        marks = spark.read.json(os.path.join(root, "marks"))
+        return spark.read.schema(schema).json(os.path.join(root, "marks")) \
+            .orderBy(F.desc("merge")).first()
     except AnalysisException:
         return None
-    row = marks.orderBy(F.col("merge").desc()).limit(1).collect()
-    return row[0] if row else None
-
 
-def _append_mark(spark: SparkSession, root: str, merge: int, high_water) -> None:
-    """Append one mark row, built from literals (no local rows to ship)."""
-    high = (F.lit(high_water.isoformat(sep=" ")).cast("timestamp_ntz")
-            if high_water is not None else F.lit(None).cast("timestamp_ntz"))
-    (spark.range(1).select(F.lit(merge).cast("long").alias("merge"), high.alias("high_water"))
-          .write.mode("append").json(os.path.join(root, "marks")))
-
-
-def read_refreshed_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The stored fact (placeholders of emptied months skipped)."""
-    return (spark.read.parquet(os.path.join(root, "fact"))
-                 .where(~F.col("_placeholder")).select(*FACT_COLUMNS))
 
+def _slices(spark: SparkSession, root: str, name: str, schema: str, merge: int) -> DataFrame:
+    """What the merges up to ``merge`` stored under ``name``."""
+    return spark.read.schema(f"{schema}, merge bigint").parquet(os.path.join(root, name)) \
+        .where(F.col("merge") <= merge)
 
-def _by_partition(df: DataFrame, partition: str) -> DataFrame:
-    """Group rows by the partition value before a partitioned write, so each
-    partition gets a few well-sized files rather than one per task; adaptive
-    execution splits a skewed partition value and merges small ones."""
-    return df.hint("rebalance", partition)
 
+def _schema_text(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
-def _write_partitioned(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the whole table, one folder per partition value."""
-    _by_partition(df, partition).write.mode("overwrite").partitionBy(partition).parquet(path)
 
+def _merge(spark: SparkSession, src, root: str, merge: int, mark, cutoff: str | None) -> bool:
+    """Merge the rows that no earlier merge has, and say whether there were any.
 
-def _write_dynamic(df: DataFrame, path: str, partition: str) -> None:
-    """Replace exactly the partitions present in ``df``."""
-    (_by_partition(df, partition).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-
-
-def _initial_load(spark, src, root, cutoff, buckets):
-    edited = F.col("last_edited_when")
-    before = {name: src.raw(name).where(edited < F.lit(cutoff).cast("timestamp_ntz"))
-              for name in _STATE_TABLES}
-    state = {name: latest_per_key(before[name], key) for name, key in _STATE_TABLES.items()}
-    for name, key in _STATE_TABLES.items():
-        _write_partitioned(state[name].withColumn("bucket", _bucket(key, buckets)),
-                           os.path.join(root, "state", name), "bucket")
-    stored = {name: spark.read.parquet(os.path.join(root, "state", name)).drop("bucket")
-              for name in _STATE_TABLES}
-    fact = _with_month(narrow_fact(scored_lines(stored["order_lines"], stored["sales_orders"],
-                                                stored["invoices"], reduce_versions=False)))
-    _write_partitioned(fact.withColumn("_placeholder", F.lit(False)),
-                       os.path.join(root, "fact"), "order_month")
-    high = reduce(lambda a, b: a.unionByName(b), [
-        df.select(F.max("last_edited_when").alias("m")) for df in before.values()]) \
-        .agg(F.max("m")).collect()[0][0]
-    _append_mark(spark, root, 0, high)
-
-
-def _merge(spark, src, root, merge, high, buckets):
-    """Merge rows edited after ``high`` as merge number ``merge``.
-
-    Touched state buckets are rebuilt from their old rows plus the new rows
-    (latest version per key); orders touched by a new row -- under its new
-    order id or the one its key had before -- are rebuilt from the merged
-    state, and only the order months they occupy, before or after, are
-    rewritten.  Both are staged under ``staging/<merge>`` first; the fact is
-    published before the state, so a merge stopped anywhere re-runs to the
-    same result.  Returns the highest edit time merged, or None.
+    The new rows of each table are appended to its state.  Orders that a new
+    row names, or that an earlier version of it named, are scored again from
+    the state; their fact rows replace those of earlier merges.  The mark is
+    written last: until then readers ignore what this merge stored, and a
+    repeated merge overwrites it.
     """
-    later = {name: src.raw(name).where(F.col("last_edited_when") > F.lit(high))
-             for name in _STATE_TABLES}
-    newest = reduce(lambda a, b: a.unionByName(b), [
-        df.select(F.max("last_edited_when").alias("m")) for df in later.values()]) \
-        .agg(F.max("m")).collect()[0][0]
-    if newest is None:
-        return None
-    stage = os.path.join(root, "staging", str(merge))
-    merged, touched_orders = {}, []
+    highest, touched, state = {}, [], {}
+    for name, key in _STATE_TABLES.items():
+        edited, rows = F.col("last_edited_when"), src.raw(name)
+        if cutoff is not None:
+            rows = rows.where(edited < F.lit(cutoff).cast("timestamp_ntz"))
+        seen = mark and mark[name] and F.lit(mark[name]).cast("timestamp_ntz")
+        schema = _schema_text(rows)
+        if seen is not None:
+            # Rows edited at the very mark may have arrived after it was set.
+            known = _slices(spark, root, f"state/{name}", schema, merge - 1) \
+                .where(edited == seen).select(key)
+            rows = rows.where(edited > seen).unionByName(
+                rows.where(edited == seen).join(known, key, "left_anti")
+                .select(*rows.columns))
+        rows.write.mode("overwrite").parquet(os.path.join(root, "state", name, f"merge={merge}"))
+        state[name] = _slices(spark, root, f"state/{name}", schema, merge)
+        new = state[name].where(F.col("merge") == merge)
+        highest[name] = new.agg(F.max("last_edited_when")).first()[0]
+        touched.append(state[name].join(new.select(key).distinct(), key, "left_semi")
+                       .select("order_id"))
+    if merge > 0 and not any(highest.values()):
+        return False
+    reduce(lambda a, b: a.unionByName(b), touched).where("order_id is not null").distinct() \
+        .write.mode("overwrite").parquet(os.path.join(root, "touched", f"merge={merge}"))
+    orders = spark.read.schema("order_id bigint").parquet(
+        os.path.join(root, "touched", f"merge={merge}"))
+    current = {}
     for name, key in _STATE_TABLES.items():
-        new_rows = later[name].withColumn("bucket", _bucket(key, buckets))
-        touched = sorted(r[0] for r in new_rows.select("bucket").distinct().collect())
-        stored = spark.read.parquet(os.path.join(root, "state", name))
-        old = stored.where(F.col("bucket").isin(touched))
-        _write_partitioned(latest_per_key(old.unionByName(new_rows), key),
-                           os.path.join(stage, name), "bucket")
-        staged = spark.read.parquet(os.path.join(stage, name))
-        merged[name] = (stored.where(~F.col("bucket").isin(touched)).unionByName(staged)
-                              .drop("bucket"))
-        touched_orders.append(new_rows.select("order_id"))
-        if name != "sales_orders":
-            touched_orders.append(old.join(new_rows.select(key), key, "left_semi")
-                                     .select("order_id"))
-    fact_path = os.path.join(root, "fact")
-    old_fact = spark.read.parquet(fact_path)
-    lines_moved = old_fact.join(later["order_lines"].select("order_line_id"), "order_line_id",
-                                "left_semi").select("order_id")
-    affected = reduce(lambda a, b: a.unionByName(b), touched_orders + [lines_moved]) \
-        .where(F.col("order_id").isNotNull()).distinct()
-    rebuilt = _with_month(narrow_fact(scored_lines(
-        merged["order_lines"].join(affected, "order_id", "left_semi"),
-        merged["sales_orders"].join(affected, "order_id", "left_semi"),
-        merged["invoices"].join(affected, "order_id", "left_semi"),
-        reduce_versions=False))).withColumn("_placeholder", F.lit(False))
-    rebuilt.write.mode("overwrite").parquet(os.path.join(stage, "rebuilt"))
-    rebuilt = spark.read.parquet(os.path.join(stage, "rebuilt"))
-    months = sorted({r[0] for r in
-                     rebuilt.select("order_month")
-                            .unionByName(old_fact.join(affected, "order_id", "left_semi")
-                                                 .select("order_month"))
-                            .distinct().collect()})
-    kept = (old_fact.where(F.col("order_month").isin(months) & ~F.col("_placeholder"))
-                    .join(affected, "order_id", "left_anti"))
-    content = kept.select(*rebuilt.columns).unionByName(rebuilt)
-    touched_months = (spark.range(1)
-                      .select(F.explode(F.array(*[F.lit(m) for m in months])).alias("_m"))
-                      .select(F.col("_m").cast("int").alias("order_month")))
-    placeholders = touched_months.join(content.select("order_month").distinct(), "order_month",
-                                       "left_anti")
-    filler = placeholders.select(
-        *[F.lit(None).cast(t).alias(c) for c, t in rebuilt.dtypes
-          if c not in ("order_month", "_placeholder")],
-        "order_month", F.lit(True).alias("_placeholder"))
-    _write_partitioned(content.unionByName(filler), os.path.join(stage, "fact"), "order_month")
-    _write_dynamic(spark.read.parquet(os.path.join(stage, "fact")), fact_path, "order_month")
-    for name in _STATE_TABLES:
-        _write_dynamic(spark.read.parquet(os.path.join(stage, name)),
-                       os.path.join(root, "state", name), "bucket")
-    return newest
+        # Every version of a row that ever named one of the orders, since the
+        # latest may name another.
+        keys = state[name].join(orders, "order_id", "left_semi").select(key).distinct()
+        current[name] = latest_per_key(state[name].drop("merge").join(keys, key, "left_semi"), key) \
+            .join(orders, "order_id", "left_semi")
+    narrow_fact(scored_lines(current["order_lines"], current["sales_orders"], current["invoices"],
+                             reduce_versions=False)) \
+        .write.mode("overwrite").parquet(os.path.join(root, "fact", f"merge={merge}"))
+    marks = {name: str(highest[name]) if highest[name] else mark and mark[name]
+             for name in _STATE_TABLES}
+    spark.range(1).select(F.lit(merge).cast("long").alias("merge"), *[
+        F.lit(at).cast("string").alias(name)
+        for name, at in marks.items()]).write.mode("append").json(os.path.join(root, "marks"))
+    return True
+
+
+def read_refreshed_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after the last finished merge: of each order the rows of the
+    latest merge that scored it."""
+    merge = _last_mark(spark, root).merge
+    fact = spark.read.parquet(os.path.join(root, "fact")).where(F.col("merge") <= merge)
+    latest = _slices(spark, root, "touched", "order_id bigint", merge) \
+        .groupBy("order_id").agg(F.max("merge").alias("merge"))
+    return fact.join(latest, ["order_id", "merge"], "left_semi").select(*FACT_COLUMNS)
 
 
 def refresh_fact_late_confirmations(spark: SparkSession, source_dir: str,
                                     target: str | None = None,
-                                    cutoff: str = "2016-05-01 00:00:00",
-                                    buckets: int = 64) -> DataFrame:
+                                    cutoff: str = "2016-05-01 00:00:00") -> DataFrame:
     """Load the fact from rows edited before ``cutoff``, then merge every
     later row (new lines and versions, late order headers, late delivery
-    confirmations), upserting the fact rows of the orders they touch.
-
-    State lives under ``target`` (default: a folder below the shared folder
-    fixed by the source folder and the cut-off): the current lines, invoices
-    and orders bucketed by a hash of their key, the fact partitioned by
-    order month, and one mark per merge with the highest edit time merged.
-    A merge rewrites only the buckets and months it touches.  A rerun
-    resumes after the last mark; rows at or before it are not merged again.
+    confirmations), replacing the fact rows of the orders they touch.
+
+    Everything below ``target`` (default: a folder below the shared folder
+    fixed by the source folder and the cut-off) is appended, never rewritten:
+    the rows of each merge, the orders it touched, their fact rows, and a mark
+    with the highest edit time merged from each table, so an extract that lags
+    behind the others loses nothing.  A rerun resumes after the last mark.
     """
     target = target or job_dir(spark, "refresh_fact_late_confirmations",
                                stable_run_id(source_dir, cutoff, REFRESH_LAYOUT))
     src = C.sources(spark, source_dir)
-    mark = _read_marks(spark, target)
+    mark = _last_mark(spark, target)
     if mark is None:
-        _initial_load(spark, src, target, cutoff, buckets)
-        mark = _read_marks(spark, target)
-    newest = _merge(spark, src, target, mark.merge + 1, mark.high_water, buckets)
-    if newest is not None:
-        _append_mark(spark, target, mark.merge + 1, newest)
+        _merge(spark, src, target, 0, None, cutoff)
+        mark = _last_mark(spark, target)
+    _merge(spark, src, target, mark.merge + 1, mark, None)
     return read_refreshed_fact(spark, target)

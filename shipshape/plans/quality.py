@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from shipshape.operators.table_rules import WAREHOUSE_RULES
 from shipshape.operators.dimensions import dim_date as build_dim_date
 from shipshape.operators.facts import FACT_COLUMNS, scored_lines
 from shipshape.plans import common as C
-from shipshape.session import job_dir
+from shipshape.session import job_dir, stable_run_id
 from shipshape.sources.schemas import EXTRACT_SCHEMAS, VERSIONED_TABLES, key_column
 
 
@@ -124,22 +125,21 @@ def quarantine_invalid_order_lines(spark: SparkSession, source_dir: str,
     """Validate current order lines; store passing lines as the staged table
     and failing lines, with their first failing rule, as the quarantine.
 
-    Both go out in one write partitioned by ``load_status`` ('staged' or
-    'quarantined') under ``target`` (default: this job's folder below the
-    shared folder), replacing an earlier run.  Returns the quarantined lines
-    as stored.
+    The two tables lie under ``target`` (default: a folder below the shared
+    folder fixed by the source folder) as ``staged`` and ``quarantine`` and
+    replace those of an earlier run.  Returns the quarantined lines as stored.
     """
     src = C.sources(spark, source_dir)
+    C.ensure_checkpoint_dir(spark)
     checked = Q.validate_order_lines(src.current("order_lines"), src.raw("sales_orders"),
-                                     src.raw("stock_items"))
-    target = target or job_dir(spark, "quarantine_invalid_order_lines", "latest")
-    (checked.withColumn("load_status",
-                        F.when(F.col("reason").isNull(), "staged").otherwise("quarantined"))
-            .hint("rebalance", "load_status")
-            .write.mode("overwrite").partitionBy("load_status").parquet(target))
-    stored = spark.read.parquet(target)
-    return (stored.where(F.col("load_status") == "quarantined")
-                  .select("order_line_id", "order_id", "stock_item_id", "reason"))
+                                     src.raw("stock_items")).checkpoint()
+    target = target or job_dir(spark, "quarantine_invalid_order_lines", stable_run_id(source_dir))
+    checked.where("reason is null").drop("reason") \
+        .write.mode("overwrite").parquet(os.path.join(target, "staged"))
+    checked.where("reason is not null") \
+        .write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    return spark.read.parquet(os.path.join(target, "quarantine")) \
+        .select("order_line_id", "order_id", "stock_item_id", "reason")
 
 
 def item_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -124,7 +124,9 @@ IS_OTIF = WITH_FACT + "SELECT order_line_id, is_otif FROM fact"
 DAYS_LATE = WITH_FACT + "SELECT order_line_id, days_late FROM fact"
 BACKORDER_QUANTITY = WITH_FACT + "SELECT order_line_id, backorder_quantity FROM fact"
 
-OTIF_BY_ITEM = WITH_FACT + f"""SELECT min(s.stock_item_name) AS stock_item_name, s.lead_time_days,
+OTIF_BY_ITEM = WITH_FACT + f"""SELECT
+       min(min(s.stock_item_name)) OVER (PARTITION BY {name_key('s.stock_item_name')})
+         AS stock_item_name, s.lead_time_days,
        count(*) AS total_orders, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
        CAST(sum(CASE WHEN f.is_otif = false THEN f.quantity ELSE 0 END) AS BIGINT)
          AS quantity_on_late_orders,
@@ -718,11 +720,7 @@ UNION ALL SELECT 'dim_stock_item', (SELECT count(*) FROM stock_items)
 UNION ALL SELECT 'dim_people', (SELECT count(*) FROM people)
 UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact)"""
 
-DIM_DELIVERY_METHOD = """SELECT delivery_method_id, CAST(NULL AS VARCHAR) AS delivery_method_name
-FROM (SELECT delivery_method_id FROM customers
-      UNION SELECT delivery_method_id FROM invoices
-      UNION SELECT delivery_method_id FROM purchase_orders)
-WHERE delivery_method_id IS NOT NULL"""
+DIM_DELIVERY_METHOD = """SELECT delivery_method_id, delivery_method_name FROM delivery_methods"""
 
 SUPPLIER_FILL_RATE = _with(CURRENT_PO_LINES) + f"""SELECT l.supplier_id, s.supplier_name,
        CAST(date_trunc('month', l.po_order_date) AS DATE) AS order_month,

@@ -16,7 +16,7 @@ from shipshape.session import job_dir, stable_run_id
 
 # Layout version of the streams' checkpoints and tables; a change of state
 # layout takes a new default folder instead of resuming an incompatible one.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 from shipshape.streaming import delivery, intake
 
 
@@ -59,14 +59,15 @@ def stream_invoice_intake(spark: SparkSession, source_dir: str, target: str | No
 def stream_delivery_otif_by_day(spark: SparkSession, source_dir: str,
                                 target: str | None = None, location: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream invoice versions into OTIF per expected delivery day; returns
-    the maintained table."""
+    """Stream invoice versions into a current-state table and return OTIF per
+    expected delivery day from it and the orders as they stand now."""
     target = _target(spark, "stream_delivery_otif_by_day", source_dir, target)
     src = C.sources(spark, source_dir)
     location = location or os.path.join(source_dir, "invoices.parquet")
-    delivery.run_delivery_otif_by_day(spark, location, src.raw("sales_orders"),
-                                      src.raw("order_lines"), target, max_files_per_trigger)
-    return delivery.delivery_otif_by_day(spark, target)
+    intake.run_intake(spark, "invoices", location, target, max_files_per_trigger)
+    intake.compact_intake(spark, "invoices", target)
+    return delivery.delivery_otif_by_day(intake.current_state(spark, "invoices", target),
+                                         src.raw("sales_orders"), src.raw("order_lines"))
 
 
 def late_delivery_alerts(spark: SparkSession, source_dir: str, target: str | None = None,

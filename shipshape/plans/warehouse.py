@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipshape.operators import dimensions as D
@@ -27,11 +29,9 @@ def dim_stock_item(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_delivery_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery methods referenced by customers, invoices and purchase orders;
-    the extracts have no lookup with their names, so names are NULL."""
-    src = C.sources(spark, source_dir)
-    return D.dim_delivery_method(D.delivery_methods_in_use(
-        src.raw("customers"), src.raw("invoices"), src.raw("purchase_orders")))
+    """Id and name of every delivery method in the lookup extract."""
+    return D.dim_delivery_method(
+        spark.read.parquet(os.path.join(source_dir, "delivery_methods.parquet")))
 
 
 def dim_people(spark: SparkSession, source_dir: str) -> DataFrame:

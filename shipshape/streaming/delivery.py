@@ -1,17 +1,20 @@
 """Invoice-stream jobs: OTIF per expected delivery day, and late alerts.
 
-Both read invoice versions as a file stream and the order side as tables.
+Both keep the invoice versions of a file stream as a current-state table (see
+``intake``) and meet the order side as it stands when they are read, so it
+doesn't matter whether an order or its invoice arrives first.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshape.functions.rates import exact_pct
 from shipshape.sources.extracts import latest_per_key
+from shipshape.streaming import intake
 from shipshape.streaming.sources import run, stream_extract, table_exists
 
 
@@ -44,141 +47,18 @@ def invoice_contributions(invoices: DataFrame, outcomes: DataFrame,
          .alias("otif_lines"))
 
 
-CHANGE_SCHEMA = ("invoice_id long, order_id long, confirmed_delivery_time timestamp_ntz, "
-                 "sign int")
-INVOICE_STATE_SCHEMA = "last_edited_when timestamp_ntz, order_id long, " \
-                       "confirmed_delivery_time timestamp_ntz"
-
-
-def _current_invoice_tracker():
-    """Per invoice: keep the newest version seen; when a newer one arrives,
-    emit a retraction of the previous version (sign -1) and the new version
-    (sign +1).  Repeats and versions older than the kept one emit nothing.
-
-    Built as a closure so it ships to the Python workers by value."""
-    def track(key, batches, state):
-        import pandas as pd
-
-        newest = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf["last_edited_when"].idxmax()]
-            if newest is None or row["last_edited_when"] > newest["last_edited_when"]:
-                newest = row
-        if newest is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and not newest["last_edited_when"] > pd.Timestamp(old[0]):
-            return
-        changes = []
-        if old is not None:
-            changes.append((key[0], old[1], old[2], -1))
-        confirmed = newest["confirmed_delivery_time"]
-        confirmed = None if pd.isna(confirmed) else confirmed.to_pydatetime()
-        changes.append((key[0], int(newest["order_id"]), confirmed, 1))
-        state.update((newest["last_edited_when"].to_pydatetime(), int(newest["order_id"]),
-                      confirmed))
-        yield pd.DataFrame(changes, columns=["invoice_id", "order_id",
-                                             "confirmed_delivery_time", "sign"])
-    return track
-
-
-def invoice_changes(stream: DataFrame) -> DataFrame:
-    """Signed changes of each invoice's current version, kept in the state
-    store per invoice id (one small state row per invoice)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    return (stream.select("invoice_id", "order_id", "confirmed_delivery_time",
-                          "last_edited_when")
-                  .groupBy("invoice_id")
-                  .applyInPandasWithState(_current_invoice_tracker(), CHANGE_SCHEMA,
-                                          INVOICE_STATE_SCHEMA, "append",
-                                          GroupStateTimeout.NoTimeout))
-
-
-def day_deltas(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """What signed invoice changes add to or take from each expected day."""
-    signed = invoice_contributions(changes, outcomes, keep=("sign",))
-    return (signed.where(F.col("expected_delivery_date").isNotNull())
-                  .groupBy("expected_delivery_date")
-                  .agg(*[F.sum(F.col(c) * F.col("sign")).cast("long").alias(c)
-                         for c in ("line_count", "unconfirmed_lines", "otif_lines")]))
-
-
-def _day_writer(spark: SparkSession, outcomes_path: str, work: str, days_path: str):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        deltas_path = os.path.join(work, "deltas", f"batch_id={batch_id}")
-        staged_path = os.path.join(work, "staged", f"batch_id={batch_id}")
-        day_deltas(changes, spark.read.parquet(outcomes_path)) \
-            .write.mode("overwrite").parquet(deltas_path)
-        deltas = spark.read.parquet(deltas_path)
-        if deltas.isEmpty():
-            return
-        cols = ["line_count", "unconfirmed_lines", "otif_lines"]
-        if table_exists(spark, days_path):
-            before = (spark.read.parquet(days_path)
-                           .join(deltas.select("expected_delivery_date"),
-                                 "expected_delivery_date", "left_semi")
-                           .select("expected_delivery_date", "last_batch_id",
-                                   *[F.col(c).alias(f"_old_{c}") for c in cols]))
-        else:
-            before = spark.createDataFrame(
-                [], "expected_delivery_date date, last_batch_id long, _old_line_count long, "
-                    "_old_unconfirmed_lines long, _old_otif_lines long")
-        # A day already carrying this batch (a replay after a failure) keeps
-        # its values; every other touched day adds the batch's deltas.
-        applied = F.coalesce(F.col("last_batch_id"), F.lit(-1)) >= batch_id
-        merged = deltas.join(before, "expected_delivery_date", "left").select(
-            "expected_delivery_date",
-            *[F.when(applied, F.col(f"_old_{c}"))
-               .otherwise(F.coalesce(F.col(f"_old_{c}"), F.lit(0)) + F.col(c)).alias(c)
-              for c in cols],
-            F.when(applied, F.col("last_batch_id")).otherwise(F.lit(batch_id))
-             .cast("long").alias("last_batch_id"))
-        known = F.col("line_count") - F.col("unconfirmed_lines")
-        merged.select("*", exact_pct(F.when(known > 0, F.col("otif_lines")),
-                                     F.col("line_count")).alias("otif_pct")) \
-              .write.mode("overwrite").parquet(staged_path)
-        (spark.read.parquet(staged_path).hint("rebalance", "expected_delivery_date")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("expected_delivery_date").parquet(days_path))
-    return write
-
-
-def run_delivery_otif_by_day(spark: SparkSession, invoices_location: str,
-                             sales_orders: DataFrame, order_lines: DataFrame, target: str,
-                             max_files_per_trigger: int | None = None,
-                             every: str | None = None):
-    """Process the invoice versions available now.
-
-    The order side (expected date, lines, in-full lines per order) is stored
-    once below ``target``.  The state store keeps each invoice's current
-    version; a newer version yields a retraction and an insertion, so a late
-    confirmation moves its lines from unconfirmed to scored on its day.
-    Each micro-batch turns its changes into per-day deltas and rewrites only
-    the day partitions they touch, recording the batch id per day so a
-    replayed batch is never applied twice.  Work per batch grows with the
-    batch, not with the history.  With ``every`` the query keeps running
-    on that schedule and is returned.
-    """
-    outcomes_path = os.path.join(target, "order_outcomes")
-    if not table_exists(spark, outcomes_path):
-        order_outcomes(sales_orders, order_lines).write.mode("overwrite").parquet(outcomes_path)
-    stream = stream_extract(spark, "invoices", invoices_location, max_files_per_trigger)
-    query = (invoice_changes(stream).writeStream
-             .outputMode("append")
-             .foreachBatch(_day_writer(spark, outcomes_path, os.path.join(target, "work"),
-                                       os.path.join(target, "days")))
-             .option("checkpointLocation", os.path.join(target, "_checkpoint")))
-    return run(query, every)
-
-
-def delivery_otif_by_day(spark: SparkSession, target: str) -> DataFrame:
-    """The maintained table: one row per expected day that has fact lines."""
-    return (spark.read.parquet(os.path.join(target, "days"))
-                 .where(F.col("line_count") > 0)
-                 .select("expected_delivery_date", "line_count", "unconfirmed_lines",
-                         "otif_lines", "otif_pct"))
+def delivery_otif_by_day(invoices: DataFrame, sales_orders: DataFrame,
+                         order_lines: DataFrame) -> DataFrame:
+    """OTIF per expected delivery day from current invoices: one row per day
+    that has fact lines.  A late confirmation revises its order's day."""
+    days = invoice_contributions(invoices, order_outcomes(sales_orders, order_lines)) \
+        .groupBy("expected_delivery_date") \
+        .agg(*[F.sum(c).cast("long").alias(c)
+               for c in ("line_count", "unconfirmed_lines", "otif_lines")]) \
+        .where("expected_delivery_date is not null and line_count > 0")
+    known = F.col("line_count") - F.col("unconfirmed_lines")
+    return days.select("*", exact_pct(F.when(known > 0, F.col("otif_lines")),
+                                      F.col("line_count")).alias("otif_pct"))
 
 
 def scored_versions(invoices: DataFrame, sales_orders: DataFrame) -> DataFrame:
@@ -194,85 +74,78 @@ def scored_versions(invoices: DataFrame, sales_orders: DataFrame) -> DataFrame:
                             "last_edited_when"))
 
 
-ALERT_EVENT_SCHEMA = ("invoice_id long, order_id long, customer_id long, "
-                      "expected_delivery_date date, confirmed_date date, days_late int, "
-                      "event string, version_time timestamp_ntz")
-ALERT_STATE_SCHEMA = "last_edited_when timestamp_ntz, alerted boolean, days_late int"
+EVENT_COLUMNS = ["invoice_id", "order_id", "customer_id", "expected_delivery_date",
+                 "confirmed_date", "days_late"]
 
 
-def _alert_events(min_days_late: int):
-    """Per invoice: follow the current version; raise an alert the first
-    time it is late, revise it when a newer late version changes the
-    lateness, withdraw it when a newer version is not late.  Repeats and
-    versions older than the current one emit nothing.  A closure, so it
-    ships to the Python workers by value."""
-    def track(key, batches, state):
-        import pandas as pd
+def _latest_events(events: DataFrame) -> DataFrame:
+    """The latest event of each invoice."""
+    return events.groupBy("invoice_id") \
+        .agg(F.max_by(F.struct(*events.columns), "step").alias("latest")).select("latest.*")
 
-        newest = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf["last_edited_when"].idxmax()]
-            if newest is None or row["last_edited_when"] > newest["last_edited_when"]:
-                newest = row
-        if newest is None:
-            return
-        seen, alerted, days_before = state.get if state.exists else (None, False, None)
-        if seen is not None and not newest["last_edited_when"] > pd.Timestamp(seen):
-            return
-        late = pd.notna(newest["days_late"]) and newest["days_late"] > min_days_late
-        days = int(newest["days_late"]) if pd.notna(newest["days_late"]) else None
-        event = None
-        if late and not alerted:
-            event = "raised"
-        elif late and days != days_before:
-            event = "revised"
-        elif not late and alerted:
-            event = "withdrawn"
-        state.update((newest["last_edited_when"].to_pydatetime(), bool(late), days))
-        if event is None:
-            return
-        confirmed = newest["confirmed_date"]
-        yield pd.DataFrame([{
-            "invoice_id": int(key[0]), "order_id": int(newest["order_id"]),
-            "customer_id": int(newest["customer_id"]),
-            "expected_delivery_date": newest["expected_delivery_date"],
-            "confirmed_date": None if pd.isna(confirmed) else confirmed,
-            "days_late": days, "event": event,
-            "version_time": newest["last_edited_when"].to_pydatetime()}])
-    return track
+
+def store_alert_events(spark: SparkSession, target: str, sales_orders: DataFrame, step: int,
+                       min_days_late: int, touched: DataFrame | None = None) -> None:
+    """Compare the invoices that are late now with the alerts in force and
+    store what changed as the events of ``step``: an alert is raised once,
+    revised when a newer version changes the lateness and withdrawn when the
+    invoice is no longer late.  ``touched`` limits the comparison to its
+    ``invoice_id`` values.  A step that is repeated replaces its own events.
+    """
+    current = intake.current_state(spark, "invoices", target)
+    path = os.path.join(target, "alerts")
+    before = spark.read.parquet(path).where(F.col("step") < step) \
+        if table_exists(spark, path) else None
+    if touched is not None:
+        touched = touched.select("invoice_id").distinct()
+        current = current.join(touched, "invoice_id", "left_semi")
+        before = before and before.join(touched, "invoice_id", "left_semi")
+    late = scored_versions(current, sales_orders).where(F.col("days_late") > min_days_late) \
+        .select(*EVENT_COLUMNS)
+    if before is None:
+        events = late.withColumn("event", F.lit("raised"))
+    else:
+        old = _latest_events(before).where("event != 'withdrawn'")
+        both = late.alias("new").join(old.alias("old"), "invoice_id", "full")
+        gone, known = F.col("new.order_id").isNull(), F.col("old.order_id").isNotNull()
+        events = both.where(gone | ~known | (F.col("new.days_late") != F.col("old.days_late"))) \
+            .select("invoice_id", *[F.coalesce(f"new.{c}", f"old.{c}").alias(c)
+                                    for c in EVENT_COLUMNS[1:]],
+                    F.when(gone, "withdrawn").when(known, "revised").otherwise("raised")
+                    .alias("event"))
+    events.write.mode("overwrite").parquet(os.path.join(path, f"step={step}"))
 
 
 def run_late_delivery_alerts(spark: SparkSession, invoices_location: str,
                              sales_orders: DataFrame, target: str, min_days_late: int = 7,
                              max_files_per_trigger: int | None = None,
                              every: str | None = None):
-    """Append alert events to ``target/alerts``.  The state store keeps each
-    invoice's current version and whether it is alerted, so an alert is
-    raised once however often the invoice repeats or is re-versioned; the
-    file sink's commit log lands each event exactly once across restarts.
-    With ``every`` the query keeps running on that schedule and is returned."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """Store alert events below ``target/alerts``.
+
+    Each micro-batch stores its invoice versions and compares the invoices it
+    touches with the alerts in force.  At the end of a run all invoices are
+    compared once more, which catches those whose order arrived after them.
+    With ``every`` the query keeps running on that schedule and is returned.
+    """
+    path = os.path.join(target, "current")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        intake.store_slice(path, batch, batch_id)
+        stored = spark.read.parquet(os.path.join(path, "slices", f"batch_id={batch_id}"))
+        store_alert_events(spark, target, sales_orders, 2 * batch_id, min_days_late, stored)
+
     stream = stream_extract(spark, "invoices", invoices_location, max_files_per_trigger)
-    events = (scored_versions(stream, sales_orders)
-              .groupBy("invoice_id")
-              .applyInPandasWithState(_alert_events(min_days_late), ALERT_EVENT_SCHEMA,
-                                      ALERT_STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    query = (events.writeStream
-             .outputMode("append").format("parquet")
-             .option("path", os.path.join(target, "alerts"))
-             .option("checkpointLocation", os.path.join(target, "_checkpoint")))
-    return run(query, every)
+    started = run(stream.writeStream.foreachBatch(write)
+                  .option("checkpointLocation", os.path.join(target, "_checkpoint")), every)
+    if started is None and table_exists(spark, os.path.join(path, "slices")):
+        last = spark.read.parquet(os.path.join(path, "slices")).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            store_alert_events(spark, target, sales_orders, 2 * last + 1, min_days_late)
+    return started
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     """Alerts in force: per invoice the latest event, when it is not a
     withdrawal."""
-    events = spark.read.parquet(os.path.join(target, "alerts"))
-    latest = Window.partitionBy("invoice_id").orderBy(F.col("version_time").desc())
-    return (events.withColumn("_rank", F.row_number().over(latest))
-                  .where((F.col("_rank") == 1) & (F.col("event") != "withdrawn"))
-                  .select("invoice_id", "order_id", "customer_id", "expected_delivery_date",
-                          "confirmed_date", "days_late"))
+    return _latest_events(spark.read.parquet(os.path.join(target, "alerts"))) \
+        .where("event != 'withdrawn'").select(*EVENT_COLUMNS)

@@ -1,12 +1,10 @@
 """Streaming intake of extract versions into a current-state table.
 
 Versions can repeat, arrive late, or arrive after a newer version of the
-same row.  A streaming aggregation keeps, per key, the version with
-the latest edit time in Spark's fault-tolerant state store; each micro-batch
-emits the keys whose state it touched, and ``foreachBatch`` stores them as
-that batch's slice of the current-state table.  A slice is written with
-overwrite, so a batch replayed after a failure rewrites the same slice, and
-readers take the newest slice per key.  Compaction stores the current
+same row.  Each micro-batch is stored as it came, as one slice of the table;
+nothing is kept in streaming state.  A slice is written with overwrite, so a
+batch replayed after a failure rewrites the same slice.  Readers take the
+version with the latest edit time per key.  Compaction stores the current
 state as a snapshot, after which readers combine it with newer slices only.
 """
 
@@ -14,35 +12,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipshape.sources.extracts import latest_per_key
 from shipshape.sources.schemas import EXTRACT_SCHEMAS, key_column
 from shipshape.streaming.sources import run, stream_extract, table_exists
 
 
-def latest_versions(stream: DataFrame, key: str, version_col: str = "last_edited_when"
-                    ) -> DataFrame:
-    """Streaming aggregate: the latest version of every key seen so far."""
-    columns = [c for c in stream.columns]
-    return (stream.groupBy(key)
-                  .agg(F.max_by(F.struct(*columns), version_col).alias("_latest"))
-                  .select("_latest.*"))
-
-
-def upsert_slices(table_path: str):
-    """``foreachBatch`` writer storing each batch's changed rows as a slice."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            os.path.join(table_path, "slices", f"batch_id={batch_id}"))
-    return write
-
-
-def _newest(rows: DataFrame, key: str) -> DataFrame:
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc(),
-                                             F.col("last_edited_when").desc())
-    return (rows.withColumn("_rank", F.row_number().over(newest))
-                .where(F.col("_rank") == 1).drop("_rank"))
+def store_slice(table_path: str, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch as its slice of the table."""
+    batch.write.mode("overwrite").parquet(
+        os.path.join(table_path, "slices", f"batch_id={batch_id}"))
 
 
 def latest_snapshot(spark: SparkSession, table_path: str):
@@ -54,7 +35,7 @@ def latest_snapshot(spark: SparkSession, table_path: str):
 
 
 def read_current_state(spark: SparkSession, table_path: str, key: str) -> DataFrame:
-    """The current-state table: per key, the row of the newest slice.
+    """The current-state table: per key, the latest version stored.
 
     With a compacted snapshot, only the snapshot and the slices written
     after it are read (the batch id is the slices' partition column, so the
@@ -66,7 +47,7 @@ def read_current_state(spark: SparkSession, table_path: str, key: str) -> DataFr
         snapshot = spark.read.parquet(os.path.join(table_path, "_snapshots", f"upto={upto}"))
         slices = slices.where(F.col("batch_id") > upto).unionByName(
             snapshot.withColumn("batch_id", F.lit(upto).cast(slices.schema["batch_id"].dataType)))
-    return _newest(slices, key).drop("batch_id")
+    return latest_per_key(slices.drop("batch_id"), key)
 
 
 def compact_current_state(spark: SparkSession, table_path: str, key: str) -> int | None:
@@ -92,11 +73,9 @@ def run_intake(spark: SparkSession, table: str, location: str, target: str,
     available now, then stop; calling it again later picks up only files
     that arrived since.  With ``every`` (say '1 minute') the query keeps
     running on that schedule and is returned instead."""
-    key = key_column(table)
-    stream = stream_extract(spark, table, location, max_files_per_trigger)
-    query = (latest_versions(stream, key).writeStream
-             .outputMode("update")
-             .foreachBatch(upsert_slices(os.path.join(target, "current")))
+    path = os.path.join(target, "current")
+    query = (stream_extract(spark, table, location, max_files_per_trigger).writeStream
+             .foreachBatch(lambda batch, batch_id: store_slice(path, batch, batch_id))
              .option("checkpointLocation", os.path.join(target, "_checkpoint")))
     return run(query, every)
 

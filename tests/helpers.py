@@ -33,7 +33,7 @@ def rows_of(seq):
 
 def duck(source_dir, sql):
     con = duckdb.connect()
-    for t in EXTRACT_SCHEMAS:
+    for t in [*EXTRACT_SCHEMAS, "delivery_methods"]:
         path = os.path.join(source_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

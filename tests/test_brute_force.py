@@ -19,7 +19,9 @@ def test_weekly_forecast_is_trailing_mean_of_filled_weeks(spark, small_dir):
     weekly = defaultdict(int)
     for item, day, qty in rows:
         weekly[(item, day - dt.timedelta(days=day.weekday()))] += qty
-    last = max(w for _, w in weekly)
+    # The last week counts only if the orders reach its Saturday.
+    covered = max(day for _, day, _ in rows)
+    last = max(w for _, w in weekly if w + dt.timedelta(days=5) <= covered)
     expected = {}
     for item in {i for i, _ in weekly}:
         first = min(w for i, w in weekly if i == item)

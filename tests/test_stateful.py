@@ -132,7 +132,7 @@ def _copy_sources(src, dst):
     os.makedirs(dst, exist_ok=True)
     for name in os.listdir(src):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(src, name), os.path.join(dst, name))
+            shutil.copyfile(os.path.join(src, name), os.path.join(dst, name))
     return dst
 
 
@@ -148,7 +148,7 @@ def test_publish_refuses_and_writes_nothing_on_repeated_keys(spark, small_dir, s
     target = os.path.join(scratch, "warehouse")
     with pytest.raises(publishing.AuditFailed) as failure:
         publishing.publish_warehouse(spark, sources, target=target)
-    assert any(f.audit == "key" and f.subject == "fact_orders" for f in failure.value.findings)
+    assert any(c.audit == "key" and c.subject == "fact_orders" for c in failure.value.counts)
     assert not os.path.exists(target)
 
 
@@ -156,12 +156,12 @@ def test_publish_is_repeatable(spark, small_dir, scratch):
     target = os.path.join(scratch, "warehouse")
     first = {r.table_name: r.row_count
              for r in publishing.publish_warehouse(spark, small_dir, target=target).collect()}
-    fact_first = rows_of(spark.read.parquet(os.path.join(target, "fact_orders")).collect())
+    fact_first = rows_of(publishing.published_table(spark, target, "fact_orders").collect())
     second = {r.table_name: r.row_count
               for r in publishing.publish_warehouse(spark, small_dir, target=target).collect()}
     assert first == second and first["dim_date"] == 1461
-    assert rows_of(spark.read.parquet(os.path.join(target, "fact_orders")).collect()) == fact_first
-    dates = spark.read.parquet(os.path.join(target, "dim_date"))
+    assert rows_of(publishing.published_table(spark, target, "fact_orders").collect()) == fact_first
+    dates = publishing.published_table(spark, target, "dim_date")
     assert dict(dates.dtypes)["day_of_week"] == "tinyint"
 
 
@@ -204,35 +204,9 @@ def test_refresh_from_the_initial_load_alone_differs(spark, small_dir, scratch):
     publishing.refresh_fact_late_confirmations(spark, small_dir, target=target,
                                                cutoff="2016-05-01 00:00:00")
     marks = spark.read.json(os.path.join(target, "marks")).orderBy("merge").collect()
-    assert marks[0].high_water < marks[1].high_water
-    rebuilt = spark.read.parquet(os.path.join(target, "staging", "1", "rebuilt"))
-    assert rebuilt.where("is_otif IS NOT NULL").count() > 0
-
-
-def test_replayed_day_batch_is_not_applied_twice(spark, small_dir, scratch):
-    from pyspark.sql import functions as F
-
-    from shipshape.sources.extracts import read_extract
-    from shipshape.streaming import delivery
-
-    orders = read_extract(spark, small_dir, "sales_orders")
-    lines = read_extract(spark, small_dir, "order_lines")
-    outcomes_path = os.path.join(scratch, "outcomes")
-    delivery.order_outcomes(orders, lines).write.parquet(outcomes_path)
-    invoices = read_extract(spark, small_dir, "invoices")
-    changes = (invoices.where(F.col("invoice_id") % 3 == 0).dropDuplicates(["invoice_id"])
-                       .select("invoice_id", "order_id", "confirmed_delivery_time",
-                               F.lit(1).alias("sign")))
-    days_path = os.path.join(scratch, "days")
-    write = delivery._day_writer(spark, outcomes_path, os.path.join(scratch, "work"), days_path)
-    write(changes, 0)
-    once = rows_of(spark.read.parquet(days_path).collect())
-    write(changes, 0)
-    assert rows_of(spark.read.parquet(days_path).collect()) == once
-    retract = changes.withColumn("sign", F.lit(-1))
-    write(retract, 1)
-    left = spark.read.parquet(days_path).where(F.col("line_count") != 0).count()
-    assert left == 0
+    assert marks[0].invoices < marks[1].invoices
+    rescored = spark.read.parquet(os.path.join(target, "fact", "merge=1"))
+    assert rescored.where("is_otif IS NOT NULL").count() > 0
 
 
 def test_refresh_over_several_merges_matches_full_build(spark, small_dir, scratch):
@@ -253,8 +227,7 @@ def test_refresh_over_several_merges_matches_full_build(spark, small_dir, scratc
                                              pa.scalar(cut, pa.timestamp("us"))))
             pq.write_table(table, os.path.join(folder, name))
         result = publishing.refresh_fact_late_confirmations(spark, folder, target=target,
-                                                            cutoff="2016-05-01 00:00:00",
-                                                            buckets=8)
+                                                            cutoff="2016-05-01 00:00:00")
         assert_same(result, folder, Q.FACT_ORDERS)
     marks = spark.read.json(os.path.join(target, "marks")).collect()
     assert sorted(m.merge for m in marks) == [0, 1, 2, 3]
@@ -266,9 +239,8 @@ def test_publish_can_partition_the_fact_by_month(spark, small_dir, scratch):
         spark, small_dir, target=target, fact_by_month=True).collect()}
     _, fact = duck(small_dir, Q.FACT_ORDERS)
     assert counts["fact_orders"] == len(fact)
-    months = [d for d in os.listdir(os.path.join(target, "fact_orders"))
-              if d.startswith("order_month=")]
-    assert len(months) > 1
+    fact = publishing.published_table(spark, target, "fact_orders")
+    assert fact.select("order_month").distinct().count() > 1
 
 
 def test_intake_can_keep_running(spark, small_dir, scratch):
@@ -292,3 +264,96 @@ def test_invoice_intake_keeps_the_latest_version(spark, small_dir, scratch):
     result = streams.stream_invoice_intake(spark, small_dir, target=target, location=landing,
                                            max_files_per_trigger=1)
     assert_same(result, small_dir, Q.STREAM_INVOICE_INTAKE)
+
+
+def _folder_until(small_dir, folder, cuts):
+    """Copy of the extracts in which the named ones end before a time."""
+    import pyarrow.compute as pc
+    os.makedirs(folder)
+    for name in os.listdir(small_dir):
+        table = pq.read_table(os.path.join(small_dir, name))
+        cut = cuts.get(name.removesuffix(".parquet"))
+        if cut is not None:
+            table = table.filter(pc.less(table["last_edited_when"],
+                                         pa.scalar(cut, pa.timestamp("us"))))
+        pq.write_table(table, os.path.join(folder, name))
+    return folder
+
+
+def test_refresh_loses_nothing_when_one_extract_lags(spark, small_dir, scratch):
+    import datetime as dt
+    target = os.path.join(scratch, "refresh")
+    early = _folder_until(small_dir, os.path.join(scratch, "early"),
+                          {"invoices": dt.datetime(2016, 5, 16)})
+    first = publishing.refresh_fact_late_confirmations(spark, early, target=target)
+    assert_same(first, early, Q.FACT_ORDERS)
+    assert_same(publishing.refresh_fact_late_confirmations(spark, small_dir, target=target),
+                small_dir, Q.FACT_ORDERS)
+
+
+def test_refresh_may_start_before_all_rows_and_repeats_a_stopped_merge(spark, small_dir, scratch):
+    target = os.path.join(scratch, "refresh")
+    # Made up for the test: what a merge stopped before its mark leaves behind.
+    pq.write_table(pq.read_table(os.path.join(small_dir, "invoices.parquet")).slice(0, 5),
+                   _made(os.path.join(target, "state", "invoices", "merge=1")) + "/part.parquet")
+    result = publishing.refresh_fact_late_confirmations(spark, small_dir, target=target,
+                                                        cutoff="1990-01-01 00:00:00")
+    assert_same(result, small_dir, Q.FACT_ORDERS)
+
+
+def _made(folder):
+    os.makedirs(folder)
+    return folder
+
+
+def test_publish_refuses_an_overflow_and_keeps_the_earlier_tables(spark, small_dir, scratch):
+    from decimal import Decimal
+    target = os.path.join(scratch, "warehouse")
+    publishing.publish_warehouse(spark, small_dir, target=target).collect()
+    before = rows_of(publishing.published_table(spark, target, "fact_orders").collect())
+    sources = _copy_sources(small_dir, os.path.join(scratch, "src"))
+    lines = pq.read_table(os.path.join(sources, "order_lines.parquet"))
+    invoiced = set(pq.read_table(os.path.join(sources, "invoices.parquet"))["order_id"].to_pylist())
+    # Made up for the test: a newer version of a line worth exactly 10^16.
+    extra = next(r for r in lines.to_pylist() if r["order_id"] in invoiced)
+    extra.update(quantity=10, unit_price=Decimal(10) ** 15,
+                 last_edited_when=extra["last_edited_when"].replace(year=2030))
+    pq.write_table(pa.concat_tables([lines, pa.Table.from_pylist([extra], lines.schema)]),
+                   os.path.join(sources, "order_lines.parquet"))
+    with pytest.raises(publishing.AuditFailed) as failure:
+        publishing.publish_warehouse(spark, sources, target=target)
+    assert [(c.audit, c.finding_count) for c in failure.value.counts] == [("column:out_of_range", 1)]
+    assert failure.value.findings.count() == 1
+    assert rows_of(publishing.published_table(spark, target, "fact_orders").collect()) == before
+
+
+def test_publish_stores_delivery_methods_when_given(spark, small_dir, scratch):
+    methods = spark.read.parquet(os.path.join(small_dir, "delivery_methods.parquet"))
+    counts = publishing.publish_warehouse(spark, small_dir, target=os.path.join(scratch, "w"),
+                                          delivery_methods=methods).collect()
+    assert ("dim_delivery_method", 10) in [tuple(r) for r in counts]
+
+
+def test_invoices_may_arrive_before_their_orders(spark, small_dir, scratch):
+    orders = pq.read_table(os.path.join(small_dir, "sales_orders.parquet"))
+    early = _copy_sources(small_dir, os.path.join(scratch, "early"))
+    pq.write_table(orders.slice(0, orders.num_rows // 2), os.path.join(early, "sales_orders.parquet"))
+    landing = os.path.join(small_dir, "invoices.parquet")
+    for job, sql in ((streams.stream_delivery_otif_by_day, Q.STREAM_DELIVERY_OTIF_BY_DAY),
+                     (streams.late_delivery_alerts, Q.LATE_DELIVERY_ALERTS)):
+        target = os.path.join(scratch, job.__name__)
+        assert_same(job(spark, early, target=target, location=landing), early, sql)
+        result = job(spark, small_dir, target=target, location=landing)
+        assert_same(result, small_dir, sql)
+        plan = result._jdf.queryExecution().toString()
+        assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_stored_results_of_two_folders_stay_apart(spark, small_dir, medium_dir):
+    from shipshape.plans import quality
+    first = quality.quarantine_invalid_order_lines(spark, small_dir)
+    staged = publishing.stage_source_extracts(spark, small_dir)
+    quality.quarantine_invalid_order_lines(spark, medium_dir)
+    publishing.stage_source_extracts(spark, medium_dir)
+    assert_same(first, small_dir, Q.QUARANTINE_INVALID_ORDER_LINES)
+    assert_same(staged, small_dir, Q.STAGE_SOURCE_EXTRACTS)
