@@ -116,6 +116,66 @@ def supplier_lead_time_variability(purchase_lines: DataFrame, suppliers: DataFra
         F.col("p90_lead_days").cast("double").alias("p90_lead_days"))
 
 
+def item_lead_time_variability(purchase_lines: DataFrame, stock_items: DataFrame) -> DataFrame:
+    """Spread of actual lead times (order date to last receipt) per stock item
+    and the lines that took longer than the item's planned lead time."""
+    received = purchase_lines.where(F.col("last_receipt_date").isNotNull()).select(
+        "stock_item_id", F.datediff("last_receipt_date", "po_order_date").alias("lead_days"))
+    planned = stock_items.select("stock_item_id", F.col("lead_time_days").alias("planned_lead_days"))
+    # Counted per length first, so a busy item meets its plan in few rows.
+    lengths = received.groupBy("stock_item_id", "lead_days").agg(F.count(F.lit(1)).alias("_lines")) \
+        .join(planned, "stock_item_id", "left")
+    over = lengths.groupBy("stock_item_id", "planned_lead_days").agg(
+        F.sum(F.when(F.col("lead_days") > F.col("planned_lead_days"), F.col("_lines"))
+              .when(F.col("planned_lead_days").isNotNull(), 0)).alias("over_plan_lines"))
+    stats = received.groupBy("stock_item_id").agg(
+        F.count(F.lit(1)).alias("receipt_lines"), F.avg("lead_days").alias("mean_lead_days"),
+        F.stddev_samp("lead_days").alias("_stddev"),
+        F.percentile("lead_days", 0.9).cast("double").alias("p90_lead_days"))
+    return stats.join(over, "stock_item_id").select(
+        "stock_item_id", "planned_lead_days", "receipt_lines", "mean_lead_days",
+        F.when(F.col("receipt_lines") > 1, F.col("_stddev")).alias("stddev_lead_days"),
+        "p90_lead_days", "over_plan_lines")
+
+
+def misattributed_purchase_lines(purchase_lines: DataFrame, stock_items: DataFrame) -> DataFrame:
+    """Purchase lines ordered from another supplier than the item's own."""
+    own = stock_items.select("stock_item_id", F.col("supplier_id").alias("item_supplier_id"))
+    return purchase_lines.withColumnRenamed("supplier_id", "order_supplier_id") \
+        .join(own, "stock_item_id").where("order_supplier_id != item_supplier_id") \
+        .select("purchase_order_line_id", "purchase_order_id", "stock_item_id",
+                "order_supplier_id", "item_supplier_id", "ordered_outers", "received_outers")
+
+
+def supplier_otif_impact(fact: DataFrame, purchase_lines: DataFrame,
+                         suppliers: DataFrame) -> DataFrame:
+    """Per supplier, the fact lines that failed OTIF on a day when a purchase
+    of their item from it was open past its expected date.
+
+    Failed lines are summed per item and day, and of the overdue spells that
+    start on one day only the longest is kept, so the join per item is bounded
+    by the calendar however many lines an item has.
+    """
+    failed = fact.where(~F.col("is_otif")).groupBy(
+        "stock_item_id", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_line_value").alias("_value"))
+    first = F.greatest("po_order_date", F.date_add("po_expected_delivery_date", 1))
+    beyond = F.when(F.col("is_order_line_finalized"), F.col("last_receipt_date")) \
+        .otherwise(F.lit("9999-12-31").cast("date"))
+    spells = purchase_lines.where("po_expected_delivery_date is not null") \
+        .groupBy("stock_item_id", "supplier_id", first.alias("first")) \
+        .agg(F.max(beyond).alias("beyond")).where("first < beyond")
+    hit = failed.join(spells, "stock_item_id").where("day >= first and day < beyond") \
+        .select("supplier_id", "stock_item_id", "day", "_lines", "_value").distinct()
+    found = hit.groupBy("supplier_id").agg(
+        F.sum("_lines").alias("affected_lines"),
+        F.count_distinct("stock_item_id").alias("affected_items"),
+        F.sum("_value").cast("decimal(28,2)").alias("affected_value"))
+    return found.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left") \
+        .select("supplier_id", "supplier_name", "affected_lines", "affected_items",
+                "affected_value")
+
+
 def supplier_receipt_timeliness(purchase_lines: DataFrame) -> DataFrame:
     """Received purchase lines per supplier that arrived by the expected
     date, and the average lateness of the others."""

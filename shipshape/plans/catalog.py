@@ -32,7 +32,8 @@ _JOB_NAMES = {
     inventory: ["days_of_cover", "below_reorder_level", "open_purchase_commitments",
                 "monthly_flow_by_item", "picker_daily_lines", "supplier_lead_time_variability",
                 "supplier_receipt_timeliness", "stock_at_failed_orders",
-                "weekly_demand_forecast", "supplier_fill_rate"],
+                "weekly_demand_forecast", "supplier_fill_rate", "item_lead_time_variability",
+                "misattributed_purchase_lines", "supplier_otif_impact"],
     estimates: ["approx_days_late_percentiles", "approx_distinct_customers_per_item",
                 "heavy_hitter_items", "billing_account_rollup"],
     streams: ["stream_order_line_intake", "stream_invoice_intake", "stream_delivery_otif_by_day",

@@ -58,6 +58,24 @@ def supplier_lead_time_variability(spark: SparkSession, source_dir: str) -> Data
     return I.supplier_lead_time_variability(_purchase_lines(src), src.raw("suppliers"))
 
 
+def item_lead_time_variability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of purchase lead times per stock item against its planned lead time."""
+    src = C.sources(spark, source_dir)
+    return I.item_lead_time_variability(_purchase_lines(src), src.raw("stock_items"))
+
+
+def misattributed_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase lines whose order went to a supplier that doesn't supply the item."""
+    src = C.sources(spark, source_dir)
+    return I.misattributed_purchase_lines(_purchase_lines(src), src.raw("stock_items"))
+
+
+def supplier_otif_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed order lines per supplier with an overdue purchase of their item."""
+    src = C.sources(spark, source_dir)
+    return I.supplier_otif_impact(C.fact(src), _purchase_lines(src), src.raw("suppliers"))
+
+
 def supplier_receipt_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Received purchase lines on time per supplier, and how late the others were."""
     return I.supplier_receipt_timeliness(_purchase_lines(C.sources(spark, source_dir)))

@@ -735,3 +735,35 @@ WHERE l.is_order_line_finalized
 GROUP BY 1, 2, 3"""
 
 STREAM_INVOICE_INTAKE = _with(CURRENT_INVOICES) + "SELECT * FROM current_invoices"
+
+ITEM_LEAD_TIME_VARIABILITY = _with(CURRENT_PO_LINES) + """, lt AS (
+  SELECT l.stock_item_id, s.lead_time_days AS planned,
+         date_diff('day', l.po_order_date, l.last_receipt_date) AS lead_days
+  FROM current_po_lines l LEFT JOIN stock_items s ON s.stock_item_id = l.stock_item_id
+  WHERE l.last_receipt_date IS NOT NULL)
+SELECT stock_item_id, planned AS planned_lead_days, count(*) AS receipt_lines,
+       avg(lead_days) AS mean_lead_days,
+       CASE WHEN count(*) > 1 THEN stddev_samp(lead_days) END AS stddev_lead_days,
+       quantile_cont(lead_days, 0.9) AS p90_lead_days,
+       CASE WHEN planned IS NOT NULL THEN count(*) FILTER (WHERE lead_days > planned) END
+         AS over_plan_lines
+FROM lt GROUP BY stock_item_id, planned"""
+
+MISATTRIBUTED_PURCHASE_LINES = _with(CURRENT_PO_LINES) + """SELECT l.purchase_order_line_id,
+       l.purchase_order_id, l.stock_item_id, l.supplier_id AS order_supplier_id,
+       s.supplier_id AS item_supplier_id, l.ordered_outers, l.received_outers
+FROM current_po_lines l JOIN stock_items s ON s.stock_item_id = l.stock_item_id
+WHERE l.supplier_id <> s.supplier_id"""
+
+SUPPLIER_OTIF_IMPACT = WITH_FACT.rstrip() + f""", {CURRENT_PO_LINES}, failed AS (
+  SELECT *, strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')::DATE AS day
+  FROM fact WHERE is_otif = false)
+SELECT x.supplier_id, s.supplier_name, count(*) AS affected_lines,
+       count(DISTINCT x.stock_item_id) AS affected_items,
+       CAST(sum(x.total_line_value) AS DECIMAL(28,2)) AS affected_value
+FROM (SELECT DISTINCT p.supplier_id, f.order_line_id, f.stock_item_id, f.total_line_value
+      FROM failed f JOIN current_po_lines p ON p.stock_item_id = f.stock_item_id
+       AND p.po_order_date <= f.day AND p.po_expected_delivery_date < f.day
+       AND (p.last_receipt_date > f.day OR NOT p.is_order_line_finalized)) x
+LEFT JOIN suppliers s ON s.supplier_id = x.supplier_id
+GROUP BY x.supplier_id, s.supplier_name"""

@@ -67,6 +67,11 @@ CASES = [
     ("supplier_receipt_timeliness", inventory.supplier_receipt_timeliness, Q.SUPPLIER_RECEIPT_TIMELINESS),
     ("dim_delivery_method", warehouse.dim_delivery_method, Q.DIM_DELIVERY_METHOD),
     ("supplier_fill_rate", inventory.supplier_fill_rate, Q.SUPPLIER_FILL_RATE),
+    ("item_lead_time_variability", inventory.item_lead_time_variability,
+     Q.ITEM_LEAD_TIME_VARIABILITY),
+    ("misattributed_purchase_lines", inventory.misattributed_purchase_lines,
+     Q.MISATTRIBUTED_PURCHASE_LINES),
+    ("supplier_otif_impact", inventory.supplier_otif_impact, Q.SUPPLIER_OTIF_IMPACT),
 ]
 
 
