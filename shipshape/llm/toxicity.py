@@ -27,6 +27,7 @@ STEM = re.compile(r"(\w{1,4})\w*")
 DRIFT = 0.1  # what a word without evidence takes from a passage
 PRIOR = 0.1  # share of its pooled count by which each stem starts in both classes
 CERTAIN = 3.0  # standard deviations from which a stem's log-odds count
+SIGNIFICANT = 0.05  # passages as high that harmless text of the same length would hold
 
 
 def stems(text: str) -> list[str]:
@@ -76,11 +77,15 @@ class ToxicityModel:
         scores = map(self.weights.get, words)
         return maximal_segments([(i, s) for i, s in enumerate(scores) if s is not None]), len(words)
 
+    def chance(self, n: int) -> float:
+        """The score times ``rate`` that a passage of ``n`` words must beat."""
+        return float(np.log(self.frequency * max(n, 1) / SIGNIFICANT))
+
     def passages(self, text: str) -> list[tuple[int, int, float]]:
         """Significant passages: first word, last word, and by how much their
         score is beyond the best of harmless text of this length."""
         found, n = self.segments(text)
-        chance = np.log(self.frequency * max(n, 1))
+        chance = self.chance(n)
         return [(first, last, self.rate * score - chance) for first, last, score in found
                 if self.rate * score > chance]
 
@@ -174,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 5000) -> Tox
         model.frequency = float((scores >= height).sum() * np.exp(model.rate * height)
                                 / clean["n"].sum())
     evidence = np.array([np.log1p(np.maximum(
-        model.rate * np.array(s) - np.log(model.frequency * max(n, 1)), 0).sum())
+        model.rate * np.array(s) - model.chance(n), 0).sum())
         for s, n in zip(seen["scores"], seen["n"])])
     if len(evidence):
         model.slope, model.middle = _fit_curve(evidence, seen["toxic"].to_numpy() == 1)
