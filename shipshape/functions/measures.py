@@ -32,14 +32,9 @@ def date_key(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def total_line_value(quantity="quantity", unit_price="unit_price",
-                     precision: int = 18, scale: int = 2) -> Column:
-    """Ordered quantity times unit price, without tax, as ``decimal(18,2)``.
-
-    The exact product is wider; the cast raises under ANSI mode instead of
-    overflowing silently.
-    """
-    return (_c(quantity) * _c(unit_price)).cast(f"decimal({precision},{scale})")
+def total_line_value(quantity="quantity", unit_price="unit_price") -> Column:
+    """Ordered quantity times unit price, without tax, as the exact product."""
+    return _c(quantity) * _c(unit_price)
 
 
 def is_in_full(quantity="quantity", picked_quantity="picked_quantity") -> Column:

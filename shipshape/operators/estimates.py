@@ -42,8 +42,8 @@ def heavy_hitter_items(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     and needs memory only per distinct item, so it meets any error bound a
     frequency sketch would; the total is a scalar subquery.
     """
-    total = fact.select(F.count(F.lit(1))).scalar()
     counts = fact.groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    total = counts.select(F.sum("est_lines")).scalar()
     return (counts.where(F.col("est_lines") >= total * F.lit(min_share))
                   .select("stock_item_id", "est_lines",
                           (F.col("est_lines") / total).alias("est_share")))

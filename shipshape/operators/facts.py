@@ -49,7 +49,7 @@ def scored_lines(order_lines: DataFrame, sales_orders: DataFrame, invoices: Data
         M.date_key("order_date").alias("order_date_key"),
         M.date_key("expected_delivery_date").alias("expected_delivery_date_key"),
         "quantity", "picked_quantity", "unit_price",
-        (F.col("quantity") * F.col("unit_price")).alias("total_line_value"),
+        M.total_line_value().alias("total_line_value"),
         M.is_in_full().alias("is_in_full"),
         M.is_on_time().alias("is_on_time"),
         M.is_otif().alias("is_otif"),

@@ -148,9 +148,12 @@ def duplicate_report(table_name: str, df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct rows, exact repeats and keys with several versions.
 
     Identical rows collapse in the first aggregation (NULLs equal NULLs);
-    the second counts distinct rows per key.
+    the second counts distinct rows per key.  Rows of one key are told apart
+    by a 64-bit hash, so long texts aren't shuffled.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # The hash skips NULLs, so where they stand is hashed too.
+    row_hash = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+    distinct_rows = df.groupBy(key, row_hash.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy(key).agg(F.sum("_n").alias("_rows"),
                                              F.count(F.lit(1)).alias("_versions"))
     return per_key.agg(

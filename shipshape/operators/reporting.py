@@ -8,6 +8,8 @@ combination of its own keys, so the dimension joins see fewer rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -287,8 +289,8 @@ def abc_item_classification(fact: DataFrame, a_share: float = 0.80,
     ranked = running_total(revenue, [F.col("revenue").desc(), F.col("stock_item_id").asc()],
                            "revenue", output="_cumulative")
     before = F.col("_cumulative") - F.col("revenue")
-    klass = (F.when(before < total * F.lit(a_share).cast("decimal(3,2)"), "A")
-              .when(before < total * F.lit(b_share).cast("decimal(3,2)"), "B")
+    klass = (F.when(before < total * F.lit(Decimal(str(a_share))), "A")
+              .when(before < total * F.lit(Decimal(str(b_share))), "B")
               .otherwise("C"))
     return ranked.select("stock_item_id", "revenue",
                          (F.col("revenue").cast("double") / total.cast("double"))

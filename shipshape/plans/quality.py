@@ -15,7 +15,7 @@ from shipshape.operators.dimensions import dim_date as build_dim_date
 from shipshape.operators.facts import FACT_COLUMNS, scored_lines
 from shipshape.plans import common as C
 from shipshape.session import job_dir, stable_run_id
-from shipshape.sources.schemas import EXTRACT_SCHEMAS, VERSIONED_TABLES, key_column
+from shipshape.sources.schemas import EXTRACT_SCHEMAS, key_column
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,16 +99,12 @@ def source_referential_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child values with no parent row across every reference between the
     extracts.  Each child table is scanned once for all its relations."""
     src = C.sources(spark, source_dir)
-
-    def current(table):
-        return src.current(table) if table in VERSIONED_TABLES else src.raw(table).distinct()
-
     by_child: dict[str, dict[str, str]] = {}
     by_parent: dict[str, dict[str, str]] = {}
     for rel, (child, col, parent, key) in SOURCE_RELATIONS.items():
         by_child.setdefault(child, {})[rel] = col
         by_parent.setdefault(parent, {})[rel] = key
-    children = [(current(t), rels) for t, rels in by_child.items()]
+    children = [(src.current(t), rels) for t, rels in by_child.items()]
     parents = [(src.raw(t), rels) for t, rels in by_parent.items()]
     return Q.orphan_references(children, parents)
 
