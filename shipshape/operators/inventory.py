@@ -224,8 +224,8 @@ def stock_at_failed_orders(fact_dates: DataFrame, current_lines: DataFrame,
     events = picked.unionByName(received).unionByName(probes) \
                    .groupBy("stock_item_id", "day").agg(F.sum("_out").alias("_out"))
     since = (F.sum("_out").over(
-        Window.partitionBy("stock_item_id").orderBy(F.unix_date("day"))
-              .rangeBetween(0, Window.unboundedFollowing)))
+        Window.partitionBy("stock_item_id").orderBy(F.col("day").desc())
+              .rowsBetween(Window.unboundedPreceding, 0)))
     after = events.select("stock_item_id", F.col("day").alias("order_date"),
                           since.alias("_out_since"))
     on_hand = holdings.select("stock_item_id", "quantity_on_hand")

@@ -33,7 +33,9 @@ _JOB_NAMES = {
                 "monthly_flow_by_item", "picker_daily_lines", "supplier_lead_time_variability",
                 "supplier_receipt_timeliness", "stock_at_failed_orders",
                 "weekly_demand_forecast", "supplier_fill_rate", "item_lead_time_variability",
-                "misattributed_purchase_lines", "supplier_otif_impact"],
+                "misattributed_purchase_lines", "supplier_otif_impact", "stock_depletion_history",
+                "unbalanced_holdings", "otif_failure_causes", "backorder_allocation",
+                "demand_after_failure", "reorder_point_review"],
     estimates: ["approx_days_late_percentiles", "approx_distinct_customers_per_item",
                 "heavy_hitter_items", "billing_account_rollup"],
     streams: ["stream_order_line_intake", "stream_invoice_intake", "stream_delivery_otif_by_day",

@@ -6,11 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipshape.operators import demand as D
 from shipshape.operators import inventory as I
+from shipshape.operators import stock_ledger as L
 from shipshape.operators.analysis import current_purchase_lines
 from shipshape.plans import common as C
 
-# Last order date of the data: windows "over the last N days" end here.
+# First and last order date of the data: windows "over the last N days" end here.
+DATA_START = "2013-01-01"
 DATA_END = "2016-05-31"
 
 
@@ -103,3 +106,48 @@ def supplier_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     supplier and purchase-order month."""
     src = C.sources(spark, source_dir)
     return I.supplier_fill_rate(_purchase_lines(src), src.raw("suppliers"))
+
+
+def stock_depletion_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every item's stock month by month and its days out of stock, from the
+    movement ledger.  ``unbalanced_holdings`` reports the items whose ledger
+    doesn't add up to the stock on hand."""
+    src = C.sources(spark, source_dir)
+    return L.stock_depletion_history(L.daily_changes(src.raw("stock_movements")),
+                                     src.raw("stock_item_holdings"), DATA_START,
+                                     DATA_END[:8] + "01")
+
+
+def unbalanced_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items whose stock movements don't add up to the quantity on hand."""
+    src = C.sources(spark, source_dir)
+    return L.unbalanced_holdings(L.daily_changes(src.raw("stock_movements")),
+                                 src.raw("stock_item_holdings"))
+
+
+def otif_failure_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed order lines per item: late, out of stock, or short-picked from stock."""
+    src = C.sources(spark, source_dir)
+    return L.otif_failure_causes(C.fact_dates(src), L.daily_changes(src.raw("stock_movements")),
+                                 src.raw("stock_item_holdings"))
+
+
+def backorder_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which backordered lines can ship from current stock, oldest order first."""
+    src = C.sources(spark, source_dir)
+    return L.backorder_allocation(src.current("order_lines"), src.raw("sales_orders"),
+                                  src.raw("stock_item_holdings"))
+
+
+def demand_after_failure(spark: SparkSession, source_dir: str, within_days: int = 90) -> DataFrame:
+    """How often customers reorder an item after failed and after good lines."""
+    last = dt.date.fromisoformat(DATA_END) - dt.timedelta(days=within_days)
+    return D.demand_after_failure(C.fact_dates(C.sources(spark, source_dir)), last.isoformat(),
+                                  within_days)
+
+
+def reorder_point_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reorder levels against the demand that arises during the lead time."""
+    src = C.sources(spark, source_dir)
+    return D.reorder_point_review(C.fact_dates(src), src.raw("stock_items"),
+                                  src.raw("stock_item_holdings"), DATA_START, DATA_END)

@@ -767,3 +767,107 @@ FROM (SELECT DISTINCT p.supplier_id, f.order_line_id, f.stock_item_id, f.total_l
        AND (p.last_receipt_date > f.day OR NOT p.is_order_line_finalized)) x
 LEFT JOIN suppliers s ON s.supplier_id = x.supplier_id
 GROUP BY x.supplier_id, s.supplier_name"""
+
+MOVEMENTS = """movements AS (
+  SELECT DISTINCT stock_movement_id, stock_item_id, quantity,
+         CAST(occurred_when AS DATE) AS day FROM stock_movements)"""
+
+STOCK_DEPLETION_HISTORY = _with(MOVEMENTS) + """, changes AS (
+  SELECT stock_item_id, day, sum(greatest(quantity, 0)) AS units_in,
+         sum(greatest(-quantity, 0)) AS units_out FROM movements GROUP BY ALL),
+ends AS (
+  SELECT h.stock_item_id, d.day, coalesce(c.units_in, 0) AS units_in,
+         coalesce(c.units_out, 0) AS units_out,
+         h.quantity_on_hand
+           - (SELECT coalesce(sum(quantity), 0) FROM movements m
+              WHERE m.stock_item_id = h.stock_item_id AND m.day > DATE '2016-05-31')
+           - coalesce(sum(coalesce(c.units_in, 0) - coalesce(c.units_out, 0)) OVER (
+               PARTITION BY h.stock_item_id ORDER BY d.day
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS stock
+  FROM stock_item_holdings h
+  CROSS JOIN (SELECT CAST(range AS DATE) AS day
+              FROM range(DATE '2013-01-01', DATE '2016-06-01', INTERVAL 1 DAY)) d
+  LEFT JOIN changes c ON c.stock_item_id = h.stock_item_id AND c.day = d.day)
+SELECT stock_item_id, CAST(date_trunc('month', day) AS DATE) AS month,
+       CAST(sum(units_in) AS BIGINT) AS units_in, CAST(sum(units_out) AS BIGINT) AS units_out,
+       CAST(arg_max(stock, day) AS BIGINT) AS closing_stock,
+       CAST(min(stock) AS BIGINT) AS lowest_stock,
+       CAST(count(*) FILTER (WHERE stock <= 0) AS INTEGER) AS days_out_of_stock
+FROM ends GROUP BY 1, 2"""
+
+UNBALANCED_HOLDINGS = _with(MOVEMENTS) + """SELECT h.stock_item_id, h.quantity_on_hand,
+       CAST(coalesce(sum(m.quantity), 0) AS BIGINT) AS units_moved,
+       CAST(h.quantity_on_hand - coalesce(sum(m.quantity), 0) AS BIGINT) AS difference
+FROM stock_item_holdings h LEFT JOIN movements m ON m.stock_item_id = h.stock_item_id
+GROUP BY 1, 2 HAVING h.quantity_on_hand <> coalesce(sum(m.quantity), 0)"""
+
+OTIF_FAILURE_CAUSES = WITH_FACT.rstrip() + f""", {MOVEMENTS}, failed AS (
+  SELECT f.*, h.quantity_on_hand, h.quantity_on_hand
+           - coalesce((SELECT sum(m.quantity) FROM movements m
+                       WHERE m.stock_item_id = f.stock_item_id AND m.day >= f.order_date), 0)
+           AS opening
+  FROM fact f LEFT JOIN stock_item_holdings h ON h.stock_item_id = f.stock_item_id
+  WHERE f.is_otif = false)
+SELECT stock_item_id,
+       CASE WHEN is_in_full THEN 'late' WHEN quantity_on_hand IS NULL THEN 'unknown_stock'
+            WHEN opening < quantity THEN 'out_of_stock' ELSE 'short_pick' END AS cause,
+       count(*) AS failed_lines, count(*) FILTER (WHERE is_on_time = false) AS late_lines,
+       CAST(sum(backorder_quantity) AS BIGINT) AS missing_units
+FROM failed GROUP BY 1, 2"""
+
+BACKORDER_ALLOCATION = _with(CURRENT_LINES) + """, short AS (
+  SELECT l.order_line_id, l.order_id, l.stock_item_id, o.order_date,
+         CAST(l.quantity - l.picked_quantity AS BIGINT) AS outstanding_units,
+         greatest(coalesce(h.quantity_on_hand, 0), 0) AS stock
+  FROM current_lines l JOIN sales_orders o ON o.order_id = l.order_id
+  LEFT JOIN stock_item_holdings h ON h.stock_item_id = l.stock_item_id
+  WHERE l.picked_quantity < l.quantity AND o.is_undersupply_backordered)
+SELECT order_line_id, order_id, stock_item_id, order_date, outstanding_units,
+       CAST(least(outstanding_units, greatest(0, stock + outstanding_units
+         - sum(outstanding_units) OVER (PARTITION BY stock_item_id
+                                        ORDER BY order_date, order_line_id))) AS BIGINT)
+         AS allocated_units
+FROM short"""
+
+DEMAND_AFTER_FAILURE = WITH_FACT.rstrip() + f""", scored AS (
+  SELECT f.stock_item_id, f.is_otif,
+         EXISTS (SELECT 1 FROM fact g WHERE g.customer_id = f.customer_id
+                 AND g.stock_item_id = f.stock_item_id
+                 AND g.order_date > f.order_date AND g.order_date <= f.order_date + 90) AS again
+  FROM fact f WHERE f.is_otif IS NOT NULL AND f.order_date <= DATE '2016-03-02'),
+counted AS (
+  SELECT stock_item_id, count(*) FILTER (WHERE is_otif) AS good_lines,
+         count(*) FILTER (WHERE is_otif AND again) AS good_reordered,
+         count(*) FILTER (WHERE NOT is_otif) AS failed_lines,
+         count(*) FILTER (WHERE NOT is_otif AND again) AS failed_reordered
+  FROM scored GROUP BY stock_item_id)
+SELECT stock_item_id, good_lines, good_reordered,
+       CASE WHEN good_lines > 0 THEN {pct('good_reordered', 'good_lines')} END
+         AS good_reorder_pct,
+       failed_lines, failed_reordered,
+       CASE WHEN failed_lines > 0 THEN {pct('failed_reordered', 'failed_lines')} END
+         AS failed_reorder_pct
+FROM counted"""
+
+REORDER_POINT_REVIEW = WITH_FACT.rstrip() + """, ordered AS (
+  SELECT stock_item_id, order_date, sum(quantity) AS units FROM fact
+  WHERE quantity > 0 AND order_date BETWEEN DATE '2013-01-01' AND DATE '2016-05-31'
+  GROUP BY 1, 2),
+demand AS (
+  SELECT h.stock_item_id, s.lead_time_days, h.reorder_level,
+         coalesce((SELECT sum(units) FROM ordered o WHERE o.stock_item_id = h.stock_item_id), 0)
+           AS total,
+         coalesce((SELECT max(w.units) FROM (
+             SELECT a.stock_item_id, a.order_date, t.lead_time_days, sum(b.units) AS units
+             FROM ordered a JOIN stock_items t ON t.stock_item_id = a.stock_item_id
+             JOIN ordered b ON b.stock_item_id = a.stock_item_id AND b.order_date <= a.order_date
+              AND b.order_date > a.order_date - t.lead_time_days
+             GROUP BY 1, 2, 3) w WHERE w.stock_item_id = h.stock_item_id), 0) AS peak
+  FROM stock_item_holdings h JOIN stock_items s ON s.stock_item_id = h.stock_item_id
+  WHERE s.lead_time_days >= 1)
+SELECT stock_item_id, lead_time_days, reorder_level,
+       CAST(total AS DOUBLE) / 1247 * lead_time_days AS mean_lead_time_demand,
+       CAST(peak AS BIGINT) AS peak_lead_time_demand,
+       reorder_level - CAST(total AS DOUBLE) / 1247 * lead_time_days AS safety_stock,
+       CAST(greatest(peak - reorder_level, 0) AS BIGINT) AS level_shortfall
+FROM demand"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shipshape.sources.schemas import EXTRACT_SCHEMAS, VERSIONED_TABLES, key_column
+from shipshape.sources.schemas import EXTRACT_SCHEMAS, LEDGER_SCHEMAS, VERSIONED_TABLES, key_column
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +29,7 @@ def read_extract(spark: SparkSession, source_dir: str, table: str,
     match the stored schema is the declared one, so the files are listed
     once.
     """
-    declared = EXTRACT_SCHEMAS[table]
+    declared = EXTRACT_SCHEMAS.get(table) or LEDGER_SCHEMAS[table]
     path = os.path.join(source_dir, f"{table}.parquet")
     if not check:
         return spark.read.schema(declared).parquet(path)

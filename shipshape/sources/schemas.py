@@ -94,6 +94,14 @@ EXTRACT_SCHEMAS: dict[str, StructType] = {
     name: struct_of(ddl) for name, ddl in _DDL.items()
 }
 
+# The ledger of stock movements is read with a declared schema too, but isn't
+# one of the master and order extracts that the audits and profiles cover.
+LEDGER_SCHEMAS: dict[str, StructType] = {
+    "stock_movements": struct_of(
+        "stock_movement_id bigint, stock_item_id bigint, movement_type string, "
+        "order_id bigint, occurred_when timestamp_ntz, quantity int"),
+}
+
 # Source system schema that owns each extract, for the inventory jobs.
 SCHEMA_OF_TABLE = {
     "customers": "sales",

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from shipshape.sources.schemas import EXTRACT_SCHEMAS
+from shipshape.sources.schemas import EXTRACT_SCHEMAS, LEDGER_SCHEMAS
 
 
 def norm(v):
@@ -33,7 +33,7 @@ def rows_of(seq):
 
 def duck(source_dir, sql):
     con = duckdb.connect()
-    for t in [*EXTRACT_SCHEMAS, "delivery_methods"]:
+    for t in [*EXTRACT_SCHEMAS, *LEDGER_SCHEMAS, "delivery_methods"]:
         path = os.path.join(source_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -72,6 +72,12 @@ CASES = [
     ("misattributed_purchase_lines", inventory.misattributed_purchase_lines,
      Q.MISATTRIBUTED_PURCHASE_LINES),
     ("supplier_otif_impact", inventory.supplier_otif_impact, Q.SUPPLIER_OTIF_IMPACT),
+    ("stock_depletion_history", inventory.stock_depletion_history, Q.STOCK_DEPLETION_HISTORY),
+    ("unbalanced_holdings", inventory.unbalanced_holdings, Q.UNBALANCED_HOLDINGS),
+    ("otif_failure_causes", inventory.otif_failure_causes, Q.OTIF_FAILURE_CAUSES),
+    ("backorder_allocation", inventory.backorder_allocation, Q.BACKORDER_ALLOCATION),
+    ("demand_after_failure", inventory.demand_after_failure, Q.DEMAND_AFTER_FAILURE),
+    ("reorder_point_review", inventory.reorder_point_review, Q.REORDER_POINT_REVIEW),
 ]
 
 
