@@ -200,13 +200,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     Vectors link where labels are equal and their cosine is ``threshold`` or
     more.  ``n_links`` counts the other rows a row links to, ``component_id``
     is the smallest ``vec_id`` reachable and ``kept`` marks that row.  Rows
-    with a null label, and vectors that are null, zero or hold null or
+    with a null id or label, and vectors that are null, zero or hold null or
     non-finite numbers, link with nothing.  Equal vectors of a label are
     compared once.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     usable = F.coalesce(
-        F.col("label").isNotNull() & (F.size("embedding") > 0)
+        F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                    & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -272,4 +272,4 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
                                             F.col("vec_id").alias("component_id"))
     return keyed.where("v is not null").select("vec_id", "key").join(found, "key") \
         .select("vec_id", "n_links", "component_id").unionByName(alone) \
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

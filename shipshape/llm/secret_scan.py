@@ -148,16 +148,19 @@ def without_secrets(docs: DataFrame, forest: SecretForest) -> DataFrame:
     """``docs`` with every secret replaced by MASK, all rows and columns kept;
     ``n_chars``, where there is one, follows the text.
 
-    Only rows with candidates meet the findings in a join; the others pass.
+    Findings and rows meet by a hash of the id, or of the text where the id is
+    null; should two rows share it, each loses the secrets of both.
     """
-    own = free_name(docs, "found_secrets")
-    secrets = find_secrets(docs.where("doc_id is not null"), forest) \
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias(own))
+    own, key = free_name(docs, "found_secrets"), free_name(docs, "secret_key")
+    keyed = docs.withColumn(key, F.xxhash64(
+        "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))))
+    secrets = find_secrets(keyed.select(F.col(key).alias("doc_id"), "text"), forest) \
+        .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("value").alias(own))
     # Longest first, so that no secret is broken by one that it contains.
     longest_first = F.array_sort(F.col(own), lambda a, b: F.length(b) - F.length(a))
     masked = F.aggregate(longest_first, F.col("text"),
                          lambda text, secret: F.replace(text, secret, F.lit(MASK)))
-    joined = docs.join(secrets, "doc_id", "left") \
+    joined = keyed.join(secrets, key, "left") \
         .withColumn("text", F.when(F.col(own).isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col(own).isNull(), F.col("n_chars"))

@@ -39,15 +39,16 @@ def file_system(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes | None, digest: str,
+def warc_record(page_id: int | None, url: str | None, payload: bytes | None, digest: str,
                 refers_to: int | None) -> bytes:
     """One record; ``payload`` is left out of a revisit."""
     revisit = refers_to is not None
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" \
         + (b"" if revisit else payload or b"")
     target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or "about:blank")
+    name = "" if page_id is None else page_id
     fields = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-              f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {target}",
+              f"WARC-Record-ID: <urn:page:{name}>", f"WARC-Target-URI: {target}",
               "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}",
               "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if revisit:
@@ -150,7 +151,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of equal payloads of LEAST_REVISIT bytes or more, the page with the
     largest id holds the payload and the others revisit it.  A null html is an
-    empty payload, a null url ``about:blank``.  Bundles have names of their
+    empty payload, a null url ``about:blank``; a page without an id always
+    holds its payload.  Bundles have names of their
     own and the index lists only those of tasks that succeeded, so a repeated
     task does no harm.
     """
@@ -159,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     large = F.octet_length("payload") >= LEAST_REVISIT
     keyed = rows.where(large).withColumn("key", F.sha2("payload", 256))
     holders = keyed.groupBy("key").agg(F.max("page_id").alias("holder"))
-    revisit = F.col("page_id") < F.col("holder")
+    revisit = F.coalesce(F.col("page_id") < F.col("holder"), F.lit(False))
     shared = keyed.join(holders, "key").select(
         "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"),
         F.sha1("payload").alias("digest"), F.when(revisit, F.col("holder")).alias("refers_to"))
@@ -188,8 +190,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     number = row["frame"]
                     frame = bundle.frame(number)
                 fields, payload = parse_record(frame[row["start"]:row["start"] + row["length"]])
-                refers = fields.get("WARC-Refers-To")
-                rows.append((int(fields["WARC-Record-ID"][10:-1]), fields["WARC-Type"],
+                refers, name = fields.get("WARC-Refers-To"), fields["WARC-Record-ID"][10:-1]
+                rows.append((int(name) if name else None, fields["WARC-Type"],
                              refers and int(refers[10:-1]), None if refers else payload))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
