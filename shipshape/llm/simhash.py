@@ -130,9 +130,7 @@ def without_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 2)
     Rows without an id can't stand for a group; they stay, once per text.
     """
     groups = near_duplicates(docs, width, distance)
-    kept = groups.where("doc_id is null or doc_id = component_id") \
-        .select(F.col("doc_id").alias("kept_id")).distinct()
-    own = free_name(docs, "unnamed_text")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi") \
-        .withColumn(own, F.when(F.col("doc_id").isNull(), F.sha2("text", 256))) \
-        .dropDuplicates(["doc_id", own]).select(*docs.columns)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    firsts = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
+    return firsts.select(*docs.columns).unionByName(unnamed)
