@@ -190,8 +190,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     number = row["frame"]
                     frame = bundle.frame(number)
                 fields, payload = parse_record(frame[row["start"]:row["start"] + row["length"]])
-                refers, name = fields.get("WARC-Refers-To"), fields["WARC-Record-ID"][10:-1]
-                rows.append((int(name) if name else None, fields["WARC-Type"],
+                refers, page = fields.get("WARC-Refers-To"), fields["WARC-Record-ID"][10:-1]
+                rows.append((int(page) if page else None, fields["WARC-Type"],
                              refers and int(refers[10:-1]), None if refers else payload))
             columns = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
