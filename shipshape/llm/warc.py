@@ -23,6 +23,7 @@ from shipshape.session import job_dir
 
 FRAME = 1 << 20  # bytes of records from which a frame is closed
 BUNDLE = 64 << 20  # compressed bytes from which a bundle is closed
+READ = 1 << 30  # bytes of records that a task reads back
 LEAST_REVISIT = 1000  # bytes of a payload from which copies become revisits
 #: Seekable format: skippable frame, its table's end, and the footer's size.
 SKIPPABLE, SEEKABLE, FOOTER = 0x184D2A5E, 0x8F92EAB1, 9
@@ -175,9 +176,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return pages.sparkSession.read.schema(INDEX).parquet(index)
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Records that ``index`` lists: ``page_id``, ``record_type``,
-    ``refers_to``, ``payload``; each frame needed is read once."""
+def _read_bundles(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = number = bundle = frame = None
         for batch in batches:
@@ -185,7 +184,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             for row in batch.to_pylist():
                 if row["bundle"] != name:
                     name, number = row["bundle"], None
-                    bundle = BundleReader(posixpath.join(folder, "bundles"), name)
+                    bundle = BundleReader(folder, name)
                 if row["frame"] != number:
                     number = row["frame"]
                     frame = bundle.frame(number)
@@ -197,10 +196,22 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["page_id", "record_type", "refers_to", "payload"])
+    return read
 
-    return (index.repartition("bundle").sortWithinPartitions("bundle", "frame", "start")
-            .mapInArrow(read, "page_id bigint, record_type string, refers_to bigint,"
-                              " payload binary"))
+
+def read_records(index: DataFrame, folder: str) -> DataFrame:
+    """Records that ``index`` lists: ``page_id``, ``record_type``,
+    ``refers_to``, ``payload``; each frame needed is read once.
+
+    The index is small beside what it points to, so the number of tasks
+    follows from the bytes of the records, READ for each.
+    """
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // READ)
+    return (index.repartitionByRange(tasks, "bundle", "frame")
+            .sortWithinPartitions("bundle", "frame", "start")
+            .mapInArrow(_read_bundles(posixpath.join(folder, "bundles")),
+                        "page_id bigint, record_type string, refers_to bigint, payload binary"))
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
