@@ -13,6 +13,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -24,6 +25,7 @@ from shipshape.session import job_dir
 FRAME = 1 << 20  # bytes of records from which a frame is closed
 BUNDLE = 64 << 20  # compressed bytes from which a bundle is closed
 READ = 1 << 30  # bytes of records that a task reads back
+HELD = 8 << 20  # bytes of records that a task hands on at once
 LEAST_REVISIT = 1000  # bytes of a payload from which copies become revisits
 #: Seekable format: skippable frame, its table's end, and the footer's size.
 SKIPPABLE, SEEKABLE, FOOTER = 0x184D2A5E, 0x8F92EAB1, 9
@@ -128,7 +130,8 @@ def _write_bundles(folder: str):
         bundle = None
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
+            for row in chain.from_iterable(batch.slice(i, 100).to_pylist()
+                                           for i in range(0, len(batch), 100)):
                 if bundle is None:
                     bundle = BundleWriter(folder)
                 rows.append((row["page_id"], *bundle.add(warc_record(
@@ -177,10 +180,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_bundles(folder: str):
+    kinds = {"page_id": pa.int64(), "record_type": pa.string(), "refers_to": pa.int64(),
+             "payload": pa.binary()}
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = number = bundle = frame = None
+        rows, size = [], 0
+
+        def records() -> pa.RecordBatch:
+            columns = list(zip(*rows)) or [[]] * len(kinds)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
         for batch in batches:
-            rows = []
             for row in batch.to_pylist():
                 if row["bundle"] != name:
                     name, number = row["bundle"], None
@@ -192,10 +204,11 @@ def _read_bundles(folder: str):
                 refers, page = fields.get("WARC-Refers-To"), fields["WARC-Record-ID"][10:-1]
                 rows.append((int(page) if page else None, fields["WARC-Type"],
                              refers and int(refers[10:-1]), None if refers else payload))
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["page_id", "record_type", "refers_to", "payload"])
+                size += row["length"]
+                if size >= HELD:
+                    yield records()
+                    rows, size = [], 0
+        yield records()
     return read
 
 
