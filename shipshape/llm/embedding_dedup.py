@@ -37,12 +37,14 @@ def _rounded(vectors: np.ndarray) -> np.ndarray:
 
 def _prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rounded vectors, with the side of each random plane they lie on."""
+    planes: dict[int, np.ndarray] = {}  # by dimension
     for batch in batches:
         small, sides = [], []
         for vector in batch.column("embedding").to_pylist():
             q = _rounded(np.array([vector]))[0]
-            planes = np.random.default_rng(len(vector)).normal(size=(len(vector), TREES * 62))
-            bits = (q.astype(np.float32) @ planes > 0).reshape(TREES, 62)
+            if len(q) not in planes:
+                planes[len(q)] = np.random.default_rng(len(q)).normal(size=(len(q), TREES * 62))
+            bits = (q.astype(np.float32) @ planes[len(q)] > 0).reshape(TREES, 62)
             small.append(q.tobytes())
             sides.append(bits @ (1 << np.arange(62)))
         yield pa.RecordBatch.from_arrays(
