@@ -77,9 +77,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
                          .alias("e"))
                  .select("e.a", "e.b").where("a != b").distinct())
         new = checkpointed(small)
-        # Finished once every node hangs directly below a root.
-        if new.select("b").distinct().join(new.select(F.col("a").alias("b")), "b", "left_semi") \
-                .isEmpty():
+        # Finished once every node hangs directly below one root and nothing else.
+        places = new.select(F.col("a").alias("node"), F.lit(1).alias("above"),
+                            F.lit(0).alias("below")) \
+            .unionByName(new.select(F.col("b").alias("node"), F.lit(0).alias("above"),
+                                    F.lit(1).alias("below")))
+        if places.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below")) \
+                .where("above + below > 1").isEmpty():
             nodes = new.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.unionByName(nodes.select(F.col("component").alias("node"), "component")
                                      .distinct())
