@@ -2,11 +2,12 @@
 
 Every vector keeps a short list of its nearest neighbours so far.  Neighbours
 of a common vector are likely neighbours of each other, so each round compares
-the vectors that meet in a list and keeps the closest.  A sample of vectors
-compared with all others audits the recall and ends the rounds.  Where a list
-is full of near-duplicates it may have missed some: it is enlarged to the
-whole dense region around it.  Only links whose cosine, computed in double
-precision, reaches the threshold stay.
+the vectors that meet in a list, and those that fresh random partitions bring
+together, and keeps the closest.  Planted vectors, each a near-duplicate of a
+real one, audit the recall and end the rounds; no real vector lists them.
+Where a list is full of near-duplicates it may have missed some: it is enlarged
+to the whole dense region around it.  Only links whose cosine, computed in
+double precision, reaches the threshold stay.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from shipshape.llm.common import bounded_sample, checkpointed, connected_components
 
 LIST = 8  # neighbours that each vector keeps
-TREES = 8  # random partitions that give the first neighbours
+TREES = 8  # random partitions that each round adds
 LEAF = 48  # vectors compared at first in one part of a partition
 BLOCK = 512  # vectors of a dense region compared at once with as many others
 MARGIN = 0.02  # what rounding to 8 bits may change in a cosine
 EDGE = "a bigint, b bigint, near float"
+NODE = "a bigint, part bigint, q binary, own bigint, planted boolean"
 
 
 def _rounded(vectors: np.ndarray) -> np.ndarray:
@@ -36,25 +38,51 @@ def _rounded(vectors: np.ndarray) -> np.ndarray:
 
 
 def _prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rounded vectors, with the side of each random plane they lie on."""
-    planes: dict[int, np.ndarray] = {}  # by dimension
     for batch in batches:
-        small, sides = [], []
-        for vector in batch.column("embedding").to_pylist():
-            q = _rounded(np.array([vector]))[0]
-            if len(q) not in planes:
-                planes[len(q)] = np.random.default_rng(len(q)).normal(size=(len(q), TREES * 62))
-            bits = (q.astype(np.float32) @ planes[len(q)] > 0).reshape(TREES, 62)
-            small.append(q.tobytes())
-            sides.append(bits @ (1 << np.arange(62)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), pa.array(small, pa.binary()),
-             pa.array(sides, pa.list_(pa.int64()))], ["a", "q", "sides"])
+        small = [_rounded(np.array([v]))[0].tobytes() for v in batch.column("embedding").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("part"),
+                                          pa.array(small, pa.binary())], ["a", "part", "q"])
+
+
+def _plant(threshold: float):
+    """A near-duplicate of each vector, in a random direction from it."""
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cosine = min(1.0, threshold + MARGIN / 4)
+        for batch in batches:
+            made = []
+            for a, q in zip(batch.column("a").to_pylist(), batch.column("q").to_pylist()):
+                vector = np.frombuffer(q, np.int8).astype(float)
+                vector /= np.linalg.norm(vector)
+                away = np.random.default_rng(a % (1 << 64)).normal(size=len(vector))
+                away -= (away @ vector) * vector
+                away *= np.sqrt(1 - cosine ** 2) / max(np.linalg.norm(away), 1e-9)
+                made.append(_rounded((cosine * vector + away)[None])[0].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("part"),
+                                              pa.array(made, pa.binary())], ["a", "part", "q"])
+    return plant
+
+
+def _sides(turn: int):
+    """Add the side of each random plane of this turn that a vector lies on."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes: dict[int, np.ndarray] = {}  # by dimension
+        for batch in batches:
+            sides = []
+            for q in batch.column("q").to_pylist():
+                if len(q) not in planes:
+                    planes[len(q)] = np.random.default_rng([len(q), turn]).normal(
+                        size=(len(q), TREES * 62)).astype(np.float32)
+                bits = np.frombuffer(q, np.int8).astype(np.float32) @ planes[len(q)] > 0
+                sides.append(bits.reshape(TREES, 62) @ (1 << np.arange(62)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides, pa.list_(pa.int64()))],
+                                             [*batch.schema.names, "sides"])
+    return find
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the vectors that meet in each row; of each one's partners the
-    closest LIST stay, if closer than the last on its list."""
+    closest LIST stay, if closer than the last on its list.  Vectors of one
+    group (``own``) aren't partners, and planted ones are nobody's."""
     for batch in batches:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for members in batch.column("members"):
@@ -63,7 +91,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             q = np.frombuffer(b"".join(members.field("q").to_pylist()), np.int8)
             q = q.reshape(len(ids), -1).astype(np.float32) / 127
             near = q @ q.T
-            near[ids[:, None] == ids[None, :]] = -2
+            own = members.field("own").to_numpy()
+            near[own[:, None] == own[None, :]] = -2
+            near[:, members.field("planted").to_numpy(zero_copy_only=False)] = -2
             worst = members.field("worst").to_numpy()
             keep = min(LIST, len(ids) - 1)
             top = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
@@ -77,8 +107,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _met(members: DataFrame, *key: str) -> DataFrame:
-    """Edges among the members (``a``, ``q``, ``worst``) under each key."""
-    rows = members.groupBy(*key).agg(F.collect_list(F.struct("a", "q", "worst")).alias("members"))
+    """Edges among the members (``a``, ``q``, ``own``, ``planted``, ``worst``)
+    under each key."""
+    rows = members.groupBy(*key).agg(F.collect_list(
+        F.struct("a", "q", "own", "planted", "worst")).alias("members"))
     return rows.where(F.size("members") > 1).select("members").mapInArrow(_meet, EDGE)
 
 
@@ -90,77 +122,91 @@ def _closest(edges: DataFrame, most: int) -> DataFrame:
         .drop("place")
 
 
-def _first_lists(nodes: DataFrame) -> DataFrame:
-    """Neighbours that share a side of enough random planes."""
+def _side_by_side(nodes: DataFrame, turn: int) -> DataFrame:
+    """Edges between vectors that share a side of enough random planes."""
     sizes = nodes.groupBy("part").agg(F.count("*").alias("n"))
     bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / LEAF))).cast("int")
-    leaves = nodes.join(sizes, "part").select(
-        "a", "q", "part", bits.alias("bits"), F.posexplode("sides").alias("tree", "side")) \
+    leaves = nodes.mapInArrow(_sides(turn), NODE + ", sides array<bigint>").join(sizes, "part") \
+        .select("a", "q", "own", "planted", "part", bits.alias("bits"),
+                F.posexplode("sides").alias("tree", "side")) \
         .withColumn("side", F.expr("side & (shiftleft(1L, bits) - 1)"))
     crowd = leaves.groupBy("part", "tree", "side").agg(F.count("*").alias("n"))
-    dealt = F.pmod(F.xxhash64("a", "tree"), F.ceil(F.col("n") / (2 * LEAF)))
-    return _closest(_met(leaves.join(crowd, ["part", "tree", "side"]).select(
-        "a", "q", F.lit(-1.0).cast("float").alias("worst"), "part", "tree", "side",
-        dealt.alias("deal")), "part", "tree", "side", "deal"), LIST)
+    dealt = F.pmod(F.xxhash64("a", "tree", F.lit(turn)), F.ceil(F.col("n") / (2 * LEAF)))
+    return _met(leaves.join(crowd, ["part", "tree", "side"]).select(
+        "a", "q", "own", "planted", F.lit(-1.0).cast("float").alias("worst"), "part", "tree", "side",
+        dealt.alias("deal")), "part", "tree", "side", "deal")
 
 
-def _next_lists(nodes: DataFrame, lists: DataFrame) -> DataFrame:
-    """One round: neighbours of a common vector, in either direction, meet."""
+def _neighbours_meet(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Edges between neighbours of a common vector, in either direction."""
     worst = lists.groupBy("a").agg(F.min("near").alias("low"), F.count("*").alias("n")) \
         .select("a", F.when(F.col("n") >= LIST, F.col("low")).alias("low"))
-    known = nodes.select("a", "q").join(worst, "a", "left") \
-        .select("a", "q", F.coalesce("low", F.lit(-1.0)).cast("float").alias("worst"))
+    known = nodes.drop("part").join(worst, "a", "left") \
+        .withColumn("worst", F.coalesce("low", F.lit(-1.0)).cast("float"))
     both = lists.unionByName(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"))
     meeting = _closest(both, 2 * LIST).select(F.col("a").alias("centre"), F.col("b").alias("a"))
     own = lists.select(F.col("a").alias("centre"), "a").distinct()
-    return _closest(lists.unionByName(_met(meeting.unionByName(own).join(known, "a"), "centre")),
-                    LIST)
+    return _met(meeting.unionByName(own).join(known, "a"), "centre")
 
 
-def _audited(nodes: DataFrame, queries: int, threshold: float) -> DataFrame:
-    """For a sample of vectors (``a``) the number of others at or above the
-    threshold, from comparing them with every vector of their part."""
-    sample = bounded_sample(nodes.withColumnRenamed("a", "doc_id"), queries) \
-        .select("doc_id", "part", "q").collect()
-    parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _true_counts(nodes: DataFrame, queries: DataFrame, threshold: float) -> DataFrame:
+    """For each of the few ``queries`` (``a``) that has any, the number ``n``
+    of vectors of other groups at or above the threshold, from comparing it
+    with every vector of its part."""
+    sample = queries.select("a", "part", "q", "own").collect()
+    parts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     for part in {r["part"] for r in sample}:
         rows = [r for r in sample if r["part"] == part]
-        parts[part] = (np.array([r["doc_id"] for r in rows]),
+        parts[part] = (np.array([r["a"] for r in rows]), np.array([r["own"] for r in rows]),
                        np.stack([np.frombuffer(r["q"], np.int8) for r in rows]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of = batch.column("part").to_numpy()
+            of, group = batch.column("part").to_numpy(), batch.column("own").to_numpy()
             rows = batch.column("q").to_pylist()
             for part in set(of.tolist()) & parts.keys():
-                ids, q = parts[part]
-                own = np.frombuffer(b"".join(rows[i] for i in np.flatnonzero(of == part)), np.int8)
-                near = own.reshape(-1, q.shape[1]).astype(np.float32) @ q.T.astype(np.float32)
-                counts = (near >= threshold * 127 * 127).sum(axis=0)
+                ids, own, q = parts[part]
+                at = np.flatnonzero(of == part)
+                other = np.frombuffer(b"".join(rows[i] for i in at), np.int8)
+                near = other.reshape(-1, q.shape[1]).astype(np.float32) @ q.T.astype(np.float32)
+                counts = ((near >= threshold * 127 * 127) & (group[at][:, None] != own)).sum(axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["a", "n"])
 
-    return nodes.select("part", "q").mapInArrow(compare, "a bigint, n bigint") \
-        .groupBy("a").agg((F.sum("n") - 1).alias("n")).where("n > 0")
+    return nodes.select("part", "q", "own").mapInArrow(compare, "a bigint, n bigint") \
+        .groupBy("a").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def neighbour_lists(nodes: DataFrame, threshold: float, recall: float = 0.98, rounds: int = 12,
+def neighbour_lists(nodes: DataFrame, threshold: float, recall: float = 0.98, rounds: int = 100,
                     queries: int = 1000) -> DataFrame:
-    """Lists ``a``, ``b``, ``near`` after as many rounds as the recall asks.
+    """Lists ``a``, ``b``, ``near`` of the closest vectors of other groups, after
+    as many rounds as the recall asks.
 
-    The recall is the share of a sampled vector's near-duplicates (up to a
-    full list) that its list holds; ``queries`` vectors are sampled.
+    ``nodes`` has ``a``, ``part``, ``q`` and the group ``own``.  The recall is
+    the share of a planted vector's near-duplicates (up to a full list) that
+    its list holds; about ``queries`` vectors are planted.  Fails if the recall
+    isn't reached in ``rounds`` rounds.
     """
-    truth = checkpointed(_audited(nodes, queries, threshold))
-    lists = checkpointed(_first_lists(nodes))
-    for _ in range(rounds):
-        lists = checkpointed(_next_lists(nodes, lists))
-        held = lists.where(F.col("near") >= threshold).join(truth, "a", "left_semi") \
+    chosen = bounded_sample(nodes.withColumnRenamed("a", "doc_id"), queries) \
+        .withColumnRenamed("doc_id", "a").select("a", "part", "q")
+    planted = chosen.mapInArrow(_plant(threshold), "a bigint, part bigint, q binary") \
+        .withColumn("a", F.xxhash64(F.lit("planted"), "a")) \
+        .select("a", "part", "q", F.col("a").alias("own"), F.lit(True).alias("planted"))
+    planted = checkpointed(planted)
+    truth = checkpointed(_true_counts(nodes, planted, threshold))
+    nodes = checkpointed(nodes.select("a", "part", "q", "own", F.lit(False).alias("planted"))
+                         .unionByName(planted))
+    lists = checkpointed(_closest(_side_by_side(nodes, 0), LIST))
+    for turn in range(1, rounds + 1):
+        lists = checkpointed(_closest(lists.unionByName(_neighbours_meet(nodes, lists))
+                                      .unionByName(_side_by_side(nodes, turn)), LIST))
+        held = lists.where(F.col("near") >= threshold - 1e-5).join(truth, "a", "left_semi") \
             .groupBy("a").agg(F.count("*").alias("held"))
         found = truth.join(held, "a", "left").agg(F.avg(F.least(
             F.lit(1.0), F.coalesce("held", F.lit(0)) / F.least("n", F.lit(LIST))))).first()[0]
-        if found is None or found >= recall:
-            break
-    return lists
+        if found is None or found >= recall:  # None: there are no vectors
+            return lists.join(planted, "a", "left_anti")
+    raise RuntimeError(f"near-duplicate search found {found:.1%} of the planted vectors'"
+                       f" neighbours in {rounds} rounds, less than {recall:.1%}")
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -220,11 +266,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
         .select("key", "a", "copies", F.col("v.label").alias("label"),
                 F.col("v.embedding").alias("embedding"))
         .withColumn("part", part))
-    nodes = checkpointed(groups.join(
-        groups.select("a", "embedding").mapInArrow(
-            _prepare, "a bigint, q binary, sides array<bigint>"), "a").select("a", "part", "q",
-                                                                              "sides"))
-    lists = neighbour_lists(nodes, threshold)
+    nodes = checkpointed(groups.select("a", "part", "embedding").mapInArrow(
+        _prepare, "a bigint, part bigint, q binary").withColumn("own", F.col("a")))
+    lists = checkpointed(neighbour_lists(nodes, threshold))
     close = lists.where(F.col("near") >= threshold - MARGIN)
     full = close.groupBy("a").count().where(F.col("count") >= LIST).select("a")
     full = checkpointed(full)
