@@ -6,8 +6,9 @@ the vectors that meet in a list, and those that fresh random partitions bring
 together, and keeps the closest.  Planted vectors, each a near-duplicate of a
 real one, audit the recall and end the rounds; no real vector lists them.
 Where a list is full of near-duplicates it may have missed some: it is enlarged
-to the whole dense region around it.  Only links whose cosine, computed in
-double precision, reaches the threshold stay.
+to the whole dense region around it, and regions are searched for neighbours
+in other regions until none are left to join.  Only links whose cosine,
+computed in double precision, reaches the threshold stay.
 """
 
 from __future__ import annotations
@@ -209,6 +210,28 @@ def neighbour_lists(nodes: DataFrame, threshold: float, recall: float = 0.98, ro
                        f" neighbours in {rounds} rounds, less than {recall:.1%}")
 
 
+def dense_regions(nodes: DataFrame, full: DataFrame, links: DataFrame,
+                  threshold: float) -> DataFrame:
+    """``node`` and ``component`` of the vectors ``full`` (``a``), whose lists may
+    have missed some: regions joined by ``links`` (``a``, ``b``) and by links
+    found between regions, until there are none."""
+    crowded = checkpointed(nodes.join(full, "a", "left_semi"))
+    while True:
+        regions = checkpointed(connected_components(links))
+        grouped = crowded.join(regions.withColumnRenamed("node", "a"), "a", "left") \
+            .withColumn("own", F.coalesce("component", "a")).drop("component")
+        several = grouped.groupBy("part").agg(F.min("own").alias("x"), F.max("own").alias("y")) \
+            .where("x < y")
+        grouped = checkpointed(grouped.join(several, "part", "left_semi"))
+        if grouped.isEmpty():
+            return regions
+        between = checkpointed(neighbour_lists(grouped, threshold)
+                               .where(F.col("near") >= threshold - MARGIN).select("a", "b"))
+        if between.isEmpty():
+            return regions
+        links = links.unionByName(between)
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     vectors = np.array(column.to_pylist(), np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -293,7 +316,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
                           .where(cosine >= threshold).select("a", "b", "copies_a", "copies_b"))
 
     # Dense regions: all their vectors are compared, block by block.
-    regions = connected_components(marked.where(dense).select("a", "b"))
+    regions = dense_regions(nodes, full, marked.where(dense).select("a", "b"), threshold)
     sized = regions.join(regions.groupBy("component").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "component")
     blocked = (sized.withColumnRenamed("node", "a").join(data, "a")
