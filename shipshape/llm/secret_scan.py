@@ -1,10 +1,11 @@
 """Secrets in texts, with false positives removed by a random forest.
 
-Long words that hold a digit are candidates.  Each is described by its length,
-its changes between kinds of character, how much of it dictionary words cover,
-its path and address marks and the words around it.  A random forest trained
-on labelled findings decides which candidates are secrets.  Every step is a
-DataFrame operation inside the JVM.
+Long values that hold a digit or begin like a known kind of credential are
+candidates, and so is whatever is assigned to a credential's name.  Each is
+described by its length, its changes between kinds of character, how much of it
+dictionary words cover, its path and address marks and the words around it.  A
+random forest trained on labelled findings decides which candidates are
+secrets.  Every step is a DataFrame operation inside the JVM.
 """
 
 from __future__ import annotations
@@ -18,38 +19,62 @@ from pyspark.sql import functions as F
 from shipshape.llm.common import bounded_sample, free_name
 from shipshape.session import shared_dir
 
-LEAST = 16  # characters of a candidate
+LEAST = 16  # characters of a candidate that no credential's name introduces
 MASK = "[SECRET]"
 #: Names that introduce a credential.
 NAMES = r"(?i)(token|secret|passw|pwd|api_?key|access_?key|private_?key|auth|bearer|credential)"
 #: Fixed beginnings of well-known kinds of credentials.
 PREFIXES = r"^(AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk_live_|rk_live_|AIza|eyJ)"
+#: The end of a text that assigns what follows to a credential's name.
+ASSIGNS = NAMES + r"""[\w.-]*(["'\])]*\s*[=:]+>?|(?<=bearer))\s*["'(\[{]*$"""
+#: Marks between values, and a value with its base64 padding.
+MARKS = r"""\s"'`=:;,(){}\[\]<>!*$%&#|"""
+VALUE = rf"([{MARKS}]*)([^{MARKS}]+(?:={{1,2}}(?![^{MARKS}]))?)"
 FEATURES = ["size", "runs", "digits", "capitals", "covered", "path_marks", "address_marks",
-            "hexadecimal", "named", "assigned", "word_before", "word_after"]
+            "hexadecimal", "known", "named", "assigned", "word_before", "word_after"]
 
 
 def candidates(text: Column) -> Column:
-    """Array of ``value`` with two words ``before`` and one ``after``: the
-    words of LEAST or more characters in which a digit occurs, stripped of
+    """Array of ``value`` with two words and the name ``before`` and one word
+    ``after``: all values of LEAST or more characters with a digit or a known
+    beginning, and all that are assigned to a credential's name, stripped of
     quotes and punctuation around them.  Null for a null text."""
     def word(words: Column, at: Column) -> Column:
         return F.coalesce(F.get(words, at), F.lit(""))
 
-    def found(words: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i:
-                          (F.length(words[i]) >= LEAST) & words[i].rlike("[0-9]"))
-        return F.transform(places, lambda i: F.struct(
+    def long(value: Column) -> Column:
+        return (F.length(value) >= LEAST) & (value.rlike("[0-9]") | value.rlike(PREFIXES))
+
+    def may_hold(words: Column, i: Column) -> Column:
+        return ((F.length(words[i]) >= LEAST) & words[i].rlike("[0-9]|" + PREFIXES[1:])) \
+            | (words[i].rlike("[=:]") & words[i].rlike(NAMES)) \
+            | (word(words, i - 1).rlike("(?i)([=:>]|bearer)[\"'(\\[{]*$")
+               & F.concat_ws(" ", word(words, i - 2), word(words, i - 1)).rlike(ASSIGNS))
+
+    def within(words: Column, i: Column) -> Column:
+        earlier = F.concat_ws(" ", word(words, i - 2), word(words, i - 1))
+
+        def values(parts: Column) -> Column:
             # name="value" in one word: the name belongs to the words before
-            F.regexp_extract(words[i], r"""([^\s"'`=:;,(){}\[\]<>!*$%&#|]{16,}=*)""", 1)
-            .alias("value"),
-            F.concat_ws(" ", word(words, i - 2), word(words, i - 1),
-                        F.regexp_extract(words[i], r"""^["']?([A-Za-z_.-]+["']?[=:])""", 1))
-            .alias("before"),
+            return F.filter(F.transform(parts["values"], lambda value, k: F.struct(
+                value.alias("value"),
+                F.when(k == 0, "").otherwise(F.concat(word(parts["values"], k - 1),
+                                                      parts["marks"][k])).alias("name"))),
+                lambda c: long(c["value"]) | F.when(c["name"] == "", earlier)
+                .otherwise(c["name"]).rlike(ASSIGNS))
+
+        parts = F.struct(F.regexp_extract_all(words[i], F.lit(VALUE), F.lit(1)).alias("marks"),
+                         F.regexp_extract_all(words[i], F.lit(VALUE), F.lit(2)).alias("values"))
+        return F.transform(F.transform(F.array(parts), values)[0], lambda c: F.struct(
+            c["value"].alias("value"), F.concat_ws(" ", earlier, c["name"]).alias("before"),
             F.substring(word(words, i + 1), 1, 40).alias("after")))
 
+    def found(words: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: may_hold(words, i))
+        return F.flatten(F.transform(places, lambda i: within(words, i)))
+
     # The lambda binds the words once; a plain reference would split again per element.
-    spans = F.transform(F.array(F.split(text, r"\s+")), found)[0]
-    return F.filter(spans, lambda c: c["value"].rlike("[0-9]"))
+    return F.transform(F.array(F.split(text, r"\s+")), found)[0]
 
 
 def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -67,7 +92,8 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "path_marks": F.length(F.regexp_replace(value, r"[^/\\.]", "")) / size,
         "address_marks": value.rlike("@|://|^www[.]"),
         "hexadecimal": value.rlike("^([0-9a-f]+|[0-9A-F]+)$"),
-        "named": F.col("before").rlike(NAMES), "assigned": F.col("before").rlike("[=:][\"']?$"),
+        "known": value.rlike(PREFIXES), "named": F.col("before").rlike(NAMES),
+        "assigned": F.col("before").rlike(ASSIGNS),
         "word_before": F.col("before").rlike(r"\p{L}{3,}$"),
         "word_after": F.col("after").rlike(r"^\p{L}{3,}"),
     }
@@ -75,11 +101,34 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def presumed_label(value: Column, before: Column) -> Column:
-    """Label for findings nobody has judged: 1 for values of a well-known kind
-    and for random-looking ones under a credential's name, else 0."""
-    random = value.rlike("[0-9].*[0-9].*[0-9]") & value.rlike("[A-Za-z].*[A-Za-z]") \
-        & ~value.rlike(r"@|://|[.].*[.]|(?i)example|xxxx|1234567|^[0-9a-f]{8}-[0-9a-f]{4}-")
-    return F.when(value.rlike(PREFIXES) | (random & before.rlike(NAMES)), 1.0).otherwise(0.0)
+    """Label for findings nobody has judged: 1 for long values of a well-known
+    kind, for random-looking ones under a credential's name, and for those
+    assigned to one that mix letters with digits or capitals; else 0."""
+    real = ~value.rlike(r"@|://|[.].*[.]|(?i)example|xxxx|1234567|^[0-9a-f]{8}-[0-9a-f]{4}-")
+    random = value.rlike("[0-9].*[0-9].*[0-9]") & value.rlike("[A-Za-z].*[A-Za-z]")
+    mixed = (F.length(value) >= 6) & ~value.rlike(r"[/\\]") & (
+        (value.rlike("[0-9]") & value.rlike("[A-Za-z]")) | value.rlike("[a-z][A-Z].*[A-Z][a-z]"))
+    return F.when((value.rlike(PREFIXES) & (F.length(value) >= LEAST))
+                  | (real & ((random & before.rlike(NAMES)) | (mixed & before.rlike(ASSIGNS)))),
+                  1.0).otherwise(0.0)
+
+
+def varied(found: DataFrame) -> DataFrame:
+    """``found`` (value, before, after) and, from its presumed secrets, shorter
+    ones, some without digits and some of a well-known kind, so that the forest
+    also learns kinds that a sample lacks."""
+    secrets = found.where(presumed_label(F.col("value"), F.col("before")) == 1)
+    mixed = F.translate("value", "0123456789", "GHJKLMNPQR")
+    key = F.concat(F.lit("AKIA"), F.upper(F.substring(mixed, 1, 16)))
+    forms = [(F.substring("value", 1, 10), F.col("before")), (mixed, F.col("before")),
+             (F.substring(mixed, 1, 12), F.col("before")), (F.lower(mixed), F.col("before")),
+             (F.lower(F.substring(mixed, 1, 8)), F.col("before")),
+             (F.concat(F.lower(F.substring(mixed, 1, 7)), F.lit("7")), F.col("before")),
+             (F.concat(F.lower(F.substring(mixed, 3, 6)), F.lit("2x")), F.col("before")),
+             (key, F.col("before")), (key, F.lit(""))]
+    return found.unionByName(secrets.select(F.explode(F.array(*[
+        F.struct(value.alias("value"), before.alias("before"), "after")
+        for value, before in forms])).alias("c")).select("c.*"))
 
 
 class SecretForest:
@@ -119,8 +168,9 @@ def train(docs: DataFrame, labelled: DataFrame | None = None, sample_docs: int =
     shared_dir(docs.sparkSession)
     sample = bounded_sample(docs.select("doc_id", "text"), sample_docs)
     if labelled is None:
-        labelled = sample.select(F.explode(candidates(F.col("text"))).alias("c")).select("c.*") \
-            .distinct().withColumn("label", presumed_label(F.col("value"), F.col("before")))
+        found = sample.select(F.explode(candidates(F.col("text"))).alias("c")).select("c.*")
+        labelled = varied(found.distinct().checkpoint()) \
+            .withColumn("label", presumed_label(F.col("value"), F.col("before")))
     dictionary = common_words(sample)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep") \
         .transform(described(labelled, dictionary)).select("features", "label").checkpoint()
@@ -158,8 +208,14 @@ def without_secrets(docs: DataFrame, forest: SecretForest) -> DataFrame:
         .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("value").alias(own))
     # Longest first, so that no secret is broken by one that it contains.
     longest_first = F.array_sort(F.col(own), lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"),
-                         lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    # A short one may also be part of a harmless word, which stays.
+    def alone(secret: Column) -> Column:
+        quoted = F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        return F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), quoted, F.lit(r"\E(?![\p{L}\p{N}])"))
+
+    masked = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.when(
+        F.length(secret) >= LEAST, F.replace(text, secret, F.lit(MASK)))
+        .otherwise(F.regexp_replace(text, alone(secret), F.lit(MASK))))
     joined = keyed.join(secrets, key, "left") \
         .withColumn("text", F.when(F.col(own).isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
