@@ -1,7 +1,7 @@
 """Toxic passages by maximum-scoring segment search.
 
-Every word scores the log-odds of its stem in toxic against other documents,
-smoothed by a Dirichlet prior; words that tell nothing lower the sum a little.
+Every word scores its log-odds in toxic against other documents, smoothed by a
+Dirichlet prior; words that tell nothing lower the sum a little.
 A linear scan finds all maximal segments of a text, that is every passage that
 scores more than anything around it.  Under the theory of extreme values, the
 best segment of harmless text of ``n`` words exceeds ``x`` with a frequency of
@@ -22,16 +22,19 @@ from pyspark.sql import functions as F
 
 from shipshape.llm.common import bounded_sample, texts_of
 
-#: A word's first letters stand for it, which joins its inflected forms.
-STEM = re.compile(r"(\w{1,4})\w*")
+#: Scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana, Chinese.
+UNSPACED = ("฀-႟ក-៿々-〇぀-ヿ㐀-䶿一-鿿"
+            "豈-﫿\U00020000-\U0003ffff")
+#: Whole words; in scripts without spaces, each character with the next one.
+WORD = re.compile(rf"(?=([{UNSPACED}]{{1,2}}))[{UNSPACED}]|([^\W{UNSPACED}]+)")
 DRIFT = 0.1  # what a word without evidence takes from a passage
-PRIOR = 0.1  # share of its pooled count by which each stem starts in both classes
-CERTAIN = 3.0  # standard deviations from which a stem's log-odds count
+PRIOR = 0.1  # share of its pooled count by which each word starts in both classes
+CERTAIN = 3.0  # standard deviations from which a word's log-odds count
 SIGNIFICANT = 0.05  # passages as high that harmless text of the same length would hold
 
 
-def stems(text: str) -> list[str]:
-    return STEM.findall(text.lower())
+def words_of(text: str) -> list[str]:
+    return [pair or word for pair, word in WORD.findall(text.lower())]
 
 
 def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
@@ -73,7 +76,7 @@ class ToxicityModel:
 
     def segments(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
         """Maximal segments and the number of words."""
-        words = stems(text)
+        words = words_of(text)
         scores = map(self.weights.get, words)
         return maximal_segments([(i, s) for i, s in enumerate(scores) if s is not None]), len(words)
 
@@ -97,18 +100,18 @@ class ToxicityModel:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stems by label, each with a checksum of the word and its neighbours."""
+    """Words by label, each with a checksum of the word and its neighbours."""
     for batch in batches:
         seen: set[tuple[int, str, int]] = set()
         for toxic, text in zip(batch.column("toxic").to_pylist(), texts_of(batch.column("text"))):
             words = text.lower().split()
             for before, word, after in zip(["", *words], words, [*words[1:], ""]):
                 context = crc32(f"{before} {word} {after}".encode("utf-8", "replace"))
-                seen.update((toxic, stem, context) for stem in stems(word))
+                seen.update((toxic, token, context) for token in words_of(word))
         columns = list(zip(*seen)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.string()),
-             pa.array(columns[2], pa.int64())], ["toxic", "stem", "context"])
+             pa.array(columns[2], pa.int64())], ["toxic", "word", "context"])
 
 
 def _weigh(counts: pd.DataFrame) -> ToxicityModel:
@@ -129,7 +132,7 @@ def _weigh(counts: pd.DataFrame) -> ToxicityModel:
         middle = (low + high) / 2
         grown = (share * np.exp(np.minimum(middle * scores, 700))).sum() > 1
         low, high = (low, middle) if grown else (middle, high)
-    return ToxicityModel(dict(zip(counts["stem"][sure], scores[sure])), high, 1.0)
+    return ToxicityModel(dict(zip(counts["word"][sure], scores[sure])), high, 1.0)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -159,17 +162,17 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 5000) -> Tox
     """Model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 1 or 0).
 
     Uses about ``docs_per_label`` whole documents of each label, picked by the
-    hash of their id.  A stem counts once for each different pair of words
+    hash of their id.  A word counts once for each different pair of words
     around it, so that a passage copied many times weighs as one.
     """
     picked = bounded_sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic"),
                             docs_per_label, "toxic").groupBy("doc_id") \
         .agg(F.max("toxic").cast("int").alias("toxic"))
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("toxic", "text")
-    counts = (rows.mapInArrow(_occurrences, "toxic int, stem string, context bigint").distinct()
-              .groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
+    counts = (rows.mapInArrow(_occurrences, "toxic int, word string, context bigint").distinct()
+              .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
                                    F.count_if(F.col("toxic") == 0).alias("clean")).toPandas())
-    model = _weigh(counts.sort_values("stem", ignore_index=True))
+    model = _weigh(counts.sort_values("word", ignore_index=True))
     seen = rows.mapInArrow(_evidence(model), "toxic int, n bigint, scores array<double>").toPandas()
     clean = seen[seen["toxic"] == 0]
     scores = np.array([s for row in clean["scores"] for s in row])
