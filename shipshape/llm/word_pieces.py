@@ -85,12 +85,16 @@ class PieceCounter:
 
     def count_word(self, word: str) -> int:
         """Pieces of ``word`` (ending in END where the vocabulary marks word
-        ends); 1 if the vocabulary can't spell it, the unknown token."""
+        ends).  Where only the word end is left over, the last piece closes the
+        word; otherwise a word that the vocabulary can't spell counts as 1, the
+        unknown token."""
         step, fail, popped = self.step, self.fail, self.popped
         node = count = 0
         for char in word:
             following = step[node].get(char)
             while following is None:
+                if not node and char == END and count:
+                    return count
                 count += popped[node]
                 node = fail[node]
                 if node < 0:
