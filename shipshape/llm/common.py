@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import sys
+import types
+from collections.abc import Callable
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +32,27 @@ def texts_of(column: pa.Array) -> list[str]:
         return [(t or b"").decode("utf-8", "replace") for t in column.cast(pa.binary()).to_pylist()]
 
 
+def kept_in_worker(build: Callable, *parts: str | bytes) -> Any:
+    """``build(*parts)``, made once per Python worker and used again by its
+    later tasks.
+
+    Functions of this package travel by value, so a module's globals last for
+    one task only; an entry of its own in ``sys.modules`` outlives it.  Just the
+    latest two objects are kept.
+    """
+    kept = vars(sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker"))) \
+        .setdefault("objects", {})
+    digest = hashlib.sha256()
+    for part in parts:
+        digest.update(hashlib.sha256(part.encode() if isinstance(part, str) else part).digest())
+    key = build.__module__, build.__qualname__, digest.digest()
+    if key not in kept:
+        while len(kept) > 1:
+            del kept[next(iter(kept))]
+        kept[key] = build(*parts)
+    return kept[key]
+
+
 def bounded_sample(df: DataFrame, most: int, group: str | None = None) -> DataFrame:
     """About ``most`` rows of ``df`` (of each ``group`` value, if given), or
     all where there are fewer.

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshape.llm import (byte_bpe, embedding_dedup, language_id, packing, quality_rules,
-                           secret_scan, simhash, toxicity, warc, word_pieces)
+from shipshape.llm import (byte_bpe, embedding_dedup, fill_in_middle, language_id, license_scan,
+                           packing, quality_rules, secret_scan, simhash, token_alignment,
+                           toxicity, warc, word_pieces)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -91,3 +92,39 @@ def leaked_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicates among all embeddings of equal label."""
     return embedding_dedup.near_duplicate_vectors(table(spark, source_dir, "embeddings"), 0.93)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentence-piece tokenizer over all
+    documents; the groups of aligned tokens are given by their digest."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        byte_level = f.read()
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return token_alignment.align_tokens(table(spark, source_dir, "documents"), byte_level, pieces,
+                                        digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+#: Phrases whose places are reported one by one.
+REPORTED_NOTICES = ("cc by", "general public license", "all rights reserved")
+
+
+def stated_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences stated in every document, with the places of the main notices."""
+    found = license_scan.scan_licenses(table(spark, source_dir, "documents"))
+    main = F.filter("notices", lambda n: n["phrase"].isin(*REPORTED_NOTICES))
+    return found.withColumn("main", main).select(
+        "doc_id", "n_words", F.size("main").cast("bigint").alias("n_base"),
+        F.array_min("main.word").alias("first_word"), F.array_max("main.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("main.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def infilling_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-middle training, rebuild the texts,
+    and report digests of both."""
+    moved = fill_in_middle.fill_in_middle(table(spark, source_dir, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
