@@ -17,10 +17,13 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,18 +31,20 @@ from pyspark.sql import functions as F
 from shipshape.llm.common import checkpointed, kept_in_worker, texts_of
 from shipshape.session import job_dir
 
-#: Parts whose tokens don't depend on what stands around them: they end before
-#: a space or line feed that follows another character.
-CHUNK = r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+"
-REMEMBERED = 300_000  # chunks whose tokens a worker keeps
+REMEMBERED = 500_000  # chunks whose tokens a worker keeps
 LONGEST = 64  # characters of such a chunk
-SLICE = 1_000_000  # characters of texts that are merged at once
-LANE = 512  # tokens after which a long text goes on in a lane of its own
+SLICE = 1_000_000  # characters, or bytes of ids, that are handled at once
+LANE = 128  # tokens after which a long text goes on in a lane of its own
 FREQUENT = 1_000_000  # linked pairs of ids whose counts travel to the tasks
 
 Ids = np.ndarray
 
 
+def id_kind(size: int) -> np.dtype:
+    """Smallest little-endian type for the ids of a vocabulary."""
+    return np.dtype("<u2" if size <= 1 << 16 else "<u4")
+
+
 class TokenizerPair:
     """Encoders of a byte-level tokenizer (A, content of its file) and of a
     sentence-piece model (B, its serialized form), and their tokens' bytes."""
@@ -63,44 +68,75 @@ class TokenizerPair:
                         for i, p in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
         self.sizes = [np.array([len(t) for t in tokens], np.int64)
                       for tokens in (self.a_bytes, self.b_bytes)]
+        self.kinds = [id_kind(len(size)) for size in self.sizes]
         self.before = len(self.b.encode("x"))
-        crosses = any(regex.search(rb"[^ \n\t\r\f\v][ \n]", t) for t in self.b_bytes)
-        self.chunk = regex.compile(r"(?s).+" if crosses else CHUNK)
-        self.known: dict[str, tuple[bytes, bytes, bool]] = {}
-
-    def _spell(self, text: str) -> tuple[bytes, bytes, bool]:
-        """Tokens of ``text`` (which starts with white space) inside a longer
-        text, and whether both spell its bytes."""
-        a = self.a.encode(text, add_special_tokens=False).ids
-        b = self.b.encode("x" + text)[self.before:]
+        #: Whether a token of B goes on after a space that ends a word.
+        self.crosses = any(re.search(rb"[^ ] ", t) for t in self.b_bytes)
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _chunks(self, text: str) -> list[str]:
+        """Parts between spaces whose tokens, with the space before each, don't
+        depend on the parts around them."""
+        if self.crosses:
+            return [text]
+        if "  " in text or text[:1] == " " or text[-1:] == " ":
+            return regex.split(r"(?<=\S) (?!$)", text)
+        return text.split(" ") if text else []
+
+    def _a_ids(self, text: str) -> list[int]:
+        return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _spell(self, chunks: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Tokens of a space and each chunk inside a longer text; None where
+        they don't spell its bytes.  All chunks are encoded as one text."""
+        text = " " + " ".join(chunks)
         raw = text.encode("utf-8", "replace")
-        same = b"".join(self.a_bytes[i] for i in a) == raw == b"".join(self.b_bytes[i] for i in b)
-        return np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes(), same
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of A for a space and ``text``, and of B for ``text``; none if
-        the tokens' bytes aren't those of a space and ``text``."""
-        if not text:
+        ends, sides = np.cumsum([len(c.encode("utf-8", "replace")) + 1 for c in chunks]), []
+        for ids, tokens, sizes, kind in zip(
+                (self._a_ids(text), self.b.encode("x" + text)[self.before:]),
+                (self.a_bytes, self.b_bytes), self.sizes, self.kinds):
+            if b"".join(map(tokens.__getitem__, ids)) != raw:
+                half = len(chunks) // 2
+                return self._spell(chunks[:half]) + self._spell(chunks[half:]) if half else [None]
+            found = np.array(ids, kind)
+            last = kind.itemsize * (np.searchsorted(np.cumsum(sizes[found]), ends) + 1)
+            data = found.tobytes()
+            sides.append([data[i:j] for i, j in zip([0, *last.tolist()], last.tolist())])
+        return list(zip(*sides))
+
+    def _whole(self, text: str) -> tuple[bytes, bytes]:
+        """Tokens of a text by itself, none if they don't spell its bytes."""
+        sides = self._a_ids(" " + text), self.b.encode(text)
+        raw = (" " + text).encode("utf-8", "replace")
+        if any(b"".join(map(tokens.__getitem__, ids)) != raw
+               for tokens, ids in zip((self.a_bytes, self.b_bytes), sides)):
             return b"", b""
-        known, found = self.known, []
-        for chunk in self.chunk.findall(" " + text):
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self._spell(chunk)
-                if len(chunk) <= LONGEST:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[chunk] = ids
-            found.append(ids)
-        a, b, same = zip(*found)
-        if all(same):
-            return b"".join(a), b"".join(b)
-        a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
-        spelled = [b"".join(map(tokens.__getitem__, ids))
-                   for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b))]
-        if spelled != [(" " + text).encode("utf-8", "replace")] * 2:
-            return b"", b""
-        return np.array(a, "<i4").tobytes(), np.array(b, "<i4").tobytes()
+        return tuple(np.array(ids, kind).tobytes() for ids, kind in zip(sides, self.kinds))
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """For each text the ids of A for a space and the text, and of B for
+        the text; none if the tokens' bytes aren't those of a space and the text."""
+        known = self.known
+        chunks = [self._chunks(t) for t in texts]
+        new = set().union(*chunks).difference(known)
+        # A space at the end of a text would join the one before the next chunk.
+        alone = [c for c in new if c[-1:] in ("", " ")]
+        inner = list(new.difference(alone))
+        known.update(zip(inner, self._spell(inner)) if inner else ())
+        known.update((c, self._spell([c])[0]) for c in alone)
+        found = []
+        for text, parts in zip(texts, chunks):
+            ids = [known[c] for c in parts]
+            if None in ids:
+                found.append(self._whole(text))
+            else:
+                found.append((b"".join([a for a, _ in ids]), b"".join([b for _, b in ids])))
+        for chunk in new:
+            if len(chunk) > LONGEST:
+                del known[chunk]
+        if len(known) > REMEMBERED:  # the chunks met first are the frequent ones
+            self.known = dict(islice(known.items(), REMEMBERED // 2))
+        return found
 
 
 def merge_in_lockstep(a_ends: Ids, b_ends: Ids, starts: Ids) -> tuple[Ids, Ids, Ids, Ids]:
@@ -131,23 +167,23 @@ def merge_in_lockstep(a_ends: Ids, b_ends: Ids, starts: Ids) -> tuple[Ids, Ids,
 
 
 class Aligned:
-    """The merged tokens of some texts."""
-
-    def __init__(self, pair: TokenizerPair, texts: list[str]):
-        encoded = [pair.encode(t) for t in texts]
-        self.a, self.b = (np.frombuffer(b"".join(ids), "<i4") for ids in zip(*encoded))
-        self.n_a, self.n_b = (np.array([len(ids) // 4 for ids in side], np.int64)
-                              for side in zip(*encoded))
-        a_ends, b_ends = (np.cumsum(size[ids])
-                          for size, ids in zip(pair.sizes, (self.a, self.b)))
+    """Merged tokens of some texts, from the ids of each and the byte sizes of
+    all tokens of both vocabularies."""
+
+    def __init__(self, sizes: list[Ids], *ids: list[bytes]):
+        kinds = [id_kind(len(size)) for size in sizes]
+        self.a, self.b = (np.frombuffer(b"".join(side), kind) for side, kind in zip(ids, kinds))
+        self.n_a, self.n_b = (np.array([len(x) // kind.itemsize for x in side], np.int64)
+                              for side, kind in zip(ids, kinds))
+        a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
         starts = np.cumsum(self.n_a) - self.n_a
         self.link_a, self.link_b, cut_a, cut_b = merge_in_lockstep(
             a_ends, b_ends, np.unique(starts[self.n_a > 0]))
         self.cut_a, self.cut_b = np.sort(cut_a), np.sort(cut_b)
-        self.text_of_a = np.repeat(np.arange(len(texts)), self.n_a)
-        self.n_groups = np.bincount(self.text_of_a[self.cut_a], minlength=len(texts))
-        self.n_links = np.bincount(self.text_of_a[self.link_a], minlength=len(texts))
-        self.width = len(pair.b_bytes)
+        self.text_of_a = np.repeat(np.arange(len(self.n_a)), self.n_a)
+        self.n_groups = np.bincount(self.text_of_a[self.cut_a], minlength=len(self.n_a))
+        self.n_links = np.bincount(self.text_of_a[self.link_a], minlength=len(self.n_a))
+        self.width = len(sizes[1])
 
     def linked_ids(self) -> Ids:
         """One number per link for its two ids."""
@@ -169,24 +205,36 @@ class Aligned:
         return ["".join(words[i:j].tolist())[:-1] for i, j in zip([0, *ends], ends)]
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Neighbouring texts of together about SLICE characters."""
-    first = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE:
-            yield first, i
-            first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield first, len(texts)
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Parts of the batch with together about SLICE bytes in ``column``."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes) // SLICE
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    for i, j in zip(bounds, bounds[1:]):
+        if i < j:
+            yield batch.slice(i, j - i)
 
 
-def pair_counts(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def encode_twice(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+    """``doc_id`` and the ids ``a`` and ``b`` of both tokenizers for each text."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = kept_in_worker(TokenizerPair, byte_level, pieces)
+        for batch in batches:
+            for part in _slices(batch, "text"):
+                ids = pair.encode(texts_of(part.column("text")))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *(pa.array(x, pa.binary()) for x in zip(*ids))],
+                    ["doc_id", "a", "b"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, a binary, b binary")
+
+
+def pair_counts(encoded: DataFrame, sizes: list[Ids]) -> DataFrame:
     """How many links of the corpus join each pair of ids: ``pair`` (the A id
     times the size of B's vocabulary, plus the B id), ``count`` and ``best``,
     whether no other A id is linked more often with this B id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = kept_in_worker(TokenizerPair, byte_level, pieces)
         total, fresh = (np.zeros(0, np.int64),) * 2, []
 
         def added() -> tuple[Ids, Ids]:
@@ -196,9 +244,9 @@ def pair_counts(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
             return ids, np.bincount(places, n, len(ids)).astype(np.int64)
 
         for batch in batches:
-            texts = texts_of(batch.column("text"))
-            for i, j in _slices(texts):
-                fresh.append(np.unique(Aligned(pair, texts[i:j]).linked_ids(), return_counts=True))
+            for part in _slices(batch, "a"):
+                found = Aligned(sizes, *(part.column(c).to_pylist() for c in "ab"))
+                fresh.append(np.unique(found.linked_ids(), return_counts=True))
                 if len(fresh) == 20:
                     total, fresh = added(), []
             if len(total[0]) > FREQUENT:
@@ -207,17 +255,12 @@ def pair_counts(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
         if fresh or len(total[0]):
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in added()], ["pair", "count"])
 
-    with_b = docs.select("text").mapInArrow(count, "pair bigint, count bigint") \
-        .groupBy("pair").agg(F.sum("count").alias("count")) \
-        .withColumn("b", F.col("pair") % len(_model(pieces)))
-    # At most as many rows per B id as A has tokens.
+    # A window holds at most as many rows as A has tokens.
     most = F.max("count").over(Window.partitionBy("b"))
-    return with_b.select("pair", "count", (F.col("count") == most).alias("best"))
-
-
-def _model(pieces: bytes):
-    from sentencepiece import SentencePieceProcessor
-    return SentencePieceProcessor(model_proto=pieces)
+    return encoded.select("a", "b").mapInArrow(count, "pair bigint, count bigint") \
+        .groupBy("pair").agg(F.sum("count").alias("count")) \
+        .withColumn("b", F.col("pair") % len(sizes[1])) \
+        .select("pair", "count", (F.col("count") == most).alias("best"))
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes,
@@ -235,12 +278,19 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes,
     with ``digest``.  Texts that are null, empty or not spelled by both
     tokenizers byte for byte have no tokens: zeros and an empty string.
 
-    Counts of the ``frequent`` most frequent pairs are sent to all tasks, 17
-    bytes each; the others are joined.  Texts are read twice, once to count.
-    Other columns of ``docs`` are neither used nor returned.
+    The ids are stored in the cluster's shared folder and read twice, first to
+    count.  Counts of the ``frequent`` most frequent pairs are sent to all
+    tasks, 17 bytes each; the others are joined.  Other columns of ``docs`` are
+    neither used nor returned.
     """
     spark = docs.sparkSession
-    counts = checkpointed(pair_counts(docs, byte_level, pieces))
+    folder = job_dir(spark, "token_alignment")
+    encode_twice(docs, byte_level, pieces).write.option("compression", "zstd") \
+        .parquet(posixpath.join(folder, "encoded"))
+    encoded = spark.read.parquet(posixpath.join(folder, "encoded"))
+    pair = TokenizerPair(byte_level, pieces)
+    sizes, vocabularies = pair.sizes, [len(size) for size in pair.sizes]
+    counts = checkpointed(pair_counts(encoded, sizes))
     top = counts.orderBy(F.desc("count"), "pair").limit(frequent).toArrow()
     order = np.argsort(top.column("pair").to_numpy())
     top_pair, top_count, top_best = (top.column(c).to_numpy()[order] for c in counts.columns)
@@ -249,13 +299,12 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes,
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import sha256
-        pair = kept_in_worker(TokenizerPair, byte_level, pieces)
-        names = [np.array([[f"{i}{end}" for i in range(len(tokens))] for end in ends], object)
-                 for tokens, ends in ((pair.a_bytes, ",|"), (pair.b_bytes, ",;"))]
+        names = [np.array([[f"{i}{end}" for i in range(n)] for end in ends], object)
+                 for n, ends in zip(vocabularies, (",|", ",;"))]
         for batch in batches:
-            texts = texts_of(batch.column("text"))
-            for i, j in _slices(texts):
-                found = Aligned(pair, texts[i:j])
+            for part in _slices(batch, "a"):
+                n = len(part)
+                found = Aligned(sizes, *(part.column(c).to_pylist() for c in "ab"))
                 # Links of one text and pair are counted once and then together.
                 owner = found.text_of_a[found.link_a]
                 ids, places = np.unique(found.linked_ids(), return_inverse=True)
@@ -263,19 +312,19 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes,
                 known = top_pair[at] == ids if len(top_pair) else np.zeros(len(ids), bool)
                 count, best = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
                 count[known], best[known] = top_count[at[known]], top_best[at[known]]
-                sums = np.zeros(j - i, np.int64)
+                sums = np.zeros(n, np.int64)
                 np.add.at(sums, owner, count[places])
-                n_best = np.bincount(owner[best[places]], minlength=j - i)
+                n_best = np.bincount(owner[best[places]], minlength=n)
                 rare = ~known[places]
                 rare_keys, times = np.unique(
                     np.stack([owner[rare], ids[places[rare]]]), axis=1, return_counts=True) \
                     if rare.any() else (np.zeros((2, 0), np.int64), np.zeros(0, np.int64))
-                bounds = pa.array(np.searchsorted(rare_keys[0], np.arange(j - i + 1)), pa.int32())
+                bounds = pa.array(np.searchsorted(rare_keys[0], np.arange(n + 1)), pa.int32())
                 groups = found.groups(names)
                 if digest:
                     groups = [g and sha256(g.encode()).hexdigest() for g in groups]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, j - i),
+                    [part.column("doc_id"),
                      *(pa.array(x.astype(np.int64)) for x in (
                          found.n_a, found.n_b, found.n_groups, found.n_links, n_best, sums)),
                      pa.array(groups, pa.string()),
@@ -283,7 +332,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes,
                      pa.ListArray.from_arrays(bounds, pa.array(times))],
                     ["doc_id", *numbers, "groups", "rare", "times"])
 
-    aligned = docs.select("doc_id", "text").mapInArrow(
+    aligned = encoded.mapInArrow(
         align, f"doc_id {id_type}, {', '.join(f'{n} bigint' for n in numbers)}, groups string,"
                " rare array<bigint>, times array<bigint>")
     if len(top_pair) < frequent:  # these are all pairs

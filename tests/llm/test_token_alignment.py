@@ -109,7 +109,7 @@ def test_lanes_do_not_change_the_merge(files, monkeypatch):
     texts = [t or "" for t in made_up_texts()]
 
     def links():
-        found = token_alignment.Aligned(pair, texts)
+        found = token_alignment.Aligned(pair.sizes, *zip(*pair.encode(texts)))
         return sorted(zip(found.link_a.tolist(), found.link_b.tolist())), found.cut_a.tolist()
 
     whole = links()
