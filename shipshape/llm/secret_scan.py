@@ -21,6 +21,7 @@ from shipshape.session import shared_dir
 
 LEAST = 16  # characters of a candidate that no credential's name introduces
 MASK = "[SECRET]"
+CONTEXT = 200  # last characters that are kept of each word or name before a value
 #: Names that introduce a credential.
 NAMES = r"(?i)(token|secret|passw|pwd|api_?key|access_?key|private_?key|auth|bearer|credential)"
 #: Fixed beginnings of well-known kinds of credentials.
@@ -38,43 +39,56 @@ def candidates(text: Column) -> Column:
     """Array of ``value`` with two words and the name ``before`` and one word
     ``after``: all values of LEAST or more characters with a digit or a known
     beginning, and all that are assigned to a credential's name, stripped of
-    quotes and punctuation around them.  Null for a null text."""
+    quotes and punctuation around them.  Of the words and the name before a
+    value the last CONTEXT characters count.  Null for a null text."""
     def word(words: Column, at: Column) -> Column:
         return F.coalesce(F.get(words, at), F.lit(""))
 
+    def end(value: Column) -> Column:
+        return F.substring(value, -CONTEXT, CONTEXT)
+
     def long(value: Column) -> Column:
         return (F.length(value) >= LEAST) & (value.rlike("[0-9]") | value.rlike(PREFIXES))
 
-    def may_hold(words: Column, i: Column) -> Column:
-        return ((F.length(words[i]) >= LEAST) & words[i].rlike("[0-9]|" + PREFIXES[1:])) \
-            | (words[i].rlike("[=:]") & words[i].rlike(NAMES)) \
-            | (word(words, i - 1).rlike("(?i)([=:>]|bearer)[\"'(\\[{]*$")
-               & F.concat_ws(" ", word(words, i - 2), word(words, i - 1)).rlike(ASSIGNS))
+    def earlier(text: Column, i: Column) -> Column:
+        return F.concat_ws(" ", word(text["ends"], i - 2), word(text["ends"], i - 1))
 
-    def within(words: Column, i: Column) -> Column:
-        earlier = F.concat_ws(" ", word(words, i - 2), word(words, i - 1))
+    def may_hold(text: Column, i: Column) -> Column:
+        own = text["words"][i]
+        return ((F.length(own) >= LEAST) & own.rlike("[0-9]|" + PREFIXES[1:])) \
+            | (own.rlike("[=:]") & own.rlike(NAMES)) \
+            | (word(text["ends"], i - 1).rlike("(?i)([=:>]|bearer)[\"'(\\[{]*$")
+               & earlier(text, i).rlike(ASSIGNS))
 
+    def within(text: Column, i: Column) -> Column:
         def values(parts: Column) -> Column:
             # name="value" in one word: the name belongs to the words before
             return F.filter(F.transform(parts["values"], lambda value, k: F.struct(
                 value.alias("value"),
-                F.when(k == 0, "").otherwise(F.concat(word(parts["values"], k - 1),
-                                                      parts["marks"][k])).alias("name"))),
-                lambda c: long(c["value"]) | F.when(c["name"] == "", earlier)
+                F.when(k == 0, "").otherwise(F.concat(end(word(parts["values"], k - 1)),
+                                                      end(parts["marks"][k]))).alias("name"))),
+                lambda c: long(c["value"]) | F.when(c["name"] == "", earlier(text, i))
                 .otherwise(c["name"]).rlike(ASSIGNS))
 
-        parts = F.struct(F.regexp_extract_all(words[i], F.lit(VALUE), F.lit(1)).alias("marks"),
-                         F.regexp_extract_all(words[i], F.lit(VALUE), F.lit(2)).alias("values"))
+        own = text["words"][i]
+        parts = F.struct(F.regexp_extract_all(own, F.lit(VALUE), F.lit(1)).alias("marks"),
+                         F.regexp_extract_all(own, F.lit(VALUE), F.lit(2)).alias("values"))
         return F.transform(F.transform(F.array(parts), values)[0], lambda c: F.struct(
-            c["value"].alias("value"), F.concat_ws(" ", earlier, c["name"]).alias("before"),
-            F.substring(word(words, i + 1), 1, 40).alias("after")))
+            c["value"].alias("value"), F.concat_ws(" ", earlier(text, i), c["name"]).alias("before"),
+            word(text["starts"], i + 1).alias("after")))
+
+    def found(text: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(text["words"]) - 1),
+                          lambda i: may_hold(text, i))
+        return F.flatten(F.transform(places, lambda i: within(text, i)))
 
-    def found(words: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: may_hold(words, i))
-        return F.flatten(F.transform(places, lambda i: within(words, i)))
+    def with_ends(words: Column) -> Column:
+        return F.struct(words.alias("words"), F.transform(words, end).alias("ends"),
+                        F.transform(words, lambda w: F.substring(w, 1, 40)).alias("starts"))
 
-    # The lambda binds the words once; a plain reference would split again per element.
-    return F.transform(F.array(F.split(text, r"\s+")), found)[0]
+    # Each lambda binds its argument once; a plain reference would split and
+    # cut the words again per element.
+    return F.transform(F.transform(F.array(F.split(text, r"\s+")), with_ends), found)[0]
 
 
 def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
