@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import texts_of
+from shipshape.llm.common import forget_latest, kept_in_worker, texts_of
 
 #: The split pattern that belongs to the public byte-level vocabularies.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -108,7 +108,7 @@ class ByteBpe:
                 ids = b"".join([i.to_bytes(4, "little") for i in merged])
                 if len(part) <= LONGEST:
                     if len(self.parts) >= REMEMBERED:
-                        self.parts.clear()
+                        forget_latest(self.parts)
                     self.parts[part] = ids
             found.append(ids)
         return b"".join(found)
@@ -122,7 +122,7 @@ class ByteBpe:
                 ids = self._encode_chunk(chunk)
                 if len(chunk) <= LONGEST:
                     if len(known) >= REMEMBERED:
-                        known.clear()
+                        forget_latest(known)
                     known[chunk] = ids
             found.append(ids)
         return b"".join(found)
@@ -134,7 +134,7 @@ class ByteBpe:
 def encoded(text: Column, rank_file: bytes) -> Column:
     """Ids of each text as a binary column; null texts count as empty."""
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = ByteBpe(rank_file)
+        coder = kept_in_worker(ByteBpe, rank_file)
         for column in columns:
             yield pa.array(map(coder.encode, texts_of(column)), pa.binary())
 
@@ -145,7 +145,7 @@ def encoded(text: Column, rank_file: bytes) -> Column:
 def decoded(ids: Column, rank_file: bytes) -> Column:
     """Bytes that the ids stand for; null for null."""
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = ByteBpe(rank_file)
+        coder = kept_in_worker(ByteBpe, rank_file)
         for column in columns:
             yield pa.array([None if x is None else coder.decode(x) for x in column.to_pylist()],
                            pa.binary())

@@ -6,6 +6,7 @@ import hashlib
 import sys
 import types
 from collections.abc import Callable
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -53,6 +54,13 @@ def kept_in_worker(build: Callable, *parts: str | bytes) -> Any:
     return kept[key]
 
 
+def forget_latest(known: dict) -> None:
+    """Drop the later half of what was remembered; what was met first is, as a
+    rule, what is met most."""
+    for key in list(islice(reversed(known), len(known) // 2)):
+        del known[key]
+
+
 def bounded_sample(df: DataFrame, most: int, group: str | None = None) -> DataFrame:
     """About ``most`` rows of ``df`` (of each ``group`` value, if given), or
     all where there are fewer.

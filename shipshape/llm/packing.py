@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import checkpointed, texts_of
+from shipshape.llm.common import checkpointed, forget_latest, kept_in_worker, texts_of
 
 #: Parts of a chunk: contractions, runs of letters, digits, other runs.
 PART = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -178,7 +178,7 @@ class WordBpe:
         ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
         if len(part) <= LONGEST:
             if len(self.parts) >= REMEMBERED:
-                self.parts.clear()
+                forget_latest(self.parts)
             self.parts[part] = ids
         return ids
 
@@ -192,7 +192,7 @@ class WordBpe:
                               for p in self.part.findall(chunk.lower())])
         if len(chunk) <= LONGEST:
             if len(self.chunks) >= REMEMBERED:
-                self.chunks = {"": b""}
+                forget_latest(self.chunks)
             self.chunks[chunk] = found
         return found
 
@@ -213,7 +213,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int,
                "ids_crc32": pa.int64()} | ({"token_ids": pa.list_(pa.int32())} if with_ids else {})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordBpe(tokenizer)
+        coder = kept_in_worker(WordBpe, tokenizer)
         closing = np.array([end], "<u4").tobytes()
         for batch in batches:
             owners, rows = [], []

@@ -19,7 +19,6 @@ import json
 import posixpath
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import checkpointed, kept_in_worker, texts_of
+from shipshape.llm.common import checkpointed, forget_latest, kept_in_worker, texts_of
 from shipshape.session import job_dir
 
 REMEMBERED = 500_000  # chunks whose tokens a worker keeps
@@ -134,8 +133,8 @@ class TokenizerPair:
         for chunk in new:
             if len(chunk) > LONGEST:
                 del known[chunk]
-        if len(known) > REMEMBERED:  # the chunks met first are the frequent ones
-            self.known = dict(islice(known.items(), REMEMBERED // 2))
+        if len(known) > REMEMBERED:
+            forget_latest(known)
         return found
 
 
