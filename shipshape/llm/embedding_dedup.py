@@ -110,7 +110,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _met(members: DataFrame, *key: str) -> DataFrame:
     """Edges among the members (``a``, ``q``, ``own``, ``planted``, ``worst``)
     under each key."""
-    rows = members.groupBy(*key).agg(F.collect_list(
+    # By all of the key: a partitioning by a part of it would be kept otherwise,
+    # and put all deals of a crowded side into one task.
+    rows = members.repartition(*key).groupBy(*key).agg(F.collect_list(
         F.struct("a", "q", "own", "planted", "worst")).alias("members"))
     return rows.where(F.size("members") > 1).select("members").mapInArrow(_meet, EDGE)
 
