@@ -28,7 +28,7 @@ from shipshape.llm.common import checkpointed, forget_latest, kept_in_worker, te
 PART = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 REMEMBERED = 600_000  # chunks and parts whose ids a task keeps
 LONGEST = 64
-SALTS = 256  # parts in which the pieces of one length are numbered
+NUMBERED = 200_000  # pieces of one length that one task numbers, about
 EFFORT = 400_000  # steps of the search before it settles for the best so far
 
 Filling = tuple[int, dict[int, int]]  # sequences filled alike; copies by length
@@ -244,16 +244,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: i
     the content of a tokenizer file.  A null or empty text is one piece with
     the closing token alone; repeated rows are packed each; an empty table
     gives no rows.  Other columns are neither used nor returned.
+
+    There are never more sequences than best-fit decreasing gives, which is at
+    most 11/9 of the fewest possible and 4.  The search ends early once there
+    are as few as all tokens fill, and otherwise when its EFFORT is spent.
     """
     pieces = checkpointed(token_pieces(docs, tokenizer, capacity, end, with_ids))
-    salt = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SALTS))
-    pieces = pieces.withColumn("salt", salt)
-    parts = pieces.groupBy("length", "salt").count()
-    lengths = parts.groupBy("length").agg(F.sum("count")).collect()  # at most one per length
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    # Each full piece is a sequence by itself; its id needs no shuffle.
+    full = pieces.where(F.col("length") == capacity).select(
+        *columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("bigint").alias("offset"), *["token_ids"] * with_ids)
+    pieces = pieces.where(F.col("length") < capacity)
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in lengths:
+    for length, n in pieces.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n
     layout = places(complete_bins(counts, capacity))
+    salts = 1 + int(counts.max()) // NUMBERED
+    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(salts)))
+    parts = pieces.groupBy("length", "salt").count()
     earlier = parts.select("length", "salt", F.coalesce(
         F.sum("count").over(Window.partitionBy("length").orderBy("salt")
                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
@@ -269,7 +278,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: i
                            & (F.col("number") >= F.col("first"))
                            & (F.col("number") < F.col("beyond")))
     return placed.select(
-        "doc_id", "piece", "start", numbered["length"], "ids_crc32",
+        *[numbered[c] for c in columns],
         (F.col("sequence") + F.expr("(number - first) div copies")).alias("sequence_id"),
         (F.col("at") + F.expr("(number - first) % copies") * numbered["length"]).alias("offset"),
-        *["token_ids"] * with_ids)
+        *["token_ids"] * with_ids).unionByName(full)
