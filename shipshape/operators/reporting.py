@@ -49,6 +49,50 @@ _PEOPLE_ATTRIBUTES = {"salesperson_name": "salesperson_person_id",
 SCORECARD_BY = ("order_year", "customer_category", "size", "picker_name")
 
 
+# Summed measures; each total also counts its known values, since a sum over
+# none is NULL.
+_SUMMED = {"value": "total_line_value", "days_late": "days_late",
+           "backorder": "backorder_quantity"}
+_TOTALS = ("lines", "unconfirmed", "on_time", "on_time_known", "in_full", "otif", "otif_known",
+           *_SUMMED, *[f"{name}_known" for name in _SUMMED])
+
+
+def line_totals(fact: DataFrame, keys) -> DataFrame:
+    """Counts and sums of the fact's lines by ``keys``.
+
+    Totals of disjoint sets of lines add up (``summed_totals``), and those of
+    lines that are replaced may be taken off again.
+    """
+    return fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("is_otif").isNull()).alias("unconfirmed"),
+        F.count_if(F.col("is_on_time")).alias("on_time"),
+        F.count("is_on_time").alias("on_time_known"),
+        F.count_if(F.col("is_in_full")).alias("in_full"),
+        F.count_if(F.col("is_otif")).alias("otif"),
+        F.count("is_otif").alias("otif_known"),
+        *[F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)" if name == "value" else "long")
+          .alias(name) for name, column in _SUMMED.items()],
+        *[F.count(column).alias(f"{name}_known") for name, column in _SUMMED.items()])
+
+
+def summed_totals(totals: DataFrame, keys) -> DataFrame:
+    """Totals added up by ``keys``."""
+    return totals.groupBy(*keys).agg(*[
+        F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in _TOTALS])
+
+
+def _scorecard_keys(by) -> list:
+    """What lines must be grouped by before the dimensions are joined."""
+    unknown = [b for b in by if b not in _DATE_ATTRIBUTES and b not in _CUSTOMER_ATTRIBUTES
+               and b not in _ITEM_ATTRIBUTES and b not in _PEOPLE_ATTRIBUTES]
+    if unknown:
+        raise ValueError(f"cannot group a scorecard by {unknown}")
+    return [*[_DATE_ATTRIBUTES[b]().alias(b) for b in by if b in _DATE_ATTRIBUTES],
+            "customer_id", "stock_item_id",
+            *sorted({_PEOPLE_ATTRIBUTES[b] for b in by if b in _PEOPLE_ATTRIBUTES})]
+
+
 def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
                    dim_people: DataFrame, by=SCORECARD_BY) -> DataFrame:
     """Rates and totals grouped by any mix of order-date parts
@@ -61,25 +105,21 @@ def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: Dat
     the fact has lines.  Customers and items always join inner (the fact's
     declared references); people join left.
     """
+    return _scorecard(line_totals(fact, _scorecard_keys(by)), dim_customer, dim_stock_item,
+                      dim_people, by)
+
+
+def otif_scorecard_of_totals(totals: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
+                             dim_people: DataFrame, by=SCORECARD_BY) -> DataFrame:
+    """``otif_scorecard`` from ``line_totals`` by order date key, customer,
+    item, salesperson and picker in place of the fact."""
+    return _scorecard(summed_totals(totals, _scorecard_keys(by)), dim_customer, dim_stock_item,
+                      dim_people, by)
+
+
+def _scorecard(partial: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
+               dim_people: DataFrame, by) -> DataFrame:
     by = list(by)
-    unknown = [b for b in by if b not in _DATE_ATTRIBUTES and b not in _CUSTOMER_ATTRIBUTES
-               and b not in _ITEM_ATTRIBUTES and b not in _PEOPLE_ATTRIBUTES]
-    if unknown:
-        raise ValueError(f"cannot group a scorecard by {unknown}")
-    keys = [_DATE_ATTRIBUTES[b]().alias(b) for b in by if b in _DATE_ATTRIBUTES]
-    keys += ["customer_id", "stock_item_id"]
-    keys += sorted({_PEOPLE_ATTRIBUTES[b] for b in by if b in _PEOPLE_ATTRIBUTES})
-    partial = (fact.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.count_if(F.col("is_otif").isNull()).alias("unconfirmed"),
-                    F.count_if(F.col("is_on_time")).alias("on_time"),
-                    F.count("is_on_time").alias("on_time_known"),
-                    F.count_if(F.col("is_in_full")).alias("in_full"),
-                    F.count_if(F.col("is_otif")).alias("otif"),
-                    F.count("is_otif").alias("otif_known"),
-                    F.sum("total_line_value").alias("value"),
-                    F.sum("days_late").alias("days_late"),
-                    F.sum("backorder_quantity").alias("backorder")))
     customers = dim_customer.select("customer_id",
                                     *[b for b in by if b in _CUSTOMER_ATTRIBUTES])
     items = dim_stock_item.select("stock_item_id", *[b for b in by if b in _ITEM_ATTRIBUTES])
@@ -90,22 +130,22 @@ def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: Dat
             people = dim_people.select(F.col("person_id").alias(person_col),
                                        F.col("full_name").alias(name))
             joined = joined.join(people, person_col, "left")
-    g = joined.groupBy(*by).agg(
-        F.sum("lines").alias("line_count"), F.sum("unconfirmed").alias("unconfirmed_lines"),
-        F.sum("on_time").alias("_on_time"), F.sum("on_time_known").alias("_on_time_known"),
-        F.sum("in_full").alias("_in_full"), F.sum("otif").alias("_otif"),
-        F.sum("otif_known").alias("_otif_known"), F.sum("value").alias("_value"),
-        F.sum("days_late").alias("_days_late"), F.sum("backorder").alias("_backorder"))
+    total = {c: F.col(f"_{c}") for c in _TOTALS}
+    g = joined.groupBy(*by).agg(*[F.sum(c).alias(f"_{c}") for c in _TOTALS])
+
+    def known_sum(name: str, kind: str):
+        return F.when(total[f"{name}_known"] > 0, total[name]).cast(kind)
+
     return g.select(
         *by,
-        F.col("line_count").cast("long").alias("line_count"),
-        F.col("unconfirmed_lines").cast("long").alias("unconfirmed_lines"),
-        _rate(F.col("_on_time"), F.col("_on_time_known"), F.col("line_count")).alias("on_time_pct"),
-        exact_pct(F.col("_in_full"), F.col("line_count")).alias("in_full_pct"),
-        _rate(F.col("_otif"), F.col("_otif_known"), F.col("line_count")).alias("otif_pct"),
-        F.col("_value").cast("decimal(28,2)").alias("total_line_value"),
-        F.col("_days_late").cast("long").alias("total_days_late"),
-        F.col("_backorder").cast("long").alias("total_backorder_quantity"))
+        total["lines"].cast("long").alias("line_count"),
+        total["unconfirmed"].cast("long").alias("unconfirmed_lines"),
+        _rate(total["on_time"], total["on_time_known"], total["lines"]).alias("on_time_pct"),
+        exact_pct(total["in_full"], total["lines"]).alias("in_full_pct"),
+        _rate(total["otif"], total["otif_known"], total["lines"]).alias("otif_pct"),
+        known_sum("value", "decimal(28,2)").alias("total_line_value"),
+        known_sum("days_late", "long").alias("total_days_late"),
+        known_sum("backorder", "long").alias("total_backorder_quantity"))
 
 
 def otif_by_size(fact: DataFrame, items: DataFrame, pattern: str) -> DataFrame:

@@ -13,7 +13,8 @@ _JOB_NAMES = {
                 "dim_people", "fact_orders", "total_line_value", "is_in_full", "is_on_time",
                 "is_otif", "days_late", "backorder_quantity"],
     publishing: ["publish_warehouse", "stage_source_extracts",
-                 "refresh_fact_late_confirmations"],
+                 "refresh_fact_late_confirmations", "fact_from_order_buckets",
+                 "otif_scorecard_incremental"],
     investigation: ["otif_by_item", "purchase_shortfall", "valid_from_histogram",
                     "sales_by_item", "purchases_by_item", "replenishment_gap", "stock_on_hand",
                     "purchase_count_anomalies", "item_family_investigation"],

@@ -14,9 +14,11 @@ from pyspark.errors import AnalysisException
 from shipshape.operators import quality as Q
 from shipshape.operators.table_rules import WAREHOUSE_RULES, WAREHOUSE_KEYS
 from shipshape.operators.dimensions import DIM_DATE_NARROW, dim_date, dim_delivery_method
-from shipshape.operators.facts import FACT_COLUMNS, narrow_fact, scored_lines
+from shipshape.operators.facts import FACT_COLUMNS, fact_orders, narrow_fact, scored_lines
+from shipshape.operators.reporting import line_totals, otif_scorecard_of_totals, summed_totals
 from shipshape.plans import common as C
 from shipshape.session import job_dir, stable_run_id
+from shipshape.sources.buckets import store_bucketed
 from shipshape.sources.extracts import latest_per_key, read_extract
 from shipshape.sources.schemas import EXTRACT_SCHEMAS, key_column
 
@@ -40,7 +42,8 @@ class AuditFailed(RuntimeError):
 def warehouse_audits(tables: dict[str, DataFrame]) -> DataFrame:
     """All publish audits as one DataFrame of findings ``(audit, table_or_relation,
     column_or_key, detail)``: keys, declared references and column rules."""
-    keys = Q.primary_key_violations({t: tables[t] for t in WAREHOUSE_KEYS}, WAREHOUSE_KEYS) \
+    keys = Q.primary_key_violations({t: tables[t] for t in WAREHOUSE_KEYS}, WAREHOUSE_KEYS,
+                                    mostly_unique={"fact_orders"}) \
         .select(F.lit("key").alias("audit"), F.col("table_name").alias("subject"),
                 F.col("key_value").cast("string").alias("item"),
                 F.col("row_count").alias("row_count"))
@@ -173,13 +176,43 @@ def stage_source_extracts(spark: SparkSession, source_dir: str,
     return reduce(lambda a, b: a.unionByName(b), stats)
 
 
+ORDER_TABLES = ("order_lines", "sales_orders", "invoices")
+
+
+def stage_order_buckets(spark: SparkSession, source_dir: str, target: str | None = None,
+                        buckets: int | None = None) -> dict[str, DataFrame]:
+    """Store the current order lines, orders and current invoices in the same
+    number of buckets by ``order_id``, and return them by name.
+
+    Each goes through one shuffle here; every later join of them on
+    ``order_id`` needs none, however often the fact and its reports are built.
+    ``target`` must be new (default: a fresh folder below the shared one);
+    ``buckets`` defaults to the session's shuffle partitions, and a bucket
+    should fit a task.
+    """
+    src = C.sources(spark, source_dir)
+    target = target or job_dir(spark, "stage_order_buckets")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {name: store_bucketed(src.current(name), os.path.join(target, name), "order_id", buckets)
+            for name in ORDER_TABLES}
+
+
+def fact_from_order_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact, built from freshly staged order buckets: joined bucket by
+    bucket, without a shuffle after the staging."""
+    return fact_orders(**stage_order_buckets(spark, source_dir), reduce_versions=False)
+
+
 # --- incremental fact refresh ---------------------------------------------------
 
 _STATE_TABLES = {"order_lines": "order_line_id", "invoices": "invoice_id",
                  "sales_orders": "order_id"}
 
 # Layout version of the refresh's stored state, fact and marks.
-REFRESH_LAYOUT = "3"
+REFRESH_LAYOUT = "4"
+# What the kept totals are grouped by: enough for every scorecard.
+TOTAL_KEYS = ("order_date_key", "customer_id", "stock_item_id", "salesperson_person_id",
+              "picked_by_person_id")
 
 
 def _with_month(fact: DataFrame) -> DataFrame:
@@ -249,9 +282,19 @@ def _merge(spark: SparkSession, src, root: str, merge: int, mark, cutoff: str |
         keys = state[name].join(orders, "order_id", "left_semi").select(key).distinct()
         current[name] = latest_per_key(state[name].drop("merge").join(keys, key, "left_semi"), key) \
             .join(orders, "order_id", "left_semi")
+    path = os.path.join(root, "fact", f"merge={merge}")
     narrow_fact(scored_lines(current["order_lines"], current["sales_orders"], current["invoices"],
-                             reduce_versions=False)) \
-        .write.mode("overwrite").parquet(os.path.join(root, "fact", f"merge={merge}"))
+                             reduce_versions=False)).write.mode("overwrite").parquet(path)
+    totals = line_totals(spark.read.parquet(path), TOTAL_KEYS)
+    if mark is not None:
+        # The merge takes back what the orders' earlier fact rows added.
+        before = line_totals(read_refreshed_fact(spark, root).join(orders, "order_id", "left_semi"),
+                             TOTAL_KEYS)
+        sums = [c for c in totals.columns if c not in TOTAL_KEYS]
+        totals = summed_totals(totals.unionByName(before.withColumns(
+            {c: (-F.col(c)).cast(before.schema[c].dataType) for c in sums})), TOTAL_KEYS) \
+            .where(" or ".join(f"{c} != 0" for c in sums))
+    totals.write.mode("overwrite").parquet(os.path.join(root, "totals", f"merge={merge}"))
     marks = {name: str(highest[name]) if highest[name] else mark and mark[name]
              for name in _STATE_TABLES}
     spark.range(1).select(F.lit(merge).cast("long").alias("merge"), *[
@@ -292,3 +335,26 @@ def refresh_fact_late_confirmations(spark: SparkSession, source_dir: str,
         mark = _last_mark(spark, target)
     _merge(spark, src, target, mark.merge + 1, mark, None)
     return read_refreshed_fact(spark, target)
+
+
+def read_refreshed_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the refreshed fact by TOTAL_KEYS: those of the first load and
+    the changes of every finished merge, added up."""
+    merge = _last_mark(spark, root).merge
+    slices = spark.read.parquet(os.path.join(root, "totals")).where(F.col("merge") <= merge)
+    return summed_totals(slices.drop("merge"), TOTAL_KEYS).where("lines != 0")
+
+
+def otif_scorecard_incremental(spark: SparkSession, source_dir: str, target: str | None = None,
+                               cutoff: str = "2016-05-01 00:00:00") -> DataFrame:
+    """The OTIF scorecard from totals that the refresh keeps up to date.
+
+    A late delivery confirmation changes the totals of its own lines only, and
+    the report reads no fact row.  The result equals that of a full build.
+    """
+    target = target or job_dir(spark, "refresh_fact_late_confirmations",
+                               stable_run_id(source_dir, cutoff, REFRESH_LAYOUT))
+    refresh_fact_late_confirmations(spark, source_dir, target, cutoff)
+    src = C.sources(spark, source_dir)
+    return otif_scorecard_of_totals(read_refreshed_totals(spark, target), C.customers_dim(src),
+                                    C.items_dim(src), C.people_dim(src))

@@ -15,13 +15,14 @@ from shipshape.operators.dimensions import dim_date as build_dim_date
 from shipshape.operators.facts import FACT_COLUMNS, scored_lines
 from shipshape.plans import common as C
 from shipshape.session import job_dir, stable_run_id
-from shipshape.sources.schemas import EXTRACT_SCHEMAS, key_column
+from shipshape.sources.schemas import EXTRACT_SCHEMAS, VERSIONED_TABLES, key_column
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated or NULL keys (the first column) in each raw extract."""
     src = C.sources(spark, source_dir)
-    return Q.primary_key_violations(src.all_raw(), {t: key_column(t) for t in EXTRACT_SCHEMAS})
+    return Q.primary_key_violations(src.all_raw(), {t: key_column(t) for t in EXTRACT_SCHEMAS},
+                                    mostly_unique=EXTRACT_SCHEMAS.keys() - VERSIONED_TABLES)
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
