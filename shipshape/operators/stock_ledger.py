@@ -128,3 +128,60 @@ def backorder_allocation(current_lines: DataFrame, sales_orders: DataFrame,
         .join(days, ["stock_item_id", "order_date"]).select(
             "order_line_id", "order_id", "stock_item_id", "order_date", "outstanding_units",
             F.least("outstanding_units", F.greatest(left, F.lit(0))).alias("allocated_units"))
+
+
+#: Upper age limits in days of the groups that stock on hand is split into.
+AGE_GROUPS = {"units_to_90": 90, "units_91_to_180": 180, "units_181_to_365": 365,
+              "units_over_365": None}
+
+
+def stock_ageing(changes: DataFrame, holdings: DataFrame, today: str) -> DataFrame:
+    """Age of the stock on hand, given that the oldest units leave first, and
+    the value of what is older than a year.
+
+    What is left of an item are then its latest arrivals, so each day's units
+    count as far as the arrivals after it don't already make up the stock.
+    An item brings at most one number per day.
+    """
+    after = F.coalesce(F.sum("units_in").over(
+        Window.partitionBy("stock_item_id").orderBy(F.col("day").desc())
+              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    arrivals = changes.where("units_in > 0").select(
+        "stock_item_id", F.datediff(F.lit(today).cast("date"), "day").alias("age"), "units_in",
+        after.alias("after")).groupBy("stock_item_id").agg(
+        F.collect_list(F.struct("age", "units_in", "after")).alias("_arrivals"),
+        F.sum("units_in").alias("_all"))
+    on_hand = F.col("quantity_on_hand").cast("long")
+
+    def units(least: int | None, most: int | None) -> Column:
+        def of_age(a: Column) -> Column:
+            return (F.lit(True) if least is None else a["age"] > least) \
+                & (F.lit(True) if most is None else a["age"] <= most)
+        return F.coalesce(F.aggregate(
+            F.filter("_arrivals", of_age), F.lit(0).cast("long"), lambda total, a: total + F.greatest(
+                F.lit(0), F.least(a["units_in"], on_hand - a["after"]))), F.lit(0))
+
+    limits = [None, *AGE_GROUPS.values()]
+    groups = [units(low, high).alias(name)
+              for name, low, high in zip(AGE_GROUPS, limits, limits[1:])]
+    return holdings.where("quantity_on_hand > 0").join(arrivals, "stock_item_id", "left").select(
+        "stock_item_id", "quantity_on_hand", *groups,
+        F.greatest(F.lit(0), on_hand - F.coalesce("_all", F.lit(0))).alias("unexplained_units"),
+        "last_cost_price").withColumn(
+        "old_stock_value", (F.col("units_over_365") * F.col("last_cost_price")).cast("decimal(28,2)")) \
+        .drop("last_cost_price")
+
+
+def stock_issue_reconciliation(current_lines: DataFrame, movements: DataFrame) -> DataFrame:
+    """Orders and items whose picked units differ from those booked out of stock."""
+    picked = current_lines.select("order_id", "stock_item_id",
+                                  F.col("picked_quantity").cast("long").alias("picked"),
+                                  F.lit(0).cast("long").alias("issued"))
+    issued = movements.where("movement_type = 'sale'").dropDuplicates(["stock_movement_id"]) \
+        .select("order_id", "stock_item_id", F.lit(0).cast("long").alias("picked"),
+                (-F.col("quantity").cast("long")).alias("issued"))
+    both = picked.unionByName(issued).groupBy("order_id", "stock_item_id").agg(
+        F.coalesce(F.sum("picked"), F.lit(0)).alias("picked_units"),
+        F.coalesce(F.sum("issued"), F.lit(0)).alias("issued_units"))
+    return both.withColumn("difference_units", F.col("picked_units") - F.col("issued_units")) \
+        .where("difference_units != 0")

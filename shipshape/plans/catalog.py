@@ -29,14 +29,15 @@ _JOB_NAMES = {
                 "order_fulfilment_summary", "days_late_distribution", "rolling_otif_by_item",
                 "salesperson_monthly_ranking", "worst_customers_by_otif",
                 "backorder_value_by_item", "abc_item_classification",
-                "sales_by_buying_group_month"],
+                "sales_by_buying_group_month", "otif_restatement_history", "otif_failure_risk"],
     inventory: ["days_of_cover", "below_reorder_level", "open_purchase_commitments",
                 "monthly_flow_by_item", "picker_daily_lines", "supplier_lead_time_variability",
                 "supplier_receipt_timeliness", "stock_at_failed_orders",
                 "weekly_demand_forecast", "supplier_fill_rate", "item_lead_time_variability",
                 "misattributed_purchase_lines", "supplier_otif_impact", "stock_depletion_history",
                 "unbalanced_holdings", "otif_failure_causes", "backorder_allocation",
-                "demand_after_failure", "reorder_point_review"],
+                "demand_after_failure", "reorder_point_review", "stock_ageing",
+                "stock_issue_reconciliation", "supplier_purchase_plan", "replenishment_replay"],
     estimates: ["approx_days_late_percentiles", "approx_distinct_customers_per_item",
                 "heavy_hitter_items", "billing_account_rollup"],
     streams: ["stream_order_line_intake", "stream_invoice_intake", "stream_delivery_otif_by_day",

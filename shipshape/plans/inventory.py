@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipshape.operators import demand as D
 from shipshape.operators import inventory as I
+from shipshape.operators import replenishment as R
 from shipshape.operators import stock_ledger as L
 from shipshape.operators.analysis import current_purchase_lines
 from shipshape.plans import common as C
@@ -151,3 +153,38 @@ def reorder_point_review(spark: SparkSession, source_dir: str) -> DataFrame:
     src = C.sources(spark, source_dir)
     return D.reorder_point_review(C.fact_dates(src), src.raw("stock_items"),
                                   src.raw("stock_item_holdings"), DATA_START, DATA_END)
+
+
+def stock_ageing(spark: SparkSession, source_dir: str, today: str = DATA_END) -> DataFrame:
+    """Age of each item's stock on hand, and the value of stock older than a year."""
+    src = C.sources(spark, source_dir)
+    return L.stock_ageing(L.daily_changes(src.raw("stock_movements")),
+                          src.raw("stock_item_holdings"), today)
+
+
+def stock_issue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and items whose picked units differ from those booked out of stock."""
+    src = C.sources(spark, source_dir)
+    return L.stock_issue_reconciliation(src.current("order_lines"), src.raw("stock_movements"))
+
+
+def supplier_purchase_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to buy from each supplier now, in whole outers."""
+    src = C.sources(spark, source_dir)
+    orders = src.raw("purchase_orders").select("purchase_order_id").distinct()
+    return R.supplier_purchase_plan(
+        src.raw("stock_item_holdings"), src.raw("stock_items"),
+        src.current("purchase_order_lines").join(orders, "purchase_order_id", "left_semi"),
+        src.current("order_lines"), src.raw("sales_orders"), src.raw("suppliers"))
+
+
+def replenishment_replay(spark: SparkSession, source_dir: str, start: str = DATA_START,
+                         end: str = DATA_END) -> DataFrame:
+    """Would each item's reorder settings have kept it in stock?"""
+    src = C.sources(spark, source_dir)
+    day = F.datediff("order_date", F.lit(start).cast("date"))
+    days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
+    demand = C.fact_dates(src).where(F.col("quantity") > 0) \
+        .groupBy("stock_item_id", day.alias("day")).agg(F.sum("quantity").alias("units")) \
+        .where(F.col("day").between(0, days - 1))
+    return R.replenishment_replay(demand, src.raw("stock_item_holdings"), src.raw("stock_items"), days)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipshape.operators import reporting as R
+from shipshape.operators.facts import fact_with_dates
+from shipshape.operators.failure_risk import otif_failure_risk as failure_risk
+from shipshape.operators.restatement import otif_restatement_history as restatement_history
 from shipshape.plans import common as C
 
 
@@ -77,3 +81,26 @@ def sales_by_buying_group_month(spark: SparkSession, source_dir: str) -> DataFra
     """Invoiced value, lines and customers per buying group and order month."""
     src = C.sources(spark, source_dir)
     return R.sales_by_buying_group_month(C.fact_dates(src), C.customers_dim(src))
+
+
+def otif_restatement_history(spark: SparkSession, source_dir: str, first: str = "2013-02-01",
+                             last: str = "2016-09-01") -> DataFrame:
+    """OTIF of each order month as it was known at each later month start."""
+    src = C.sources(spark, source_dir)
+    return restatement_history(src.raw("order_lines"), src.raw("sales_orders"), src.raw("invoices"),
+                               first, last)
+
+
+def otif_failure_risk(spark: SparkSession, source_dir: str, since: str = "2016-01-01") -> DataFrame:
+    """Probability of an OTIF failure for every line of the orders placed from
+    ``since`` on, learnt from what was known the day before."""
+    src = C.sources(spark, source_dir)
+    start = F.lit(since).cast("timestamp_ntz")
+    past = fact_with_dates(*[src.raw(t).where(F.col("last_edited_when") < start)
+                             for t in ("order_lines", "sales_orders", "invoices")]) \
+        .where((F.col("order_date") < F.lit(since).cast("date")) & F.col("is_otif").isNotNull())
+    orders = src.raw("sales_orders").where(F.col("order_date") >= F.lit(since).cast("date")) \
+        .select("order_id", "customer_id", "order_date", "expected_delivery_date")
+    lines = src.current("order_lines") \
+        .select("order_line_id", "order_id", "stock_item_id", "quantity").join(orders, "order_id")
+    return failure_risk(past, lines)

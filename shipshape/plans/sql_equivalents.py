@@ -871,3 +871,88 @@ SELECT stock_item_id, lead_time_days, reorder_level,
        reorder_level - CAST(total AS DOUBLE) / 1247 * lead_time_days AS safety_stock,
        CAST(greatest(peak - reorder_level, 0) AS BIGINT) AS level_shortfall
 FROM demand"""
+
+STOCK_AGEING = """WITH arrivals AS (
+  SELECT stock_item_id, CAST(occurred_when AS DATE) AS day, sum(quantity) AS units
+  FROM (SELECT DISTINCT ON (stock_movement_id) * FROM stock_movements) WHERE quantity > 0
+  GROUP BY ALL),
+later AS (
+  SELECT *, DATE '2016-05-31' - day AS age, coalesce(sum(units) OVER (
+    PARTITION BY stock_item_id ORDER BY day DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS newer FROM arrivals),
+held AS (SELECT *, row_number() OVER () AS n FROM stock_item_holdings WHERE quantity_on_hand > 0),
+kept AS (
+  SELECT h.n, l.age, greatest(0, least(l.units, h.quantity_on_hand - l.newer)) AS units
+  FROM held h JOIN later l USING (stock_item_id)),
+groups AS (
+  SELECT n, sum(units) FILTER (age <= 90) AS a, sum(units) FILTER (age BETWEEN 91 AND 180) AS b,
+         sum(units) FILTER (age BETWEEN 181 AND 365) AS c, sum(units) FILTER (age > 365) AS d,
+         sum(units) AS e FROM kept GROUP BY n)
+SELECT stock_item_id, quantity_on_hand, CAST(coalesce(a, 0) AS BIGINT) AS units_to_90,
+       CAST(coalesce(b, 0) AS BIGINT) AS units_91_to_180,
+       CAST(coalesce(c, 0) AS BIGINT) AS units_181_to_365,
+       CAST(coalesce(d, 0) AS BIGINT) AS units_over_365,
+       CAST(quantity_on_hand - coalesce(e, 0) AS BIGINT) AS unexplained_units,
+       CAST(coalesce(d, 0) * last_cost_price AS DECIMAL(28,2)) AS old_stock_value
+FROM held LEFT JOIN groups USING (n)"""
+
+STOCK_ISSUE_RECONCILIATION = _with(CURRENT_LINES) + """, both_sides AS (
+  SELECT order_id, stock_item_id, picked_quantity AS picked, 0 AS issued FROM current_lines
+  UNION ALL
+  SELECT order_id, stock_item_id, 0, -quantity
+  FROM (SELECT DISTINCT ON (stock_movement_id) * FROM stock_movements) WHERE movement_type = 'sale'),
+sums AS (
+  SELECT order_id, stock_item_id, CAST(coalesce(sum(picked), 0) AS BIGINT) AS picked_units,
+         CAST(coalesce(sum(issued), 0) AS BIGINT) AS issued_units FROM both_sides GROUP BY ALL)
+SELECT *, picked_units - issued_units AS difference_units FROM sums
+WHERE picked_units <> issued_units"""
+
+SUPPLIER_PURCHASE_PLAN = _with(CURRENT_LINES) + """, open_purchases AS (
+  SELECT stock_item_id, sum(ordered_outers - received_outers) AS outers
+  FROM (SELECT * FROM purchase_order_lines
+        QUALIFY row_number() OVER (PARTITION BY purchase_order_line_id
+                                   ORDER BY last_edited_when DESC) = 1)
+  WHERE NOT is_order_line_finalized AND ordered_outers > received_outers
+    AND purchase_order_id IN (SELECT purchase_order_id FROM purchase_orders)
+  GROUP BY 1),
+waiting AS (
+  SELECT l.stock_item_id, sum(l.quantity - l.picked_quantity) AS units
+  FROM current_lines l JOIN sales_orders o ON l.order_id = o.order_id
+  WHERE l.picked_quantity < l.quantity AND o.is_undersupply_backordered GROUP BY 1),
+levels AS (
+  SELECT h.*, i.supplier_id, CAST(i.quantity_per_outer AS BIGINT) AS q,
+         CAST(coalesce(p.outers, 0) * i.quantity_per_outer AS BIGINT) AS on_order_units,
+         CAST(coalesce(w.units, 0) AS BIGINT) AS backordered_units
+  FROM stock_item_holdings h JOIN stock_items i ON h.stock_item_id = i.stock_item_id
+  LEFT JOIN open_purchases p ON h.stock_item_id = p.stock_item_id
+  LEFT JOIN waiting w ON h.stock_item_id = w.stock_item_id
+  WHERE i.quantity_per_outer >= 1),
+plan AS (
+  SELECT *, quantity_on_hand + on_order_units - backordered_units AS available_units,
+         (target_stock_level - available_units + q - 1) // q AS buy_outers FROM levels)
+SELECT stock_item_id, supplier_id, s.supplier_name, on_order_units, backordered_units,
+       available_units, buy_outers,
+       CAST(buy_outers * q * last_cost_price AS DECIMAL(28,2)) AS buy_value
+FROM plan LEFT JOIN suppliers s USING (supplier_id)
+WHERE available_units < reorder_level AND target_stock_level > available_units"""
+
+OTIF_RESTATEMENT_HISTORY = f"""WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '2013-02-01', DATE '2016-09-01', INTERVAL 1 MONTH)) AS DATE)
+    AS known_at),
+lines AS (
+  SELECT * FROM months JOIN order_lines l ON l.last_edited_when < known_at
+  QUALIFY row_number() OVER (PARTITION BY known_at, order_line_id ORDER BY last_edited_when DESC) = 1),
+bills AS (
+  SELECT * FROM months JOIN invoices i ON i.last_edited_when < known_at
+  QUALIFY row_number() OVER (PARTITION BY known_at, invoice_id ORDER BY last_edited_when DESC) = 1),
+fact AS (
+  SELECT l.known_at, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month,
+         CASE WHEN b.confirmed_delivery_time IS NULL THEN NULL
+              ELSE coalesce(l.picked_quantity >= l.quantity, false) AND coalesce(
+                CAST(b.confirmed_delivery_time AS DATE) <= o.expected_delivery_date, false) END AS is_otif
+  FROM lines l JOIN sales_orders o ON l.order_id = o.order_id AND o.last_edited_when < l.known_at
+  JOIN bills b ON l.order_id = b.order_id AND l.known_at = b.known_at)
+SELECT order_month, known_at, count(*) AS line_count, count(*) - count(is_otif) AS unconfirmed_lines,
+       count(*) FILTER (is_otif) AS otif_lines,
+       CASE WHEN count(is_otif) > 0 THEN {pct('count(*) FILTER (is_otif)', 'count(*)')} END AS otif_pct
+FROM fact GROUP BY 1, 2"""

@@ -78,6 +78,11 @@ CASES = [
     ("backorder_allocation", inventory.backorder_allocation, Q.BACKORDER_ALLOCATION),
     ("demand_after_failure", inventory.demand_after_failure, Q.DEMAND_AFTER_FAILURE),
     ("reorder_point_review", inventory.reorder_point_review, Q.REORDER_POINT_REVIEW),
+    ("stock_ageing", inventory.stock_ageing, Q.STOCK_AGEING),
+    ("stock_issue_reconciliation", inventory.stock_issue_reconciliation,
+     Q.STOCK_ISSUE_RECONCILIATION),
+    ("supplier_purchase_plan", inventory.supplier_purchase_plan, Q.SUPPLIER_PURCHASE_PLAN),
+    ("otif_restatement_history", reporting.otif_restatement_history, Q.OTIF_RESTATEMENT_HISTORY),
 ]
 
 
