@@ -1,8 +1,8 @@
 """How likely an order line is to fail on-time-in-full.
 
-Past lines give the odds of failure for each item, customer, quantity band and
-promised delivery time.  Each rate is drawn towards the overall one as long as
-few lines support it, and the odds multiply.
+Past lines give the odds of failure for each item and promised delivery time.
+Each rate is drawn towards the overall one as long as few lines support it, and
+the odds multiply.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 #: What a line is judged by, and after how many past lines a value's own
 #: failure rate counts as much as the overall one.
-SUPPORT = {"stock_item_id": 40, "customer_id": 400, "band": 2000, "promised_days": 2000}
+SUPPORT = {"stock_item_id": 100, "promised_days": 2000}
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("band", F.floor(F.log2(F.greatest("quantity", F.lit(1))))) \
-        .withColumn("promised_days", F.datediff("expected_delivery_date", "order_date"))
+    return lines.withColumn("promised_days", F.datediff("expected_delivery_date", "order_date"))
 
 
 def _odds(share: Column) -> Column:
@@ -26,8 +25,8 @@ def _odds(share: Column) -> Column:
 
 def otif_failure_risk(past: DataFrame, lines: DataFrame) -> DataFrame:
     """``failure_probability`` of each of ``lines`` (order line, order, item,
-    customer, quantity, order and expected date), learnt from the fact rows
-    ``past`` with known outcome.  A value never seen before says nothing."""
+    order and expected date), learnt from the fact rows ``past`` with known
+    outcome.  A value never seen before says nothing."""
     past = _described(past)
     # Between 0 and 1 even if all past lines, or none, failed.
     overall = past.agg(((F.count_if(~F.col("is_otif")) + 1) / (F.count(F.lit(1)) + 2))).scalar()

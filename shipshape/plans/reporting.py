@@ -100,7 +100,7 @@ def otif_failure_risk(spark: SparkSession, source_dir: str, since: str = "2016-0
                              for t in ("order_lines", "sales_orders", "invoices")]) \
         .where((F.col("order_date") < F.lit(since).cast("date")) & F.col("is_otif").isNotNull())
     orders = src.raw("sales_orders").where(F.col("order_date") >= F.lit(since).cast("date")) \
-        .select("order_id", "customer_id", "order_date", "expected_delivery_date")
+        .select("order_id", "order_date", "expected_delivery_date")
     lines = src.current("order_lines") \
-        .select("order_line_id", "order_id", "stock_item_id", "quantity").join(orders, "order_id")
+        .select("order_line_id", "order_id", "stock_item_id").join(orders, "order_id")
     return failure_risk(past, lines)

@@ -61,17 +61,24 @@ def test_failure_risk_predicts_later_failures(spark, medium_dir):
 
     assert all(0 < r.failure_probability < 1 for r in risks.values())
     assert loss(later) < loss([(share, failed) for _, failed in later])
+    by_item = defaultdict(list)
+    for r in fact:
+        if r.order_date_key < 20160101:
+            by_item[r.stock_item_id].append(not r.is_otif)
+    poor = {i for i, failed in by_item.items()
+            if len(failed) >= 100 and sum(failed) > 5 * share * len(failed)}
+    assert all(r.failure_probability > 2 * share for r in risks.values() if r.stock_item_id in poor)
 
 
 def test_failure_risk_without_a_past_and_for_new_values(spark):
-    kinds = "order_line_id long, order_id long, stock_item_id long, customer_id long, quantity int," \
-            " order_date date, expected_delivery_date date, is_otif boolean"
+    kinds = "order_line_id long, order_id long, stock_item_id long, order_date date," \
+            " expected_delivery_date date, is_otif boolean"
     day = dt.date(2016, 1, 4)
-    rows = [(i, i, 1 + i % 2, 1, 5, day, day, bool(i % 2)) for i in range(400)]
+    rows = [(i, i, 1 + i % 2, day, day, bool(i % 2)) for i in range(400)]
     table = spark.createDataFrame(rows, kinds)
-    new = spark.createDataFrame([(1, 1, 1, 1, 5, day, day, None), (2, 1, 2, 1, 5, day, day, None),
-                                 (3, 1, 99, 7, None, day, None, None)], kinds)
+    new = spark.createDataFrame([(1, 1, 1, day, day, None), (2, 1, 2, day, day, None),
+                                 (3, 1, 99, day, None, None)], kinds)
     found = {r.order_line_id: r.failure_probability for r in otif_failure_risk(table, new).collect()}
-    assert found[1] > 0.85 and found[2] < 0.15 and abs(found[3] - 0.5) < 1e-9
+    assert found[1] > 0.8 and found[2] < 0.2 and abs(found[3] - 0.5) < 1e-9
     blank = otif_failure_risk(table.where("false"), new).collect()
     assert [r.failure_probability for r in blank] == [0.5] * 3
