@@ -10,7 +10,8 @@ even a part of megabytes takes little more than linear time.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 CHUNK = r"\s*\S+|\s+"
 REMEMBERED = 600_000  # chunks and parts whose ids a task keeps
 LONGEST = 64  # characters of a chunk that is remembered
+LARGE = 10_000  # bytes of a part from which memory matters
 
 
 def read_ranks(path: str) -> bytes:
@@ -34,7 +36,7 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def merge_pairs(part: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_pairs(part: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     """Ids of one part of a text."""
     if part in ranks:
         return [ranks[part]]
@@ -43,7 +45,8 @@ def merge_pairs(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     never = 1 << 62
     # A leaf holds rank * size + position of the pair that starts there, so
     # the smallest value is the leftmost pair of lowest rank.
-    tree = [never] * (2 * size)
+    # Typed arrays take a fraction of a list's memory, lists are a bit faster.
+    tree = array("q", [never]) * (2 * size) if n > LARGE else [never] * (2 * size)
     for i in range(n - 1):
         rank = get(part[i:i + 2])
         if rank is not None:
@@ -51,8 +54,9 @@ def merge_pairs(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     for i in range(size - 1, 0, -1):
         a, b = tree[2 * i], tree[2 * i + 1]
         tree[i] = a if a < b else b
-    end = list(range(1, n + 1))  # of the token that starts here
-    begin = list(range(-1, n))  # of the token before the one that starts here
+    kind = (lambda x: array("i", x)) if n > LARGE else list
+    end = kind(range(1, n + 1))  # of the token that starts here
+    begin = kind(range(-1, n))  # of the token before the one that starts here
 
     def put(i: int, value: int) -> None:
         i += size
@@ -81,7 +85,7 @@ def merge_pairs(part: bytes, ranks: dict[bytes, int]) -> list[int]:
         if before >= 0:
             rank = get(part[before:after])
             put(before, never if rank is None else rank * size + before)
-    ids, i = [], 0
+    ids, i = array("i"), 0
     while i < n:
         ids.append(ranks[part[i:end[i]]])
         i = end[i]
@@ -105,7 +109,7 @@ class ByteBpe:
             ids = self.parts.get(part)
             if ids is None:
                 merged = merge_pairs(part.encode("utf-8", "replace"), self.ranks)
-                ids = b"".join([i.to_bytes(4, "little") for i in merged])
+                ids = np.array(merged, "<u4").tobytes()
                 if len(part) <= LONGEST:
                     if len(self.parts) >= REMEMBERED:
                         forget_latest(self.parts)

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import bounded_sample, free_name, texts_of
+from shipshape.llm.common import bounded_sample, texts_of
 
 UNKNOWN = "und"
 ORDER = 3  # bytes of context at most; grams of ORDER + 1 bytes fit 32 bits
 BLOCK = 1 << 20  # bytes scored at once
+MARGIN = 1.25  # times the usual bits per byte that a text of a known language may need
+FREE = 100  # bits beyond that
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -177,10 +179,57 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             .select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score"))
 
 
-def in_known_language(docs: DataFrame, trees: ContextTrees, least: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` whose language is recognised with a probability of
-    ``least`` or more, all columns unchanged."""
-    found = free_name(docs, "found_language")
-    return (docs.withColumn(found, language_of(F.col("text"), trees))
-            .where((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= least))
-            .drop(found))
+def usual_rates(labelled: DataFrame, trees: ContextTrees,
+                docs_per_language: int = 4000) -> dict[str, float]:
+    """Bits per byte that 99.9 % of the texts of each language stay below in
+    their own language's tree.
+
+    Measured on about ``docs_per_language`` whole documents per language, by
+    default twice those that ``train`` learns from, so that half are new.
+    """
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {lang: i for i, lang in enumerate(trees.languages)}
+        for batch in batches:
+            texts, langs = texts_of(batch.column("text")), batch.column("lang").to_pylist()
+            bits = trees.code_lengths(texts)
+            rows = [(lang, bits[i, place[lang]] / len(text.encode("utf-8", "replace")))
+                    for i, (text, lang) in enumerate(zip(texts, langs)) if text and lang in place]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in rows], pa.string()),
+                 pa.array([x for _, x in rows], pa.float64())], ["lang", "rate"])
+
+    sample = bounded_sample(labelled.where("lang is not null").select("doc_id", "text", "lang"),
+                            docs_per_language, "lang")
+    return {r["lang"]: r["usual"] for r in sample.select("lang", "text")
+            .mapInArrow(rate, "lang string, rate double")
+            .groupBy("lang").agg(F.percentile("rate", 0.999).alias("usual")).collect()}
+
+
+def in_known_language(docs: DataFrame, trees: ContextTrees, least: float = 0.5,
+                      rates: dict[str, float] | None = None) -> DataFrame:
+    """Rows of ``docs`` in one of the languages that ``trees`` knows, all
+    columns unchanged.
+
+    A text stays if its language is recognised with a probability of ``least``
+    or more.  That alone only says which of the known languages comes closest,
+    so with ``rates`` (of ``usual_rates``) texts go that need MARGIN times the
+    bits per byte usual in that language: those in other languages and
+    gibberish.  Some bits are free, so that a short text isn't judged by one
+    rare word.  Null texts and texts without a letter go.
+    """
+    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        limits = np.array([MARGIN * (rates or {}).get(x, np.inf) for x in trees.languages])
+        for column in columns:
+            texts = texts_of(column)
+            if not trees.languages:
+                yield pa.array(np.zeros(len(texts), bool))
+                continue
+            bits = trees.code_lengths(texts)
+            best, fewest = bits.argmin(axis=1), bits.min(axis=1)
+            sizes = np.array([len(t.encode("utf-8", "replace")) for t in texts])
+            lettered = np.array([any(map(str.isalpha, t)) for t in texts], bool)
+            yield pa.array(lettered & (1 / np.exp2(fewest[:, None] - bits).sum(axis=1) >= least)
+                           & (fewest <= limits[best] * np.maximum(sizes, 1) + FREE))
+
+    judge.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return docs.where(F.arrow_udf(judge, "boolean")(F.col("text")))

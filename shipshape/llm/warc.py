@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -33,8 +34,12 @@ INDEX = "page_id bigint, bundle string, frame int, start bigint, length bigint"
 
 
 def file_system(folder: str):
-    """File system and path of ``folder``, a local path or a URI."""
+    """File system and path of ``folder``, a local path or a URI as Spark
+    takes it (``s3a://`` is Hadoop's name for S3, and ``dbfs:/`` is mounted at
+    ``/dbfs`` on every machine)."""
     from pyarrow import fs
+    folder = re.sub("^s3[an]://", "s3://", folder)
+    folder = re.sub("^dbfs:/+", "/dbfs/", folder)
     if "://" not in folder and not folder.startswith("file:"):
         return fs.LocalFileSystem(), folder
     if folder.startswith("file:"):
@@ -181,7 +186,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def _read_bundles(folder: str):
     kinds = {"page_id": pa.int64(), "record_type": pa.string(), "refers_to": pa.int64(),
-             "payload": pa.binary()}
+             "payload": pa.binary(), "digest": pa.string()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = number = bundle = frame = None
@@ -203,7 +208,8 @@ def _read_bundles(folder: str):
                 fields, payload = parse_record(frame[row["start"]:row["start"] + row["length"]])
                 refers, page = fields.get("WARC-Refers-To"), fields["WARC-Record-ID"][10:-1]
                 rows.append((int(page) if page else None, fields["WARC-Type"],
-                             refers and int(refers[10:-1]), None if refers else payload))
+                             refers and int(refers[10:-1]), None if refers else payload,
+                             fields["WARC-Payload-Digest"].removeprefix("sha1:")))
                 size += row["length"]
                 if size >= HELD:
                     yield records()
@@ -214,7 +220,8 @@ def _read_bundles(folder: str):
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Records that ``index`` lists: ``page_id``, ``record_type``,
-    ``refers_to``, ``payload``; each frame needed is read once.
+    ``refers_to``, ``payload`` and the ``digest`` it states; each frame needed
+    is read once.
 
     The index is small beside what it points to, so the number of tasks
     follows from the bytes of the records, READ for each.
@@ -224,7 +231,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return (index.repartitionByRange(tasks, "bundle", "frame")
             .sortWithinPartitions("bundle", "frame", "start")
             .mapInArrow(_read_bundles(posixpath.join(folder, "bundles")),
-                        "page_id bigint, record_type string, refers_to bigint, payload binary"))
+                        "page_id bigint, record_type string, refers_to bigint, payload binary,"
+                        " digest string"))
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -238,14 +246,15 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     records = read_records(write_archives(pages, folder), folder) \
         .select("page_id", "record_type", "refers_to",
                 F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-                F.sha1("payload").alias("payload_digest"))
+                F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"))
     facts = posixpath.join(folder, "records")
     records.write.parquet(facts)
     records = pages.sparkSession.read.schema(records.schema).parquet(facts)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     responses = records.where("refers_to is null")
-    held = responses.groupBy(F.col("page_id").alias("refers_to")) \
-        .agg(F.max_by("payload_bytes", "payload_bytes").alias("payload_bytes"),
-             F.max_by("payload_digest", "payload_bytes").alias("payload_digest"))
-    revisits = records.where("refers_to is not null").drop("payload_bytes", "payload_digest")
-    return responses.select(columns).unionByName(revisits.join(held, "refers_to").select(columns))
+    # An id may hold several payloads, so a revisit's size goes by its digest too.
+    held = responses.groupBy(F.col("page_id").alias("refers_to"), "payload_digest") \
+        .agg(F.max("payload_bytes").alias("payload_bytes"))
+    revisits = records.where("refers_to is not null").drop("payload_bytes")
+    return responses.select(columns).unionByName(
+        revisits.join(held, ["refers_to", "payload_digest"]).select(columns))
