@@ -22,8 +22,8 @@ from shipshape.llm.common import bounded_sample, texts_of
 UNKNOWN = "und"
 ORDER = 3  # bytes of context at most; grams of ORDER + 1 bytes fit 32 bits
 BLOCK = 1 << 20  # bytes scored at once
-MARGIN = 1.25  # times the usual bits per byte that a text of a known language may need
-FREE = 100  # bits beyond that
+MARGIN = 1.5  # times the usual bits per byte that a text of a known language may need
+FREE = 300  # bits beyond that
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -181,7 +181,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
 def usual_rates(labelled: DataFrame, trees: ContextTrees,
                 docs_per_language: int = 4000) -> dict[str, float]:
-    """Bits per byte that 99.9 % of the texts of each language stay below in
+    """Bits per byte that 99 % of the texts of each language stay below in
     their own language's tree.
 
     Measured on about ``docs_per_language`` whole documents per language, by
@@ -202,7 +202,7 @@ def usual_rates(labelled: DataFrame, trees: ContextTrees,
                             docs_per_language, "lang")
     return {r["lang"]: r["usual"] for r in sample.select("lang", "text")
             .mapInArrow(rate, "lang string, rate double")
-            .groupBy("lang").agg(F.percentile("rate", 0.999).alias("usual")).collect()}
+            .groupBy("lang").agg(F.percentile("rate", 0.99).alias("usual")).collect()}
 
 
 def in_known_language(docs: DataFrame, trees: ContextTrees, least: float = 0.5,
@@ -215,7 +215,7 @@ def in_known_language(docs: DataFrame, trees: ContextTrees, least: float = 0.5,
     so with ``rates`` (of ``usual_rates``) texts go that need MARGIN times the
     bits per byte usual in that language: those in other languages and
     gibberish.  Some bits are free, so that a short text isn't judged by one
-    rare word.  Null texts and texts without a letter go.
+    rare word or number.  Null texts and texts without a letter go.
     """
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         limits = np.array([MARGIN * (rates or {}).get(x, np.inf) for x in trees.languages])
