@@ -2,8 +2,8 @@
 
 Names are compared ignoring case and trailing blanks but respecting accents
 and leading blanks: 'Ab ' and 'aB' are one name, 'café' and 'cafe' are two.
-Grouping, joining and de-duplicating by name all go through ``name_key`` so
-they agree with one another.  A group reports its smallest spelling in binary
+Grouping, joining and de-duplicating by name all go through ``name_key``, a
+collated string, so they agree with one another.  A group reports its smallest spelling in binary
 order (``min`` of the raw name), which keeps the output deterministic.
 """
 
@@ -18,8 +18,10 @@ def _c(col) -> Column:
 
 
 def name_key(name="stock_item_name") -> Column:
-    """Comparison key of a name: trailing spaces dropped, lower-cased."""
-    return F.lower(F.rtrim(_c(name)))
+    """A name as it compares with others, by the rules of Unicode rather than
+    by its lower-case form: a final sigma equals any other, a letter equals its
+    composed and full-width spellings, and accents count."""
+    return F.collate(_c(name), "UNICODE_CI_RTRIM")
 
 
 def matches_pattern(name, pattern: str) -> Column:
