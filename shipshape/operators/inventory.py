@@ -152,9 +152,9 @@ def supplier_otif_impact(fact: DataFrame, purchase_lines: DataFrame,
     """Per supplier, the fact lines that failed OTIF on a day when a purchase
     of their item from it was open past its expected date.
 
-    Failed lines are summed per item and day, and of the overdue spells that
-    start on one day only the longest is kept, so the join per item is bounded
-    by the calendar however many lines an item has.
+    Failed lines are summed per item and day, and overlapping overdue spells
+    of an item and supplier are merged, so a day meets one spell per supplier
+    at most, however many lines an item has.
     """
     failed = fact.where(~F.col("is_otif")).groupBy(
         "stock_item_id", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd").alias("day")) \
@@ -165,8 +165,13 @@ def supplier_otif_impact(fact: DataFrame, purchase_lines: DataFrame,
     spells = purchase_lines.where("po_expected_delivery_date is not null") \
         .groupBy("stock_item_id", "supplier_id", first.alias("first")) \
         .agg(F.max(beyond).alias("beyond")).where("first < beyond")
-    hit = failed.join(spells, "stock_item_id").where("day >= first and day < beyond") \
-        .select("supplier_id", "stock_item_id", "day", "_lines", "_value").distinct()
+    in_order = Window.partitionBy("stock_item_id", "supplier_id").orderBy("first")
+    reached = F.max("beyond").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spells = spells.withColumn("_apart", F.coalesce((F.col("first") > reached).cast("int"), F.lit(0))) \
+        .withColumn("_spell", F.sum("_apart").over(in_order)) \
+        .groupBy("stock_item_id", "supplier_id", "_spell") \
+        .agg(F.min("first").alias("first"), F.max("beyond").alias("beyond"))
+    hit = failed.join(spells, "stock_item_id").where("day >= first and day < beyond")
     found = hit.groupBy("supplier_id").agg(
         F.sum("_lines").alias("affected_lines"),
         F.count_distinct("stock_item_id").alias("affected_items"),

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import DecimalType
 
 
 def running_total(df: DataFrame, order: list, value: str, output: str = "running_total",
@@ -20,7 +18,7 @@ def running_total(df: DataFrame, order: list, value: str, output: str = "running
     same partitions.  Pass one sums each partition; the per-partition totals
     (one row per partition, so their size is bounded by the partition count)
     become offsets that are broadcast back; pass two adds each partition's
-    offset to its local running sum, streaming Arrow batches in order.
+    offset to the running sum within it, a window no larger than a partition.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,22 +31,9 @@ def running_total(df: DataFrame, order: list, value: str, output: str = "running
 
     value_type = df.schema[value].dataType
     out_type = value_type if not isinstance(value_type, DecimalType) else DecimalType(38, value_type.scale)
-    schema = StructType(keyed.schema.fields + [StructField("_local", out_type, True)])
-
-    def local_sums(batches):
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            values = pdf[value]
-            if carry is None:
-                carry = Decimal(0) if isinstance(out_type, DecimalType) else 0
-            sums = values.cumsum() + carry
-            carry = sums.iloc[-1]
-            pdf = pdf.assign(_local=sums)
-            yield pdf
-
-    local = keyed.mapInPandas(local_sums, schema)
+    so_far = Window.partitionBy("_part").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed.withColumn("_local", F.sum(value).over(so_far))
     return (local.join(F.broadcast(offsets), "_part")
                  .withColumn(output, (F.col("_local") + F.col("_offset")).cast(out_type))
                  .drop("_part", "_local", "_offset"))

@@ -3,7 +3,7 @@
 import os
 from collections import Counter, defaultdict
 
-from shipshape.plans import estimates
+from shipshape.plans import estimates, profiling
 from tests.helpers import duck
 from shipshape.plans.sql_equivalents import DIM_CUSTOMER_BODY, WITH_FACT
 
@@ -69,3 +69,18 @@ def test_heavy_hitters_complete_and_sound(spark, medium_dir):
     for item, r in got.items():
         assert abs(r.est_lines - counts[item]) <= 0.001 * n
         assert abs(r.est_share - r.est_lines / n) < 1e-12
+
+
+def test_estimated_profile_is_close_to_the_exact_one(spark, medium_dir):
+    """Distinct counts are within 10 % on 95 % of the columns and within 25 % on
+    all; everything else is equal."""
+    exact, estimated = (
+        {(r.table_name, r.column_name): r for r in job(spark, medium_dir).collect()}
+        for job in (profiling.column_profile, profiling.column_profile_approx))
+    errors = []
+    for key, r in exact.items():
+        e = estimated[key]
+        assert e.asDict() | {"distinct_count": 0} == r.asDict() | {"distinct_count": 0}
+        errors.append(abs(e.distinct_count - r.distinct_count) / max(r.distinct_count, 1))
+    assert len(estimated) == len(exact) and max(errors) <= 0.25
+    assert sum(x <= 0.1 for x in errors) >= 0.95 * len(errors)
