@@ -28,7 +28,7 @@ from shipshape.llm.common import checkpointed, forget_latest, kept_in_worker, te
 PART = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 REMEMBERED = 600_000  # chunks and parts whose ids a task keeps
 LONGEST = 64
-NUMBERED = 200_000  # pieces of one length that one task numbers, about
+NUMBERED = 1000  # pieces of one length from which their numbering is split
 EFFORT = 400_000  # steps of the search before it settles for the best so far
 
 Filling = tuple[int, dict[int, int]]  # sequences filled alike; copies by length
@@ -260,7 +260,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: i
     for length, n in pieces.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n
     layout = places(complete_bins(counts, capacity))
-    salts = 1 + int(counts.max()) // NUMBERED
+    # The most frequent length is spread over all partitions, however frequent.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(partitions, 1 + int(counts.max()) // NUMBERED)
     pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(salts)))
     parts = pieces.groupBy("length", "salt").count()
     earlier = parts.select("length", "salt", F.coalesce(
