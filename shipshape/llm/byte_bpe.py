@@ -25,8 +25,9 @@ from shipshape.llm.common import forget_latest, kept_in_worker, texts_of
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space followed by other characters; no part of SPLIT runs past its end.
 CHUNK = r"\s*\S+|\s+"
-REMEMBERED = 600_000  # chunks and parts whose ids a task keeps
+REMEMBERED = 400_000  # chunks, and parts, whose ids a worker keeps
 LONGEST = 64  # characters of a chunk that is remembered
+SLICE = 500  # texts that a worker hands on at once
 LARGE = 10_000  # bytes of a part from which memory matters
 
 
@@ -135,17 +136,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encoded(text: Column, rank_file: bytes) -> Column:
-    """Ids of each text as a binary column; null texts count as empty."""
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = kept_in_worker(ByteBpe, rank_file)
-        for column in columns:
-            yield pa.array(map(coder.encode, texts_of(column)), pa.binary())
-
-    encode.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "binary").asNondeterministic()(text)
-
-
 def decoded(ids: Column, rank_file: bytes) -> Column:
     """Bytes that the ids stand for; null for null."""
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -158,7 +148,25 @@ def decoded(ids: Column, rank_file: bytes) -> Column:
     return F.arrow_udf(decode, "binary").asNondeterministic()(ids)
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: bytes, back: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every row of
-    ``docs``; its other columns are neither used nor returned."""
-    return docs.select("doc_id", encoded(F.col("text"), rank_file).alias("ids"))
+    ``docs``; its other columns are neither used nor returned.
+
+    With ``back`` the worker that encoded a text also decodes its ids again,
+    into ``decoded``, so one vocabulary per worker serves both.
+    """
+    names = ["doc_id", "ids", *["decoded"] * back]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = kept_in_worker(ByteBpe, rank_file)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                part = batch.slice(start, SLICE)
+                ids = [coder.encode(t) for t in texts_of(part.column("text"))]
+                columns = [ids, *[map(coder.decode, ids)] * back]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)], names)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {id_type}, ids binary" + ", decoded binary" * back)

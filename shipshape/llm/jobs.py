@@ -63,11 +63,10 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and report
     the number of tokens with digests of both results."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = byte_bpe.encode_documents(table(spark, source_dir, "documents"), ranks)
-    return ids.select("doc_id", "ids", byte_bpe.decoded(F.col("ids"), ranks).alias("bytes")) \
-        .select("doc_id", F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"),
-                F.sha2("ids", 256).alias("ids_sha256"),
-                F.sha2("bytes", 256).alias("decoded_sha256"))
+    found = byte_bpe.encode_documents(table(spark, source_dir, "documents"), ranks, back=True)
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
