@@ -5,7 +5,7 @@ from shipshape.plans.catalog import JOBS
 
 
 def test_catalog_lists_every_job():
-    assert len(JOBS) == 80 and all(callable(j) for j in JOBS.values())
+    assert len(JOBS) == 88 and all(callable(j) for j in JOBS.values())
 
 
 def test_runs_a_job(spark, small_dir, scratch, capsys):
