@@ -28,6 +28,7 @@ LEAF = 48  # vectors compared at first in one part of a partition
 BLOCK = 512  # vectors of a dense region compared at once with as many others
 MARGIN = 0.02  # what rounding to 8 bits may change in a cosine
 EDGE = "a bigint, b bigint, near float"
+TURNS = 2  # rounds whose random partitions are drawn in one pass over the vectors
 NODE = "a bigint, part bigint, q binary, own bigint, planted boolean"
 
 
@@ -64,7 +65,8 @@ def _plant(threshold: float):
 
 
 def _sides(turn: int):
-    """Add the side of each random plane of this turn that a vector lies on."""
+    """Add the side of each random plane that a vector lies on: a number per
+    tree, for the trees of this turn and the next ones up to TURNS."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}  # by dimension
         for batch in batches:
@@ -72,9 +74,9 @@ def _sides(turn: int):
             for q in batch.column("q").to_pylist():
                 if len(q) not in planes:
                     planes[len(q)] = np.random.default_rng([len(q), turn]).normal(
-                        size=(len(q), TREES * 62)).astype(np.float32)
+                        size=(len(q), TURNS * TREES * 62)).astype(np.float32)
                 bits = np.frombuffer(q, np.int8).astype(np.float32) @ planes[len(q)] > 0
-                sides.append(bits.reshape(TREES, 62) @ (1 << np.arange(62)))
+                sides.append(bits.reshape(TURNS * TREES, 62) @ (1 << np.arange(62)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides, pa.list_(pa.int64()))],
                                              [*batch.schema.names, "sides"])
     return find
@@ -126,12 +128,14 @@ def _closest(edges: DataFrame, most: int) -> DataFrame:
 
 
 def _side_by_side(nodes: DataFrame, turn: int) -> DataFrame:
-    """Edges between vectors that share a side of enough random planes."""
+    """Edges between vectors that share one of this turn's ``sides`` of enough
+    random planes."""
     sizes = nodes.groupBy("part").agg(F.count("*").alias("n"))
     bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / LEAF))).cast("int")
-    leaves = nodes.mapInArrow(_sides(turn), NODE + ", sides array<bigint>").join(sizes, "part") \
+    sides = F.slice("sides", turn % TURNS * TREES + 1, TREES)
+    leaves = nodes.join(sizes, "part") \
         .select("a", "q", "own", "planted", "part", bits.alias("bits"),
-                F.posexplode("sides").alias("tree", "side")) \
+                F.posexplode(sides).alias("tree", "side")) \
         .withColumn("side", F.expr("side & (shiftleft(1L, bits) - 1)"))
     crowd = leaves.groupBy("part", "tree", "side").agg(F.count("*").alias("n"))
     dealt = F.pmod(F.xxhash64("a", "tree", F.lit(turn)), F.ceil(F.col("n") / (2 * LEAF)))
@@ -144,7 +148,7 @@ def _neighbours_meet(nodes: DataFrame, lists: DataFrame) -> DataFrame:
     """Edges between neighbours of a common vector, in either direction."""
     worst = lists.groupBy("a").agg(F.min("near").alias("low"), F.count("*").alias("n")) \
         .select("a", F.when(F.col("n") >= LIST, F.col("low")).alias("low"))
-    known = nodes.drop("part").join(worst, "a", "left") \
+    known = nodes.drop("part", "sides").join(worst, "a", "left") \
         .withColumn("worst", F.coalesce("low", F.lit(-1.0)).cast("float"))
     both = lists.unionByName(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"))
     meeting = _closest(both, 2 * LIST).select(F.col("a").alias("centre"), F.col("b").alias("a"))
@@ -196,10 +200,14 @@ def neighbour_lists(nodes: DataFrame, threshold: float, recall: float = 0.98, ro
         .select("a", "part", "q", F.col("a").alias("own"), F.lit(True).alias("planted"))
     planted = checkpointed(planted)
     truth = checkpointed(_true_counts(nodes, planted, threshold))
-    nodes = checkpointed(nodes.select("a", "part", "q", "own", F.lit(False).alias("planted"))
-                         .unionByName(planted))
+    nodes = nodes.select("a", "part", "q", "own", F.lit(False).alias("planted")) \
+        .unionByName(planted)
+    sided = NODE + ", sides array<bigint>"
+    nodes = checkpointed(nodes.mapInArrow(_sides(0), sided))
     lists = checkpointed(_closest(_side_by_side(nodes, 0), LIST))
     for turn in range(1, rounds + 1):
+        if turn % TURNS == 0:
+            nodes = checkpointed(nodes.drop("sides").mapInArrow(_sides(turn), sided))
         lists = checkpointed(_closest(lists.unionByName(_neighbours_meet(nodes, lists))
                                       .unionByName(_side_by_side(nodes, turn)), LIST))
         held = lists.where(F.col("near") >= threshold - 1e-5).join(truth, "a", "left_semi") \
