@@ -56,26 +56,27 @@ def candidates(text: Column) -> Column:
     def may_hold(text: Column, i: Column) -> Column:
         own = text["words"][i]
         return ((F.length(own) >= LEAST) & own.rlike("[0-9]|" + PREFIXES[1:])) \
-            | (own.rlike("[=:]") & own.rlike(NAMES)) \
-            | (word(text["ends"], i - 1).rlike("(?i)([=:>]|bearer)[\"'(\\[{]*$")
+            | (own.rlike("(?i)[=:]|bearer") & own.rlike(NAMES)) | own.rlike("^[=:]") \
+            | (word(text["ends"], i - 1).rlike("(?i)([=:>]|bearer|^[\"'(\\[{])[\"'(\\[{]*$")
                & earlier(text, i).rlike(ASSIGNS))
 
     def within(text: Column, i: Column) -> Column:
         def values(parts: Column) -> Column:
             # name="value" in one word: the name belongs to the words before
+            def name(k: Column) -> Column:
+                return F.nullif(F.concat(end(word(parts["values"], k - 1)), end(parts["marks"][k])),
+                                F.lit(""))
+
             return F.filter(F.transform(parts["values"], lambda value, k: F.struct(
-                value.alias("value"),
-                F.when(k == 0, "").otherwise(F.concat(end(word(parts["values"], k - 1)),
-                                                      end(parts["marks"][k]))).alias("name"))),
-                lambda c: long(c["value"]) | F.when(c["name"] == "", earlier(text, i))
-                .otherwise(c["name"]).rlike(ASSIGNS))
+                value.alias("value"), F.concat_ws(" ", parts["earlier"], name(k)).alias("before"),
+                word(text["starts"], i + 1).alias("after"))),
+                lambda c: long(c["value"]) | c["before"].rlike(ASSIGNS))
 
         own = text["words"][i]
         parts = F.struct(F.regexp_extract_all(own, F.lit(VALUE), F.lit(1)).alias("marks"),
-                         F.regexp_extract_all(own, F.lit(VALUE), F.lit(2)).alias("values"))
-        return F.transform(F.transform(F.array(parts), values)[0], lambda c: F.struct(
-            c["value"].alias("value"), F.concat_ws(" ", earlier(text, i), c["name"]).alias("before"),
-            word(text["starts"], i + 1).alias("after")))
+                         F.regexp_extract_all(own, F.lit(VALUE), F.lit(2)).alias("values"),
+                         earlier(text, i).alias("earlier"))
+        return F.transform(F.array(parts), values)[0]
 
     def found(text: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(text["words"]) - 1),
