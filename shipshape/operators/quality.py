@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shipshape.functions.names import name_key
+from shipshape.operators.id_blocks import bit_of, block_of
 from shipshape.operators.table_rules import ColumnRules
 
 
@@ -24,17 +25,6 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-# Integer keys are handled in blocks of 64 neighbours: a key's block, and its
-# place there as one bit of a long.
-def _block(key: str) -> Column:
-    return F.shiftright(F.col(key).cast("long"), 6)
-
-
-def _bit(key: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"),
-                           F.col(key).cast("long").bitwiseAND(63).cast("int"))
-
-
 def _suspects(df: DataFrame, key: str) -> DataFrame:
     """The rows among which a repeated key must be, and those without a key.
 
@@ -42,11 +32,11 @@ def _suspects(df: DataFrame, key: str) -> DataFrame:
     arrive roughly in order, so a task holds few blocks, and a table of unique
     keys shuffles one row for up to 64 of them.
     """
-    crowded = (df.groupBy(_block(key).alias("_block"))
-               .agg(F.bit_or(_bit(key)).alias("_keys"), F.count(F.lit(1)).alias("_rows"))
+    crowded = (df.groupBy(block_of(key).alias("_block"))
+               .agg(F.bit_or(bit_of(key)).alias("_keys"), F.count(F.lit(1)).alias("_rows"))
                .where(F.col("_rows") > F.bit_count("_keys")).select("_block"))
     rows = df.select(key)
-    return rows.join(crowded, _block(key) == F.col("_block"), "left_semi") \
+    return rows.join(crowded, block_of(key) == F.col("_block"), "left_semi") \
         .unionByName(rows.where(F.col(key).isNull()))
 
 
@@ -95,17 +85,44 @@ def orphan_references(children: list[tuple[DataFrame, dict[str, str]]],
     # 64 neighbouring parent keys make one row, which also keeps the side
     # small enough to be broadcast for longer.
     parent_keys = (_union([tagged_keys(df, rels) for df, rels in parents])
-                   .groupBy("relation", _block("key_value").alias("_block"))
-                   .agg(F.bit_or(_bit("key_value")).alias("_keys")))
+                   .groupBy("relation", block_of("key_value").alias("_block"))
+                   .agg(F.bit_or(bit_of("key_value")).alias("_keys")))
     # A left join and a test rather than an anti-join: the optimizer would
     # copy an anti-join into every branch of the child union, reading every
     # parent once per child table.
-    return (counts.withColumn("_block", _block("key_value"))
+    return (counts.withColumn("_block", block_of("key_value"))
                   .join(parent_keys, ["relation", "_block"], "left")
-                  .where(F.coalesce(F.col("_keys").bitwiseAND(_bit("key_value")), F.lit(0)) == 0)
+                  .where(F.coalesce(F.col("_keys").bitwiseAND(bit_of("key_value")), F.lit(0)) == 0)
                   .select("relation", "key_value", "row_count"))
 
 
+def orphan_blocks(children: list[tuple[DataFrame, dict[str, str]]],
+                  parents: list[tuple[DataFrame, dict[str, str]]]) -> DataFrame:
+    """The values that ``orphan_references`` finds, uncounted: ``(relation,
+    id_block, id_bits)``.  No task holds more than the blocks of its rows."""
+    def blocks(sides, bits):
+        return (_union([tagged_keys(df, rels) for df, rels in sides])
+                .groupBy("relation", block_of("key_value").alias("id_block"))
+                .agg(F.bit_or(bit_of("key_value")).alias(bits)))
+
+    known = F.coalesce(F.col("_known"), F.lit(0).cast("long"))
+    return (blocks(children, "_used").join(blocks(parents, "_known"), ["relation", "id_block"], "left")
+            .select("relation", "id_block",
+                    F.col("_used").bitwiseAND(F.bitwise_not(known)).alias("id_bits"))
+            .where("id_bits != 0"))
+
+
+def keys_of_orphans(df: DataFrame, key: str, relations: dict[str, str],
+                    orphans: DataFrame) -> DataFrame:
+    """``key`` of the rows of ``df`` with a value among the ``orphan_blocks``."""
+    tagged = F.explode(F.array(*[
+        F.struct(F.lit(rel).alias("relation"), F.col(col).cast("long").alias("key_value"))
+        for rel, col in relations.items()]))
+    return (df.select(F.col(key).alias("_id"), tagged.alias("_t")).select("_id", "_t.*")
+            .withColumn("id_block", block_of("key_value")).join(orphans, ["relation", "id_block"])
+            .where(F.col("id_bits").bitwiseAND(bit_of("key_value")) != 0).select("_id"))
+
+
 def foreign_key_violations(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
                            dim_date: DataFrame, dim_people: DataFrame,
                            relations: tuple = ("customer", "stock_item", "order_date",

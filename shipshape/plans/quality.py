@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from shipshape.operators import orders as O
 from shipshape.operators import quality as Q
+from shipshape.operators.id_blocks import rows_with_ids, store_ids
 from shipshape.operators.table_rules import WAREHOUSE_RULES
 from shipshape.operators.dimensions import dim_date as build_dim_date
 from shipshape.operators.facts import FACT_COLUMNS, scored_lines
 from shipshape.plans import common as C
 from shipshape.session import job_dir, stable_run_id
+from shipshape.sources.extracts import current_rows
 from shipshape.sources.schemas import EXTRACT_SCHEMAS, VERSIONED_TABLES, key_column
 
 
@@ -98,15 +100,31 @@ SOURCE_RELATIONS = {
 
 def source_referential_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child values with no parent row across every reference between the
-    extracts.  Each child table is scanned once for all its relations."""
+    extracts.
+
+    The values without a parent are found among all versions of the rows.  Only
+    the lines and invoices that ever held one are then reduced to their current
+    version and counted, so sound rows are neither sorted nor shuffled.
+    """
     src = C.sources(spark, source_dir)
     by_child: dict[str, dict[str, str]] = {}
     by_parent: dict[str, dict[str, str]] = {}
     for rel, (child, col, parent, key) in SOURCE_RELATIONS.items():
         by_child.setdefault(child, {})[rel] = col
         by_parent.setdefault(parent, {})[rel] = key
-    children = [(src.current(t), rels) for t, rels in by_child.items()]
     parents = [(src.raw(t), rels) for t, rels in by_parent.items()]
+    folder = job_dir(spark, "source_referential_audit")
+    Q.orphan_blocks([(src.raw(t), rels) for t, rels in by_child.items()], parents) \
+        .write.parquet(os.path.join(folder, "orphans"))
+    orphans = spark.read.parquet(os.path.join(folder, "orphans"))
+    children = []
+    for table, rels in by_child.items():
+        rows, key = src.raw(table), key_column(table)
+        if table in VERSIONED_TABLES:
+            ids = store_ids(Q.keys_of_orphans(rows, key, rels, orphans), os.path.join(folder, table))
+            rows = current_rows(rows_with_ids(rows, key, ids)
+                                .unionByName(rows.where(F.col(key).isNull())), table)
+        children.append((rows, rels))
     return Q.orphan_references(children, parents)
 
 
