@@ -76,6 +76,25 @@ def line_totals(fact: DataFrame, keys) -> DataFrame:
         *[F.count(column).alias(f"{name}_known") for name, column in _SUMMED.items()])
 
 
+def totals_of_each_line(fact: DataFrame, keys) -> DataFrame:
+    """``line_totals`` before any are added up: one row per line, which needs
+    no shuffle.  Worth it where hardly two lines share their ``keys``."""
+    def one(holds) -> F.Column:
+        return F.coalesce(holds, F.lit(False)).cast("long")
+
+    return fact.select(
+        *keys, F.lit(1).cast("long").alias("lines"),
+        F.col("is_otif").isNull().cast("long").alias("unconfirmed"),
+        one(F.col("is_on_time")).alias("on_time"),
+        F.col("is_on_time").isNotNull().cast("long").alias("on_time_known"),
+        one(F.col("is_in_full")).alias("in_full"), one(F.col("is_otif")).alias("otif"),
+        F.col("is_otif").isNotNull().cast("long").alias("otif_known"),
+        *[F.coalesce(F.col(column), F.lit(0)).cast("decimal(38,2)" if name == "value" else "long")
+          .alias(name) for name, column in _SUMMED.items()],
+        *[F.col(column).isNotNull().cast("long").alias(f"{name}_known")
+          for name, column in _SUMMED.items()])
+
+
 def summed_totals(totals: DataFrame, keys) -> DataFrame:
     """Totals added up by ``keys``."""
     return totals.groupBy(*keys).agg(*[

@@ -15,7 +15,9 @@ from shipshape.operators import quality as Q
 from shipshape.operators.table_rules import WAREHOUSE_RULES, WAREHOUSE_KEYS
 from shipshape.operators.dimensions import DIM_DATE_NARROW, dim_date, dim_delivery_method
 from shipshape.operators.facts import FACT_COLUMNS, fact_orders, narrow_fact, scored_lines
-from shipshape.operators.reporting import line_totals, otif_scorecard_of_totals, summed_totals
+from shipshape.operators.id_blocks import bit_of, block_of, rows_with_ids, store_ids
+from shipshape.operators.reporting import (line_totals, otif_scorecard_of_totals, summed_totals,
+                                           totals_of_each_line)
 from shipshape.plans import common as C
 from shipshape.session import job_dir, stable_run_id
 from shipshape.sources.buckets import store_bucketed
@@ -205,11 +207,17 @@ def fact_from_order_buckets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- incremental fact refresh ---------------------------------------------------
 
-_STATE_TABLES = {"order_lines": "order_line_id", "invoices": "invoice_id",
-                 "sales_orders": "order_id"}
+# What the refresh keeps of each table: its key and what the fact needs.
+_STATE_TABLES = {
+    "order_lines": ("order_line_id", "order_id", "stock_item_id", "quantity", "picked_quantity",
+                    "unit_price", "last_edited_when"),
+    "invoices": ("invoice_id", "order_id", "confirmed_delivery_time", "last_edited_when"),
+    "sales_orders": ("order_id", "customer_id", "salesperson_person_id", "picked_by_person_id",
+                     "order_date", "expected_delivery_date", "last_edited_when"),
+}
 
 # Layout version of the refresh's stored state, fact and marks.
-REFRESH_LAYOUT = "4"
+REFRESH_LAYOUT = "5"
 # What the kept totals are grouped by: enough for every scorecard.
 TOTAL_KEYS = ("order_date_key", "customer_id", "stock_item_id", "salesperson_person_id",
               "picked_by_person_id")
@@ -243,15 +251,18 @@ def _schema_text(df: DataFrame) -> str:
 def _merge(spark: SparkSession, src, root: str, merge: int, mark, cutoff: str | None) -> bool:
     """Merge the rows that no earlier merge has, and say whether there were any.
 
-    The new rows of each table are appended to its state.  Orders that a new
-    row names, or that an earlier version of it named, are scored again from
-    the state; their fact rows replace those of earlier merges.  The mark is
-    written last: until then readers ignore what this merge stored, and a
-    repeated merge overwrites it.
+    The new rows of each table are appended to its state.  The first merge
+    scores them all.  In later ones, orders that a new row names, or that an
+    earlier version of it named, are scored again from the state; their fact
+    rows replace those of earlier merges.  The mark is written last: until then
+    readers ignore what this merge stored, and a repeated merge overwrites it.
     """
-    highest, touched, state = {}, [], {}
-    for name, key in _STATE_TABLES.items():
-        edited, rows = F.col("last_edited_when"), src.raw(name)
+    def folder(*name: str) -> str:
+        return os.path.join(root, *name, f"merge={merge}")
+
+    highest, new, state = {}, {}, {}
+    for name, (key, *others) in _STATE_TABLES.items():
+        edited, rows = F.col("last_edited_when"), src.raw(name).select(key, *others)
         if cutoff is not None:
             rows = rows.where(edited < F.lit(cutoff).cast("timestamp_ntz"))
         seen = mark and mark[name] and F.lit(mark[name]).cast("timestamp_ntz")
@@ -263,38 +274,45 @@ def _merge(spark: SparkSession, src, root: str, merge: int, mark, cutoff: str |
             rows = rows.where(edited > seen).unionByName(
                 rows.where(edited == seen).join(known, key, "left_anti")
                 .select(*rows.columns))
-        rows.write.mode("overwrite").parquet(os.path.join(root, "state", name, f"merge={merge}"))
+        rows.write.mode("overwrite").parquet(folder("state", name))
         state[name] = _slices(spark, root, f"state/{name}", schema, merge)
-        new = state[name].where(F.col("merge") == merge)
-        highest[name] = new.agg(F.max("last_edited_when")).first()[0]
-        touched.append(state[name].join(new.select(key).distinct(), key, "left_semi")
-                       .select("order_id"))
+        new[name] = state[name].where(F.col("merge") == merge)
+        highest[name] = new[name].agg(F.max("last_edited_when")).first()[0]
     if merge > 0 and not any(highest.values()):
         return False
-    reduce(lambda a, b: a.unionByName(b), touched).where("order_id is not null").distinct() \
-        .write.mode("overwrite").parquet(os.path.join(root, "touched", f"merge={merge}"))
-    orders = spark.read.schema("order_id bigint").parquet(
-        os.path.join(root, "touched", f"merge={merge}"))
-    current = {}
-    for name, key in _STATE_TABLES.items():
-        # Every version of a row that ever named one of the orders, since the
-        # latest may name another.
-        keys = state[name].join(orders, "order_id", "left_semi").select(key).distinct()
-        current[name] = latest_per_key(state[name].drop("merge").join(keys, key, "left_semi"), key) \
-            .join(orders, "order_id", "left_semi")
-    path = os.path.join(root, "fact", f"merge={merge}")
+    touched, current = [], {}
+    for name, (key, *_) in _STATE_TABLES.items():
+        if mark is None:
+            current[name] = latest_per_key(new[name].drop("merge").where(F.col(key).isNotNull()), key)
+        else:
+            keys = store_ids(new[name].select(key), folder("changed", name))
+            touched.append(rows_with_ids(state[name], key, keys).select("order_id"))
+    orders = store_ids(reduce(lambda a, b: a.unionByName(b), touched) if touched
+                       else spark.range(0).withColumnRenamed("id", "order_id"), folder("touched"))
+    if mark is not None:
+        for name, (key, *_) in _STATE_TABLES.items():
+            # Every version of a row that ever named one of the orders, since the
+            # latest may name another.
+            keys = store_ids(rows_with_ids(state[name], "order_id", orders).select(key),
+                             folder("involved", name))
+            current[name] = rows_with_ids(latest_per_key(
+                rows_with_ids(state[name].drop("merge"), key, keys), key), "order_id", orders)
+    path = folder("fact")
     narrow_fact(scored_lines(current["order_lines"], current["sales_orders"], current["invoices"],
                              reduce_versions=False)).write.mode("overwrite").parquet(path)
-    totals = line_totals(spark.read.parquet(path), TOTAL_KEYS)
-    if mark is not None:
+    scored = spark.read.parquet(path)
+    if mark is None:
+        totals = totals_of_each_line(scored, TOTAL_KEYS)
+    else:
+        totals = line_totals(scored, TOTAL_KEYS)
         # The merge takes back what the orders' earlier fact rows added.
-        before = line_totals(read_refreshed_fact(spark, root).join(orders, "order_id", "left_semi"),
+        before = line_totals(rows_with_ids(read_refreshed_fact(spark, root), "order_id", orders),
                              TOTAL_KEYS)
         sums = [c for c in totals.columns if c not in TOTAL_KEYS]
         totals = summed_totals(totals.unionByName(before.withColumns(
             {c: (-F.col(c)).cast(before.schema[c].dataType) for c in sums})), TOTAL_KEYS) \
             .where(" or ".join(f"{c} != 0" for c in sums))
-    totals.write.mode("overwrite").parquet(os.path.join(root, "totals", f"merge={merge}"))
+    totals.write.mode("overwrite").parquet(folder("totals"))
     marks = {name: str(highest[name]) if highest[name] else mark and mark[name]
              for name in _STATE_TABLES}
     spark.range(1).select(F.lit(merge).cast("long").alias("merge"), *[
@@ -308,9 +326,12 @@ def read_refreshed_fact(spark: SparkSession, root: str) -> DataFrame:
     latest merge that scored it."""
     merge = _last_mark(spark, root).merge
     fact = spark.read.parquet(os.path.join(root, "fact")).where(F.col("merge") <= merge)
-    latest = _slices(spark, root, "touched", "order_id bigint", merge) \
-        .groupBy("order_id").agg(F.max("merge").alias("merge"))
-    return fact.join(latest, ["order_id", "merge"], "left_semi").select(*FACT_COLUMNS)
+    touched = _slices(spark, root, "touched", "id_block bigint, id_bits bigint", merge) \
+        .groupBy("id_block").agg(F.collect_list(F.struct("merge", "id_bits")).alias("_touched"))
+    replaced = F.exists("_touched", lambda t: (t["merge"] > F.col("merge"))
+                        & (t["id_bits"].bitwiseAND(bit_of("order_id")) != 0))
+    return fact.join(touched, block_of("order_id") == F.col("id_block"), "left") \
+        .where(~F.coalesce(replaced, F.lit(False))).select(*FACT_COLUMNS)
 
 
 def refresh_fact_late_confirmations(spark: SparkSession, source_dir: str,
