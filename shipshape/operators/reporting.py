@@ -131,8 +131,9 @@ def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: Dat
 def otif_scorecard_of_totals(totals: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
                              dim_people: DataFrame, by=SCORECARD_BY) -> DataFrame:
     """``otif_scorecard`` from ``line_totals`` by order date key, customer,
-    item, salesperson and picker in place of the fact."""
-    return _scorecard(summed_totals(totals, _scorecard_keys(by)), dim_customer, dim_stock_item,
+    item, salesperson and picker in place of the fact.  Totals of the same
+    keys may come in several rows, and may take one another back."""
+    return _scorecard(summed_totals(totals, _scorecard_keys(by)).where("lines != 0"), dim_customer, dim_stock_item,
                       dim_people, by)
 
 

@@ -360,10 +360,11 @@ def refresh_fact_late_confirmations(spark: SparkSession, source_dir: str,
 
 def read_refreshed_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals of the refreshed fact by TOTAL_KEYS: those of the first load and
-    the changes of every finished merge, added up."""
+    the changes of every finished merge, to be added up by what a report
+    groups by."""
     merge = _last_mark(spark, root).merge
-    slices = spark.read.parquet(os.path.join(root, "totals")).where(F.col("merge") <= merge)
-    return summed_totals(slices.drop("merge"), TOTAL_KEYS).where("lines != 0")
+    return spark.read.parquet(os.path.join(root, "totals")).where(F.col("merge") <= merge) \
+        .drop("merge")
 
 
 def otif_scorecard_incremental(spark: SparkSession, source_dir: str, target: str | None = None,

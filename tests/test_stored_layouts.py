@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shipshape.operators import quality
+from shipshape.operators import quality, reporting
 from shipshape.operators.facts import fact_orders
 from shipshape.operators.reporting import SCORECARD_BY
 from shipshape.plans import common as C
@@ -102,3 +102,16 @@ def test_orphans_next_to_parents(spark):
     parent = spark.createDataFrame([(k,) for k in (-64, 0, 0, 63, 127, 9 ** 18, None)], "p long")
     rows = quality.orphan_references([(child, {"r": "c"})], [(parent, {"r": "p"})]).collect()
     assert {r.key_value: r.row_count for r in rows} == {-65: 1, -1: 1, 64: 2}
+
+
+def test_totals_of_each_line_add_up_and_may_be_taken_back(spark, small_dir):
+    src = C.sources(spark, small_dir)
+    fact, keys = C.fact(src), list(publishing.TOTAL_KEYS)
+    each = reporting.totals_of_each_line(fact, keys)
+    whole = reporting.line_totals(fact, keys)
+    assert each.dtypes == whole.dtypes
+    assert rows_of(reporting.summed_totals(each, keys).collect()) == rows_of(whole.collect())
+    sums = [c for c in each.columns if c not in keys]
+    back = each.withColumns({c: (-each[c]).cast(each.schema[c].dataType) for c in sums})
+    dims = C.customers_dim(src), C.items_dim(src), C.people_dim(src)
+    assert reporting.otif_scorecard_of_totals(each.unionByName(back), *dims).isEmpty()
