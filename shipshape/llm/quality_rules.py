@@ -12,11 +12,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import bounded_sample, free_name, texts_of
+from shipshape.llm.common import checkpointed, free_name, texts_of
 
 SPACES = [9, 10, 11, 12, 13, 32]
 SYMBOLS = [ord(c) for c in "#*$%&|<>"]
@@ -54,60 +55,87 @@ def statistics(text: str) -> tuple[list[int], list[float]]:
     return [n, chars, symbols, repeated_lines, repeated], [float(x) for x in shares]
 
 
+def mean_path(n: np.ndarray) -> np.ndarray:
+    """Mean path length of a search for a missing key among ``n``."""
+    n = n.astype(float)
+    big = np.maximum(n, 2)
+    return np.where(n > 2, 2 * (np.log(big - 1) + np.euler_gamma) - 2 * (big - 1) / big,
+                    np.where(n == 2, 1.0, 0.0))
+
+
 class IsolationForest:
-    """Random split trees over the rows of ``sample``; each tree is grown on
-    up to ``rows`` of them until every row stands alone or ``depth`` is met."""
-
-    def __init__(self, sample: np.ndarray, trees: int = 100, rows: int = 256, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        rows = min(rows, len(sample))
-        self.expected = self._mean_path(np.array([max(rows, 2)]))[0]
-        depth = int(np.ceil(np.log2(max(rows, 2))))
-        self.trees = [self._grow(sample[rng.choice(len(sample), rows, replace=False)], depth, rng)
-                      for _ in range(trees if rows else 0)]
-
-    @staticmethod
-    def _mean_path(n: np.ndarray) -> np.ndarray:
-        """Mean path length of a search for a missing key among ``n``."""
-        n = n.astype(float)
-        big = np.maximum(n, 2)
-        return np.where(n > 2, 2 * (np.log(big - 1) + np.euler_gamma) - 2 * (big - 1) / big,
-                        np.where(n == 2, 1.0, 0.0))
-
-    def _grow(self, rows: np.ndarray, depth: int, rng: np.random.Generator) -> tuple:
-        """Arrays by node: feature (-1: leaf), split, left child (right is the
-        next), path length to report at a leaf."""
-        nodes, waiting = [], [(rows, 0)]
-        while waiting:
-            part, level = waiting.pop(0)
-            spread = np.flatnonzero(np.ptp(part, axis=0) > 0)
-            if level >= depth or len(part) < 2 or not len(spread):
-                nodes.append((-1, 0.0, 0, level + self._mean_path(np.array([len(part)]))[0]))
-                continue
-            feature = rng.choice(spread)
-            low, high = part[:, feature].min(), part[:, feature].max()
-            split = rng.uniform(low, high)
-            nodes.append((feature, split, len(nodes) + len(waiting) + 1, 0.0))
-            below = part[:, feature] <= split
-            waiting += [(part[below], level + 1), (part[~below], level + 1)]
-        feature, split, left, path = map(np.array, zip(*nodes))
-        return feature, split, left, path, depth
+    """Random split trees.  The children of node ``k`` are ``2 k + 1`` and
+    ``2 k + 2``; each tree has arrays by node: feature (-1: leaf), split, and
+    the path length that a leaf reports."""
+
+    def __init__(self, trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]], depth: int,
+                 expected: float):
+        self.trees, self.depth, self.expected = trees, depth, expected
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """Anomaly of each row, from 0 (ordinary) to 1 (isolated at once)."""
         if not self.trees or not len(rows):
             return np.zeros(len(rows))
         total, each = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, split, left, path, depth in self.trees:
+        for feature, split, path in self.trees:
             at = np.zeros(len(rows), np.int64)
-            for _ in range(depth):
+            for _ in range(self.depth):
                 inner = feature[at] >= 0
                 right = rows[each, feature[at]] > split[at]
-                at = np.where(inner, left[at] + right, at)
+                at = np.where(inner, 2 * at + 1 + right, at)
             total += path[at]
         return np.exp2(-total / len(self.trees) / self.expected)
 
 
+def grow_forest(described: DataFrame, trees: int = 100, rows: int = 256,
+                seed: int = 7) -> IsolationForest:
+    """Isolation forest over all rows of ``described`` (doc_id, shares).
+
+    Every row is dealt to one tree, or, in a small table, to as many as give
+    each tree ``rows`` rows.  All trees grow at once, level by level: Spark
+    finds the number of rows of each node and the range of their shares, and
+    the driver draws the next splits, at most ``rows`` of a tree.
+    """
+    total = described.count()
+    if not total:
+        return IsolationForest([], 0, 1.0)
+    depth = int(np.ceil(np.log2(rows)))
+    turns = min(trees, -(-trees * rows // total))
+    placed = described.select("shares", F.lit(0).alias("node"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(turns - 1)),
+        lambda turn: F.pmod(F.xxhash64(F.lit(seed), "doc_id", "shares") % trees + turn, F.lit(trees))
+        .cast("int"))).alias("tree"))
+    feature = np.full((trees, 2 ** (depth + 1) - 1), -1)
+    split, path = np.zeros((2, *feature.shape))
+    rng, sizes, every = np.random.default_rng(seed), [], range(len(SHARES))
+    for level in range(depth + 1):
+        found = placed.groupBy("tree", "node").agg(
+            F.count(F.lit(1)).alias("n"), *[F.min(F.col("shares")[i]).alias(f"low{i}") for i in every],
+            *[F.max(F.col("shares")[i]).alias(f"high{i}") for i in every]) \
+            .toPandas().sort_values(["tree", "node"])
+        tree, node, n = (found[c].to_numpy() for c in ("tree", "node", "n"))
+        low, high = (found[[f"{end}{i}" for i in every]].to_numpy() for end in ("low", "high"))
+        if not level:
+            sizes = n
+        path[tree, node] = level + mean_path(n)
+        inner = (high > low).any(axis=1) & (level < depth)
+        if not inner.any():
+            break
+        tree, node, low, high = tree[inner], node[inner], low[inner], high[inner]
+        chosen = (rng.random(low.shape) * (high > low)).argmax(axis=1)
+        low, high = (np.take_along_axis(x, chosen[:, None], 1)[:, 0] for x in (low, high))
+        at = np.minimum(rng.uniform(low, high), np.nextafter(high, low))
+        feature[tree, node], split[tree, node] = chosen, at
+        splits = described.sparkSession.createDataFrame(pd.DataFrame(
+            {"tree": tree.astype(np.int32), "node": node.astype(np.int32),
+             "feature": chosen.astype(np.int32), "split": at}))
+        placed = placed.join(F.broadcast(splits), ["tree", "node"]).select(
+            "shares", "tree", (2 * F.col("node") + 1 + (F.col("shares")[F.col("feature")]
+                                                        > F.col("split")).cast("int")).alias("node"))
+    return IsolationForest(list(zip(feature, split, path)), depth,
+                           float(mean_path(np.array([max(sizes.mean(), 2)]))[0]))
+
+
 class QualityModel:
     """A forest and the anomaly score above which a document is rejected."""
 
@@ -127,19 +155,15 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < 50) | (100 * counts[:, 4] > 50 * counts[:, 0])
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray) -> float:
+def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
     """The limit that best separates good from bad rows: the largest
-    difference between the shares of bad and of good rows above it.  Without
-    rows of both kinds nothing is anomalous enough."""
-    if good.all() or not good.any():
+    difference between the shares of bad and of good rows above it.
+    ``scores`` ascend; ``good`` and ``bad`` say how many rows have each.
+    Without rows of both kinds nothing is anomalous enough."""
+    if not good.sum() or not bad.sum():
         return 1.0
-    order = np.argsort(scores, kind="stable")
-    good = good[order]
-    gain = np.cumsum(good) / good.sum() - np.cumsum(~good) / (~good).sum()
-    ordered = scores[order]
-    gain[:-1][ordered[1:] == ordered[:-1]] = -1  # equal scores stay together
-    best = int(gain.argmax())
-    return float((ordered[best] + ordered[min(best + 1, len(ordered) - 1)]) / 2)
+    best = int((np.cumsum(good) / good.sum() - np.cumsum(bad) / bad.sum()).argmax())
+    return float((scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2)
 
 
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,32 +171,37 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [statistics(t) for t in texts_of(batch.column("text"))]
         failed = base_failed(np.array([c for c, _ in found]).reshape(-1, len(COUNTS)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("in_forest"), batch.column("quality"), pa.array(failed),
+            [batch.column("doc_id"), pa.array(failed),
              pa.array([s for _, s in found], pa.list_(pa.float64()))],
-            ["in_forest", "quality", "failed", "shares"])
+            ["doc_id", "failed", "shares"])
+
 
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Grow the forest on all documents and set the limit on all rows of
+    ``labels`` (doc_id, quality 1 or 0) whose text passes the base rules.
 
-def train(docs: DataFrame, labels: DataFrame, forest_docs: int = 10_000,
-          labelled_docs: int = 20_000) -> QualityModel:
-    """Grow the forest on about ``forest_docs`` documents and set the limit on
-    about ``labelled_docs`` rows of ``labels`` (doc_id, quality 1 or 0), both
-    picked by the hash of the id.  Their statistics come to the driver, so
-    these two numbers bound what it holds.
+    The driver receives the ranges of the trees' nodes and how many good and
+    bad rows have each anomaly score, taken to four places.
     """
-    marked = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"),
-                            labelled_docs).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    grown_on = bounded_sample(docs.select("doc_id"), forest_docs).distinct() \
-        .withColumn("in_forest", F.lit(True))
-    rows = (docs.select("doc_id", "text")
-            .join(F.broadcast(marked.join(grown_on, "doc_id", "full")), "doc_id")
-            .select("text", "in_forest", "quality")
-            .mapInArrow(_shares, "in_forest boolean, quality int, failed boolean,"
-                                 " shares array<double>").toPandas())
-    shares = np.array(rows["shares"].tolist()).reshape(-1, len(SHARES))
-    forest = IsolationForest(shares[rows["in_forest"].notna().to_numpy()])
-    judged = (rows["quality"].notna() & ~rows["failed"].astype(bool)).to_numpy()
-    return QualityModel(forest, calibrate(forest.scores(shares[judged]),
-                                          rows["quality"][judged].to_numpy() == 1))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    described = checkpointed(docs.select("doc_id", "text").mapInArrow(
+        _shares, f"doc_id {kind}, failed boolean, shares array<double>"))
+    forest = grow_forest(described)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array(batch.column("shares").to_pylist()).reshape(-1, len(SHARES))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(forest.scores(rows).round(4)), batch.column("quality")],
+                ["score", "quality"])
+
+    marked = labels.where("quality is not null").groupBy("doc_id") \
+        .agg(F.min("quality").cast("int").alias("quality"))
+    judged = described.where("not failed").join(marked, "doc_id").select("shares", "quality") \
+        .mapInArrow(score, "score double, quality int").groupBy("score") \
+        .agg(F.count_if(F.col("quality") == 1).alias("good"),
+             F.count_if(F.col("quality") != 1).alias("bad")).toPandas().sort_values("score")
+    return QualityModel(forest, calibrate(*(judged[c].to_numpy() for c in ("score", "good", "bad"))))
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:
