@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import bounded_sample, texts_of
+from shipshape.llm.common import bounded_sample, checkpointed, texts_of
 
 UNKNOWN = "und"
 ORDER = 3  # bytes of context at most; grams of ORDER + 1 bytes fit 32 bits
-BLOCK = 1 << 20  # bytes scored at once
+BLOCK = 1 << 18  # bytes scored at once
+COUNTED = 1 << 21  # bytes whose grams are counted at once
+GRAMS = 1_000_000  # counts of grams, over all languages, that the trees are built from
 MARGIN = 1.5  # times the usual bits per byte that a text of a known language may need
 FREE = 300  # bits beyond that
 
@@ -39,16 +41,25 @@ def _padded(text: str) -> bytes:
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(lang: str, found: list[np.ndarray]) -> pa.RecordBatch:
+        grams, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
+             pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
+
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         texts = texts_of(batch.column("text"))
         for lang in sorted(set(langs)):
-            found = [_grams(np.frombuffer(_padded(t), np.uint8))[ORDER:]
-                     for t, of in zip(texts, langs) if of == lang]
-            grams, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
-                 pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
+            found, size = [], 0
+            for text in (t for t, of in zip(texts, langs) if of == lang):
+                found.append(_grams(np.frombuffer(_padded(text), np.uint8))[ORDER:])
+                size += len(found[-1])
+                if size >= COUNTED:
+                    yield counted(lang, found)
+                    found, size = [], 0
+            if found:
+                yield counted(lang, found)
 
 
 class ContextTrees:
@@ -138,19 +149,27 @@ class ContextTrees:
                 np.where(lettered, scores, 0.0))
 
 
-def train(labelled: DataFrame, docs_per_language: int = 2000) -> ContextTrees:
+def train(labelled: DataFrame, docs_per_language: int | None = None) -> ContextTrees:
     """Context trees from the texts of ``labelled`` (doc_id, text, lang).
 
-    Rows with a null ``lang`` teach nothing.  At most about
-    ``docs_per_language`` whole documents per language are used, picked by
-    the hash of their id; Spark counts their grams, and the driver receives
-    the counts of distinct grams, which that sample bounds.
+    Rows with a null ``lang`` teach nothing; all others do, unless
+    ``docs_per_language`` asks for about so many whole documents of each
+    language, picked by the hash of their id.  Spark counts the grams, and the
+    driver receives one number per language and gram.  Should there be more
+    than GRAMS of these, the rarest are left to the shorter contexts.
     """
-    sample = bounded_sample(labelled.where("lang is not null").select("doc_id", "text", "lang"),
-                            docs_per_language, "lang")
-    found = (sample.select("lang", "text")
-             .mapInArrow(_gram_counts, "lang string, gram bigint, n bigint")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    labelled = labelled.where("lang is not null").select("doc_id", "text", "lang")
+    if docs_per_language is not None:
+        labelled = bounded_sample(labelled, docs_per_language, "lang")
+    counted = checkpointed(labelled.select("lang", "text")
+                           .mapInArrow(_gram_counts, "lang string, gram bigint, n bigint")
+                           .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    if counted.count() > GRAMS:
+        often = counted.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().toPandas() \
+            .sort_values("n", ascending=False)
+        fits = often["n"][often["count"].cumsum() <= GRAMS]
+        counted = counted.where(F.col("n") >= int(fits.min() if len(fits) else 10_000))
+    found = counted.toPandas()
     return ContextTrees({lang: (g["gram"].to_numpy(np.uint32), g["n"].to_numpy(np.float64))
                          for lang, g in found.groupby("lang")})
 
@@ -179,13 +198,12 @@ def identify_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             .select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score"))
 
 
-def usual_rates(labelled: DataFrame, trees: ContextTrees,
-                docs_per_language: int = 4000) -> dict[str, float]:
+def usual_rates(labelled: DataFrame, trees: ContextTrees) -> dict[str, float]:
     """Bits per byte that 99 % of the texts of each language stay below in
-    their own language's tree.
+    their own language's tree, measured on all texts whose language is stated.
 
-    Measured on about ``docs_per_language`` whole documents per language, by
-    default twice those that ``train`` learns from, so that half are new.
+    Rates are taken to a thousandth of a bit, so that Spark keeps how often
+    each occurs and no text's own.
     """
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {lang: i for i, lang in enumerate(trees.languages)}
@@ -198,11 +216,9 @@ def usual_rates(labelled: DataFrame, trees: ContextTrees,
                 [pa.array([x for x, _ in rows], pa.string()),
                  pa.array([x for _, x in rows], pa.float64())], ["lang", "rate"])
 
-    sample = bounded_sample(labelled.where("lang is not null").select("doc_id", "text", "lang"),
-                            docs_per_language, "lang")
-    return {r["lang"]: r["usual"] for r in sample.select("lang", "text")
-            .mapInArrow(rate, "lang string, rate double")
-            .groupBy("lang").agg(F.percentile("rate", 0.99).alias("usual")).collect()}
+    return {r["lang"]: r["usual"] for r in labelled.where("lang is not null")
+            .select("lang", "text").mapInArrow(rate, "lang string, rate double")
+            .groupBy("lang").agg(F.percentile(F.round("rate", 3), 0.99).alias("usual")).collect()}
 
 
 def in_known_language(docs: DataFrame, trees: ContextTrees, least: float = 0.5,

@@ -26,7 +26,7 @@ from shipshape.llm.common import checkpointed, forget_latest, kept_in_worker, te
 
 #: Parts of a chunk: contractions, runs of letters, digits, other runs.
 PART = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-REMEMBERED = 600_000  # chunks and parts whose ids a task keeps
+REMEMBERED = 250_000  # chunks and parts whose ids a task keeps
 LONGEST = 64
 NUMBERED = 1000  # pieces of one length from which their numbering is split
 EFFORT = 400_000  # steps of the search before it settles for the best so far
