@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import threading
 import types
-from collections.abc import Callable
+import weakref
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Any
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from shipshape.session import shared_dir
 
+IDLE = 5  # seconds that a worker keeps an object which no task uses
+
 
 def free_name(df: DataFrame, base: str) -> str:
     """A column name starting with ``base`` that ``df`` doesn't use yet."""
@@ -39,19 +43,51 @@ def kept_in_worker(build: Callable, *parts: str | bytes) -> Any:
 
     Functions of this package travel by value, so a module's globals last for
     one task only; an entry of its own in ``sys.modules`` outlives it.  Just the
-    latest two objects are kept.
+    latest two objects are kept, and none for longer than IDLE to twice IDLE
+    seconds after the last task that used it: whatever the worker runs next
+    needs the memory.
     """
-    kept = vars(sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker"))) \
-        .setdefault("objects", {})
+    store = vars(sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker")))
+    kept = store.setdefault("objects", {})
     digest = hashlib.sha256()
     for part in parts:
         digest.update(hashlib.sha256(part.encode() if isinstance(part, str) else part).digest())
     key = build.__module__, build.__qualname__, digest.digest()
-    if key not in kept:
-        while len(kept) > 1:
-            del kept[next(iter(kept))]
-        kept[key] = build(*parts)
-    return kept[key]
+    found = kept.get(key)
+    if found is None:
+        for other in list(kept)[:-1]:
+            kept.pop(other, None)
+        found = kept[key] = build(*parts)
+    if "timer" in store:
+        store["timer"].cancel()
+    _forget_when_idle(store)
+    return found
+
+
+def _forget_when_idle(store: dict) -> None:
+    """After IDLE seconds drop the kept objects that no task refers to; look
+    again later if one does."""
+    def forget() -> None:
+        kept = store["objects"]
+        for key in list(kept):
+            left = weakref.ref(kept.pop(key))
+            in_use = left()
+            if in_use is not None:
+                kept[key] = in_use
+        if kept:
+            _forget_when_idle(store)
+
+    store["timer"] = threading.Timer(IDLE, forget)
+    store["timer"].daemon = True
+    store["timer"].start()
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that only so many texts
+    and their results are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def forget_latest(known: dict) -> None:

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import checkpointed, forget_latest, kept_in_worker, texts_of
+from shipshape.llm.common import checkpointed, forget_latest, in_pieces, kept_in_worker, texts_of
 
 #: Parts of a chunk: contractions, runs of letters, digits, other runs.
 PART = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -215,7 +215,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = kept_in_worker(WordBpe, tokenizer)
         closing = np.array([end], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_pieces(batches):
             owners, rows = [], []
             for i, text in enumerate(texts_of(batch.column("text"))):
                 ids = coder.encode(text) + closing

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshape.llm.common import checkpointed, free_name, texts_of
+from shipshape.llm.common import checkpointed, free_name, in_pieces, texts_of
 
 SPACES = [9, 10, 11, 12, 13, 32]
 SYMBOLS = [ord(c) for c in "#*$%&|<>"]
@@ -167,7 +167,7 @@ def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
 
 
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_pieces(batches):
         found = [statistics(t) for t in texts_of(batch.column("text"))]
         failed = base_failed(np.array([c for c, _ in found]).reshape(-1, len(COUNTS)))
         yield pa.RecordBatch.from_arrays(
