Check order lines without shuffling them to their orders (quarantine_invalid_order_lines)

Symptom: quarantine_invalid_order_lines shuffled whole order lines, descriptions included, twice: once to find the current versions and once more to look up their orders.
Evidence: over 0.09 GB it wrote and read 417 MB of shuffle each; 205 MB were current lines on their way to the join with the orders.
Fix: the order and item ids that have no parent are found first, from ids alone in blocks of 64, and stored. Spark then knows how few they are and joins them to the lines where these are; if they are too many to broadcast, it shuffles the lines as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 625 s, shuffle 4.35 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.82 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2682 -> 2214 s, shuffle 26.41 -> 12.64 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.95 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 676 -> 618 s, shuffle 4.31 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.82 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -219,18 +219,40 @@ def duplicate_report(table_name: str, df: DataFrame, key: str) -> DataFrame:
              "versioned_keys")
 
 
-def validate_order_lines(lines: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+# What an order line refers to: relation and column.
+LINE_REFERENCES = {"order": "order_id", "item": "stock_item_id"}
+
+
+def unknown_line_references(lines: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``orphan_blocks`` of the orders and items that order lines name."""
+    return orphan_blocks([(lines, LINE_REFERENCES)],
+                         [(orders, {"order": "order_id"}), (items, {"item": "stock_item_id"})])
+
+
+def validate_order_lines(lines: DataFrame, unknown: DataFrame) -> DataFrame:
     """Current order lines with ``reason``, the first rule they fail, or NULL.
 
     Rules in order: 'missing_order' (no or unknown order), 'unknown_item',
     'bad_quantity' (quantity <= 0 or picked < 0), 'bad_price' (NULL or <= 0).
+
+    ``unknown`` has the ``unknown_line_references`` of these lines, or of more.
+    Once stored, Spark knows how few they are, and whole lines needn't be
+    shuffled to look up their orders.
     """
-    known_orders = orders.select("order_id", F.lit(True).alias("_order_known")).distinct()
-    known_items = items.select("stock_item_id", F.lit(True).alias("_item_known")).distinct()
-    flagged = (lines.join(known_orders, "order_id", "left")
-                    .join(known_items, "stock_item_id", "left"))
-    reason = (F.when(F.col("_order_known").isNull(), "missing_order")
-               .when(F.col("_item_known").isNull(), "unknown_item")
+    flagged = lines
+    for relation, column in LINE_REFERENCES.items():
+        blocks = unknown.where(F.col("relation") == relation) \
+            .select(F.col("id_block").alias(f"_{relation}_block"),
+                    F.col("id_bits").alias(f"_{relation}_bits"))
+        flagged = flagged.join(blocks, block_of(column) == F.col(f"_{relation}_block"), "left")
+
+    def missing(relation: str) -> Column:
+        column = LINE_REFERENCES[relation]
+        return F.col(column).isNull() | (
+            F.col(f"_{relation}_bits").bitwiseAND(bit_of(column)) != 0)
+
+    reason = (F.when(missing("order"), "missing_order")
+               .when(missing("item"), "unknown_item")
                .when((F.col("quantity") <= 0) | (F.col("picked_quantity") < 0), "bad_quantity")
                .when(F.coalesce(F.col("unit_price") <= 0, F.lit(True)), "bad_price"))
     return flagged.select(*lines.columns, reason.alias("reason"))

@@ -146,8 +146,11 @@ def quarantine_invalid_order_lines(spark: SparkSession, source_dir: str,
     """
     src = C.sources(spark, source_dir)
     C.ensure_checkpoint_dir(spark)
-    checked = Q.validate_order_lines(src.current("order_lines"), src.raw("sales_orders"),
-                                     src.raw("stock_items")).checkpoint()
+    unknown = os.path.join(job_dir(spark, "quarantine_invalid_order_lines"), "unknown")
+    Q.unknown_line_references(src.raw("order_lines"), src.raw("sales_orders"),
+                              src.raw("stock_items")).write.parquet(unknown)
+    checked = Q.validate_order_lines(src.current("order_lines"),
+                                     spark.read.parquet(unknown)).checkpoint()
     target = target or job_dir(spark, "quarantine_invalid_order_lines", stable_run_id(source_dir))
     checked.where("reason is null").drop("reason") \
         .write.mode("overwrite").parquet(os.path.join(target, "staged"))
