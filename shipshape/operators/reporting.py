Total a scorecard's lines once, by what it groups by (otif_scorecard)

Symptom: otif_scorecard totalled its lines by year, customer, item and picker before it joined the dimensions, and shuffled nearly as many totals as there are lines, twice.
Evidence: over 0.11 GB it wrote and read 395 MB of shuffle each. 3.28 million fact lines gave 2.97 million totals, which took 95 MB on the way to their groups and 92 MB more on the way to the customers.
Fix: the lines are joined to customers, items and people first and then totalled once, by the columns of the report. If a dimension is small enough to broadcast, its join shuffles no lines.
Effect: at 1 GB of input CPU 692 -> 507 s, shuffle 3.14 -> 2.17 GB, spill 0.01 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 940 -> 454 MB; at 6 GB of input CPU 2583 -> 1974 s, shuffle 24.87 -> 17.16 GB, spill 0.00 -> 0.13 GB, read 4.63 -> 4.63 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 772 -> 974 MB; with hot keys, at 1 GB of input CPU 597 -> 480 s, shuffle 2.83 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 839 -> 693 MB.

@@ -2,8 +2,9 @@
 
 Rates divide by all lines of a group, unconfirmed lines included, and are
 NULL when no line in the group has a known outcome.  Where a report groups
-by dimension attributes, the fact is first reduced to one row per
-combination of its own keys, so the dimension joins see fewer rows.
+by dimension attributes and many lines share the fact's keys for them, the
+fact is first reduced to one row per combination of these keys, so the
+dimension joins see fewer rows.
 """
 
 from __future__ import annotations
@@ -119,13 +120,17 @@ def otif_scorecard(fact: DataFrame, dim_customer: DataFrame, dim_stock_item: Dat
     customer attributes, item attributes, ``salesperson_name`` and
     ``picker_name``.
 
-    The fact is first reduced to one row per combination of its own keys
-    that the grouping needs, so the dimension joins see far fewer rows than
-    the fact has lines.  Customers and items always join inner (the fact's
-    declared references); people join left.
+    Attributes are joined to the lines, which are then totalled once, by what
+    the report groups by.  Hardly two lines of a task share customer, item and
+    person, so totals by those would only add a shuffle as large as the fact.
+    Customers and items always join inner (the fact's declared references);
+    people join left.
     """
-    return _scorecard(line_totals(fact, _scorecard_keys(by)), dim_customer, dim_stock_item,
-                      dim_people, by)
+    by = list(by)
+    lines = fact.select(*_scorecard_keys(by), "is_on_time", "is_in_full", "is_otif",
+                        *_SUMMED.values())
+    return _rates(line_totals(_with_attributes(lines, dim_customer, dim_stock_item, dim_people, by),
+                              by), by)
 
 
 def otif_scorecard_of_totals(totals: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
@@ -133,30 +138,36 @@ def otif_scorecard_of_totals(totals: DataFrame, dim_customer: DataFrame, dim_sto
     """``otif_scorecard`` from ``line_totals`` by order date key, customer,
     item, salesperson and picker in place of the fact.  Totals of the same
     keys may come in several rows, and may take one another back."""
-    return _scorecard(summed_totals(totals, _scorecard_keys(by)).where("lines != 0"), dim_customer, dim_stock_item,
-                      dim_people, by)
+    by = list(by)
+    partial = summed_totals(totals, _scorecard_keys(by)).where("lines != 0")
+    return _rates(summed_totals(_with_attributes(partial, dim_customer, dim_stock_item, dim_people,
+                                                 by), by), by)
 
 
-def _scorecard(partial: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
-               dim_people: DataFrame, by) -> DataFrame:
-    by = list(by)
+def _with_attributes(rows: DataFrame, dim_customer: DataFrame, dim_stock_item: DataFrame,
+                     dim_people: DataFrame, by: list) -> DataFrame:
+    """``rows`` of known customers and items with the attributes in ``by``."""
     customers = dim_customer.select("customer_id",
                                     *[b for b in by if b in _CUSTOMER_ATTRIBUTES])
     items = dim_stock_item.select("stock_item_id", *[b for b in by if b in _ITEM_ATTRIBUTES])
-    joined = (partial.join(customers, "customer_id", "inner")
-                     .join(items, "stock_item_id", "inner"))
+    joined = (rows.join(customers, "customer_id", "inner")
+                  .join(items, "stock_item_id", "inner"))
     for name, person_col in _PEOPLE_ATTRIBUTES.items():
         if name in by:
             people = dim_people.select(F.col("person_id").alias(person_col),
                                        F.col("full_name").alias(name))
             joined = joined.join(people, person_col, "left")
-    total = {c: F.col(f"_{c}") for c in _TOTALS}
-    g = joined.groupBy(*by).agg(*[F.sum(c).alias(f"_{c}") for c in _TOTALS])
+    return joined
+
+
+def _rates(totals: DataFrame, by: list) -> DataFrame:
+    """The scorecard's columns from totals by ``by``."""
+    total = {c: F.col(c) for c in _TOTALS}
 
     def known_sum(name: str, kind: str):
         return F.when(total[f"{name}_known"] > 0, total[name]).cast(kind)
 
-    return g.select(
+    return totals.select(
         *by,
         total["lines"].cast("long").alias("line_count"),
         total["unconfirmed"].cast("long").alias("unconfirmed_lines"),

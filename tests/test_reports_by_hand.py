@@ -91,3 +91,29 @@ def test_a_failed_line_counts_once_per_overdue_supplier(spark):
     names = spark.createDataFrame([(1, "x"), (2, "y")], "supplier_id long, supplier_name string")
     rows = {tuple(r) for r in inventory.supplier_otif_impact(fact, lines, names).collect()}
     assert rows == {(1, "x", 3, 1, Decimal("18.00")), (2, "y", 2, 1, Decimal("11.00"))}
+
+
+def test_a_scorecard_totals_lines_once(spark):
+    # Made up for the test: year, customer, item, picker; on time, in full, OTIF; value, late, short.
+    fact = spark.createDataFrame(
+        [(20150101, 1, 5, 8, True, True, True, Decimal(10), 0, 0),
+         (20150601, 2, 6, 9, False, True, False, Decimal(5), 3, 0),
+         (20150601, 1, 5, None, None, False, None, Decimal(1), None, 2),
+         (20150601, 1, 5, 7, None, True, None, None, None, None),  # nobody has number 7
+         (20160101, 3, 5, 8, True, True, True, Decimal(1), 0, 0),  # unknown customer
+         (20160101, None, 5, 8, True, True, True, Decimal(1), 0, 0),
+         (20160101, 1, 7, 8, True, True, True, Decimal(1), 0, 0)],  # unknown item
+        "order_date_key int, customer_id long, stock_item_id long, picked_by_person_id long,"
+        " is_on_time boolean, is_in_full boolean, is_otif boolean, total_line_value decimal(18,2),"
+        " days_late int, backorder_quantity int")
+    customers = spark.createDataFrame([(1, "Shop"), (2, "Shop")],
+                                      "customer_id long, customer_category string")
+    items = spark.createDataFrame([(5, None), (6, None), (6, None)], "stock_item_id long, size string")
+    people = spark.createDataFrame([(8, "Ann"), (9, "Ann")], "person_id long, full_name string")
+    card = reporting.otif_scorecard(fact, customers, items, people)
+    third = Decimal("33.33")
+    assert sorted((tuple(r) for r in card.collect()), key=lambda r: r[3] or "") == [
+        (2015, "Shop", None, None, 2, 2, None, Decimal("50.00"), None, Decimal("1.00"), None, 2),
+        (2015, "Shop", None, "Ann", 3, 0, third, Decimal("100.00"), third, Decimal("20.00"), 6, 0)]
+    # Totals by anything finer would be shuffled once more.
+    assert card._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
