@@ -10,6 +10,7 @@ and only the distinct (tag, value) counts are shuffled.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,33 +26,40 @@ def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _suspects(df: DataFrame, key: str) -> DataFrame:
+def _suspects(df: DataFrame, key: str, path: str | None = None) -> DataFrame:
     """The rows among which a repeated key must be, and those without a key.
 
     A block with more rows than different keys holds a repeated one.  Ids
     arrive roughly in order, so a task holds few blocks, and a table of unique
-    keys shuffles one row for up to 64 of them.
+    keys shuffles one row for up to 64 of them.  Blocks stored under ``path``
+    have a size that Spark knows when it plans their join with the rows.
     """
     crowded = (df.groupBy(block_of(key).alias("_block"))
                .agg(F.bit_or(bit_of(key)).alias("_keys"), F.count(F.lit(1)).alias("_rows"))
                .where(F.col("_rows") > F.bit_count("_keys")).select("_block"))
+    if path is not None:
+        crowded.write.parquet(path)
+        crowded = df.sparkSession.read.parquet(path)
     rows = df.select(key)
     return rows.join(crowded, block_of(key) == F.col("_block"), "left_semi") \
         .unionByName(rows.where(F.col(key).isNull()))
 
 
 def primary_key_violations(tables: dict[str, DataFrame], keys: dict[str, str],
-                           mostly_unique=()) -> DataFrame:
+                           mostly_unique=(), folder: str | None = None) -> DataFrame:
     """``(table_name, key_value, row_count)`` for keys that are NULL or held
     by more than one row (exact repeats each counted).
 
     Tables named in ``mostly_unique`` are read twice but shuffle next to
-    nothing as long as their keys are unique.
+    nothing as long as their keys are unique.  With a new ``folder`` to store
+    what the first reading finds, this also holds for tables so large that
+    Spark would otherwise shuffle all keys to join them with it.
     """
     parts = []
     for name, df in tables.items():
         key = keys[name]
-        rows = _suspects(df, key) if name in mostly_unique else df
+        rows = _suspects(df, key, folder and os.path.join(folder, name)) \
+            if name in mostly_unique else df
         counted = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(counted.where(F.col("_key").isNull() | (F.col("row_count") > 1))
                             .select(F.lit(name).alias("table_name"),

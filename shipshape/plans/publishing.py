@@ -41,11 +41,12 @@ class AuditFailed(RuntimeError):
             for c in counts))
 
 
-def warehouse_audits(tables: dict[str, DataFrame]) -> DataFrame:
+def warehouse_audits(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """All publish audits as one DataFrame of findings ``(audit, table_or_relation,
-    column_or_key, detail)``: keys, declared references and column rules."""
+    column_or_key, detail)``: keys, declared references and column rules.
+    The key audit stores an intermediate result below the new ``folder``."""
     keys = Q.primary_key_violations({t: tables[t] for t in WAREHOUSE_KEYS}, WAREHOUSE_KEYS,
-                                    mostly_unique={"fact_orders"}) \
+                                    mostly_unique={"fact_orders"}, folder=folder) \
         .select(F.lit("key").alias("audit"), F.col("table_name").alias("subject"),
                 F.col("key_value").cast("string").alias("item"),
                 F.col("row_count").alias("row_count"))
@@ -90,7 +91,7 @@ def publish_warehouse(spark: SparkSession, source_dir: str, target: str | None =
         "dim_people": C.people_dim(src),
         "fact_orders": scored,
     }
-    findings = warehouse_audits(wide)
+    findings = warehouse_audits(wide, job_dir(spark, "publish_warehouse"))
     counts = findings.groupBy("audit", "subject").agg(
         F.count("*").alias("finding_count"), F.sum("row_count").alias("row_count")) \
         .orderBy("audit", "subject").collect()  # one row per rule and table at most

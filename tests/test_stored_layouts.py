@@ -96,6 +96,16 @@ def test_key_audit_finds_repeats_in_any_block(spark):
     assert quality._suspects(clean, "k").isEmpty()  # nothing left to shuffle
 
 
+def test_key_audit_leaves_sound_keys_where_they_are(spark, scratch):
+    table = spark.createDataFrame([(k,) for k in [*range(500), 7, 130, 130, None]], "k long")
+    rows = quality.primary_key_violations({"t": table}, {"t": "k"}, {"t"},
+                                          os.path.join(scratch, "audit")).collect()
+    assert {r.key_value: r.row_count for r in rows} == {7: 2, 130: 3, None: 1}
+    suspects = quality._suspects(table, "k", os.path.join(scratch, "blocks"))
+    assert suspects.count() == 64 + 1 + 64 + 2 + 1  # the blocks of 7 and 130, and the missing key
+    assert "hashpartitioning" not in suspects._jdf.queryExecution().executedPlan().toString()
+
+
 def test_orphans_next_to_parents(spark):
     child = spark.createDataFrame([(k,) for k in (-65, -64, -1, 0, 63, 64, 64, 127, 9 ** 18, None)],
                                   "c long")
