Find ids without a parent by one aggregation (quarantine_invalid_order_lines)

Symptom: the search for unknown orders and items sorted the blocks of used and of known ids to join them, which took more memory than any other task of quarantine_invalid_order_lines.
Evidence: over 1.4 GB, in runs on one machine, the largest task took 147 MB of memory, in that join.
Fix: used and known ids are brought together by one aggregation, which needs no sort. source_referential_audit finds its missing parents the same way; its cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 625 s, shuffle 4.35 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.82 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2682 -> 2214 s, shuffle 26.41 -> 12.64 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.95 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 676 -> 618 s, shuffle 4.31 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.82 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -108,15 +108,15 @@ def orphan_blocks(children: list[tuple[DataFrame, dict[str, str]]],
                   parents: list[tuple[DataFrame, dict[str, str]]]) -> DataFrame:
     """The values that ``orphan_references`` finds, uncounted: ``(relation,
     id_block, id_bits)``.  No task holds more than the blocks of its rows."""
-    def blocks(sides, bits):
-        return (_union([tagged_keys(df, rels) for df, rels in sides])
-                .groupBy("relation", block_of("key_value").alias("id_block"))
-                .agg(F.bit_or(bit_of("key_value")).alias(bits)))
-
-    known = F.coalesce(F.col("_known"), F.lit(0).cast("long"))
-    return (blocks(children, "_used").join(blocks(parents, "_known"), ["relation", "id_block"], "left")
-            .select("relation", "id_block",
-                    F.col("_used").bitwiseAND(F.bitwise_not(known)).alias("id_bits"))
+    def blocks(sides, used: Column, known: Column) -> DataFrame:
+        return _union([tagged_keys(df, rels) for df, rels in sides]) \
+            .select("relation", block_of("key_value").alias("id_block"),
+                    used.alias("_used"), known.alias("_known"))
+
+    bits, none = bit_of("key_value"), F.lit(0).cast("long")
+    return (blocks(children, bits, none).unionByName(blocks(parents, none, bits))
+            .groupBy("relation", "id_block")
+            .agg(F.bit_or("_used").bitwiseAND(F.bitwise_not(F.bit_or("_known"))).alias("id_bits"))
             .where("id_bits != 0"))
 
 
